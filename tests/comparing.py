@@ -57,5 +57,6 @@ def _close(found: object, wanted: object) -> bool:
 
 def _sort_key(row: Sequence) -> tuple:
     """Sorts by the exact cells first, so that noise in a double cannot pair the wrong rows."""
-    exact = [(cell is None, cell) for cell in row if not isinstance(cell, float) and cell is not None]
-    return [cell is None for cell in row], repr(exact), [float(f"{cell:.7g}") for cell in row if isinstance(cell, float)]
+    exact = [cell for cell in row if not isinstance(cell, float) and cell is not None]
+    doubles = [float(f"{cell:.7g}") for cell in row if isinstance(cell, float)]
+    return [cell is None for cell in row], repr(exact), doubles

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackmill.functions.sql import quoted, text_literal
+from trackmill.functions.sql import quoted
 
 # The fields that stand for a missing value.
 MISSING_TOKENS = (
@@ -36,10 +36,10 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:\A\x{{FEFF}})?+((?:[^"\r\n]++|(?<![^,\n\x{{FEFF}}]){_QUOTED}|"|\r(?!\n))++)'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
-_INTEGER = text_literal(r"\A *+[+-]?\d++ *+\z")
-_WHOLE = text_literal(r"\A *+[+-]?\d++(?:\.0*+)? *+\z")
-_DECIMAL = text_literal(r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z")
-_BOOLEAN = text_literal(r"(?i)\A *+(?:true|false) *+\z")
+_INTEGER = r"\A *+[+-]?\d++ *+\z"
+_WHOLE = r"\A *+[+-]?\d++(?:\.0*+)? *+\z"
+_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_BOOLEAN = r"(?i)\A *+(?:true|false) *+\z"
 
 
 def split_records(column: str) -> Column:
@@ -63,52 +63,42 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
 
 
-def missing_as_null(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+def missing_as_null(field: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null for a field that is empty or exactly one of the tokens; other text is unchanged."""
-    field = quoted(column)
-    return F.expr(f"IF({field} IN ({', '.join(map(text_literal, ['', *tokens]))}), NULL, {field})")
+    return F.when(~field.isin("", *tokens), field)
 
 
-def parse_double(column: str) -> Column:
+def parse_double(field: Column) -> Column:
     """A decimal number, ignoring surrounding spaces. Anything else is null."""
-    field = quoted(column)
-    return F.expr(f"IF({field} RLIKE {_DECIMAL}, try_cast({field} AS DOUBLE), NULL)")
+    return F.when(field.rlike(_DECIMAL), field.try_cast("double"))
 
 
-def parse_bigint(column: str) -> Column:
+def parse_bigint(field: Column) -> Column:
     """A decimal number that is whole and fits 64 bits, such as '57', '57.0' or '5.7e1', else null."""
-    field = quoted(column)
-    number = f"try_cast({field} AS DECIMAL(38, 18))"
-    significant_digits = f"length(btrim(regexp_replace({field}, '[eE].*|[^0-9]', ''), '0'))"
-    return F.expr(f"""
-        CASE
-            WHEN {field} RLIKE {_WHOLE} THEN try_cast(substring_index({field}, '.', 1) AS BIGINT)
-            WHEN NOT {field} RLIKE {_DECIMAL} THEN NULL
-            WHEN {significant_digits} = 0 THEN 0L
-            WHEN {significant_digits} <= 19 AND abs(try_cast({field} AS DOUBLE)) BETWEEN 1 AND 1e19
-                AND {number} % 1 = 0 THEN try_cast({number} AS BIGINT)
-        END
-    """)
+    significant_digits = F.length(F.btrim(F.regexp_replace(field, "[eE].*|[^0-9]", ""), F.lit("0")))
+    fits_decimal = (significant_digits <= 19) & F.abs(field.try_cast("double")).between(1, 1e19)
+    number = field.try_cast("decimal(38, 18)")
+    return (
+        F.when(field.rlike(_WHOLE), F.substring_index(field, ".", 1).try_cast("bigint"))
+        .when(~field.rlike(_DECIMAL), None)
+        .when(significant_digits == 0, 0)
+        .when(fits_decimal & (number % 1 == 0), number.try_cast("bigint"))
+    )
 
 
-def parse_flag(column: str) -> Column:
-    """A whole number, or 1 and 0 for true and false in any case."""
-    field = quoted(column)
-    word = F.expr(f"IF({field} RLIKE {_BOOLEAN}, bigint(try_cast({field} AS BOOLEAN)), NULL)")
-    return F.coalesce(word, parse_bigint(column))
+def parse_truth(field: Column) -> Column:
+    """1 and 0 for true and false in any case, else null."""
+    return F.when(field.rlike(_BOOLEAN), field.try_cast("boolean").cast("bigint"))
 
 
-def narrowest_type(column: str) -> Column:
+def narrowest_type(field: Column) -> Column:
     """The first of 'bigint', 'double', 'boolean' and 'string' that fits a field. Null for null."""
-    field = quoted(column)
-    return F.expr(f"""
-        CASE
-            WHEN {field} RLIKE {_INTEGER} AND try_cast({field} AS BIGINT) IS NOT NULL THEN 'bigint'
-            WHEN {field} RLIKE {_DECIMAL} THEN 'double'
-            WHEN {field} RLIKE {_BOOLEAN} THEN 'boolean'
-            WHEN {field} IS NOT NULL THEN 'string'
-        END
-    """)
+    return (
+        F.when(field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull(), "bigint")
+        .when(field.rlike(_DECIMAL), "double")
+        .when(field.rlike(_BOOLEAN), "boolean")
+        .when(field.isNotNull(), "string")
+    )
 
 
 def common_type(column: str) -> Column:

@@ -19,32 +19,35 @@ HALF_EVEN: Rounding = F.bround
 HALF_AWAY: Rounding = F.round
 
 
-def decimal_sum(column: str) -> Column:
-    """Aggregate: the sum to 20 decimals. Null without values, or if it reaches 1e16.
+def decimal_sum(column: str, weight: str | None = None) -> Column:
+    """Aggregate: the sum to 20 decimals, each value `weight` times. Null without values, or from 1e16 on.
 
     Casting every double to a decimal is slow, so a value with at most six decimals is added as
     two whole numbers, its units and its millionths. Only longer values take the cast.
     """
-    value = f"double({quoted(column)})"
+    value, times = f"double({quoted(column)})", quoted(weight) if weight else "1"
     units = f"rint({value})"
     is_short = f"abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}"
-    millionths = f"bigint(rint(({value} - {units}) * 1e6))"
+    millionths = f"bigint(rint(({value} - {units}) * 1e6)) * {times}"
     fraction = f"try_cast({value} AS DECIMAL(37, 20)) - try_cast({units} AS DECIMAL(17, 0))"
+    if weight:
+        fraction = f"CAST({fraction} AS DECIMAL(22, 20)) * CAST({times} AS DECIMAL(15, 0))"
     return F.expr(f"""
-        try_cast(sum({units}) AS DECIMAL(16, 0))
+        try_cast(sum({units} * {times}) AS DECIMAL(16, 0))
         + CAST(sum(IF({is_short}, {millionths}, 0)) * 0.000001BD AS DECIMAL(19, 6))
         + CAST(coalesce(sum(IF({is_short}, NULL, {fraction})), 0) AS DECIMAL(34, 20))
     """)
 
 
-def exact_mean(column: str, digits: int, rounding: Rounding) -> Column:
+def exact_mean(column: str, digits: int, rounding: Rounding, weight: str | None = None) -> Column:
     """Aggregate: the rounded mean of the non-null values, as a double.
 
     A sum too large for `decimal_sum` falls back on floating point rather than failing the job.
     """
-    count = F.count(quoted(column))
-    exact = rounding(F.try_divide(decimal_sum(column), count), digits).cast("double")
-    return F.coalesce(exact, rounding(F.try_divide(F.expr(f"sum(double({quoted(column)}))"), count), digits))
+    value, times = f"double({quoted(column)})", quoted(weight) if weight else "1"
+    count = f"sum(nvl2({value}, {times}, 0))" if weight else f"count({value})"
+    exact = rounding(F.try_divide(decimal_sum(column, weight), F.expr(count)), digits).cast("double")
+    return F.coalesce(exact, rounding(F.expr(f"try_divide(sum({value} * {times}), {count})"), digits))
 
 
 def percentage(part: Column, whole: Column, digits: int, rounding: Rounding) -> Column:

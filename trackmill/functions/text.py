@@ -26,9 +26,10 @@ def normalized_name(header: Column) -> Column:
     return name
 
 
-def fold_ascii(column: str) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
+def fold_ascii(text: Column) -> Column:
+    """Lower-case A to Z and nothing else. For text that is all ASCII, `lower` does that much faster."""
+    others = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(others)
 
 
 def contains_pattern(text: Column) -> Column:

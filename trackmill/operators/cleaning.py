@@ -79,6 +79,11 @@ def fill_numbers(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     return df.withColumns({name: F.expr(filled(name, fill)) for name, fill in fills.items()})
 
 
+def fill_medians(df: DataFrame) -> DataFrame:
+    """Fill the nulls of every numeric column with its exact median."""
+    return fill_numbers(df, column_medians(df))
+
+
 def fill_text(df: DataFrame, fill: str = UNKNOWN) -> DataFrame:
     """Fill the nulls of every text column."""
     return df.withColumns(

@@ -46,7 +46,7 @@ def density_curves(weights: DataFrame, keys: Sequence[str], points: int, cut: fl
         "density-grids",
     )
     in_reach = _grid_span("value", f"{CURVE_REACH} * bandwidth", "start", "step", points)
-    term = "weight * exp(-0.5D * pow((start + point_no * step - value) / bandwidth, 2))"
+    term = f"weight * {_gaussian('(start + point_no * step - value) / bandwidth')}"
     terms = (
         join_lookup(weights, grids, keys)
         .selectExpr("*", f"explode({in_reach}) AS point_no")
@@ -69,7 +69,11 @@ def density_grids(df: DataFrame, x: str, y: str, by: Sequence[str], points: int
 
     Returns the groups, `x_no`, `y_no`, the coordinates under the names `x` and `y`, and `density`,
     which is within 1% of the group's highest. A group with under three points or a singular
-    covariance has no rows. The data is scanned twice and only cell totals are shuffled.
+    covariance has no rows.
+
+    The data is scanned twice, and only the totals of small cells are shuffled. The kernel is then
+    applied one axis at a time: cells are spread along their strip onto the grid's columns, and
+    each column is spread over the grid's rows.
     """
     pairs = df.selectExpr(*map(quoted, by), f"double({quoted(x)}) AS x", f"double({quoted(y)}) AS y").dropna()
     grids = settle(_plane_grids(pairs, by, points, cut), "density-grids")
@@ -81,20 +85,23 @@ def density_grids(df: DataFrame, x: str, y: str, by: Sequence[str], points: int
             F.expr("floor((y - y_start - slope * (x - x_start)) / (y_width * cell_side)) AS along"),
         )
         .agg(F.expr("count(*) AS weight"), F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
-        # Cells are few bytes but much work, so their partitions must not be merged for being small.
-        .repartition(2 * df.sparkSession.sparkContext.defaultParallelism, "across", "along")
     )
-    columns_in_reach = _grid_span("x", "reach * x_width", "x_start", "x_step", points)
-    half_chord = "sqrt(greatest(reach * reach - u * u, 0)) * y_width"
-    rows_in_reach = _grid_span("ridge", half_chord, "y_start", "y_step", points)
-    terms = (
-        join_lookup(cells, grids, by)
-        .selectExpr("*", f"explode({columns_in_reach}) AS x_no")
+    # Cells and strips are few bytes but much work, so their partitions must not be merged for being small.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    strips = (
+        join_lookup(cells.repartition(tasks, *by, "along"), grids, by)
+        .selectExpr("*", f"explode({_grid_span('x', 'reach * x_width', 'x_start', 'x_step', points)}) AS x_no")
         .selectExpr("*", "x_start + x_no * x_step - x AS dx")
-        .selectExpr("*", "dx / x_width AS u", "y + slope * dx AS ridge")
-        .selectExpr("*", f"explode({rows_in_reach}) AS y_no")
-        .selectExpr("*", "(y_start + y_no * y_step - ridge) / y_width AS v")
-        .select(*by, "x_no", "y_no", F.expr("weight * exp(-0.5D * (u * u + v * v)) AS term"))
+        .selectExpr("*", f"weight * {_gaussian('dx / x_width')} AS term")
+        .groupBy(*by, "along", "x_no")
+        .agg(F.expr("sum(term) AS weight"), F.expr("try_divide(sum(term * (y + slope * dx)), sum(term)) AS ridge"))
+        .where("weight > 0")
+    )
+    term = f"weight * {_gaussian('(y_start + y_no * y_step - ridge) / y_width')}"
+    terms = (
+        join_lookup(strips, grids, by)
+        .selectExpr("*", f"explode({_grid_span('ridge', 'reach * y_width', 'y_start', 'y_step', points)}) AS y_no")
+        .select(*by, "x_no", "y_no", F.expr(f"{term} AS term"))
     )
     axis = F.expr(f"explode(sequence(0, {points - 1}))")
     every_point = grids.select(*by).withColumn("x_no", axis).withColumn("y_no", axis)
@@ -160,6 +167,10 @@ def _plane_grids(pairs: DataFrame, by: Sequence[str], points: int, cut: float) -
     )
 
 
+def _gaussian(distance: str) -> str:
+    return f"exp(-0.5D * pow({distance}, 2))"
+
+
 def _grid_span(centre: str, reach: str, start: str, step: str, points: int) -> str:
     """The numbers of the grid points from `centre - reach` to `centre + reach`, at least the nearest."""
 

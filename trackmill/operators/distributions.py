@@ -1,10 +1,12 @@
-"""Histograms and box-plot figures. Each takes a `tally` and the keys of its series."""
+"""Summary statistics, histograms and box-plot figures. Each takes a `tally` and the keys of its series."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.exact import HALF_EVEN, exact_mean, round_derived
+from trackmill.functions.sql import named
 from trackmill.operators.outliers import fence_columns
 from trackmill.operators.quantiles import QUARTILES, quantiles
 from trackmill.operators.skew import join_lookup
@@ -22,6 +24,31 @@ def extents(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
     return settle(figures, "extents")
 
 
+def describe(weights: DataFrame, keys: Sequence[str], digits: int | None = None) -> DataFrame:
+    """Per series: `value_count`, `mean`, the sample deviation `std`, the extremes and the exact quartiles.
+
+    With `digits`, every figure is taken as exact in decimal and rounded, halves to even.
+    """
+    landmarks = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
+    located = quantiles(weights, keys, landmarks)
+    # Measured from the median, the squares keep their digits however far the values lie from zero.
+    offset = "(value - median)"
+    scatter = f"sum(weight * {offset} * {offset}) - pow(sum(weight * {offset}), 2) / sum(weight)"
+    figures = {
+        "mean": F.expr("sum(weight * value) / sum(weight)"),
+        "std": F.expr(f"sqrt(try_divide({scatter}, sum(weight) - 1))"),
+        **{name: F.first(name) for name in landmarks},
+    }
+    if digits is not None:
+        figures = {
+            "mean": exact_mean("value", digits, HALF_EVEN, "weight"),
+            "std": round_derived(figures["std"], digits),
+            **{name: F.bround(figures[name], digits) for name in landmarks},
+        }
+    series = join_lookup(weights, located, keys).groupBy(*keys)
+    return series.agg(F.expr("sum(weight) AS value_count"), *named(figures))
+
+
 def histogram(weights: DataFrame, keys: Sequence[str], bins: int | Column, split: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins over each series' range: `bin_no` from 0, `bin_low`, `bin_high` and `count`.
 

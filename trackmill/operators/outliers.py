@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import double_literal, quoted
-from trackmill.operators.quantiles import column_quantiles
+from trackmill.operators.quantiles import quantiles
+from trackmill.operators.series import melt
 
 # A fence lies this many interquartile ranges outside its quartile.
 FENCE_REACH = 1.5
 
+# How far, in interquartile ranges, a quartile is likely to move when outliers are removed.
+LIKELY_DRIFT = 0.08
+
 
 def fence_columns() -> dict[str, Column]:
     """The fences of `q1` and `q3`. Nine decimals keep a value on the fence from being lost to noise."""
@@ -24,33 +28,39 @@ def fence_columns() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Fences:
-    """One removal step. The figures are None if the column has no values."""
+    """One removal step: what it found in its column, and where it cuts. Without values, no row stays."""
 
     column: str
+    value_count: int = 0
+    minimum: float | None = None
     q1: float | None = None
     q3: float | None = None
+    maximum: float | None = None
     lower_fence: float | None = None
     upper_fence: float | None = None
 
     @property
-    def condition(self) -> str:
-        """What a row must meet to stay: constant bounds, which reach the scan. A null never meets it."""
-        if self.lower_fence is None:
-            return "false"
-        bounds = f"{double_literal(self.lower_fence)} AND {double_literal(self.upper_fence)}"
-        return f"{quoted(self.column)} BETWEEN {bounds}"
+    def cuts_values(self) -> bool:
+        return self.value_count > 0 and not self.lower_fence <= self.minimum <= self.maximum <= self.upper_fence
 
 
-def find_fences(df: DataFrame, column: str) -> Fences:
-    """The fences of one column, from its exact quartiles."""
-    quartiles = column_quantiles(df, [column], {"q1": 0.25, "q3": 0.75})
-    found = quartiles.select("q1", "q3").withColumns(fence_columns()).collect()
-    return Fences(column, *found[0]) if found else Fences(column)
+def find_fences(df: DataFrame, column: str, earlier: Fences | None = None) -> Fences:
+    """The fences of one column, from its exact quartiles. Knowing `earlier` ones usually saves a pass."""
+    likely = []
+    if earlier and earlier.value_count:
+        drift = LIKELY_DRIFT * (earlier.q3 - earlier.q1)
+        likely = [(quartile - drift, quartile + drift) for quartile in (earlier.q1, earlier.q3)]
+    landmarks = {"minimum": 0.0, "q1": 0.25, "q3": 0.75, "maximum": 1.0}
+    figures = quantiles(melt(df, [column]), ["feature_no"], landmarks, likely=likely).drop("feature_no")
+    found = figures.withColumns(fence_columns()).first()
+    return Fences(column, **found.asDict()) if found else Fences(column)
 
 
 def within(df: DataFrame, steps: Sequence[Fences]) -> DataFrame:
-    """The rows that survive all the steps. It is one filter, so the plan stays flat however many."""
-    return df.where(" AND ".join(step.condition for step in steps) or "true")
+    """The rows that survive all the steps: one pair of constant bounds per column, however many steps."""
+    columns = dict.fromkeys(step.column for step in steps)
+    conditions = (_inside(*(step for step in steps if step.column == column)) for column in columns)
+    return df.where(" AND ".join(conditions) or "true")
 
 
 def removal_steps(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
@@ -67,21 +77,33 @@ def remove_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return within(df, removal_steps(df, columns))
 
 
+def steps_until_stable(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
+    """Repeat `removal_steps` until one whole repetition, which is included, removes nothing."""
+    steps = removal_steps(df, columns)
+    period = len(steps)
+    removed_rows = within(df, steps).count() < df.count()
+    # The nulls are gone by now, so from here on a step removes rows exactly if it cuts values.
+    while removed_rows:
+        for _ in range(period):
+            earlier = steps[-period]
+            same_rows = len(steps) >= 2 * period and not any(step.cuts_values for step in steps[-period:])
+            steps.append(earlier if same_rows else find_fences(within(df, steps), earlier.column, earlier))
+        removed_rows = any(step.cuts_values for step in steps[-period:])
+    return steps
+
+
 def count_survivors(df: DataFrame, steps: Sequence[Fences]) -> list[int]:
     """The number of rows before the first step and after each, in one pass."""
-    failures = " ".join(f"WHEN ({step.condition}) IS NOT TRUE THEN {no}" for no, step in enumerate(steps))
+    failures = " ".join(f"WHEN ({_inside(step)}) IS NOT TRUE THEN {no}" for no, step in enumerate(steps))
     steps_passed = F.expr(f"CASE {failures} WHEN true THEN {len(steps)} END AS steps_passed")
     counts = dict(df.groupBy(steps_passed).count().collect())
     return list(accumulate(counts.get(passed, 0) for passed in range(len(steps), -1, -1)))[::-1]
 
 
-def steps_until_stable(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
-    """Repeat `removal_steps` until one whole repetition, which is included, removes nothing."""
-    steps: list[Fences] = []
-    while True:
-        left = within(df, steps)
-        latest = removal_steps(left, columns)
-        steps += latest
-        survivors = count_survivors(left, latest)
-        if survivors[0] == survivors[-1]:
-            return steps
+def _inside(*steps: Fences) -> str:
+    """The condition that a value lies within all these fences of one column. A null never meets it."""
+    if not all(step.value_count and step.lower_fence <= step.upper_fence for step in steps):
+        return "false"
+    lower, upper = max(step.lower_fence for step in steps), min(step.upper_fence for step in steps)
+    value = quoted(steps[0].column)
+    return f"{value} >= {double_literal(lower)} AND {value} <= {double_literal(upper)}"

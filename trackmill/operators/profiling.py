@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.functions.exact import HALF_EVEN, exact_mean, percentage, round_derived
+from trackmill.functions.exact import HALF_EVEN, percentage
 from trackmill.functions.missing import missing_cells
 from trackmill.functions.sql import quoted, text_array, text_literal
 from trackmill.operators.cleaning import numeric_columns, text_columns
-from trackmill.operators.quantiles import QUARTILES, column_quantiles, quantiles
+from trackmill.operators.distributions import describe
+from trackmill.operators.quantiles import QUARTILES, column_quantiles
 from trackmill.operators.ranking import top
 from trackmill.operators.series import melt, name_features
 from trackmill.operators.sketches import estimate_distinct
@@ -28,27 +29,14 @@ def column_list(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return constant_table(df.sparkSession, rows, "column_name string, column_no int, data_type string")
 
 
-def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), digits: int | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles per group and `feature` with values.
+def profile_numeric(df: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column.
 
-    With `digits`, every figure is taken as exact in decimal and rounded, halves to even.
+    A column may have as many values as rows, so it is scanned a few times rather than tallied.
     """
-    values, keys = melt(df, columns, by), [*by, "feature_no"]
-    mean, std = F.avg("value"), F.stddev_samp("value")
-    landmarks = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
-    located = quantiles(values, keys, landmarks)
-    if digits is not None:
-        mean, std = exact_mean("value", digits, HALF_EVEN), round_derived(std, digits)
-        located = located.withColumns({name: F.bround(name, digits) for name in landmarks})
-    moments = values.groupBy(*keys).agg(mean.alias("mean"), std.alias("std"))
-    return name_features(moments.join(located, keys).select(*keys, "value_count", "mean", "std", *landmarks), columns)
-
-
-def profile_numeric(df: DataFrame) -> DataFrame:
-    """`describe` for every numeric column, also for one without values."""
     columns = numeric_columns(df)
-    figures = describe(df, columns).withColumnRenamed("feature", "column_name")
-    return for_each_column(df, columns, figures).fillna(0, "value_count")
+    figures = name_features(describe(melt(df, columns), ["feature_no"]), columns)
+    return for_each_column(df, columns, figures.withColumnRenamed("feature", "column_name")).fillna(0, "value_count")
 
 
 def approx_quartiles(df: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -104,6 +92,12 @@ def profile_text(df: DataFrame) -> DataFrame:
     return summarize_values(df, text_columns(df))
 
 
+def profile_cardinality(df: DataFrame) -> DataFrame:
+    """The exact number of distinct non-null values of every column, highest first."""
+    counts = summarize_values(df, df.columns).select("column_name", "distinct_count")
+    return counts.orderBy(F.desc("distinct_count"), "column_name")
+
+
 def profile_columns(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Position, type, missing cells and exact distinct values of every column.
 
@@ -206,8 +200,9 @@ def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5, row_count: int
     If `df` holds only the two ends of a table, pass the `row_count` of the whole.
     """
     row_count = df.count() if row_count is None else row_count
+    backwards = [F.desc(name) for name in order]
     head = top(df, n, order).selectExpr("'head' AS side", "place - 1L AS row_no", "*")
-    tail = top(df, n, [F.desc(name) for name in order]).selectExpr("'tail' AS side", f"{row_count}L - place AS row_no", "*")
+    tail = top(df, n, backwards).selectExpr("'tail' AS side", f"{row_count}L - place AS row_no", "*")
     return head.unionByName(tail).drop("place")
 
 

@@ -28,17 +28,17 @@ def quantiles(
     keys: Sequence[str],
     probabilities: Mapping[str, float],
     rank_error: float | None = None,
+    likely: Sequence[tuple[float, float]] = (),
 ) -> DataFrame:
     """Per series that has values: its keys, `value_count` and one column per named probability.
 
     `values` comes from `melt` or `tally`. Quantile p lies at position (n - 1) * p of the sorted
     values, interpolated linearly. With a `rank_error` it is instead a value whose position is off
-    by at most that share of n, which usually takes a single pass.
+    by at most that share of n, which usually takes a single pass. So does naming narrow ranges in
+    which the quantiles are `likely` to lie; a wrong guess costs a pass but not the right answer.
     """
-    if "weight" not in values.columns:
-        values = values.withColumn("weight", F.lit(1))
     answer = _exact_answer() if rank_error is None else _near_answer(rank_error)
-    brackets = _first_brackets(values, keys, sorted(set(probabilities.values())))
+    brackets = _first_brackets(values, keys, sorted(set(probabilities.values())), likely)
     passes = []
     while True:
         passes.append(settle(brackets.withColumn("quantile", answer), "quantile-brackets"))
@@ -46,35 +46,35 @@ def quantiles(
         if unanswered.isEmpty():
             break
         brackets = _narrower_brackets(values, keys, unanswered)
+    answered = reduce(DataFrame.unionByName, passes)
+    if passes[0].isLocal():
+        answered = answered.coalesce(1)
     answers = (
         F.expr(f"max(IF(probability = {double_literal(probability)}, quantile, NULL)) AS {quoted(name)}")
         for name, probability in probabilities.items()
     )
-    value_count = F.expr("max(value_count) AS value_count")
-    return reduce(DataFrame.unionByName, passes).groupBy(*keys).agg(value_count, *answers)
+    return answered.groupBy(*keys).agg(F.expr("max(value_count) AS value_count"), *answers)
 
 
 def column_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Mapping[str, float],
-    by: Sequence[str] = (),
-    rank_error: float | None = None,
+    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], rank_error: float | None = None
 ) -> DataFrame:
-    """`quantiles` of several columns in the same passes, with one row per group and `feature`."""
-    found = quantiles(melt(df, columns, by), [*by, "feature_no"], probabilities, rank_error)
-    return name_features(found, columns)
+    """`quantiles` of several columns in the same passes, with one row per `feature`."""
+    return name_features(quantiles(melt(df, columns), ["feature_no"], probabilities, rank_error), columns)
 
 
-def _first_brackets(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """Bucket by the leading binary digits, which needs no knowledge of the range.
+def _first_brackets(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], likely: Sequence[tuple[float, float]]
+) -> DataFrame:
+    """Bucket by the leading binary digits, which needs no knowledge of the range, and finely where `likely`.
 
     Veltkamp's splitting rounds a double to those digits in three operations and keeps the order.
     That leaves at most 1,024 buckets per power of two. Scaling down first prevents an overflow.
     """
     scaled = f"(value * {double_literal(2.0**-64)})"
     spread = f"({scaled} * {double_literal(2.0 ** (53 - FIRST_PASS_BITS) + 1)})"
-    buckets = _count_buckets(values, keys, f"nanvl({spread} - ({spread} - {scaled}), value)")
+    fine = (_part_of(double_literal(start), double_literal(stop)) for start, stop in likely if start < stop)
+    buckets = _count_buckets(values, keys, f"nanvl({spread} - ({spread} - {scaled}), value)", *fine)
     wanted = buckets.selectExpr(
         "*", f"sum(size) OVER (PARTITION BY {', '.join(map(quoted, keys))}) AS value_count"
     ).selectExpr("*", f"explode(array({', '.join(map(double_literal, probabilities))})) AS probability")
@@ -87,16 +87,20 @@ def _narrower_brackets(values: DataFrame, keys: Sequence[str], brackets: DataFra
         *map(quoted, keys), "probability", "value_count", "rank AS target", "low AS start", "high AS stop"
     )
     inside = join_lookup(values, ranges, keys).where("value BETWEEN start AND stop")
-    part = f"floor((value - start) / (stop - start) * {FINE_BUCKETS})"
-    buckets = _count_buckets(inside, [*keys, "probability", "value_count", "target"], part)
+    buckets = _count_buckets(inside, [*keys, "probability", "value_count", "target"], _part_of("start", "stop"))
     return _holding_rank(buckets, keys, "target")
 
 
-def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+def _part_of(start: str, stop: str) -> str:
+    """In which of the equal parts of a range the value lies. All values outside share the two ends."""
+    return f"least(greatest(floor((value - {start}) / ({stop} - {start}) * {FINE_BUCKETS}), -1), {FINE_BUCKETS})"
+
+
+def _count_buckets(values: DataFrame, keys: Sequence[str], *bucket: str) -> DataFrame:
     """Per bucket: its `size`, `low` and `high` value, how many values lie `below`, and the `next` one."""
     in_order = f"(PARTITION BY {', '.join(map(quoted, keys))} ORDER BY low)"
     return (
-        values.groupBy(*keys, F.expr(f"{bucket} AS bucket"))
+        values.groupBy(*keys, *map(F.expr, bucket))
         .agg(F.expr("sum(weight) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
         .selectExpr("*", f"sum(size) OVER {in_order} - size AS below", f"lead(low) OVER {in_order} AS next")
     )

@@ -14,9 +14,9 @@ from trackmill.workspace import settle
 
 
 def melt(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per cell that holds a number: the groups, `feature_no` and `value` as a double."""
+    """One row per cell that holds a number: the groups, `feature_no`, `value` as a double and a `weight` of 1."""
     cells = ", ".join(f"double({quoted(name)})" for name in columns)
-    values = df.selectExpr(*map(quoted, by), f"posexplode(array({cells})) AS (feature_no, value)")
+    values = df.selectExpr(*map(quoted, by), f"posexplode(array({cells})) AS (feature_no, value)", "1L AS weight")
     return values.where("value IS NOT NULL AND NOT isnan(value)")
 
 
@@ -31,11 +31,16 @@ def for_each_feature(groups: DataFrame, columns: Sequence[str], name: str = "fea
     return groups.withColumn(name, F.expr(f"explode(CAST({text_array(columns)} AS ARRAY<STRING>))"))
 
 
+def count_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often each value occurs: the groups, `feature`, `value` and `weight`."""
+    weights = melt(df, columns, by).groupBy(*by, "feature_no", "value").agg(F.expr("count(*) AS weight"))
+    return name_features(weights, columns)
+
+
 def tally(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often each value occurs: the groups, `feature`, `value` and `weight`.
+    """`count_values`, computed once.
 
     Scores and audio features have few distinct values, so after this one scan a whole chart is
     computed from a small table. A tally that is not small stays distributed.
     """
-    weights = melt(df, columns, by).groupBy(*by, "feature_no", "value").agg(F.count("*").alias("weight"))
-    return settle(name_features(weights, columns), "tally")
+    return settle(count_values(df, columns, by), "tally")

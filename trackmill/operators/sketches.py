@@ -5,7 +5,7 @@ Sketches are merged in two steps, so that no task has to read one from every inp
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import double_literal, quoted, text_literal
@@ -36,14 +36,16 @@ def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
-    """The values that hold a noticeable share of the rows, with an `estimate` of their count.
+    """The values that hold a noticeable share of the non-null cells, with an `estimate` of their count.
 
     Every value above `share` is reported and none below half of it. The sketch is sized to err by
     under a quarter of `share` times the row count.
     """
     tracked = int(16 / share)
-    sketches = _in_merge_groups(df.selectExpr(f"{quoted(column)} AS item")).agg(
-        F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(*) AS row_count")
+    # One null is added, because Spark cannot combine an empty set of sketches.
+    items = df.selectExpr(f"{quoted(column)} AS item").union(df.sparkSession.sql("SELECT NULL"))
+    sketches = _in_merge_groups(items).agg(
+        F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(item) AS row_count")
     )
     return (
         sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(row_count) AS row_count")
@@ -53,5 +55,5 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def _in_merge_groups(df: DataFrame):
+def _in_merge_groups(df: DataFrame) -> GroupedData:
     return df.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")

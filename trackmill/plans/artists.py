@@ -9,6 +9,7 @@ from trackmill.operators.sketches import frequent_values
 from trackmill.operators.skew import salted_join
 from trackmill.plans.reporting import plain_means, track_count
 from trackmill.schema import PREDICTORS, UNIT_FEATURES
+from trackmill.workspace import constant_table
 
 # The tracks that an artist needs to enter a popularity ranking, and to count as prolific.
 RANKED_FROM = 5
@@ -92,6 +93,13 @@ def artist_tracks(tracks: DataFrame, requests: DataFrame) -> DataFrame:
     return ranked.select("artist_name", "place", *details)
 
 
+def single_request(tracks: DataFrame, first: str, second: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The arguments for one visit, as in `head_to_head(*single_request(...))`. The names reach the scan."""
+    ddl = "request_id bigint, first_artist string, second_artist string"
+    request = constant_table(tracks.sparkSession, [(0, first, second)], ddl)
+    return tracks.where(F.col("artist_name").isin(first, first if second is None else second)), request
+
+
 def _requested_names(requests: DataFrame) -> DataFrame:
     """One row per name in a request: `request_id`, `slot` 1 or 2, and `artist_name`."""
     names = requests.selectExpr("request_id", "stack(2, 1, first_artist, 2, second_artist) AS (slot, artist_name)")

@@ -11,12 +11,12 @@ from trackmill.operators.density import contour_levels, density_curves, density_
 from trackmill.operators.distributions import box_stats, histogram
 from trackmill.operators.quantiles import quantiles
 from trackmill.operators.sampling import count_copies, draw_samples
-from trackmill.operators.series import melt, name_features, tally
+from trackmill.operators.series import count_values, melt, name_features, tally
 from trackmill.operators.skew import join_lookup
 from trackmill.plans.artists import popularity_spread
 from trackmill.plans.genres import largest_genres
 from trackmill.schema import AUDIO_FEATURES
-from trackmill.workspace import constant_table, settle
+from trackmill.workspace import constant_table, materialize, settle
 
 # The bins of each histogram.
 FEATURE_BINS = {"popularity": 50, "duration_min": 60}
@@ -61,8 +61,8 @@ def artist_cohort_histograms(tracks: DataFrame, bins: int = COHORT_BINS) -> Data
     """Histograms of the prolific artists' popularity spread and of the one-track artists' popularity."""
     measured = popularity_spread(tracks).where("cohort != 'other'")
     measures = measured.selectExpr("cohort", "IF(cohort = 'prolific', std_pop, avg_pop) AS measure")
-    counts = histogram(tally(measures, ["measure"], by=["cohort"]), ["cohort"], bins)
-    return counts.drop("mean").withColumnRenamed("count", "artist_count")
+    weights = materialize(count_values(measures, ["measure"], by=["cohort"]), "tally")
+    return histogram(weights, ["cohort"], bins).drop("mean").withColumnRenamed("count", "artist_count")
 
 
 def feature_boxes(tracks: DataFrame, features: Sequence[str] = AUDIO_FEATURES) -> DataFrame:
@@ -120,9 +120,10 @@ def chart_samples(tracks: DataFrame) -> DataFrame:
     shown = ("track_id", "genre", "duration_ms", "popularity", *PAIR_PLOT_FEATURES)
     in_large_genre = F.col("genre").isin([row.genre for row in largest_genres(tracks).collect()])
     everything, large_genres = tracks.agg(F.count("*"), F.count_if(in_large_genre)).first()
+    pool_sizes = dict.fromkeys(CHART_SAMPLES, everything) | {"genre_scatter": large_genres}
     orders = constant_table(
         tracks.sparkSession,
-        [(name, large_genres if name == "genre_scatter" else everything, *plan) for name, plan in CHART_SAMPLES.items()],
+        [(name, pool_sizes[name], size, seed) for name, (size, seed) in CHART_SAMPLES.items()],
         "sample_name string, pool_size bigint, sample_size int, seed int",
     )
     pools = (

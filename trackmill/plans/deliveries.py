@@ -8,7 +8,7 @@ from trackmill.functions.sql import text_array
 from trackmill.operators.profiling import preview_rows
 from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources import deliveries
-from trackmill.workspace import settle
+from trackmill.workspace import materialize
 
 
 def header_check(files: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         deliveries.split_files(files)
         .where("is_accepted")
         .selectExpr("file_id", "posexplode_outer(fields) AS (position, value)")
-        .withColumn("value", csv_text.missing_as_null("value"))
-        .groupBy("file_id", "position", csv_text.narrowest_type("value").alias("kind"))
+        .withColumn("value", csv_text.missing_as_null(F.col("value")))
+        .groupBy("file_id", "position", csv_text.narrowest_type(F.col("value")).alias("kind"))
         .agg(F.count("value").alias("value_count"))
         .groupBy("file_id", "position")
         .agg(F.sum("value_count").alias("value_count"), csv_text.common_type("kind").alias("inferred_type"))
@@ -61,7 +61,8 @@ def preview_records(files: DataFrame, n: int = 5) -> DataFrame:
 
     All records are counted, but only those of the first and last `n` files that have any are typed.
     """
-    counts = settle(deliveries.split_files(files).where("is_accepted").groupBy("file_id").count(), "record-counts")
+    accepted = deliveries.split_files(files).where("is_accepted")
+    counts = materialize(accepted.groupBy("file_id").count(), "record-counts")
     ends = counts.orderBy("file_id").limit(n).union(counts.orderBy(F.desc("file_id")).limit(n))
     outer_files = files.where(F.col("file_id").isin([row.file_id for row in ends.collect()]))
     records = deliveries.accepted_records(deliveries.parse_files(outer_files))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.exact import round_derived
 from trackmill.operators.correlation import correlations
-from trackmill.operators.profiling import describe
+from trackmill.operators.distributions import describe
 from trackmill.operators.sampling import count_copies, draw_samples
-from trackmill.operators.series import for_each_feature
+from trackmill.operators.series import count_values, for_each_feature
 from trackmill.operators.skew import join_lookup
 from trackmill.plans.reporting import Range, released_in
 from trackmill.schema import AUDIO_FEATURES, PREDICTORS
+from trackmill.workspace import materialize
 
 # The filter that the explorer opens with.
 DEFAULT_GENRE_COUNT = 5
@@ -54,7 +55,8 @@ def match_settings(tracks: DataFrame, settings: DataFrame) -> DataFrame:
     def year_key(year: str) -> str:
         return f"least(greatest({year}, 1900), 2100)"
 
-    per_year = settings.selectExpr("*", f"explode(sequence({year_key('year_from')}, {year_key('year_to')})) AS year_key")
+    years = f"sequence({year_key('year_from')}, {year_key('year_to')})"
+    per_year = settings.selectExpr("*", f"explode({years}) AS year_key")
     dated = tracks.where("release_year IS NOT NULL").selectExpr("*", f"{year_key('release_year')} AS year_key")
     passes = """
         release_year BETWEEN year_from AND year_to
@@ -67,8 +69,10 @@ def match_settings(tracks: DataFrame, settings: DataFrame) -> DataFrame:
 def setting_summaries(tracks: DataFrame, settings: DataFrame) -> DataFrame:
     """Per setting and feature: the matching tracks, and the feature's statistics to three decimals."""
     features = ("popularity", *AUDIO_FEATURES)
-    figures = describe(match_settings(tracks, settings), features, by=["setting_id"], digits=3)
-    cells = for_each_feature(settings.select("setting_id"), features).join(figures, ["setting_id", "feature"], "left")
+    keys = ["setting_id", "feature"]
+    weights = materialize(count_values(match_settings(tracks, settings), features, by=["setting_id"]), "tally")
+    figures = describe(weights, keys, digits=3)
+    cells = for_each_feature(settings.select("setting_id"), features).join(figures, keys, "left")
     # Every matching track has a popularity, so no feature has more values than that one.
     return cells.fillna(0, "value_count").selectExpr(
         "setting_id", "feature", "max(value_count) OVER (PARTITION BY setting_id) AS match_count", *figures.columns[2:]

@@ -14,12 +14,13 @@ def findings(tracks: DataFrame) -> DataFrame:
     They tell which features go with popularity, which genres rise, how many popular tracks are both
     danceable and energetic, which artists are the most consistent, and which lengths do best.
     """
+    best_durations = popularity.duration_buckets(tracks).where("is_best")
     insights = {
         "popularity_driver": popularity.popularity_correlates(tracks).select("feature", "r"),
         "genre_trend": trends.genre_trend_slopes(tracks).select("genre", "slope"),
         "sweet_spot": popularity.sweet_spot_share(tracks).select(F.lit("percentage"), "sweet_pct"),
         "consistent_artist": artists.most_consistent_artists(tracks).select("artist_name", "std_pop"),
-        "best_duration": popularity.duration_buckets(tracks).where("is_best").select("duration_range", "avg_popularity"),
+        "best_duration": best_durations.select("duration_range", "avg_popularity"),
     }
     labelled = (rows.select(F.lit(insight), "*") for insight, rows in insights.items())
     return reduce(DataFrame.union, labelled).toDF("insight", "subject", "amount")

@@ -103,11 +103,12 @@ def suggest_genres(
         learnt, scores = classes[:1], ["0D"]
     wanted = (genre.isin(classes) & (year >= first_scored_year)) | (genre == UNKNOWN)
     best = F.expr("int(array_position(scores, array_max(scores)))")
+    predicted = F.try_element_at(F.lit(learnt).cast("array<string>"), best)
     return (
         tracks.dropna(subset=list(features))
         .where(wanted)
         .selectExpr("track_id", "genre", f"array({', '.join(scores)}) AS scores")
-        .select("track_id", "genre", F.try_element_at(F.lit(learnt).cast("array<string>"), best).alias("predicted_genre"))
+        .select("track_id", "genre", predicted.alias("predicted_genre"))
     )
 
 

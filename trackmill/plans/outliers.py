@@ -1,7 +1,6 @@
 """Which tracks count as outliers, and the account of their removal."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ def removal_audit(tracks: DataFrame, steps: Sequence[Fences]) -> DataFrame:
     """Per step, its quartiles and fences, and the rows that it found, removed and left."""
     counts = pairwise(count_survivors(tracks, steps))
     rows = [
-        (step_no, *astuple(step), before, before - after, after)
+        (step_no, step.column, step.q1, step.q3, step.lower_fence, step.upper_fence, before, before - after, after)
         for step_no, (step, (before, after)) in enumerate(zip(steps, counts, strict=True), 1)
     ]
     return constant_table(

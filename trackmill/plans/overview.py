@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.exact import HALF_EVEN, exact_mean
 from trackmill.functions.features import LEVELS, level_order
-from trackmill.operators.ranking import number_rows
+from trackmill.operators.ranking import number_rows, sort_and_number
 from trackmill.plans.artists import top_artists_unrounded
 from trackmill.plans.reporting import track_count
 from trackmill.workspace import constant_table, settle
@@ -36,7 +36,7 @@ def headline_figures(tracks: DataFrame) -> DataFrame:
 def selector_values(tracks: DataFrame) -> DataFrame:
     """All genres and all artist names, each list numbered in code point order."""
     options = tracks.unpivot([], ["genre", "artist_name"], "selector", "option_text").dropna().distinct()
-    return number_rows(options, ["option_text"], by=["selector"]).select("selector", "place", "option_text")
+    return sort_and_number(options, ["option_text"], by=["selector"]).select("selector", "place", "option_text")
 
 
 def category_shares(tracks: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding tracks by a piece of their artist's name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.exact import round_half_away
@@ -9,7 +9,7 @@ from trackmill.operators.ranking import rank_by_counting
 from trackmill.operators.skew import salted_join
 from trackmill.plans.reporting import REPORT_DECIMALS
 from trackmill.schema import AUDIO_FEATURES
-from trackmill.workspace import materialize, pin_if_small
+from trackmill.workspace import constant_table, materialize, pin_if_small
 
 MAX_SEARCHES_PER_SCAN = 64
 GRAM_LENGTH = 4
@@ -35,8 +35,12 @@ def search_artists(tracks: DataFrame, searches: DataFrame) -> DataFrame:
     Case is ignored for A to Z only. '%' stands for any run of characters and '_' for one. A few
     searches are tested during the scan, with no shuffle of tracks; many are joined through an index.
     """
-    searches = searches.dropna(subset="search_text").select("search_id", fold_ascii("search_text").alias("text"))
-    searches = searches.withColumn("pattern", contains_pattern(F.col("text")))
+    longest_piece = "array_max(transform(split(text, '[%_]'), piece -> struct(length(piece), piece AS piece))).piece"
+    searches = (
+        searches.dropna(subset="search_text")
+        .select("search_id", fold_ascii(F.col("search_text")).alias("text"))
+        .select("search_id", contains_pattern(F.col("text")).alias("pattern"), F.expr(longest_piece).alias("piece"))
+    )
     few = pin_if_small(searches, MAX_SEARCHES_PER_SCAN)
     shown = tracks.select(*_SHOWN)
     matches = _match_by_index(shown, searches) if few is None else _match_by_scan(shown, few)
@@ -48,23 +52,34 @@ def search_artists(tracks: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def search_artist(tracks: DataFrame, text: str) -> DataFrame:
+    """`search_artists` for one text, most popular track first."""
+    search = constant_table(tracks.sparkSession, [(0, text)], "search_id bigint, search_text string")
+    return search_artists(tracks, search).drop("search_id").orderBy("place")
+
+
 def _match_by_scan(tracks: DataFrame, searches: DataFrame) -> DataFrame:
     name = F.col("name")
-    hits = F.array(*(F.when(name.like(search.pattern), search.search_id) for search in searches.collect()))
-    tested = tracks.withColumn("name", fold_ascii("artist_name"))
-    return tested.withColumn("search_id", F.explode(hits.cast("array<bigint>"))).dropna(subset="search_id")
+
+    def matches(pattern: str, piece: str) -> Column:
+        """Looks for the search's longest literal piece first, which is far cheaper than a wildcard."""
+        return name.contains(piece) if pattern == f"%{piece}%" else name.contains(piece) & name.like(pattern)
+
+    hits = (F.when(matches(pattern, piece), search_id) for search_id, pattern, piece in searches.collect())
+    tested = tracks.withColumn("name", fold_ascii(F.col("artist_name")))
+    return tested.withColumn("search_id", F.explode(F.array_compact(F.array(*hits).cast("array<bigint>"))))
 
 
 def _match_by_index(tracks: DataFrame, searches: DataFrame) -> DataFrame:
     """Join each search to the names that hold the start of its longest literal piece, then test those."""
-    longest_piece = "array_max(transform(split(text, '[%_]'), piece -> struct(length(piece), piece AS piece))).piece"
-    anchored = searches.selectExpr("search_id", "pattern", f"left({longest_piece}, {GRAM_LENGTH}) AS gram")
+    anchored = searches.selectExpr("search_id", "pattern", f"left(piece, {GRAM_LENGTH}) AS gram")
     grams = f"""
         array_distinct(flatten(transform(
-            sequence(1, length(name) + 1), start -> transform(sequence(0, {GRAM_LENGTH}), size -> substr(name, start, size))
+            sequence(1, length(name) + 1),
+            start -> transform(sequence(0, {GRAM_LENGTH}), size -> substr(name, start, size))
         )))
     """
-    names = tracks.select("artist_name").distinct().withColumn("name", fold_ascii("artist_name"))
+    names = tracks.select("artist_name").distinct().withColumn("name", fold_ascii(F.col("artist_name")))
     candidates = salted_join(names.selectExpr("*", f"explode({grams}) AS gram"), anchored, ["gram"])
     found = materialize(candidates.where("name LIKE pattern").select("artist_name", "search_id"), "search-hits")
     return salted_join(tracks, found, ["artist_name"])

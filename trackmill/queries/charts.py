@@ -20,7 +20,8 @@ _KERNEL_MEAN = "avg(exp(-0.5 * ((x - value) / h) ** 2) / (h * sqrt(2 * pi())))"
 def _bins_sql(key: str) -> str:
     """The bins of each series of the table `points`."""
     return f"""(
-        SELECT {key}, bin_no::INT AS bin_no, bin_no = bins - 1 AS is_last, low + bin_no * ((high - low) / bins) AS bin_low,
+        SELECT {key}, bin_no::INT AS bin_no, bin_no = bins - 1 AS is_last,
+            low + bin_no * ((high - low) / bins) AS bin_low,
             CASE WHEN is_last THEN high ELSE low + (bin_no + 1) * ((high - low) / bins) END AS bin_high
         FROM (
             SELECT {key}, bins, unnest(range(bins)) AS bin_no,

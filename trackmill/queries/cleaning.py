@@ -38,7 +38,8 @@ CLEANING_AUDIT_SQL = f"""
     UNION ALL SELECT 'types', 'release_date', 'nulls_left', count(*) FROM cleaned WHERE release_date IS NULL
     UNION ALL SELECT 'derive', '*', 'columns_added', 7
     UNION ALL SELECT 'derive', name, level, (SELECT count(*) FROM levels WHERE feature = name AND value = level)
-        FROM {duck.listed("name", ["popularity_tier", "energy_level"])}, {duck.listed("level", ["Low", "Medium", "High"])}
+        FROM {duck.listed("name", ["popularity_tier", "energy_level"])},
+            {duck.listed("level", ["Low", "Medium", "High"])}
     UNION ALL SELECT 'finish', '*', 'rows', count(*) FROM cleaned
 """
 

@@ -84,8 +84,9 @@ def dashboard_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DESCRIBED = ["popularity", *duck.AUDIO]
+_FIGURES = ["std", "minimum", "q1", "median", "q3", "maximum"]
 DASHBOARD_EXPLORER_SQL = f"""
-    SELECT * REPLACE ({duck.each(duck.rounded("round(@, 11)", 3, to_even=True) + " AS @", "std minimum q1 median q3 maximum".split())})
+    SELECT * REPLACE ({duck.each(duck.rounded("round(@, 11)", 3, to_even=True) + " AS @", _FIGURES)})
     FROM (
         SELECT setting_id, feature, count(genre) AS match_count, count(value) AS value_count,
             {duck.mean("value", 3, to_even=True)} AS mean, stddev(value) AS std, min(value) AS minimum,

@@ -128,7 +128,8 @@ RAW = table("raw_tracks")
 UPDATES = table("track_updates")
 STORED = table("catalogue_tracks")
 CATALOGUE = featured(STORED)
-LARGEST_GENRES = f"""({first(5, "n DESC, genre", "(SELECT genre, count(*) AS n FROM catalogue_tracks GROUP BY genre)")})"""
+_GENRE_SIZES = "(SELECT genre, count(*) AS n FROM catalogue_tracks GROUP BY genre)"
+LARGEST_GENRES = f"({first(5, 'n DESC, genre', _GENRE_SIZES)})"
 
 
 def cleaned(source: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.plans import genres
 from trackmill.queries import duckdb_terms as duck
-from trackmill.sources.tables import read_catalogue
+from trackmill.sources.tables import read_catalogue, read_table
 
 _PROFILES = f"""(
     SELECT genre, count(*) AS track_count,
@@ -42,3 +42,12 @@ TOP_GENRES_SQL = duck.first(
     """(SELECT genre, sum(popularity) / count(*) AS avg_popularity
         FROM catalogue_tracks WHERE popularity IS NOT NULL GROUP BY genre)""",
 )
+
+
+def keep_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks of the five largest genres, as the genre charts use them."""
+    tracks = read_table(spark, data_dir, "catalogue_tracks")
+    return genres.keep_largest_genres(tracks).select(*tracks.columns)
+
+
+KEEP_TOP_GENRES_SQL = f"SELECT * FROM {duck.STORED} WHERE genre IN (SELECT genre FROM {duck.LARGEST_GENRES})"

@@ -37,10 +37,11 @@ def outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal_audit(tracks, removal_steps(tracks, CHECKED_COLUMNS))
 
 
+_AUDITED_STEP = "SELECT *, (SELECT count(*) FROM left_@) AS rows_left FROM fences_@"
 OUTLIER_AUDIT_SQL = f"""
     WITH {_STEPS}
     SELECT * EXCLUDE (rows_left), rows_before - rows_left AS rows_removed, rows_left
-    FROM ({duck.each("SELECT *, (SELECT count(*) FROM left_@) AS rows_left FROM fences_@", list("1234"), " UNION ALL ")})
+    FROM ({duck.each(_AUDITED_STEP, list("1234"), " UNION ALL ")})
 """
 
 

@@ -69,10 +69,12 @@ def duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_buckets_sql(tracks: str) -> str:
     return f"""
         SELECT (row_number() OVER (ORDER BY shortest NULLS FIRST))::INT AS place, * EXCLUDE (shortest),
-            coalesce(100 * round(100 * avg_popularity) >= 95 * round(100 * max(avg_popularity) OVER ()), false) AS is_best
+            coalesce(100 * round(100 * avg_popularity) >= 95 * round(100 * max(avg_popularity) OVER ()), false)
+                AS is_best
         FROM (
             SELECT CASE WHEN duration_min < 2 THEN '< 2 min'
-                    WHEN duration_min < 6 THEN concat(floor(duration_min)::INT, '-', floor(duration_min)::INT + 1, ' min')
+                    WHEN duration_min < 6
+                        THEN concat(floor(duration_min)::INT, '-', floor(duration_min)::INT + 1, ' min')
                     ELSE '6+ min' END AS duration_range,
                 count(*) AS track_count, {duck.means(popularity=2)}, min(duration_min) AS shortest
             FROM {tracks} GROUP BY duration_range)
@@ -112,7 +114,8 @@ def popularity_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POPULARITY_COHORTS_SQL = f"""
     SELECT feature, avg(value) FILTER (popularity <= 33) AS low_mean, avg(value) FILTER (popularity >= 67) AS high_mean
-    FROM {duck.listed("feature", duck.PREDICTORS)} LEFT JOIN {duck.melted(duck.CATALOGUE, duck.PREDICTORS)} USING (feature)
+    FROM {duck.listed("feature", duck.PREDICTORS)}
+    LEFT JOIN {duck.melted(duck.CATALOGUE, duck.PREDICTORS)} USING (feature)
     GROUP BY feature
 """
 
@@ -169,7 +172,8 @@ def popularity_correlates_sql(tracks: str) -> str:
             CASE WHEN r > 0 THEN (row_number() OVER (ORDER BY r DESC NULLS LAST, feature))::INT END AS positive_place
         FROM (
             SELECT feature, {duck.pearson("value", "popularity")} AS r
-            FROM {duck.listed("feature", duck.PREDICTORS)} LEFT JOIN {duck.melted(tracks, duck.PREDICTORS)} USING (feature)
+            FROM {duck.listed("feature", duck.PREDICTORS)}
+            LEFT JOIN {duck.melted(tracks, duck.PREDICTORS)} USING (feature)
             GROUP BY feature)
     """
 

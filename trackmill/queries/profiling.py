@@ -28,10 +28,12 @@ RAW_PROFILE_REPORT_SQL = f"""
         SELECT feature AS column_name, list_position({duck.TRACK}, feature) AS column_no,
             CASE WHEN feature IN {duck.TEXTS} THEN 'string' WHEN feature IN {duck.AUDIO} THEN 'double'
                 ELSE 'bigint' END AS data_type,
-            count(*) AS row_count, count(*) - count(value) AS missing_count,
-            {duck.ratio("100 * (count(*) - count(value))", "count(*)", 2, to_even=True)} AS missing_pct,
+            (SELECT count(*) FROM raw_tracks) AS row_count, count(is_row) - count(value) AS missing_count,
+            {duck.ratio("100 * (count(is_row) - count(value))", "count(is_row)", 2, to_even=True)} AS missing_pct,
             count(DISTINCT CASE WHEN value = '-0.0' THEN '0.0' ELSE value END) AS distinct_count
-        FROM {duck.melted(duck.RAW, duck.TRACK, "VARCHAR")} GROUP BY feature)
+        FROM {duck.listed("feature", duck.TRACK)}
+        LEFT JOIN {duck.melted(f"(SELECT *, true AS is_row FROM {duck.RAW})", duck.TRACK, "VARCHAR")} USING (feature)
+        GROUP BY feature)
 """
 
 
@@ -45,6 +47,14 @@ PROFILE_MISSING_SQL = f"""
 """
 
 
+def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of distinct values of every column, to tell keys from categories."""
+    return profiling.profile_cardinality(read_table(spark, data_dir, "raw_tracks"))
+
+
+PROFILE_CARDINALITY_SQL = f"SELECT column_name, distinct_count FROM ({RAW_PROFILE_REPORT_SQL})"
+
+
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
     return profiling.profile_numeric(read_table(spark, data_dir, "raw_tracks"))

@@ -29,5 +29,6 @@ INSIGHTS_REPORT_SQL = f"""
     UNION ALL SELECT 'genre_trend', genre, slope FROM ({genre_trend_slopes_sql("tracks")})
     UNION ALL SELECT 'sweet_spot', 'percentage', sweet_pct FROM ({sweet_spot_sql("tracks")})
     UNION ALL SELECT 'consistent_artist', artist_name, std_pop FROM ({most_consistent_artists_sql("tracks")})
-    UNION ALL SELECT 'best_duration', duration_range, avg_popularity FROM ({duration_buckets_sql("tracks")}) WHERE is_best
+    UNION ALL SELECT 'best_duration', duration_range, avg_popularity
+        FROM ({duration_buckets_sql("tracks")}) WHERE is_best
 """

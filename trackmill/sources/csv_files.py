@@ -8,13 +8,19 @@ from pyspark.sql.types import StructType
 
 from trackmill.functions import csv_text
 from trackmill.functions.features import LEVELS
-from trackmill.functions.sql import quoted
 from trackmill.operators.cleaning import normalize_names
 from trackmill.schema import CLEANED_TRACKS, TRACK_COLUMNS
-from trackmill.sources.deliveries import type_tracks
+from trackmill.sources.deliveries import type_cells
 
 # Standard CSV: a header, quotes doubled inside quotes, backslashes and outer spaces left alone.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The escape's own escape defaults to the NUL character, which the reader would then drop from the text.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_raw_csv(
@@ -28,8 +34,8 @@ def read_raw_csv(
     Turn `multi_line` off if no field spans lines: only then can Spark split one large file.
     """
     texts = normalize_names(spark.read.options(**_DIALECT, multiLine=multi_line).csv(path))
-    absent = {name: F.lit(None).cast("string") for name in TRACK_COLUMNS if name not in texts.columns}
-    return type_tracks(texts.withColumns(absent).select(*TRACK_COLUMNS), missing_tokens)
+    cells = F.array(*(name if name in texts.columns else F.lit(None).cast("string") for name in TRACK_COLUMNS))
+    return type_cells(texts.select(cells.alias("cells")), missing_tokens)
 
 
 def read_any_csv(
@@ -40,14 +46,11 @@ def read_any_csv(
 ) -> DataFrame:
     """A CSV table with any columns, each given the narrowest type that fits all of its values."""
     texts = normalize_names(spark.read.options(**_DIALECT, multiLine=multi_line).csv(path))
-    texts = texts.withColumns({name: csv_text.missing_as_null(name, missing_tokens) for name in texts.columns})
-    kinds = texts.withColumns({name: csv_text.narrowest_type(name) for name in texts.columns})
-    types = kinds.agg(*map(csv_text.common_type, texts.columns)).first()
+    cells = {name: csv_text.missing_as_null(F.col(name), missing_tokens) for name in texts.columns}
+    kinds = texts.withColumns({name: csv_text.narrowest_type(cell) for name, cell in cells.items()})
+    types = dict(zip(cells, kinds.agg(*map(csv_text.common_type, cells)).first(), strict=True))
     return texts.withColumns(
-        {
-            name: F.col(quoted(name)).cast("double" if kind == "empty" else kind)
-            for name, kind in zip(texts.columns, types, strict=True)
-        }
+        {name: cell.cast("double" if types[name] == "empty" else types[name]) for name, cell in cells.items()}
     )
 
 

@@ -7,9 +7,8 @@ skipped, short records are padded, and a record with more fields than its header
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from trackmill.functions import csv_text
 from trackmill.functions.sql import text_array
@@ -78,26 +77,36 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def type_tracks(texts: DataFrame, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:
-    """Give the 19 track columns, read as text, their types. What doesn't fit its type becomes null."""
-    parsers = {LongType(): csv_text.parse_bigint, DoubleType(): csv_text.parse_double}
-    numbers: dict[str, Column] = {
-        field.name: parsers[field.dataType](field.name) for field in RAW_TRACKS if field.dataType in parsers
-    }
-    numbers["explicit"] = csv_text.parse_flag("explicit")
-    present = {name: csv_text.missing_as_null(name, missing_tokens) for name in TRACK_COLUMNS}
-    return texts.withColumns(present).withColumns(numbers)
+def type_cells(rows: DataFrame, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:
+    """Replace `cells`, the texts of the 19 track columns, by those columns. What doesn't fit its type is null.
+
+    Each parser runs over an array. Spelt out per column, they make a method too long for the JVM to compile.
+    """
+    parsers = {"bigint": csv_text.parse_bigint, "double": csv_text.parse_double}
+    texts = {name: f"cells[{index}]" for index, name in enumerate(TRACK_COLUMNS)}
+    parsed = {"truth": csv_text.parse_truth(F.expr(texts["explicit"]))}
+    columns = dict(texts)
+    for kind, parser in parsers.items():
+        names = [field.name for field in RAW_TRACKS if field.dataType.simpleString() == kind]
+        parsed[f"{kind}s"] = F.transform(F.expr(f"array({', '.join(texts[name] for name in names)})"), parser)
+        columns |= {name: f"{kind}s[{index}]" for index, name in enumerate(names)}
+    columns["explicit"] = f"coalesce({columns['explicit']}, truth)"
+    return (
+        rows.withColumn("cells", F.transform("cells", lambda cell: csv_text.missing_as_null(cell, missing_tokens)))
+        .withColumns(parsed)
+        .selectExpr(*rows.drop("cells").columns, *(f"{value} AS `{name}`" for name, value in columns.items()))
+    )
 
 
 def parse_files(files: DataFrame, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:
     """Every record, typed, to be divided by `accepted_records` and `rejected_records`."""
-    texts = split_files(files).selectExpr(
+    records = split_files(files).selectExpr(
         "file_id",
         "record_no",
-        *(f"get(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(TRACK_COLUMNS)),
         "IF(is_accepted, NULL, fields) AS rejected_fields",
+        "transform(positions, position -> get(fields, position)) AS cells",
     )
-    return type_tracks(texts, missing_tokens)
+    return type_cells(records, missing_tokens)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

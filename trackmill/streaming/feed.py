@@ -34,11 +34,8 @@ def clean_updates(updates: DataFrame, catalogue: DataFrame, location: str) -> Da
         with cached(batch):
             sparse = is_sparse(TRACK_COLUMNS)
             cleaned = finish_tracks(batch.where(~sparse).selectExpr("update_id", *TRACK_COLUMNS), fills)
-            concurrently(
-                batch.sparkSession,
-                lambda: append_batch(cleaned, location, "cleaned_updates", batch_id),
-                lambda: append_batch(batch.where(sparse), location, "sparse_updates", batch_id),
-            )
+            append_batch(cleaned, location, "cleaned_updates", batch_id)
+            append_batch(batch.where(sparse), location, "sparse_updates", batch_id)
 
     return resumable(first_arrivals(updates, "update_id"), location).foreachBatch(write)
 
