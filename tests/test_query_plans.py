@@ -7,6 +7,8 @@ import pytest
 from trackmill.plans import trends
 from trackmill.queries import all_queries
 from trackmill.queries.publishing import publish_tracks_table
+from trackmill.sources.deliveries import parse_files
+from trackmill.sources.tables import read_table
 
 
 @pytest.fixture
@@ -45,3 +47,10 @@ def test_scans_and_shuffles(spark, small_data, plan_of, name, columns, pushed, s
 def test_a_year_filter_prunes_the_published_tracks(spark, small_data, plan_of):
     plan = plan_of(trends.yearly_trends(publish_tracks_table(spark, small_data), years=(2020, 2021)))
     assert re.search(r"PartitionFilters: .*release_year#\d+ >= 2020.*release_year#\d+ <= 2021", plan)
+
+
+def test_a_file_is_not_copied_into_each_of_its_slices_or_records(spark, small_data, plan_of):
+    plan = plan_of(parse_files(read_table(spark, small_data, "track_files")))
+    carried = re.findall(r"Arguments: posexplode.*\), \[(.*?)\], false, \[", plan)
+    assert len(carried) == 2
+    assert not re.search("csv_text|lines|records", " ".join(carried))

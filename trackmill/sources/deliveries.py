@@ -49,16 +49,13 @@ def split_files(files: DataFrame) -> DataFrame:
     counted from 0, or -1. Files are cut into slices of records and the slices dealt out before
     any field is looked at, so the work on one very large file is shared by all tasks.
     """
+    starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_SLICE})"
+    cuts = f"transform({starts}, start -> slice(lines, start, {RECORDS_PER_SLICE}))"
     slices = (
         files.select("file_id", csv_text.split_records("csv_text").alias("lines"))
-        .selectExpr(
-            "file_id",
-            "get(lines, 0) AS header",
-            f"""posexplode(transform(
-                sequence(2, greatest(size(lines), 2), {RECORDS_PER_SLICE}),
-                first_line -> slice(lines, first_line, {RECORDS_PER_SLICE})
-            )) AS (slice_no, records)""",
-        )
+        # Taken beside the explosion instead, the header would have all lines copied into every slice.
+        .withColumn("header", F.get("lines", 0))
+        .selectExpr("file_id", "header", f"posexplode({cuts}) AS (slice_no, records)")
         .repartition("file_id", "slice_no")
     )
     names = F.transform(csv_text.split_fields(F.col("header")), normalized_name)
