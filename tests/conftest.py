@@ -41,6 +41,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session that neither broadcasts nor rebalances by itself, so that only the operators do."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -67,5 +76,6 @@ def location(tmp_path) -> str:
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths meant for large and skewed ones."""
     monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_KEY_SET_BYTES", 0)
     monkeypatch.setattr(skew, "PROBE_RATE", 1.0)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 20)

@@ -62,8 +62,8 @@ def test_prolific_artists(spark, data_dir):
     assert found == pytest.approx(counts[list(found)].to_dict(), abs=0.001 * total)
 
 
-def test_frequent_values_among_more_than_the_sketch_can_track(spark):
-    names = spark.range(0, 1_000_000, 1, 8).selectExpr(
+def test_frequent_values_among_more_than_the_sketch_can_track(plain_session):
+    names = plain_session.range(0, 1_000_000, 1, 8).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 'a third' WHEN id < 3010 THEN 'just above'"
         " WHEN id >= 998510 THEN 'just below' ELSE string(id) END AS name"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import INF, catalogue, frame, stored_track
 from tests.comparing import assert_same_rows
+from trackmill.jobs.studies import write_clusters
 from trackmill.operators.clustering import fit_kmeans
 from trackmill.plans import models
 from trackmill.queries.models import audio_clusters, genre_classifier, hit_classifier, popularity_regression
@@ -112,8 +113,18 @@ def test_scored_tracks_do_not_leak_into_the_models(spark, awkward_data):
     assert_same_rows(models.suggest_genres(relabelled).drop("genre"), models.suggest_genres(tracks).drop("genre"))
 
 
+def test_absurd_values_are_kept_out_of_every_fit(spark, location):
+    sane = [stored_track(tempo=100.0 + no, popularity=60 + 2 * no) for no in range(8)]
+    absurd = [stored_track(tempo=value) for value in (1e308, -1e300, INF)]
+    tracks = catalogue(spark, [*sane, *absurd, stored_track(tempo=INF, release_date=date(2024, 1, 1))])
+    assert models.popularity_regression(tracks).first().row_count == len(sane)
+    assert sum(row.track_count for row in write_clusters(tracks, location).collect()) == len(sane)
+    assert 0 < models.score_hits(tracks).first().hit_probability < 1
+    assert models.suggest_genres(tracks).first().predicted_genre == "Pop"
+
+
 def test_a_one_sided_history_gives_no_certainty(spark):
-    rows = [stored_track(popularity=10), stored_track(tempo=INF), stored_track(release_date=date(2024, 1, 1))]
+    rows = [stored_track(popularity=10), stored_track(tempo=90.0), stored_track(release_date=date(2024, 1, 1))]
     (scored,) = models.score_hits(catalogue(spark, rows)).collect()
     assert 0 < scored.hit_probability < 0.5
 

@@ -1,5 +1,7 @@
 """Every named query against its DuckDB statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.building import deliver
@@ -8,24 +10,14 @@ from trackmill.queries import all_queries, duckdb_statement
 from trackmill.sources.tables import TABLES
 
 QUERIES = all_queries()
-STATED = [name for name, query in QUERIES.items() if duckdb_statement(query)]
-
-# The queries that choose their method by the size or skew of some table.
-SIZE_DEPENDENT = [
-    "artist_head_to_head",
-    "artist_search",
-    "artist_tracks",
-    "category_shares",
-    "dashboard_artist_page",
-    "dashboard_explorer",
-    "genre_comparison",
-    "genre_violins",
-    "histogram_by_tier",
-    "selector_values",
-    "track_id_conflicts",
-    "update_artists_table",
-    "upsert_catalogue",
-]
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+UNSTATED = [name for name, query in QUERIES.items() if not duckdb_statement(query)]
+BATCH = [name for name in QUERIES if name not in STREAMS + UNSTATED]
+TABLE_SETS = ["medium_data", "awkward_data", "empty_data"]
+
+
+def compare(spark, name: str, data_dir: str) -> None:
+    assert_matches_duckdb(QUERIES[name](spark, data_dir), duckdb_statement(QUERIES[name]), data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -36,37 +28,38 @@ def empty_data(tmp_path_factory) -> str:
     return str(folder)
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_duckdb(QUERIES[name](spark, data_dir), duckdb_statement(QUERIES[name]), data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_tables(spark, small_data, name):
-    check(spark, name, small_data)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_data, name):
-    check(spark, name, awkward_data)
-
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-@pytest.mark.usefixtures("as_if_large")
-def test_on_the_paths_for_large_tables(spark, awkward_data, name):
-    check(spark, name, awkward_data)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    if name in STATED:
-        check(spark, name, empty_data)
-    else:
-        always_listed = {
-            "approx_cardinality": 19,
-            "approx_median_fill": 11,
-            "approx_profile_quantiles": 33,
-            "exploration_report": 14,
-            "popularity_regression": 7,
-            "trim_outliers_until_stable": 3,
-        }
-        assert len(QUERIES[name](spark, empty_data).collect()) == always_listed.get(name, 0)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected batch comparisons, started a few at a time: one alone keeps only one core busy."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("data", TABLE_SETS)
+def test_a_batch_query_returns_what_its_statement_does(comparisons, data, name):
+    comparisons[name, data].result()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("data", TABLE_SETS)
+def test_a_stream_ends_with_what_its_statement_returns(spark, request, data, name):
+    compare(spark, name, request.getfixturevalue(data))
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_the_other_queries_cope_with_empty_tables(spark, empty_data, name):
+    always_listed = {
+        "approx_cardinality": 19,
+        "approx_median_fill": 11,
+        "approx_profile_quantiles": 33,
+        "exploration_report": 14,
+        "popularity_regression": 7,
+        "trim_outliers_until_stable": 3,
+    }
+    assert len(QUERIES[name](spark, empty_data).collect()) == always_listed.get(name, 0)

@@ -76,10 +76,12 @@ def test_explorer_samples(spark, request, data, size):
         assert_fair_sample([(row[1], *row[3:]) for row in own], pool, size, shown.index("popularity"))
 
 
-def test_the_sampled_trend_smooths_exactly_its_own_sample(spark, awkward_data):
-    trend = popularity.sampled_duration_trend(read_catalogue(spark, awkward_data), size=100, frame=10)
+@pytest.mark.parametrize("truncate", [False, True])
+def test_the_sampled_trend_smooths_exactly_its_own_sample(spark, awkward_data, truncate):
+    tracks = read_catalogue(spark, awkward_data)
+    trend = popularity.sampled_duration_trend(tracks, size=100, frame=10, truncate=truncate)
     curve = trend.toPandas().sort_values("place")
     assert curve.place.tolist() == list(range(1, 101))
     assert curve.duration_min.is_monotonic_increasing
-    expected = np.convolve(np.pad(curve.popularity, (5, 4), mode="symmetric"), np.ones(10) / 10, mode="valid")
-    np.testing.assert_allclose(curve.smoothed, expected)
+    expected = np.convolve(np.pad(curve.popularity, (5, 4), mode="symmetric"), np.ones(10), mode="valid") / 10
+    np.testing.assert_allclose(curve.smoothed, np.trunc(expected) if truncate else expected)

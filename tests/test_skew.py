@@ -5,18 +5,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_duckdb, assert_same_rows
 from trackmill.operators import ranking, skew, smoothing
+from trackmill.queries import all_queries, duckdb_statement
 from trackmill.workspace import materialize
 
-
-@pytest.fixture
-def plain_session(spark):
-    """A session that neither broadcasts nor rebalances by itself, so that only the operators do."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+# The queries that choose their method by the size or skew of some table.
+SIZE_DEPENDENT = [
+    "artist_head_to_head",
+    "artist_search",
+    "artist_tracks",
+    "category_shares",
+    "dashboard_artist_page",
+    "dashboard_explorer",
+    "genre_comparison",
+    "genre_violins",
+    "histogram_by_tier",
+    "selector_values",
+    "track_id_conflicts",
+    "update_artists_table",
+    "upsert_catalogue",
+]
 
 
 def largest_share(df, partition: str = "spark_partition_id()") -> float:
@@ -66,3 +75,10 @@ def test_the_moving_mean_mirrors_its_ends_and_crosses_blocks(spark, monkeypatch,
     expected = np.convolve(padded, np.ones(frame_size), mode="valid") / frame_size
     smoothed = smoothing.moving_mean(frame(spark, x=np.arange(size), y=values), ["x"], "y", frame_size)
     assert_same_rows(smoothed.select("place", "smoothed"), enumerate(expected.tolist(), 1))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+@pytest.mark.usefixtures("as_if_large")
+def test_a_query_gives_the_same_on_its_path_for_large_tables(spark, awkward_data, name):
+    query = all_queries()[name]
+    assert_matches_duckdb(query(spark, awkward_data), duckdb_statement(query), awkward_data)

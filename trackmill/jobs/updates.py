@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trackmill.operators.skew import join_lookup
+from trackmill.operators.skew import filter_by_keys
 from trackmill.operators.versions import newer_versions, upsert
 from trackmill.plans.cleaning import add_features
 from trackmill.plans.tables import ARTIST_TOTALS, artists_from_totals
@@ -57,14 +57,14 @@ def record_changes(draft: Draft, tracks: DataFrame, updates: DataFrame, columns:
     """
     kept = ["track_id", *columns]
     winners = add_features(as_stored(winning_updates(updates))).select(*kept, *VERSION_ORDER)
-    applied = APPLIED_VERSIONS.read(draft) if APPLIED_VERSIONS.name in draft else winners.limit(0)
+    applied = APPLIED_VERSIONS.look_up(draft, updates) if APPLIED_VERSIONS.name in draft else winners.limit(0)
     added, _ = concurrently(
         draft.spark,
         lambda: APPLIED_VERSIONS.upsert(draft, newer_versions(winners, applied, "track_id", VERSION_ORDER)),
         lambda: set_aside_rejected(draft, updates),
     )
     first_updated = added.select("track_id").join(applied, "track_id", "left_anti")
-    stored_rows = join_lookup(tracks.select(*kept), first_updated, ["track_id"], "left_semi")
+    stored_rows = filter_by_keys(tracks.select(*kept), first_updated)
     earlier_versions = applied.select(*kept).join(added, "track_id", "left_semi")
     replaced = stored_rows.unionByName(earlier_versions)
     return added.selectExpr(*columns, "1 AS sign").union(replaced.selectExpr(*columns, "-1 AS sign"))

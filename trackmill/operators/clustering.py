@@ -56,7 +56,9 @@ class Clustering:
 def fit_kmeans(points: DataFrame, columns: Sequence[str], k: int, seed: int = 42) -> Clustering:
     """Cluster rows whose columns are all finite. There are fewer than `k` centres only for fewer points."""
     figures = points.selectExpr(*(f"{figure}({quoted(name)})" for figure in ("avg", "stddev") for name in columns))
-    means, deviations = np.nan_to_num(np.array(figures.first(), dtype=float)).reshape(2, -1)
+    means, deviations = np.array([figure or 0.0 for figure in figures.first()]).reshape(2, -1)
+    if not np.isfinite([means, deviations]).all():
+        raise ValueError(f"{list(columns)} hold numbers too large to cluster.")
     means, scales = _without_noise(means), _without_noise(np.where(deviations > 0, deviations, 1.0))
     centres = _best_start(points, columns, means, scales, k, seed) * scales + means
     clustering = Clustering(tuple(columns), scales, _tidy(centres))
@@ -132,7 +134,7 @@ def _lloyd(centroids: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> t
     while True:
         distances = _squared_distances(centroids, centres)
         nearest, error = distances.argmin(axis=0), weights @ distances.min(axis=0)
-        if error >= previous * (1 - 1e-7):
+        if not error < previous * (1 - 1e-7):
             return error, centres
         membership = (nearest == np.arange(len(centres))[:, None]) * weights
         masses = membership.sum(axis=1, keepdims=True)

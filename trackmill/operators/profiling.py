@@ -19,8 +19,8 @@ from trackmill.operators.quantiles import QUARTILES, column_quantiles
 from trackmill.operators.ranking import top
 from trackmill.operators.series import melt, name_features
 from trackmill.operators.sketches import estimate_distinct
-from trackmill.operators.skew import salted_join
-from trackmill.workspace import constant_table
+from trackmill.operators.skew import filter_by_keys
+from trackmill.workspace import constant_table, materialize
 
 
 def column_list(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -177,8 +177,8 @@ def key_conflicts(df: DataFrame, key: str) -> DataFrame:
     Repeated keys are found from the key column alone, so whole rows are compared only for them.
     """
     keyed = df.dropna(subset=key)
-    repeated = keyed.groupBy(key).count().where("count > 1").select(key)
-    versions = salted_join(keyed, repeated, [key], "left_semi").groupBy(*map(quoted, df.columns))
+    repeated = materialize(keyed.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    versions = filter_by_keys(keyed, repeated).groupBy(*map(quoted, df.columns))
     differing = ", ".join(
         f"IF(min({cell}) < max({cell}) OR count({cell}) NOT IN (0, count(*)), {text_literal(name)}, NULL)"
         for name, cell in zip(df.columns, map(quoted, df.columns), strict=True)

@@ -42,13 +42,13 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     under a quarter of `share` times the row count.
     """
     tracked = int(16 / share)
-    # One null is added, because Spark cannot combine an empty set of sketches.
-    items = df.selectExpr(f"{quoted(column)} AS item").union(df.sparkSession.sql("SELECT NULL"))
-    sketches = _in_merge_groups(items).agg(
+    sketches = _in_merge_groups(df.selectExpr(f"{quoted(column)} AS item")).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(item) AS row_count")
     )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(row_count) AS row_count")
+        # Grouped by a constant, because an ungrouped approx_top_k_combine fails on an empty partition.
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(row_count) AS row_count"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "row_count")
         .where(f"item IS NOT NULL AND count > row_count * {double_literal(0.75 * share)}")
         .selectExpr(f"item AS {quoted(column)}", "count AS estimate")

@@ -12,6 +12,10 @@ ROWS_PER_SLICE = 250_000
 MAX_HEAVY_KEYS = 100_000
 PROBE_RATE = 0.001
 
+# The largest set of keys that is broadcast, and what a key takes in a hash table beyond its own bytes.
+MAX_KEY_SET_BYTES = 128 * 2**20
+BYTES_PER_ENTRY = 64
+
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and into how many `slices` each should be cut.
@@ -53,6 +57,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _in_order_of(rows, rows.join(F.broadcast(small), list(keys), how))
 
 
+def filter_by_keys(rows: DataFrame, key_set: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join with a one-column table of distinct keys, which should be cheap to read twice.
+
+    The keys are measured first. Up to a million or two are broadcast, so that a day's changes are
+    matched against a table of any size without shuffling it; more go through `salted_join`.
+    """
+    (key,) = key_set.columns
+    (size,) = key_set.selectExpr(f"sum(octet_length(string({quoted(key)})) + {BYTES_PER_ENTRY}L)").first()
+    if (size or 0) > MAX_KEY_SET_BYTES:
+        return salted_join(rows, key_set, [key], how)
+    return _in_order_of(rows, rows.join(F.broadcast(key_set), key, how))
+
+
 def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
     """A join by name moves the keys to the front; this puts them back."""
     wanted = list(dict.fromkeys([*rows.columns, *joined.columns]))

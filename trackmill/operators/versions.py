@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import quoted
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import filter_by_keys
 
 
 def _struct(columns: Sequence[str]) -> str:
@@ -29,5 +29,5 @@ def newer_versions(candidates: DataFrame, applied: DataFrame, key: str, order: S
 
 def upsert(stored: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     """`stored`, with each version in place of all the rows of its key, or added if there are none."""
-    untouched = salted_join(stored, versions.select(key), [key], "left_anti")
+    untouched = filter_by_keys(stored, versions.select(key), "left_anti")
     return untouched.unionByName(versions.select(*stored.columns))

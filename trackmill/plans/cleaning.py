@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.dates import ISO_DATE, parse_date
@@ -87,7 +87,7 @@ def clean_tracks(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
 def guess_date_format(raw: DataFrame, column: str = "release_date") -> str:
     """The format that reads the most values of the whole column. Each distinct text is tried once."""
 
-    def readable(date_format: str):
+    def readable(date_format: str) -> Column:
         has_shape = F.col(column).rlike(rf"\A{re.sub('[A-Za-z]', '[0-9]', re.escape(date_format))}\z")
         return F.sum(F.when(has_shape & parse_date(column, date_format).isNotNull(), F.col("count")))
 

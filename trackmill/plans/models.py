@@ -23,8 +23,8 @@ FIRST_SCORED_YEAR = 2024
 
 
 def with_finite(tracks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The tracks that a model can learn from: those with a finite number in each of the columns."""
-    return tracks.where(" AND ".join(f"abs({name}) < double('inf')" for name in columns))
+    """The tracks that a model can learn from: each column holds a number whose squares can be summed."""
+    return tracks.where(" AND ".join(f"abs(double({name})) < 1e140" for name in columns))
 
 
 def cluster_summary(assigned: DataFrame, clustering: Clustering) -> DataFrame:

@@ -79,9 +79,15 @@ def smoothed_duration_trend(tracks: DataFrame, frame: int = 300) -> DataFrame:
     return moving_mean(points, ["duration_min", "track_id", "popularity"], "popularity", frame)
 
 
-def sampled_duration_trend(tracks: DataFrame, size: int = 8000, seed: int = 1, frame: int = 300) -> DataFrame:
-    """`smoothed_duration_trend` of a random sample: few enough points to draw as a scatter chart."""
-    return smoothed_duration_trend(sample_rows(_duration_points(tracks), size, seed), frame)
+def sampled_duration_trend(
+    tracks: DataFrame, size: int = 8000, seed: int = 1, frame: int = 300, truncate: bool = False
+) -> DataFrame:
+    """`smoothed_duration_trend` of a random sample: few enough points to draw as a scatter chart.
+
+    With `truncate` the curve is cut to whole scores.
+    """
+    trend = smoothed_duration_trend(sample_rows(_duration_points(tracks), size, seed), frame)
+    return trend.withColumn("smoothed", F.col("smoothed").cast("bigint")) if truncate else trend
 
 
 def popularity_cohorts(tracks: DataFrame, features: Sequence[str] = PREDICTORS) -> DataFrame:

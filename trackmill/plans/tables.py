@@ -1,6 +1,6 @@
 """The three published tables: tracks, artists and genres."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackmill.functions.exact import HALF_EVEN, exact_mean
@@ -41,10 +41,10 @@ def genres_table(tracks: DataFrame) -> DataFrame:
     return _grouped(tracks, "genre").agg(*_count_and_means(GENRE_DECIMALS))
 
 
-def _grouped(tracks: DataFrame, key: str):
+def _grouped(tracks: DataFrame, key: str) -> GroupedData:
     return tracks.where(F.col(key).isNotNull()).groupBy(key)
 
 
-def _count_and_means(decimals: dict[str, int]):
+def _count_and_means(decimals: dict[str, int]) -> list[Column]:
     means = (exact_mean(name, digits, HALF_EVEN).alias(f"avg_{name}") for name, digits in decimals.items())
     return [F.expr("count(*) AS track_count"), *means]

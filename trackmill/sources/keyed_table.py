@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trackmill.operators.skew import filter_by_keys
 from trackmill.operators.versions import latest_versions
 from trackmill.sources.warehouse import Draft, Release
 
@@ -27,6 +28,11 @@ class KeyedTable:
         rows = release.read(self.name)
         return rows if len(release.folders(self.name)) == 1 else latest_versions(rows, self.key, self.order)
 
+    def look_up(self, release: Release, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in `rows`. Only their versions are compared."""
+        versions = filter_by_keys(release.read(self.name), rows.select(self.key).distinct())
+        return latest_versions(versions, self.key, self.order)
+
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add rows, at most one per key, and return them as written."""
         if len(draft.folders(self.name)) >= MAX_PARTS:
