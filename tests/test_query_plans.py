@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from trackmill.operators.sampling import sample_rows
 from trackmill.plans import trends
 from trackmill.queries import all_queries
 from trackmill.queries.publishing import publish_tracks_table
@@ -44,6 +45,10 @@ def test_scans_and_shuffles(spark, small_data, plan_of, name, columns, pushed, s
         assert sorted(re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan)[1])) == columns.split()
 
 
+def test_a_sample_takes_no_join(spark, plan_of):
+    assert "Join" not in plan_of(sample_rows(spark.range(100), 10, seed=0))
+
+
 def test_a_year_filter_prunes_the_published_tracks(spark, small_data, plan_of):
     plan = plan_of(trends.yearly_trends(publish_tracks_table(spark, small_data), years=(2020, 2021)))
     assert re.search(r"PartitionFilters: .*release_year#\d+ >= 2020.*release_year#\d+ <= 2021", plan)

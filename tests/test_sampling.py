@@ -40,10 +40,10 @@ def test_every_copy_is_as_likely_as_a_lone_row(spark):
     values = [("flood", 0)] * 600 + [("triple", n // 3) for n in range(600)] + [("lone", n) for n in range(600)]
     rows = frame(spark, kind=[kind for kind, _ in values], n=[n for _, n in values])
     trials, size = 400, 60
-    pools = count_copies(rows).withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
-    orders = frame(spark, trial=range(trials), seed=range(trials))
-    orders = orders.withColumns({"pool_size": F.lit(len(values)), "sample_size": F.lit(size)})
-    counts = draw_samples(pools, orders, "trial").groupBy("kind", "trial").count()
+    pools = count_copies(rows).selectExpr(
+        "*", f"explode(sequence(1, {trials})) AS trial", f"{len(values)} AS pool_size", f"{size} AS sample_size"
+    )
+    counts = draw_samples(pools.withColumn("seed", F.col("trial")), ["trial"]).groupBy("kind", "trial").count()
     variance = size * (1 / 3) * (2 / 3) * (1800 - size) / 1799
     figures = counts.groupBy("kind").agg(F.avg("count"), F.variance("count")).collect()
     assert len(figures) == 3

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import awkward
-from tests.building import deliver, update
+from tests.building import deliver, stored_track, update
 from tests.comparing import assert_matches_duckdb, assert_same_rows
 from trackmill.jobs.updates import REJECTED_UPDATES
 from trackmill.queries import duckdb_statement, streams
@@ -71,6 +71,20 @@ def test_a_stream_resumes_with_nothing_lost_or_repeated(spark, tmp_path, locatio
         assert_matches_duckdb(artists, PUBLISH_ARTISTS_TABLE_SQL, data_dir)
 
 
+def test_the_top_artists_stay_right_while_leaders_rise_and_fall(spark, tmp_path, location, monkeypatch):
+    monkeypatch.setattr(aggregates, "RUNNERS_UP", 2)
+    instalments = [
+        {f"Artist {score}": score for score in range(60, 80)} | {"Unscored": None},
+        {"Newcomer": 100, "Artist 79": 0, "Artist 60": 90},
+        {f"Artist {score}": 0 for score in range(72, 79)},
+    ]
+    for scores in instalments:
+        tracks = [stored_track(artist_name=name, popularity=score) for name, score in scores.items()]
+        deliver(tmp_path, "catalogue_tracks", tracks * 5)
+        top_ten = streams.stream_top_artists(spark, str(tmp_path), location)
+        assert_matches_duckdb(top_ten, streams.STREAM_TOP_ARTISTS_SQL, str(tmp_path))
+
+
 def test_a_row_is_passed_on_once_across_batches_and_restarts(spark, tmp_path, location):
     def run_file_by_file() -> None:
         feed = stream_parquet(spark, f"{tmp_path}/track_updates.parquet", TRACK_UPDATES, batch_bytes=1)

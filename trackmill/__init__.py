@@ -1,3 +1 @@
 """Load, clean, publish and analyse a music catalogue on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -2,12 +2,12 @@
 
 import math
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import double_literal, quoted, text_literal
@@ -17,57 +17,25 @@ Pair = tuple[str, str]
 
 
 def correlations(df: DataFrame, pairs: Sequence[Pair], groups: DataFrame | None = None) -> DataFrame:
-    """Pearson's `r` and the `pair_count` for each pair of columns.
+    """Pearson's `r` and the `pair_count` for each pair of columns, as `feature_a` and `feature_b`.
 
-    With `groups`, a table of grouping keys, there is one result for each, also for one without rows.
     A pair uses the rows in which both are non-null, and `r` is null if either is constant there.
-    Rows are grouped by which of their cells are missing, so a column's sum and sum of squares are
-    taken once and not once per partner; a pair then adds up the patterns that have both columns.
+    With `groups`, a table of grouping keys, there is one result for each, also for one without rows.
     """
     if groups is None:
-        groups = df.sparkSession.range(0, 1, 1, 1).select()
-    by = groups.columns
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    indexed = [(columns.index(a), columns.index(b)) for a, b in pairs]
-    products = sorted({(min(pair), max(pair)) for pair in indexed} | {(i, i) for i in range(len(columns))})
-    centred, _ = _centred(df, columns, by)
-    patterns = centred.groupBy(*by, *(F.expr(f"x{i} IS NULL") for i in range(len(columns)))).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"array({', '.join(_column_totals(i) for i in range(len(columns)))}) AS totals"),
-        F.expr(f"array({', '.join(f'sum(x{i} * x{j})' for i, j in products)}) AS products"),
-    )
-    wanted = ", ".join(
-        f"struct({text_literal(a)}, {text_literal(b)}, {i}, {j}, {products.index((min(i, j), max(i, j)))})"
-        for (a, b), (i, j) in zip(pairs, indexed, strict=True)
-    )
-    per_pair = (
-        patterns.unionByName(groups, allowMissingColumns=True)
-        .selectExpr("*", f"inline(array({wanted})) AS (feature_a, feature_b, i, j, k)")
-        .selectExpr("*", "products[k] AS product")
-        .selectExpr(
-            *map(quoted, by),
-            "feature_a",
-            "feature_b",
-            "product",
-            "nvl2(product, n, 0) AS n",
-            "nvl2(product, totals[i], NULL) AS a",
-            "nvl2(product, totals[j], NULL) AS b",
-        )
+        groups = df.sparkSession.range(1, numPartitions=1).select()
+    sums = _sums_per_pair(df, pairs, groups)
+    totals = sums.groupBy(*groups.columns, "feature_a", "feature_b").agg(
+        F.expr("sum(n) AS pair_count"),
+        F.expr("min(a.low) < max(a.high) AND min(b.low) < max(b.high) AS both_vary"),
+        F.expr("sum(product) - try_divide(sum(a.total) * sum(b.total), sum(n)) AS ab"),
+        F.expr("sum(a.squares) - try_divide(sum(a.total) * sum(a.total), sum(n)) AS aa"),
+        F.expr("sum(b.squares) - try_divide(sum(b.total) * sum(b.total), sum(n)) AS bb"),
     )
-
-    def comoment(product: str, left: str, right: str) -> str:
-        return f"(sum({product}) - try_divide(sum({left}.total) * sum({right}.total), sum(n)))"
-
-    spreads = f"sqrt({comoment('a.squares', 'a', 'a')}) * sqrt({comoment('b.squares', 'b', 'b')})"
     return (
-        per_pair.groupBy(*by, "feature_a", "feature_b")
-        .agg(
-            F.expr("sum(n) AS pair_count"),
-            F.expr("min(a.low) < max(a.high) AND min(b.low) < max(b.high) AS varies"),
-            F.expr(f"try_divide({comoment('product', 'a', 'b')}, {spreads}) AS r"),
-        )
-        .withColumn("r", F.expr("IF(varies AND NOT isnan(r), IF(abs(r) > 1, signum(r), r), NULL)"))
-        .drop("varies")
+        totals.withColumn("r", F.expr("IF(both_vary, nanvl(try_divide(ab, sqrt(aa) * sqrt(bb)), NULL), NULL)"))
+        .withColumn("r", F.expr("IF(abs(r) > 1, signum(r), r)"))
+        .drop("both_vary", "ab", "aa", "bb")
     )
 
 
@@ -84,12 +52,11 @@ def group_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     """The moments of the complete rows of each of a few groups: all that a linear model needs."""
     size = len(columns)
     centred, origin = _centred(df.dropna(subset=list(columns)), columns, by)
-    products = ", ".join(f"sum(x{i} * x{j})" for i, j in combinations_with_replacement(range(size), 2))
     sums = pin_if_small(
         centred.groupBy(*by).agg(
             F.expr("count(*) AS n"),
-            F.expr(f"array({', '.join(f'sum(x{i})' for i in range(size))}) AS totals"),
-            F.expr(f"array({products}) AS products"),
+            _array(f"sum(x{i})" for i in range(size)).alias("totals"),
+            _summed_products(combinations_with_replacement(range(size), 2)),
         )
     )
     if sums is None:
@@ -104,8 +71,47 @@ def group_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return moments
 
 
-def _column_totals(i: int) -> str:
-    return f"struct(sum(x{i}) AS total, sum(x{i} * x{i}) AS squares, min(x{i}) AS low, max(x{i}) AS high)"
+def _sums_per_pair(df: DataFrame, pairs: Sequence[Pair], groups: DataFrame) -> DataFrame:
+    """Partial sums for each group and pair: `n`, the `product`, and the columns' own as `a` and `b`.
+
+    Rows are grouped by which of their cells are missing, so a column's own sums are taken once and
+    not once per partner. Such a pattern then counts for the pairs whose product it has. The groups
+    are added as patterns without any, so that each appears in the result.
+    """
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    number = {name: i for i, name in enumerate(columns)}
+    product_of = {(a, b): tuple(sorted((number[a], number[b]))) for a, b in pairs}
+    products = sorted(set(product_of.values()))
+
+    centred, _ = _centred(df, columns, groups.columns)
+    cells = [f"x{i}" for i in number.values()]
+    own_sums = (f"struct(sum({x}) total, sum({x} * {x}) squares, min({x}) low, max({x}) high)" for x in cells)
+    patterns = centred.groupBy(*groups.columns, *map(F.isnull, cells)).agg(
+        F.expr("count(*) AS n"), _array(own_sums).alias("own_sums"), _summed_products(products)
+    )
+    each_pair = _array(
+        f"({text_literal(a)}, {text_literal(b)}, {number[a]}, {number[b]}, products[{products.index(product)}])"
+        for (a, b), product in product_of.items()
+    )
+    return (
+        patterns.unionByName(groups, allowMissingColumns=True)
+        .select("*", F.inline(each_pair).alias("feature_a", "feature_b", "i", "j", "product"))
+        .withColumns(
+            {
+                "n": F.expr("nvl2(product, n, 0)"),
+                "a": F.expr("nvl2(product, own_sums[i], NULL)"),
+                "b": F.expr("nvl2(product, own_sums[j], NULL)"),
+            }
+        )
+    )
+
+
+def _array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
+
+
+def _summed_products(pairs: Iterable[tuple[int, int]]) -> Column:
+    return _array(f"sum(x{i} * x{j})" for i, j in pairs).alias("products")
 
 
 def _centred(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, np.ndarray]:

@@ -134,7 +134,7 @@ def profile_missing(df: DataFrame) -> DataFrame:
 
 
 def profile_top_values(df: DataFrame, k: int = 10, fewer_than: int = 500) -> DataFrame:
-    """The `k` most frequent values of each text column with exactly `fewer_than` that many distinct ones.
+    """The `k` most frequent values of each text column that has under `fewer_than` distinct ones.
 
     Names and ids would make up nearly all of the shuffle only to be skipped, so a sketch first
     rules out the columns with over twice the limit, a margin of a hundred times its error.

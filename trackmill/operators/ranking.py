@@ -32,15 +32,20 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = (), place_type:
     return small.coalesce(1).select(place.cast(place_type).alias("place"), "*")
 
 
-def sort_and_number(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
+def sort_and_number(df: DataFrame, order: Order, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Number the rows of each group from 1, however large the group. Group keys must not be null.
 
     A range sort deals consecutive stretches of the order to the tasks, which count their own rows;
     a row's place is that count plus the sizes of the stretches before. The sorted rows are written
-    first because Spark samples the range bounds anew on each evaluation. The input partition
-    serves as the last sort key, so that even a flood of identical rows is spread over tasks.
+    first because Spark samples the range bounds anew on each evaluation.
+
+    The input partition serves as the last sort key, so that even a flood of identical rows is
+    spread. Where one is possible, fix the number of `tasks`: such rows compress to almost nothing,
+    and Spark would merge their stretches again for being small.
     """
-    ordered = df.withColumn("_source", F.spark_partition_id()).orderBy(*by, *order, "_source").drop("_source")
+    keys, tagged = [*by, *order, "_source"], df.withColumn("_source", F.spark_partition_id())
+    dealt = tagged.repartitionByRange(tasks, *keys) if tasks else tagged.repartitionByRange(*keys)
+    ordered = dealt.sortWithinPartitions(*keys).drop("_source")
     counted = materialize(
         ordered.withColumns({"_stretch": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
         "numbered-rows",

@@ -5,12 +5,12 @@ from a hash of the row's content. Identical rows have nothing to tell them apart
 counted first and given the successive order statistics of that many independent times.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import quoted
-from trackmill.operators.skew import join_lookup
-from trackmill.workspace import constant_table
 
 
 def count_copies(df: DataFrame) -> DataFrame:
@@ -20,46 +20,42 @@ def count_copies(df: DataFrame) -> DataFrame:
     return distinct.selectExpr("*", f"xxhash64({cells}) AS fingerprint")
 
 
-def draw_samples(pools: DataFrame, orders: DataFrame, key: str) -> DataFrame:
-    """Draw from several pools at once, without replacement. A pool that is too small is returned whole.
+def draw_samples(pools: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Draw from each group without replacement. A group that is too small is returned whole.
 
-    `pools` holds rows from `count_copies`, each under the `key` of its pool. `orders` has one row
-    per key: `pool_size`, `sample_size` and `seed`. The drawn rows get a `draw_no` from 1 and keep
-    their `pool_size`.
+    `pools` holds rows from `count_copies`, each with its group's `pool_size`, `sample_size` and
+    `seed`. The drawn rows get a `draw_no` from 1 and keep their `pool_size`.
 
     Only rows with a time below a deadline are sorted. It lets through twice the sample size and
-    200 more on average, so the chance of too few is below 1e-70; the query would then fail.
+    200 more on average, so the chance of too few is below 1e-50; the query would then fail.
     """
-
-    def wait(copy_no: str) -> str:
-        uniform = f"(shiftrightunsigned(xxhash64(fingerprint, seed, {copy_no}), 12) + 0.5D) / {2**52}D"
-        return f"-log1p(-{uniform}) / (copies - {copy_no})"
-
-    share = "(2 * sample_size + 200) / greatest(pool_size, 1)"
-    of_one_row = Window.partitionBy(key, "fingerprint").orderBy("copy_no")
+    share = F.expr("(2 * sample_size + 200) / greatest(pool_size, 1)")
+    of_one_row = Window.partitionBy(*by, "fingerprint").orderBy("copy_no")
     candidates = (
-        join_lookup(pools, orders, [key])
-        .selectExpr("*", f"IF({share} < 1, -log1p(-{share}), double('inf')) AS deadline")
-        .where(f"{wait('0L')} <= deadline")
+        pools.withColumn("deadline", F.when(share < 1, -F.log1p(-share)).otherwise(float("inf")))
+        .where(_wait_for(F.lit(0).cast("bigint")) <= F.col("deadline"))
         .selectExpr("*", "explode(sequence(0L, least(copies, greatest(sample_size, 1)) - 1)) AS copy_no")
-        .withColumn("waited", F.sum(F.expr(wait("copy_no"))).over(of_one_row))
+        .withColumn("waited", F.sum(_wait_for(F.col("copy_no"))).over(of_one_row))
         .where("waited <= deadline")
     )
-    of_one_pool = Window.partitionBy(key)
+    of_one_pool = Window.partitionBy(*by)
     numbered = candidates.withColumns(
         {
             "draw_no": F.row_number().over(of_one_pool.orderBy("waited", "fingerprint")),
-            "candidates": F.count("*").over(of_one_pool),
+            "is_enough": F.count("*").over(of_one_pool) >= F.least("sample_size", "pool_size"),
         }
     )
-    drawn = "IF(candidates >= least(sample_size, pool_size), draw_no <= sample_size, raise_error('Short sample'))"
-    helpers = ("copies", "fingerprint", "sample_size", "seed", "deadline", "copy_no", "waited", "candidates")
-    return numbered.where(drawn).drop(*helpers)
+    drawn = numbered.where("IF(is_enough, draw_no <= sample_size, raise_error('Too few rows met the deadline.'))")
+    return drawn.drop("copies", "fingerprint", "sample_size", "seed", "deadline", "copy_no", "waited", "is_enough")
 
 
 def sample_rows(df: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, numbered by `draw_no`."""
-    order = constant_table(
-        df.sparkSession, [(0, df.count(), size, seed)], "pool int, pool_size bigint, sample_size int, seed int"
-    )
-    return draw_samples(count_copies(df).withColumn("pool", F.lit(0)), order, "pool").drop("pool", "pool_size")
+    order = {"pool_size": F.lit(df.count()), "sample_size": F.lit(size), "seed": F.lit(seed)}
+    return draw_samples(count_copies(df).withColumns(order), by=[]).drop("pool_size")
+
+
+def _wait_for(copy_no: Column) -> Column:
+    """The time from one copy of a row to the next: exponential, at the rate of the copies still waiting."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("fingerprint", "seed", copy_no), 12) + 0.5) / 2.0**52
+    return -F.log1p(-uniform) / (F.col("copies") - copy_no)

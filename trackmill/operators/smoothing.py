@@ -1,11 +1,14 @@
 """A moving mean over a whole table, computed block by block."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.operators.ranking import Order, sort_and_number
 
 BLOCK_ROWS = 20_000
+BLOCKS_PER_TASK = 500
 
 
 def moving_mean(df: DataFrame, order: Order, value: str, frame: int) -> DataFrame:
@@ -18,8 +21,10 @@ def moving_mean(df: DataFrame, order: Order, value: str, frame: int) -> DataFram
     blocks are independent. A frame is the difference of two running sums, whatever its length.
     """
     before, after = frame // 2, (frame - 1) // 2
-    numbered = sort_and_number(df, order)
-    total = max(numbered.count(), 1)
+    total = max(df.count(), 1)
+    block_count = math.ceil(total / BLOCK_ROWS)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    numbered = sort_and_number(df, order, tasks=max(min(block_count, cores), block_count // BLOCKS_PER_TASK))
 
     # A row recurs every 2 * total places, and so does its mirror image at 1 - place.
     period = 2 * total

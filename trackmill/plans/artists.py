@@ -1,6 +1,6 @@
 """Artists ranked, compared and looked up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import text_array
@@ -9,16 +9,21 @@ from trackmill.operators.sketches import frequent_values
 from trackmill.operators.skew import salted_join
 from trackmill.plans.reporting import plain_means, track_count
 from trackmill.schema import PREDICTORS, UNIT_FEATURES
-from trackmill.workspace import constant_table
+from trackmill.workspace import constant_table, materialize
 
 # The tracks that an artist needs to enter a popularity ranking, and to count as prolific.
 RANKED_FROM = 5
 PROLIFIC_FROM = 10
 
 
+def ranking_key() -> Column:
+    """Sorts the artists table from the highest rounded popularity to none at all, then by name."""
+    return F.expr("struct(avg_popularity IS NULL, -avg_popularity, artist_name)")
+
+
 def top_artists(artists: DataFrame, n: int = 10, min_tracks: int = RANKED_FROM) -> DataFrame:
     """The most popular rows of the artists table, by its already rounded mean."""
-    return top(artists.where(F.col("track_count") >= min_tracks), n, [F.desc("avg_popularity"), "artist_name"])
+    return top(artists.where(F.col("track_count") >= min_tracks), n, [ranking_key()])
 
 
 def top_artists_unrounded(tracks: DataFrame, n: int = 10, min_tracks: int = RANKED_FROM) -> DataFrame:
@@ -50,7 +55,7 @@ def popularity_spread(tracks: DataFrame) -> DataFrame:
 
 def artist_consistency(tracks: DataFrame) -> DataFrame:
     """`popularity_spread`, with the size of each artist's cohort. The three sizes are broadcast."""
-    artists = popularity_spread(tracks)
+    artists = materialize(popularity_spread(tracks), "artist-spreads")
     sizes = artists.groupBy("cohort").agg(F.expr("count(*) AS cohort_size"))
     return artists.join(F.broadcast(sizes), "cohort").select(*artists.columns, "cohort_size")
 
@@ -63,9 +68,8 @@ def most_consistent_artists(tracks: DataFrame, n: int = 10) -> DataFrame:
 
 def artist_pages(tracks: DataFrame, requests: DataFrame) -> DataFrame:
     """For each artist of each request: tracks, genres and mean scores. An unknown name has no tracks."""
-    summaries = (
-        tracks.groupBy("artist_name")
-        .agg(track_count(), F.expr("count(DISTINCT genre) AS genre_count"), *plain_means("popularity", *UNIT_FEATURES))
+    summaries = tracks.groupBy("artist_name").agg(
+        track_count(), F.count_distinct("genre").alias("genre_count"), *plain_means("popularity", *UNIT_FEATURES)
     )
     pages = salted_join(_requested_names(requests), summaries, ["artist_name"], "left")
     return pages.fillna(0, ["track_count", "genre_count"])
@@ -76,13 +80,12 @@ def head_to_head(tracks: DataFrame, requests: DataFrame) -> DataFrame:
     features = ("popularity", *PREDICTORS)
     means = tracks.groupBy("artist_name").agg(F.array(*map(F.avg, features)).alias("means"))
     sides = salted_join(_requested_names(requests.dropna(subset="second_artist")), means, ["artist_name"], "left")
-
-    def means_of(slot: int) -> str:
-        return f"array({', '.join(f'max(IF(slot = {slot}, means[{i}], NULL))' for i in range(len(features)))})"
-
-    compared = F.expr(f"arrays_zip({text_array(features)}, {means_of(1)}, {means_of(2)}) AS compared")
-    pairs = sides.groupBy("request_id").agg(compared)
-    return pairs.selectExpr("request_id", "inline_outer(compared) AS (feature, first_mean, second_mean)")
+    pairs = sides.groupBy("request_id").agg(
+        F.min_by("means", "slot").alias("first_means"), F.max_by("means", "slot").alias("second_means")
+    )
+    return pairs.selectExpr("*", f"posexplode({text_array(features)}) AS (no, feature)").selectExpr(
+        "request_id", "feature", "first_means[no] AS first_mean", "second_means[no] AS second_mean"
+    )
 
 
 def artist_tracks(tracks: DataFrame, requests: DataFrame) -> DataFrame:

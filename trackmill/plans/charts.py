@@ -131,7 +131,8 @@ def chart_samples(tracks: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode({text_array(CHART_SAMPLES)}) AS sample_name")
         .where((F.col("sample_name") != "genre_scatter") | in_large_genre)
     )
-    return draw_samples(pools, orders, "sample_name").select("sample_name", "draw_no", *shown)
+    drawn = draw_samples(join_lookup(pools, orders, ["sample_name"]), by=["sample_name"])
+    return drawn.select("sample_name", "draw_no", *shown)
 
 
 def _feature_bins() -> Column:

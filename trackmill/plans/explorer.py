@@ -95,5 +95,5 @@ def setting_samples(tracks: DataFrame, settings: DataFrame, size: int = 5000, se
         .groupBy("setting_id")
         .agg(F.count("*").alias("pool_size"), F.lit(size).alias("sample_size"), F.lit(seed).alias("seed"))
     )
-    drawn = draw_samples(pools, orders, "setting_id")
+    drawn = draw_samples(join_lookup(pools, orders, ["setting_id"]), by=["setting_id"])
     return drawn.selectExpr("setting_id", "draw_no", "pool_size AS match_count", *_LISTED).drop("release_year")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from trackmill.functions.exact import HALF_AWAY, percentage, round_half_away
 from trackmill.functions.features import LEVELS, POPULAR_FROM, level_order, popularity_cohort
 from trackmill.operators.correlation import correlations
-from trackmill.operators.quantiles import column_quantiles
+from trackmill.operators.quantiles import quantiles
 from trackmill.operators.ranking import top
 from trackmill.operators.sampling import sample_rows
+from trackmill.operators.series import tally
 from trackmill.operators.smoothing import moving_mean
 from trackmill.plans.reporting import plain_means, rounded_means, track_count
 from trackmill.schema import PREDICTORS, UNIT_FEATURES
@@ -110,7 +111,8 @@ def sweet_spot_share(tracks: DataFrame, danceability_above: float = 0.5, energy_
 def sweet_spot(tracks: DataFrame) -> DataFrame:
     """`sweet_spot_share`, with the middle half of both features among all popular tracks."""
     features, quartiles = ("danceability", "energy"), {"q1": 0.25, "q3": 0.75}
-    found = {row.feature: row.asDict() for row in column_quantiles(_popular(tracks), features, quartiles).collect()}
+    located = quantiles(tally(_popular(tracks), features), ["feature"], quartiles)
+    found = {row.feature: row.asDict() for row in located.collect()}
     ranges = {
         f"{feature}_{quartile}": F.lit(found.get(feature, {}).get(quartile)).cast("double")
         for feature in features

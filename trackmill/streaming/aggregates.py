@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from trackmill.functions.exact import HALF_AWAY
 from trackmill.jobs.updates import record_changes
 from trackmill.operators.totals import Totals, mean_of_totals
-from trackmill.plans.artists import top_artists
+from trackmill.operators.versions import latest_versions
+from trackmill.plans.artists import ranking_key, top_artists
 from trackmill.plans.reporting import REPORT_DECIMALS, REPORT_YEARS, Range
 from trackmill.plans.tables import artists_table
 from trackmill.sources.keyed_table import KeyedTable
@@ -17,6 +18,9 @@ from trackmill.streaming.running import resumable
 LIVE_ARTISTS = KeyedTable("live_artists", key="artist_name", order=["track_count"])
 GENRE_YEAR_TOTALS = Totals(by=["release_year", "genre"], means=["popularity"])
 
+# How many artists are kept ranked behind the top ones, ready to move up when one of those falls.
+RUNNERS_UP = 1000
+
 
 def keep_top_artists(tracks: DataFrame, location: str, n: int = 10) -> DataStreamWriter:
     """Keep the artists table, `LIVE_ARTISTS`, and its `top_artists` current while tracks are added.
@@ -27,8 +31,8 @@ def keep_top_artists(tracks: DataFrame, location: str, n: int = 10) -> DataStrea
 
     def write(changed: DataFrame, _batch_id: int) -> None:
         with Draft(changed.sparkSession, location) as draft:
-            LIVE_ARTISTS.upsert(draft, changed)
-            draft.replace("top_artists", top_artists(LIVE_ARTISTS.read(draft), n))
+            leaders = _update_leaders(draft, LIVE_ARTISTS.upsert(draft, changed), n)
+            draft.replace("top_artists", leaders.where(F.col("place") <= n))
 
     return resumable(artists_table(tracks), location, "update").foreachBatch(write)
 
@@ -53,3 +57,19 @@ def keep_genre_year_popularity(
             draft.replace("genre_year_popularity", figures)
 
     return resumable(updates, location).foreachBatch(write)
+
+
+def _update_leaders(draft: Draft, changed: DataFrame, n: int) -> DataFrame:
+    """Write `leaders`, an exact beginning of the ranking, usually without reading the artists table.
+
+    An artist who is neither a leader nor changed still ranks behind where the last leader stood,
+    so the order is certain up to that mark. Only if fewer than `n` reach it are all artists ranked.
+    """
+    if "leaders" in draft:
+        before = draft.read("leaders").drop("place")
+        known = latest_versions(before.unionByName(changed), LIVE_ARTISTS.key, LIVE_ARTISTS.order)
+        certain = known.where(ranking_key() <= before.select(F.max(ranking_key())).scalar())
+        leaders = draft.replace("leaders", top_artists(certain, n + RUNNERS_UP))
+        if leaders.count() >= n:
+            return leaders
+    return draft.replace("leaders", top_artists(LIVE_ARTISTS.read(draft), n + RUNNERS_UP))
