@@ -12,7 +12,7 @@ from pathlib import Path
 from tests.building import NAN, NEW_YEAR, deliver, delivered
 from trackmill.schema import TRACK_COLUMNS
 
-ARTISTS = ["Velmora", "velmora", " Velmora", "Éa", "Éa", "🌙 Nox", "�", "a_c", "ABC", "50% \\ off", "Unknown", ""]
+ARTISTS = ["Velmora", "velmora", " Vel", "Éa", "E\u0301a", "🌙 Nox", "\ufffd", "a_c", "ABC", "50% \\ off", "Unknown", ""]
 GENRES = ["Pop", "Pop", "pop", "Pop ", "Rock", "Jazz", "Metal", "Hip-Hop", "Unknown", "O'Folk \\", "Électro"]
 TITLES = ["Plain", 'Say "hi", twice', "Two\nlines", "CR\r\nLF", " padded ", "back\\slash\\", "NA", "", "#1", '"']
 DATES = ["2020-02-30", "2020-2-3", "0000-01-01", "2021", "03/04/2021", " 2020-01-01", "2020-01-01\n", "2020-01-01T10"]
@@ -106,7 +106,7 @@ def file_rows(seed: int) -> list[dict]:
         for row in raw_rows(20, seed + file_id):
             fields = [draw.choice([row[name]] * 20 + ["N/A", "3:41", "TRUE", " 7.0 "]) for name in layout.values()]
             writer.writerow(draw.choice([fields] * 8 + [fields[:12], [*fields, "extra"], []]))
-        files.append(delivered(file_id, "﻿" * (file_id % 2) + text.getvalue()))
+        files.append(delivered(file_id, "\ufeff" * (file_id % 2) + text.getvalue()))
     return [*files, delivered(20, files[0]["csv_text"].rstrip()), delivered(21, "track_id\n"), delivered(22, "")]
 
 

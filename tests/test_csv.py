@@ -15,7 +15,7 @@ from trackmill.jobs.loads import load_files
 from trackmill.plans.deliveries import infer_column_types, preview_records
 from trackmill.sources import csv_files, deliveries
 
-tricky_text = st.text(st.sampled_from(list('a,"\\\r\n #\té🌙﻿ \x00')), max_size=6)
+tricky_text = st.text(st.sampled_from(list('a,"\\\r\n #\té🌙\ufeff \x00')), max_size=6)
 
 
 def files(spark, *texts: str):
@@ -39,8 +39,8 @@ def test_each_file_is_read_by_its_own_header(spark, location):
     release = load_files(
         files(
             spark,
-            '﻿\n"Track\nID",Genre ,genre,Tempo (BPM)\r\n\r\na,Pop,Rock,120\r\nb,NA\r\nc,x,y,z,surplus\r\n7" disc,""',
-            '﻿"explicit,",track_id\n TRUE ,d\nfalse,e\n1.0, f \nyes,g\n',
+            '\ufeff\n"Track\nID",Genre ,genre,Tempo (BPM)\r\n\r\na,Pop,Rock,120\r\nb,NA\r\nc,x,y,z,more\r\n7" disc,""',
+            '\ufeff"explicit,",track_id\n TRUE ,d\nfalse,e\n1.0, f \nyes,g\n',
         ),
         location,
     )
@@ -56,7 +56,7 @@ def test_each_file_is_read_by_its_own_header(spark, location):
             (1, 4, "g", None, None, None),
         ],
     )
-    assert release.read("rejected_records").collect() == [(0, 3, ["c", "x", "y", "z", "surplus"])]
+    assert release.read("rejected_records").collect() == [(0, 3, ["c", "x", "y", "z", "more"])]
 
 
 def test_a_large_file_is_numbered_across_its_slices(spark):
@@ -144,6 +144,20 @@ def test_a_raw_csv_is_read_into_the_track_columns(spark, plain_csv):
     assert csv_files.read_raw_csv(spark, plain_csv, missing_tokens=[]).where("track_name = 'None'").count() == 1
 
 
+def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("track_id,genre\nt1,Pop\n")
+    (tmp_path / "b.csv").write_text("genre,track_id\nRock,t2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_raw_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("text", [",Track ID\n0,t1\n", "\ufeffTrack ID,Genre\r\nt1,Pop\r\n"])
+def test_an_index_column_or_a_byte_order_mark_does_no_harm(spark, tmp_path, text, multi_line):
+    (tmp_path / "load.csv").write_bytes(text.encode())
+    assert csv_files.read_raw_csv(spark, str(tmp_path), multi_line=multi_line).first().track_id == "t1"
+
+
 def test_any_csv_is_read_with_inferred_types(spark, plain_csv):
     loaded = csv_files.read_any_csv(spark, plain_csv)
     assert loaded.columns == ["track_name", "popularity", "tempo", "live", "notes"]

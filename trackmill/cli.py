@@ -34,7 +34,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 def run_profile(spark: SparkSession, args: Namespace) -> None:
     """Profile any table: types, missing cells, distinct and frequent values, repeated rows."""
-    table = read_any_csv(spark, args.input) if args.format == "csv" else _read_load(spark, args)
+    table = _read_load(spark, args, read_any_csv)
     _show(reports.write_profile_report(table, args.output).read("profile").orderBy("column_no"))
 
 
@@ -77,6 +77,12 @@ def build_parser() -> ArgumentParser:
         subparser.add_argument("output", help="location to publish to")
         if formats:
             subparser.add_argument("--format", choices=formats, default="csv", help="of the input (default: csv)")
+            subparser.add_argument(
+                "--one-line-records",
+                dest="multi_line",
+                action="store_false",
+                help="promise that no CSV field spans lines, so that a large file is read in parallel",
+            )
 
     job("refresh", run_refresh, ["csv", "parquet", "deliveries", "delivery-table"])
     job("profile", run_profile, ["csv", "parquet"])
@@ -112,8 +118,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.run(get_session(f"trackmill {args.command}"), args)
 
 
-def _read_load(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_raw_csv(spark, args.input) if args.format == "csv" else nan_as_null(spark.read.parquet(args.input))
+def _read_load(spark: SparkSession, args: Namespace, read_csv: Callable[..., DataFrame] = read_raw_csv) -> DataFrame:
+    if args.format == "csv":
+        return read_csv(spark, args.input, multi_line=args.multi_line)
+    return nan_as_null(spark.read.parquet(args.input))
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

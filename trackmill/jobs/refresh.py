@@ -68,7 +68,7 @@ def finish_refresh(draft: Draft, cleaned: DataFrame) -> RefreshReport:
         lambda: write_cleaned_csv(cleaned, export),
     )
     draft.publish()
-    outputs = {"cleaned_csv": export} | {name: draft.folders(name)[0] for name in draft.names}
+    outputs = {"cleaned_csv": export} | {name: draft.folders(name)[0] for name in draft.written}
     logger.info("Refreshed %d tracks into %s", rows_processed, outputs)
     return RefreshReport(rows_processed, outputs)
 

@@ -17,8 +17,10 @@ def get_session(name: str = "trackmill", settings: Mapping[str, str] | None = No
     """Start or join a session. Master, memory and shared folder come from spark-submit or `settings`."""
     options = {"spark.ui.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in _STREAM_STATE.items():
-        if not given.contains(key):
+    context, defaults = spark.sparkContext, dict(_STREAM_STATE)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
+        if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark

@@ -29,11 +29,11 @@ def read_raw_csv(
     missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS,
     multi_line: bool = True,
 ) -> DataFrame:
-    """A raw load in the 19 typed track columns. Unknown columns are ignored and absent ones null.
+    """A raw load in the 19 typed track columns. Unknown columns and surplus fields are ignored, absent ones null.
 
     Turn `multi_line` off if no field spans lines: only then can Spark split one large file.
     """
-    texts = normalize_names(spark.read.options(**_DIALECT, multiLine=multi_line).csv(path))
+    texts = _read_texts(spark, path, multi_line)
     cells = F.array(*(name if name in texts.columns else F.lit(None).cast("string") for name in TRACK_COLUMNS))
     return type_cells(texts.select(cells.alias("cells")), missing_tokens)
 
@@ -45,7 +45,7 @@ def read_any_csv(
     multi_line: bool = True,
 ) -> DataFrame:
     """A CSV table with any columns, each given the narrowest type that fits all of its values."""
-    texts = normalize_names(spark.read.options(**_DIALECT, multiLine=multi_line).csv(path))
+    texts = _read_texts(spark, path, multi_line)
     cells = {name: csv_text.missing_as_null(F.col(name), missing_tokens) for name in texts.columns}
     kinds = texts.withColumns({name: csv_text.narrowest_type(cell) for name, cell in cells.items()})
     types = dict(zip(cells, kinds.agg(*map(csv_text.common_type, cells)).first(), strict=True))
@@ -66,3 +66,14 @@ def read_cleaned_csv(spark: SparkSession, path: str, schema: StructType = CLEANE
     return tracks.withColumns(
         {name: F.when(F.col(name).isin(*LEVELS), F.col(name)) for name in ("popularity_tier", "energy_level")}
     )
+
+
+def _read_texts(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """All fields as text, under tidy names. A file with another header fails the job rather than being misread.
+
+    Spark cannot make that check if a column has no name, as it then compares with one of its own.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    header = reader.csv(path).schema
+    has_unnamed = any(name == f"_c{no}" for no, name in enumerate(header.names))
+    return normalize_names(reader.csv(path, schema=header, enforceSchema=has_unnamed))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from trackmill.functions import csv_text
 from trackmill.functions.sql import text_array
@@ -79,20 +80,21 @@ def type_cells(rows: DataFrame, missing_tokens: Sequence[str] = csv_text.MISSING
 
     Each parser runs over an array. Spelt out per column, they make a method too long for the JVM to compile.
     """
-    parsers = {"bigint": csv_text.parse_bigint, "double": csv_text.parse_double}
-    texts = {name: f"cells[{index}]" for index, name in enumerate(TRACK_COLUMNS)}
-    parsed = {"truth": csv_text.parse_truth(F.expr(texts["explicit"]))}
-    columns = dict(texts)
-    for kind, parser in parsers.items():
-        names = [field.name for field in RAW_TRACKS if field.dataType.simpleString() == kind]
-        parsed[f"{kind}s"] = F.transform(F.expr(f"array({', '.join(texts[name] for name in names)})"), parser)
-        columns |= {name: f"{kind}s[{index}]" for index, name in enumerate(names)}
-    columns["explicit"] = f"coalesce({columns['explicit']}, truth)"
-    return (
+    texts = (
         rows.withColumn("cells", F.transform("cells", lambda cell: csv_text.missing_as_null(cell, missing_tokens)))
-        .withColumns(parsed)
-        .selectExpr(*rows.drop("cells").columns, *(f"{value} AS `{name}`" for name, value in columns.items()))
+        .selectExpr("*", *(f"cells[{no}] AS `{name}`" for no, name in enumerate(TRACK_COLUMNS)))
+        .drop("cells")
     )
+    wholes = [field.name for field in RAW_TRACKS if field.dataType == LongType()]
+    decimals = [field.name for field in RAW_TRACKS if field.dataType == DoubleType()]
+    parsed = {
+        "wholes": F.transform(F.array(*wholes), csv_text.parse_bigint),
+        "decimals": F.transform(F.array(*decimals), csv_text.parse_double),
+    }
+    numbers = {name: F.expr(f"wholes[{no}]") for no, name in enumerate(wholes)}
+    numbers |= {name: F.expr(f"decimals[{no}]") for no, name in enumerate(decimals)}
+    numbers["explicit"] = F.coalesce(numbers["explicit"], csv_text.parse_truth(F.col("explicit")))
+    return texts.withColumns(parsed).withColumns(numbers).drop(*parsed)
 
 
 def parse_files(files: DataFrame, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:

@@ -92,6 +92,11 @@ class Draft(Release):
         super().__init__(spark, location)
         self._published = {name: self._slots(name) for name in self.names}
 
+    @property
+    def written(self) -> list[str]:
+        """The tables that this draft has written, as opposed to those it carries over."""
+        return [name for name in self.names if self._slots(name) != self._published.get(name)]
+
     def __enter__(self) -> "Draft":
         return self
 
