@@ -38,6 +38,14 @@ def test_trimming_repeats_until_nothing_goes(spark, request, location, data):
     assert_same_rows(Release(spark, location).read("trimmed_tracks").select("track_id"), zip(survivors.track_id))
 
 
+def test_trimming_follows_fences_that_move_far(spark, location):
+    durations, tempos = [*range(10), *(3**power for power in range(3, 9))], [60.0, 131.0, *range(110, 124)]
+    tracks = pd.DataFrame({"duration_ms": durations, "tempo": tempos, "loudness": -10.0})
+    steps, _ = trim_by_hand(tracks)
+    assert [upper_fence for _, _, _, upper_fence, _, _ in steps[::3]] == [298.125, 38.25, 14.0, 12.5]
+    assert_same_rows(write_trimmed_tracks(frame(spark, **tracks), location), steps)
+
+
 def test_trimming_stops_at_once_on_tidy_tracks(spark, location):
     steps = write_trimmed_tracks(table(spark, "catalogue_tracks", [stored_track()] * 3), location)
     assert steps.select("round_no", "rows_removed", "rows_left").collect() == [(1, 0, 3)] * 3

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trackmill.operators.clustering import fit_kmeans
-from trackmill.operators.outliers import steps_until_stable, within
+from trackmill.operators.outliers import within
+from trackmill.operators.trimming import steps_until_stable
 from trackmill.plans import charts, models
 from trackmill.plans.outliers import TRIMMED_COLUMNS, removal_audit
 from trackmill.sources.warehouse import publish

@@ -14,9 +14,6 @@ from trackmill.operators.series import melt
 # A fence lies this many interquartile ranges outside its quartile.
 FENCE_REACH = 1.5
 
-# How far, in interquartile ranges, a quartile is likely to move when outliers are removed.
-LIKELY_DRIFT = 0.08
-
 
 def fence_columns() -> dict[str, Column]:
     """The fences of `q1` and `q3`. Nine decimals keep a value on the fence from being lost to noise."""
@@ -39,28 +36,34 @@ class Fences:
     lower_fence: float | None = None
     upper_fence: float | None = None
 
+    @property
+    def spread(self) -> float:
+        """The interquartile range."""
+        return self.q3 - self.q1 if self.value_count else 0.0
+
     @property
     def cuts_values(self) -> bool:
         return self.value_count > 0 and not self.lower_fence <= self.minimum <= self.maximum <= self.upper_fence
 
 
-def find_fences(df: DataFrame, column: str, earlier: Fences | None = None) -> Fences:
-    """The fences of one column, from its exact quartiles. Knowing `earlier` ones usually saves a pass."""
-    likely = []
-    if earlier and earlier.value_count:
-        drift = LIKELY_DRIFT * (earlier.q3 - earlier.q1)
-        likely = [(quartile - drift, quartile + drift) for quartile in (earlier.q1, earlier.q3)]
+def find_fences(column: str, values: DataFrame, likely: Sequence[tuple[float, float]] = ()) -> Fences:
+    """The fences of one melted column, from its exact quartiles. `likely` is passed on to `quantiles`."""
     landmarks = {"minimum": 0.0, "q1": 0.25, "q3": 0.75, "maximum": 1.0}
-    figures = quantiles(melt(df, [column]), ["feature_no"], landmarks, likely=likely).drop("feature_no")
+    figures = quantiles(values, ["feature_no"], landmarks, likely=likely).drop("feature_no")
     found = figures.withColumns(fence_columns()).first()
     return Fences(column, **found.asDict()) if found else Fences(column)
 
 
-def within(df: DataFrame, steps: Sequence[Fences]) -> DataFrame:
-    """The rows that survive all the steps: one pair of constant bounds per column, however many steps."""
+def survives(steps: Sequence[Fences]) -> str:
+    """The condition that a row survives all the steps: one pair of bounds per column, however many steps."""
     columns = dict.fromkeys(step.column for step in steps)
     conditions = (_inside(*(step for step in steps if step.column == column)) for column in columns)
-    return df.where(" AND ".join(conditions) or "true")
+    return " AND ".join(conditions) or "true"
+
+
+def within(df: DataFrame, steps: Sequence[Fences]) -> DataFrame:
+    """The rows that survive all the steps."""
+    return df.where(survives(steps))
 
 
 def removal_steps(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
@@ -68,7 +71,7 @@ def removal_steps(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
     steps: list[Fences] = []
     for column in columns:
         if column in df.columns:
-            steps.append(find_fences(within(df, steps), column))
+            steps.append(find_fences(column, melt(within(df, steps), [column])))
     return steps
 
 
@@ -77,21 +80,6 @@ def remove_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return within(df, removal_steps(df, columns))
 
 
-def steps_until_stable(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
-    """Repeat `removal_steps` until one whole repetition, which is included, removes nothing."""
-    steps = removal_steps(df, columns)
-    period = len(steps)
-    removed_rows = within(df, steps).count() < df.count()
-    # The nulls are gone by now, so from here on a step removes rows exactly if it cuts values.
-    while removed_rows:
-        for _ in range(period):
-            earlier = steps[-period]
-            same_rows = len(steps) >= 2 * period and not any(step.cuts_values for step in steps[-period:])
-            steps.append(earlier if same_rows else find_fences(within(df, steps), earlier.column, earlier))
-        removed_rows = any(step.cuts_values for step in steps[-period:])
-    return steps
-
-
 def count_survivors(df: DataFrame, steps: Sequence[Fences]) -> list[int]:
     """The number of rows before the first step and after each, in one pass."""
     failures = " ".join(f"WHEN ({_inside(step)}) IS NOT TRUE THEN {no}" for no, step in enumerate(steps))

@@ -13,10 +13,17 @@ from trackmill.functions.sql import quoted, text_array
 from trackmill.workspace import settle
 
 
-def melt(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per cell that holds a number: the groups, `feature_no`, `value` as a double and a `weight` of 1."""
+def melt(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """One row per cell that holds a number: the groups, `feature_no`, `value` as a double, and `weight`.
+
+    The weight is how many rows the cell stands for: 1, unless a column is named for it.
+    """
     cells = ", ".join(f"double({quoted(name)})" for name in columns)
-    values = df.selectExpr(*map(quoted, by), f"posexplode(array({cells})) AS (feature_no, value)", "1L AS weight")
+    values = df.selectExpr(
+        *map(quoted, by),
+        f"posexplode(array({cells})) AS (feature_no, value)",
+        f"{quoted(weight) if weight else '1L'} AS weight",
+    )
     return values.where("value IS NOT NULL AND NOT isnan(value)")
 
 

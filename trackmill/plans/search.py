@@ -67,7 +67,7 @@ def _match_by_scan(tracks: DataFrame, searches: DataFrame) -> DataFrame:
 
     hits = (F.when(matches(pattern, piece), search_id) for search_id, pattern, piece in searches.collect())
     tested = tracks.withColumn("name", fold_ascii(F.col("artist_name")))
-    return tested.withColumn("search_id", F.explode(F.array_compact(F.array(*hits).cast("array<bigint>"))))
+    return tested.withColumn("search_id", F.explode(F.array(*hits).cast("array<bigint>"))).dropna(subset="search_id")
 
 
 def _match_by_index(tracks: DataFrame, searches: DataFrame) -> DataFrame:

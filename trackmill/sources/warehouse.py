@@ -13,6 +13,7 @@ can finish a query across one publication, but not two. One job at a time writes
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import partial
@@ -26,6 +27,8 @@ from trackmill.functions.sql import quoted
 from trackmill.sources.filesystem import SharedPath
 from trackmill.workspace import concurrently
 
+logger = logging.getLogger(__name__)
+
 
 class _Table(TypedDict):
     schema: dict
@@ -115,6 +118,7 @@ class Draft(Release):
     def publish(self) -> None:
         """Show all written tables to readers at once. Fails if another job has published meanwhile."""
         self._release_file(self.number + 1).create_text(json.dumps(self._tables))
+        logger.info("Published %s as release %d of %s", self.written, self.number + 1, self.location)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep: list[int]) -> DataFrame:
         taken = {*self._published.get(name, ()), *self._slots(name)}
