@@ -10,6 +10,7 @@ from trackmill.operators.trimming import steps_until_stable
 from trackmill.plans import charts, models
 from trackmill.plans.outliers import TRIMMED_COLUMNS, removal_audit
 from trackmill.sources.warehouse import publish
+from trackmill.workspace import concurrently
 
 
 def write_outlying_points(tracks: DataFrame, location: str) -> DataFrame:
@@ -22,8 +23,12 @@ def write_outlying_points(tracks: DataFrame, location: str) -> DataFrame:
 def write_trimmed_tracks(tracks: DataFrame, location: str, columns: Sequence[str] = TRIMMED_COLUMNS) -> DataFrame:
     """Remove outliers until none is left, publish `trimmed_tracks`, and return what each step did."""
     steps = steps_until_stable(tracks, columns)
-    publish(location, trimmed_tracks=within(tracks, steps))
-    return removal_audit(tracks, steps).selectExpr(
+    audit, _ = concurrently(
+        tracks.sparkSession,
+        lambda: removal_audit(tracks, steps),
+        lambda: publish(location, trimmed_tracks=within(tracks, steps)),
+    )
+    return audit.selectExpr(
         f"int((step_no - 1) DIV {len({step.column for step in steps})} + 1) AS round_no",
         "column_name",
         "lower_fence",

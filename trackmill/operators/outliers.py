@@ -46,12 +46,14 @@ class Fences:
         return self.value_count > 0 and not self.lower_fence <= self.minimum <= self.maximum <= self.upper_fence
 
 
-def find_fences(column: str, values: DataFrame, likely: Sequence[tuple[float, float]] = ()) -> Fences:
-    """The fences of one melted column, from its exact quartiles. `likely` is passed on to `quantiles`."""
+def find_fences(
+    df: DataFrame, columns: Sequence[str], weight: str | None = None, likely: Sequence[tuple[float, float]] = ()
+) -> dict[str, Fences]:
+    """Each column's fences over the same rows, from its exact quartiles. See `melt` and `quantiles`."""
     landmarks = {"minimum": 0.0, "q1": 0.25, "q3": 0.75, "maximum": 1.0}
-    figures = quantiles(values, ["feature_no"], landmarks, likely=likely).drop("feature_no")
-    found = figures.withColumns(fence_columns()).first()
-    return Fences(column, **found.asDict()) if found else Fences(column)
+    figures = quantiles(melt(df, columns, weight=weight), ["feature_no"], landmarks, likely=likely)
+    found = {feature_no: rest for feature_no, *rest in figures.withColumns(fence_columns()).collect()}
+    return {column: Fences(column, *found.get(no, ())) for no, column in enumerate(columns)}
 
 
 def survives(steps: Sequence[Fences]) -> str:
@@ -71,7 +73,7 @@ def removal_steps(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
     steps: list[Fences] = []
     for column in columns:
         if column in df.columns:
-            steps.append(find_fences(column, melt(within(df, steps), [column])))
+            steps.append(find_fences(within(df, steps), [column])[column])
     return steps
 
 

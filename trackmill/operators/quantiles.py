@@ -74,7 +74,7 @@ def _first_brackets(
     scaled = f"(value * {double_literal(2.0**-64)})"
     spread = f"({scaled} * {double_literal(2.0 ** (53 - FIRST_PASS_BITS) + 1)})"
     fine = (_part_of(double_literal(start), double_literal(stop)) for start, stop in likely if start < stop)
-    buckets = _count_buckets(values, keys, f"nanvl({spread} - ({spread} - {scaled}), value)", *fine)
+    buckets = _count_buckets(values, keys, f"nanvl({spread} - ({spread} - {scaled}), value)", " + ".join(fine) or "0L")
     wanted = buckets.selectExpr(
         "*", f"sum(size) OVER (PARTITION BY {', '.join(map(quoted, keys))}) AS value_count"
     ).selectExpr("*", f"explode(array({', '.join(map(double_literal, probabilities))})) AS probability")

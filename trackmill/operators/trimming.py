@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from trackmill.functions.sql import quoted, text_literal
 from trackmill.operators.outliers import Fences, find_fences, removal_steps, survives, within
-from trackmill.operators.series import count_values, melt
+from trackmill.operators.series import count_values
 from trackmill.workspace import materialize
 
 # In interquartile ranges: how far the fences are expected to move in all, and a quartile in one repetition.
@@ -31,13 +31,17 @@ def steps_until_stable(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
         return steps + [Fences(step.column) for step in steps]
 
     # The nulls are gone by now, so from here on a step removes rows exactly if it cuts values.
-    condensed, idle_steps = _condense(within(df, steps), steps), 0
+    # Until one does, the fences found for all columns in one pass stay valid.
+    condensed, current, idle_steps = _condense(within(df, steps), steps), {}, 0
     while idle_steps < period or len(steps) % period:
-        step = steps[-period] if idle_steps >= period else condensed.repeat(steps[-period], after=steps)
+        current = current or condensed.fences_after(steps)
+        step = current[steps[-period].column]
         steps.append(step)
-        idle_steps = 0 if step.cuts_values else idle_steps + 1
-        if not condensed.can_apply(step):
-            condensed = _condense(within(df, steps), steps[-period:])
+        idle_steps += 1
+        if step.cuts_values:
+            current, idle_steps = {}, 0
+            if not condensed.keeps_core(step):
+                condensed = _condense(within(df, steps), steps[-period:])
     return steps
 
 
@@ -52,15 +56,18 @@ class _Condensed:
     rows: DataFrame
     core: dict[str, Fences]
 
-    def repeat(self, earlier: Fences, after: Sequence[Fences]) -> Fences:
-        left = self.rows.where(f"({survives(after)}) IS NOT FALSE")
-        drift = QUARTILE_DRIFT * earlier.spread
-        likely = [(quartile - drift, quartile + drift) for quartile in (earlier.q1, earlier.q3) if drift]
-        return find_fences(earlier.column, melt(left, [earlier.column], weight="_weight"), likely)
+    def fences_after(self, steps: Sequence[Fences]) -> dict[str, Fences]:
+        left = self.rows.where(f"({survives(steps)}) IS NOT FALSE")
+        likely = [
+            (quartile - QUARTILE_DRIFT * step.spread, quartile + QUARTILE_DRIFT * step.spread)
+            for step in steps[-len(self.core) :]
+            for quartile in (step.q1, step.q3)
+        ]
+        return find_fences(left, list(self.core), "_weight", likely)
 
-    def can_apply(self, step: Fences) -> bool:
+    def keeps_core(self, step: Fences) -> bool:
         core = self.core[step.column]
-        return not step.cuts_values or step.lower_fence <= core.lower_fence <= core.upper_fence <= step.upper_fence
+        return step.lower_fence <= core.lower_fence <= core.upper_fence <= step.upper_fence
 
 
 def _condense(df: DataFrame, latest: Sequence[Fences]) -> _Condensed:
