@@ -2,10 +2,11 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import INF, catalogue, frame, stored_track
+from tests.building import INF, catalogue, deliver, frame, stored_track
 from tests.comparing import assert_same_rows
 from trackmill.jobs.studies import write_clusters
 from trackmill.operators.clustering import fit_kmeans
@@ -37,7 +38,7 @@ def least_error(points: np.ndarray, k: int) -> float:
     return min(errors)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data", "flooded_data"])
 def test_clusters_are_settled_near_the_optimum_and_repeatable(spark, request, location, data):
     data_dir = request.getfixturevalue(data)
     tracks = tracks_with(spark, data_dir, "tempo", "energy")
@@ -129,8 +130,18 @@ def test_a_one_sided_history_gives_no_certainty(spark):
     assert 0 < scored.hit_probability < 0.5
 
 
-def test_genres_are_predicted_at_least_as_well_as_by_the_nearest_mean(spark, medium_data):
-    everything = tracks_with(spark, medium_data)
+@pytest.fixture
+def flooded_data(medium_data, tmp_path) -> str:
+    """The catalogue, with a third of its rows being copies of one middling older track."""
+    rows = pq.read_table(f"{medium_data}/catalogue_tracks.parquet").to_pylist()
+    deliver(tmp_path, "catalogue_tracks", rows + [stored_track(genre="Indie")] * (len(rows) // 2))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("data", ["medium_data", "flooded_data"])
+def test_genres_are_predicted_at_least_as_well_as_by_the_nearest_mean(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    everything = tracks_with(spark, data_dir)
     classes = everything.genre[everything.genre != "Unknown"].value_counts().index[:12]
     tracks, features = everything.dropna(subset=list(AUDIO_FEATURES)), list(AUDIO_FEATURES)
     older = tracks[tracks.genre.isin(classes) & (tracks.release_year < 2024)]
@@ -139,7 +150,7 @@ def test_genres_are_predicted_at_least_as_well_as_by_the_nearest_mean(spark, med
     offsets = (newer[features].to_numpy()[:, None] - means.to_numpy()) / older[features].std().to_numpy()
     baseline = (means.index[(offsets**2).sum(axis=2).argmin(axis=1)] == newer.genre).mean()
 
-    predicted = genre_classifier(spark, medium_data).toPandas()
+    predicted = genre_classifier(spark, data_dir).toPandas()
     known = predicted[predicted.genre != "Unknown"]
     assert sorted(predicted.track_id) == sorted([*newer.track_id, *tracks.track_id[tracks.genre == "Unknown"]])
     assert set(predicted.predicted_genre) <= set(classes)

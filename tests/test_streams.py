@@ -1,5 +1,8 @@
 """Each stream, fed in shuffled instalments and killed on the way, ends where one batch over everything does."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -101,6 +104,17 @@ def test_a_row_is_passed_on_once_across_batches_and_restarts(spark, tmp_path, lo
     )
 
 
+def test_a_file_written_long_before_it_arrives_is_still_read(spark, tmp_path, location):
+    folder = tmp_path / "track_updates.parquet"
+    deliver(tmp_path, "track_updates", [update(1, track_id="recent")])
+    streams.stream_latest_tracks(spark, str(tmp_path), location)
+    deliver(tmp_path, "track_updates", [update(2, track_id="held up")])
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(folder / "part-1.parquet", (a_month_ago, a_month_ago))
+    latest = streams.stream_latest_tracks(spark, str(tmp_path), location)
+    assert_same_rows(latest.select("track_id"), [("recent",), ("held up",)])
+
+
 def test_unusable_messages_are_set_aside_once(spark, tmp_path):
     deliver(tmp_path, "catalogue_tracks", STORED)
     cleaned_at, latest_at = str(tmp_path / "cleaned"), str(tmp_path / "latest")

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from trackmill.functions.sql import double_literal, quoted
 
 MAX_CELLS = 100_000
-STARTS = 12
+
+# The least number of starts. Few cells have more poor optima but are quick, so they get more.
+MIN_STARTS = 12
+CELLS_TIMES_STARTS = 2000
 
 # In sample deviations: the side of a cell near the mean, and the move of a centre that counts as none.
 CELL_SIDE = 0.08
@@ -93,8 +96,8 @@ def _best_start(
     best = np.empty((0, len(columns)))
     while cells is not None and len(cells):
         weights, hidden, centroids = cells[:, 0], cells[:, 1].sum(), cells[:, 2:]
-        random = np.random.default_rng(seed)
-        fits = (_lloyd(centroids, weights, _spread_out(centroids, weights, k, random)) for _ in range(STARTS))
+        random, starts = np.random.default_rng(seed), max(MIN_STARTS, CELLS_TIMES_STARTS // len(cells))
+        fits = (_lloyd(centroids, weights, _spread_out(centroids, weights, k, random)) for _ in range(starts))
         error, best = min(fits, key=lambda fit: _without_noise(fit[0]))
         if hidden <= 0.05 * error or side < 1e-15:
             break

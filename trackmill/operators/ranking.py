@@ -68,9 +68,7 @@ def rank_by_counting(df: DataFrame, key: str, score: str) -> DataFrame:
     """
     # Wrapped in a struct, a null score joins like any other.
     scored = df.withColumn("_score", F.struct(score))
-    higher = (
-        Window.partitionBy(key).orderBy(F.desc("_score")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    higher = Window.partitionBy(key).orderBy(F.desc("_score")).rowsBetween(Window.unboundedPreceding, -1)
     places = (
         scored.groupBy(key, "_score")
         .count()

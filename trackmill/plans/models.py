@@ -91,6 +91,7 @@ def suggest_genres(
     """A `predicted_genre` for the newer tracks of the largest genres, and for those of unknown genre.
 
     The model is linear discriminant analysis, which needs only each genre's moments, so one pass.
+    All genres are taken as equally likely beforehand, so a flood of tracks in one draws no others to it.
     """
     genre, year = F.col("genre"), F.col("release_year")
     classes = [row.genre for row in largest_genres(tracks.where(genre != UNKNOWN), class_count).collect()]
@@ -116,14 +117,12 @@ def _discriminants(classes: Sequence[Moments]) -> list[tuple[np.ndarray, float]]
     """Each class's weights and constant; the class with the highest score is the likeliest."""
     counts = np.array([group.count for group in classes])
     means = np.array([group.mean for group in classes])
-    offsets = means - counts @ means / counts.sum()
+    centre = counts @ means / counts.sum()
+    offsets = means - centre
     # A trace of the spread between classes keeps a feature that is constant within each of them usable.
     covariance = (sum(group.scatter for group in classes) + 1e-6 * np.diag(counts @ offsets**2)) / counts.sum()
     weights = [_solve(covariance, offset) for offset in offsets]
-    return [
-        (weight, np.log(count) - weight @ (mean - offset / 2))
-        for weight, count, mean, offset in zip(weights, counts, means, offsets, strict=True)
-    ]
+    return [(weight, -weight @ (centre + offset / 2)) for weight, offset in zip(weights, offsets, strict=True)]
 
 
 def _solve(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -39,7 +39,8 @@ def stream_parquet(
     """The rows of a Parquet file, or of the files that arrive in a folder, with NaN turned into null."""
     # Spark follows a plain path only if it is a folder; a pattern may name a file as well.
     pattern = re.sub(r"(\w)/*$", r"[\1]", path)
-    reader = spark.readStream.schema(table).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark skips a file that was written over a week before the newest one it has read.
+    reader = spark.readStream.schema(table).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return nan_as_null(reader.parquet(pattern))
 
 
