@@ -8,7 +8,7 @@ from trackmill.plans.cleaning import clean_load
 from trackmill.sources import deliveries
 from trackmill.sources.csv_files import write_cleaned_csv
 from trackmill.sources.warehouse import Release, publish
-from trackmill.workspace import cached, concurrently
+from trackmill.workspace import cached, concurrently, gathered
 
 
 def load_files(files: DataFrame, location: str) -> Release:
@@ -17,7 +17,7 @@ def load_files(files: DataFrame, location: str) -> Release:
         return publish(
             location,
             raw_tracks=deliveries.accepted_records(parsed),
-            rejected_records=deliveries.rejected_records(parsed),
+            rejected_records=gathered(deliveries.rejected_records(parsed)),
         )
 
 
@@ -27,7 +27,7 @@ def validate_load(raw: DataFrame, location: str) -> Release:
     return publish(
         location,
         passed=checked.where("failed_rules = ''").drop("failed_rules"),
-        quarantine=checked.where("failed_rules != ''"),
+        quarantine=gathered(checked.where("failed_rules != ''")),
     )
 
 

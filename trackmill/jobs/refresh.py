@@ -12,7 +12,7 @@ from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources import deliveries
 from trackmill.sources.csv_files import read_cleaned_csv, write_cleaned_csv
 from trackmill.sources.warehouse import Draft, Release
-from trackmill.workspace import cached, concurrently
+from trackmill.workspace import cached, concurrently, gathered
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def refresh_from_files(files: DataFrame, location: str) -> RefreshReport:
     draft = Draft(files.sparkSession, location)
     with cached(deliveries.parse_files(files)) as parsed:
         cleaned = begin_refresh(draft, deliveries.accepted_records(parsed).selectExpr(*TRACK_COLUMNS))
-        draft.replace("rejected_records", deliveries.rejected_records(parsed))
+        draft.replace("rejected_records", gathered(deliveries.rejected_records(parsed)))
     return finish_refresh(draft, cleaned)
 
 

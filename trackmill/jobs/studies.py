@@ -10,13 +10,13 @@ from trackmill.operators.trimming import steps_until_stable
 from trackmill.plans import charts, models
 from trackmill.plans.outliers import TRIMMED_COLUMNS, removal_audit
 from trackmill.sources.warehouse import publish
-from trackmill.workspace import concurrently
+from trackmill.workspace import concurrently, gathered
 
 
 def write_outlying_points(tracks: DataFrame, location: str) -> DataFrame:
     """Publish `outlying_points`, the dots of the audio features' box plots, and return the boxes."""
     boxes = charts.feature_boxes(tracks)
-    publish(location, outlying_points=charts.outlying_points(tracks, boxes))
+    publish(location, outlying_points=gathered(charts.outlying_points(tracks, boxes)))
     return charts.box_summary(boxes)
 
 

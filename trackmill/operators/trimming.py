@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from trackmill.functions.sql import quoted, text_literal
 from trackmill.operators.outliers import Fences, find_fences, removal_steps, survives, within
 from trackmill.operators.series import count_values
-from trackmill.workspace import materialize
+from trackmill.workspace import gathered, materialize
 
 # In interquartile ranges: how far the fences are expected to move in all, and a quartile in one repetition.
 # Should they move further, that costs extra passes; the result is exact either way.
@@ -84,4 +84,4 @@ def _condense(df: DataFrame, latest: Sequence[Fences]) -> _Condensed:
     counted = count_values(df.where(in_core), list(core)).selectExpr(
         *(f"IF(feature = {text_literal(name)}, value, NULL)" for name in core), "weight"
     )
-    return _Condensed(materialize(fringe.union(counted), "condensed-rows"), core)
+    return _Condensed(materialize(gathered(fringe).union(counted), "condensed-rows"), core)

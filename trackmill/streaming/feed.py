@@ -78,7 +78,7 @@ def watch_daily_quality(updates: DataFrame, location: str) -> DataStreamWriter:
         )
     )
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        publish(location, daily_quality=batch.hint("rebalance"))
+    def write(one_row_per_day: DataFrame, _batch_id: int) -> None:
+        publish(location, daily_quality=one_row_per_day.repartition(1))
 
     return resumable(days, location, "complete").foreachBatch(write)

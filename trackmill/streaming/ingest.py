@@ -10,7 +10,7 @@ from trackmill.functions.missing import missing_cells
 from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources import deliveries
 from trackmill.streaming.running import append_batch, read_appended, resumable
-from trackmill.workspace import cached, concurrently
+from trackmill.workspace import cached, concurrently, gathered
 
 
 def ingest_files(files: DataFrame, location: str) -> DataStreamWriter:
@@ -22,7 +22,7 @@ def ingest_files(files: DataFrame, location: str) -> DataStreamWriter:
             concurrently(
                 batch.sparkSession,
                 lambda: append(deliveries.accepted_records(parsed), name="raw_tracks"),
-                lambda: append(deliveries.rejected_records(parsed), name="rejected_records"),
+                lambda: append(gathered(deliveries.rejected_records(parsed)), name="rejected_records"),
             )
         append(batch.drop("csv_text"), name="loaded_files")
 

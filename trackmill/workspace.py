@@ -53,6 +53,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """Prepare a thin selection of a table for writing, which would else leave a tiny file per input task."""
+    return df.hint("rebalance")
+
+
 def pin_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """`df` as a constant table that is safe to broadcast, or None if it has too many rows."""
     if max_rows is None:
