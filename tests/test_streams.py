@@ -104,6 +104,13 @@ def test_a_row_is_passed_on_once_across_batches_and_restarts(spark, tmp_path, lo
     )
 
 
+def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 100_000, 1, 4).selectExpr("IF(id % 100 = 0, id, -1) AS key")
+    counts = dict(duplicates.thin_out_copies(flood, "key").groupBy("key").count().collect())
+    assert 1 <= counts.pop(-1) <= 20
+    assert counts == dict.fromkeys(range(0, 100_000, 100), 1)
+
+
 def test_a_file_written_long_before_it_arrives_is_still_read(spark, tmp_path, location):
     folder = tmp_path / "track_updates.parquet"
     deliver(tmp_path, "track_updates", [update(1, track_id="recent")])

@@ -14,19 +14,23 @@ from trackmill.streaming.running import resumable
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each key, ever. The state holds the keys and nothing else.
+    """The first row of each key, ever. The state holds the keys and nothing else."""
+    return thin_out_copies(stream, key).dropDuplicates([key])
 
-    Unlike its batch form, `dropDuplicates` on a stream shuffles every copy to its key's task.
-    So each task first drops the copies within its own Arrow batches, which thins out a flood of
-    one message some thousandfold.
+
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch, without a shuffle.
+
+    Unlike its batch form, `dropDuplicates` on a stream sends every copy to its key's task. This
+    step before it thins out a flood of one message some thousandfold.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key)
             yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return rows.mapInArrow(first_of_each_key, rows.schema)
 
 
 def keep_distinct_tracks(updates: DataFrame, location: str) -> DataStreamWriter:
