@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whatever storage the session can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,19 +23,31 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a new file that readers see either whole or not at all."""
-        pending = self._path.suffix(".pending")
-        stream = self._files.create(pending, True)
+        pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
+        stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(pending, self._path):
             raise FileExistsError(self._path.toString())
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder, to be removed again when this application ends."""
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a name of its own inside `parent`. It goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -6,10 +6,10 @@ prove to be small become part of the query plan instead.
 
 import tempfile
 import threading
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trackmill.sources.filesystem import SharedPath
+from trackmill.sources.filesystem import TemporaryFolder
 
 SMALL_TABLE_ROWS = 50_000
 
 _Result = TypeVar("_Result")
 _folder_lock = threading.Lock()
+_open_blocks: ContextVar[tuple[list[TemporaryFolder], ...]] = ContextVar("open_blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,16 +42,57 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute `df` once into a Parquet table, so later passes read only the columns they need."""
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Remove the tables that are materialized inside a block when it ends. Also works as a decorator."""
+    folders: list[TemporaryFolder] = []
+    entered = _open_blocks.set((*_open_blocks.get(), folders))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(entered)
+        for folder in folders:
+            folder.remove()
+
+
+def materialize(df: DataFrame, purpose: str, keep: bool = False, **parquet_options: str) -> DataFrame:
+    """Compute `df` once into a Parquet table, so later passes read only the columns they need.
+
+    The table lasts as long as the innermost `releasing_tables` block, or with `keep` as long as
+    the block around that. Outside any block it lasts until the application ends.
+    """
+    spark = df.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    blocks = _open_blocks.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append(folder)
+    df.write.options(**parquet_options).parquet(f"{folder.path}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files and constant tables that `df` is computed from. Runs no job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(position).stats().sizeInBytes())) for position in range(leaves.size()))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def gathered(df: DataFrame) -> DataFrame:
@@ -97,5 +139,5 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=6) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
