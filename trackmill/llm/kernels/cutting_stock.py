@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _EPSILON = 1e-7
+_PIVOTS_PER_SIZE = 10
 
 
 class Pattern(NamedTuple):
@@ -17,50 +18,59 @@ class Pattern(NamedTuple):
     repeats: int
 
 
-def plan_cuts(demand: dict[int, int], capacity: int, gap: float = 1e-4) -> list[Pattern]:
+def plan_cuts(demand: dict[int, int], capacity: int, gap: float = 1e-6) -> list[Pattern]:
     """Patterns that hold exactly `demand[size]` items of each size.
 
-    The fractional solution, within `gap` of the optimum, is rounded down, and then up where items
-    remain. Whatever is left is solved in the same way.
+    The program is solved to within the share `gap` of the optimum and its amounts are rounded down.
+    That leaves less than a bin's worth per size, which is placed longest first.
     """
-    sizes = np.array(sorted(demand, reverse=True), np.int64)
-    left = np.array([demand[size] for size in sizes], np.int64)
-    plan = []
+    if not demand:
+        return []
+    sizes = np.array(sorted(demand, reverse=True))
+    wanted = np.array([demand[size] for size in sizes])
+    patterns, amounts = solve_relaxation(sizes, wanted, capacity, gap)
+    plan, left = [], wanted.copy()
+
+    def take(pattern: np.ndarray, at_most: float) -> None:
+        if repeats := int(min(at_most, *(left[pattern > 0] // pattern[pattern > 0]))):
+            plan.append(Pattern(tuple(np.repeat(sizes, pattern).tolist()), repeats))
+            left[:] -= repeats * pattern
+
+    for pattern, amount in zip(patterns, amounts, strict=True):
+        take(pattern, amount + 0.01)
     while left.any():
-        sizes, left = sizes[left > 0], left[left > 0]
-        patterns, amounts = solve_relaxation(sizes, left, capacity, gap)
-        whole = np.floor(amounts + _EPSILON).astype(np.int64)
-        rounded_up = [(row, 1) for row in np.argsort(whole - amounts, kind="stable") if amounts[row] > whole[row]]
-        for row, wanted in [*enumerate(whole), *rounded_up]:
-            used = patterns[row] > 0
-            if repeats := int(min(wanted, *(left[used] // patterns[row, used]))):
-                plan.append(Pattern(tuple(np.repeat(sizes, patterns[row]).tolist()), repeats))
-                left -= repeats * patterns[row]
+        take(_longest_first(sizes, left, capacity), np.inf)
     return plan
 
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
-    """The revised simplex method. Returns the basis, one pattern per row, and the amount of each."""
-    patterns = np.diag(np.minimum(capacity // sizes, demand))
-    inverse = np.diag(1 / patterns.diagonal())
+    """The revised simplex method. Returns the basis, one pattern per row, and the amount of each.
+
+    It stops within `gap` or one bin of a lower bound, or after `_PIVOTS_PER_SIZE`, when gains have become
+    tiny. Every basis meets the demand, so stopping costs padding but never an item.
+    """
     # A tiny uneven surplus keeps the ratio test free of ties, on which the method could cycle.
-    amounts = inverse @ (demand + 1e-5 * np.sqrt(np.arange(2, len(sizes) + 2) / len(sizes)))
+    demand = demand + 1e-3 * np.sqrt(np.linspace(0.1, 1, len(sizes)))
+    patterns, amounts = _first_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
     prices = inverse.sum(axis=0)
-    bound = sizes @ demand.astype(float) / capacity
-    while amounts.sum() > bound * (1 + gap) + 0.01:
+    bound, pivots_left = sizes @ demand / capacity, _PIVOTS_PER_SIZE * len(sizes)
+    while pivots_left:
         offers = _best_patterns(sizes, prices, capacity)
-        bound = max(bound, amounts.sum() / (offers @ prices).max())
-        offers = np.minimum(offers, demand)
-        if (offers @ prices).max() <= 1 + gap:
+        offer_of, items = np.nonzero(offers)
+        counts = offers[offer_of, items]
+        bound = max(bound, amounts.sum() / np.bincount(offer_of, counts * prices[items]).max())
+        if amounts.sum() <= max(bound * (1 + gap), np.ceil(bound)):
             break
-        while (worth := offers @ prices).max() > 1 + gap:
+        while pivots_left and (worth := np.bincount(offer_of, counts * prices[items])).max() > 1 + gap / 2:
+            pivots_left -= 1
             entering = offers[worth.argmax()]
             used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
+            direction = (inverse[:, used] * entering[used]).sum(axis=1)
             shrinking = np.flatnonzero(direction > _EPSILON)
             row = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
             step, pivot = amounts[row] / direction[row], inverse[row] / direction[row]
-            moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
+            moved = np.flatnonzero(np.abs(direction) > 1e-12)
             inverse[moved] -= np.outer(direction[moved], pivot)
             amounts = np.maximum(amounts - step * direction, 0)
             prices += (1 - worth.max()) * pivot
@@ -68,6 +78,28 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     return patterns, amounts
 
 
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fill a pattern with the largest items that fit, and repeat it until one of its sizes runs out."""
+    patterns, amounts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    left, is_open = demand.copy(), np.ones(len(sizes), bool)
+    for row in range(len(sizes)):
+        patterns[row] = pattern = _longest_first(sizes, np.maximum(left, 1).astype(np.int64) * is_open, capacity)
+        used = np.flatnonzero(pattern)
+        scarcest = used[(left[used] / pattern[used]).argmin()]
+        amounts[row], is_open[scarcest] = left[scarcest] / pattern[scarcest], False
+        left = np.maximum(left - amounts[row] * pattern, 0)
+    return patterns, amounts
+
+
+def _longest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
+    pattern, room = np.zeros_like(sizes), capacity
+    while (fitting := (pattern < available) & (sizes <= room)).any():
+        item = fitting.argmax()
+        pattern[item] = min(room // sizes[item], available[item])
+        room -= pattern[item] * sizes[item]
+    return pattern
+
+
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the most valuable pattern that holds it, by dynamic programming over the room left."""
     price_of = np.zeros(capacity + 1)
