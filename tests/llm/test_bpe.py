@@ -82,7 +82,8 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 def test_a_table_without_words_is_encoded(spark, rows):
     docs = documents(spark, rows)
     tokenizer = bpe.with_frequent_words(bpe.load_tokenizer(spark), docs)
-    assert_same_rows(bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select("ids", "decoded"), [(b"", "")] * len(rows))
+    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    assert_same_rows(decoded.select("ids", "decoded"), [(b"", "")] * len(rows))
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):

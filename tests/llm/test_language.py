@@ -51,7 +51,8 @@ def test_segments_hold_every_position_of_every_text(monkeypatch):
     texts = ["", "Abcd", "e", "", "", "fghijklmnop", "q", ""]
     found = [[] for _ in texts]
     for segment in kneser_ney.segments(texts, 3):
-        for no, grams in zip(segment.texts, np.split(segment.grams[segment.occurrences], segment.starts[1:]), strict=True):
+        by_text = np.split(segment.grams[segment.occurrences], segment.starts[1:])
+        for no, grams in zip(segment.texts, by_text, strict=True):
             found[no] += ("".join(map(chr, gram)) for gram in grams)
     assert found == [[f"  {text.lower()}"[at : at + 3] for at in range(len(text))] for text in texts]
 
@@ -71,7 +72,8 @@ def test_odd_texts_have_defined_results(spark, fitted):
         (4, prose(1, 300, "bb") + " " + prose(2, 400_000, "cc")),
         *[(None, prose(3, 30, "bb").upper().replace("SS", "ß"))] * 2,
     ]
-    found = language.identify_languages(documents(spark, rows), fitted).select("doc_id", "lang_pred", "score", "rejected")
+    found = language.identify_languages(documents(spark, rows), fitted)
+    found = found.select("doc_id", "lang_pred", "score", "rejected")
     undetermined = [(doc_id, "und", 0.0, True) for doc_id in (1, 2, 3)]
     assert_same_rows(found, [*undetermined, (4, "cc", 1.0, False), *[(None, "bb", 1.0, False)] * 2])
 

@@ -56,7 +56,8 @@ def test_a_large_corpus_wastes_next_to_nothing():
 
 
 def test_odd_documents_come_back_from_their_sequences(spark, library_tokenizer):
-    rows = [(1, None), (2, ""), (3, "a " * 4095), (4, "a " * 4096), (5, prose(1, 20_000)), (None, "x"), *[(6, "b c")] * 3]
+    rows = [(1, None), (2, ""), (3, "a " * 4095), (4, "a " * 4096), (5, prose(1, 20_000))]
+    rows += [(None, "x"), *[(6, "b c")] * 3]
     packed = stages.pack_documents(spark, documents(spark, rows), "")
     pieces = packed.collect()
     assert_same_rows([piece[:5] for piece in pieces], expected_pieces(rows, library_tokenizer))

@@ -28,7 +28,8 @@ def test_likeness_estimates_the_jaccard_similarity_of_the_phrases(spark, hashes,
 
 
 def test_null_and_empty_texts_are_alike_and_unlike_all_others(spark):
-    assert likeness(spark, [(None, None), (None, ""), ("", "a"), ("a", None), ("a", "a"), ("a", "b")]) == [1, 1, 0, 0, 1, 0]
+    pairs = [(None, None), (None, ""), ("", "a"), ("a", None), ("a", "a"), ("a", "b")]
+    assert likeness(spark, pairs) == [1, 1, 0, 0, 1, 0]
 
 
 def test_the_end_of_a_very_long_text_counts(spark):

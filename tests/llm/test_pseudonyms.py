@@ -41,7 +41,8 @@ def test_the_network_permutes_and_is_undone_by_its_inverse(size):
     values = range(0, size, 3)
     images = [Feistel(KEY).permute(value, size, "t", values.__contains__) for value in values]
     assert sorted(images) == list(values)
-    assert [Feistel(KEY, inverse=True).permute(image, size, "t", values.__contains__) for image in images] == list(values)
+    backwards = Feistel(KEY, inverse=True)
+    assert [backwards.permute(image, size, "t", values.__contains__) for image in images] == list(values)
 
 
 def test_each_value_gets_a_valid_pseudonym_of_its_own_format(spark):

@@ -30,7 +30,8 @@ THREAD = {
 
 def test_replies_are_linked_to_what_they_quote(spark):
     rows = [(scope, turn, None, text) for scope in (1, 1, None) for turn, (text, _, _) in THREAD.items()]
-    linked = link_replies(cluttered(spark, [*rows, (2, 5, "user", "> Bring the maps.\nElsewhere.")], MESSAGES)).collect()
+    rows.append((2, 5, "user", "> Bring the maps.\nElsewhere."))
+    linked = link_replies(cluttered(spark, rows, MESSAGES)).collect()
     turn_of = {row.message_id: row.turn for row in linked}
     expected = [
         (scope, turn, parent, text if own is None else own)
@@ -39,8 +40,9 @@ def test_replies_are_linked_to_what_they_quote(spark):
     ]
     found = [(row.conv_id, row.turn, turn_of.get(row.reply_to), row.content) for row in linked]
     assert_same_rows(found, [*expected, (2, 5, None, "Elsewhere.")])
-    first = sorted((row.place, row.turn, row.depth) for row in linked if (row.conv_id, turn_of[row.thread_id]) == (1, 0))
-    assert first == [(1, 0, 0), (2, 1, 1), (3, 3, 1), (4, 4, 1), (5, 2, 2), (6, 6, 2), (7, 13, 2)]
+    first_thread = [row for row in linked if (row.conv_id, turn_of[row.thread_id]) == (1, 0)]
+    places = sorted((row.place, row.turn, row.depth) for row in first_thread)
+    assert places == [(1, 0, 0), (2, 1, 1), (3, 3, 1), (4, 4, 1), (5, 2, 2), (6, 6, 2), (7, 13, 2)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -50,9 +52,10 @@ def test_a_deep_and_a_wide_thread_are_written_in_parts_without_python(spark):
     conversations = format_conversations(link_replies(cluttered(spark, deep + wide, MESSAGES)), max_messages=50)
     turns = [f"<|im_start|>user\nNumber {no}.<|im_end|>\n" for no in range(70)]
     greeted = "<|im_start|>unknown\nHello.<|im_end|>\n" + "".join(turns[1:50])
+    rests = [(scope, 1, 20, "".join(turns[50:])) for scope in (1, 2)]
     assert_same_rows(
         conversations.select("conv_id", "part", "n_messages", "chat"),
-        [(1, 0, 50, "".join(turns[:50])), (2, 0, 50, greeted), *((scope, 1, 20, "".join(turns[50:])) for scope in (1, 2))],
+        [(1, 0, 50, "".join(turns[:50])), (2, 0, 50, greeted), *rests],
     )
     assert "Python" not in conversations._jdf.queryExecution().toString()
 

@@ -109,8 +109,9 @@ def test_whole_characters_are_removed_on_request(spark):
 
 def test_the_query_matches_brute_force(spark, small_data):
     table = pq.read_table(f"{small_data}/documents.parquet").to_pydict()
+    results = brute_force(table["text"], 200)
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), runs, hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (runs, kept) in zip(table["doc_id"], table["text"], brute_force(table["text"], 200), strict=True)
+        for doc_id, text, (runs, kept) in zip(table["doc_id"], table["text"], results, strict=True)
     ]
     assert_same_rows(queries.repeated_passages(spark, small_data), expected)

@@ -66,8 +66,8 @@ def test_strangers_seldom_share_a_key():
 def test_a_crowd_of_close_fingerprints_is_divided_and_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET_FINGERPRINTS", 40)
     draw = random.Random(0)
-    crowd = (0x9E3779B97F4A7C15 ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 4))) for _ in range(300))
-    prints = sorted({value - 2**63 for value in crowd})
+    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 4))) for _ in range(300))
+    prints = sorted({(0x9E3779B97F4A7C15 ^ flipped) - 2**63 for flipped in flips})
     roots = [prints[min(group)] for group in groups_by_all_pairs(prints)]
     found = simhash.close_fingerprints(constant_table(spark, zip(prints), "fingerprint long"))
     assert_same_rows(found, [(node, root) for node, root in zip(prints, roots, strict=True) if node != root])
@@ -78,7 +78,8 @@ def test_components_are_joined_across_tasks(spark, monkeypatch):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(400, 460)), (7, 7), (900, 900)]
     found = components.connected_components(constant_table(spark, links, "a long, b long").repartition(6))
-    assert_same_rows(found, [*((node, 0) for node in range(1, 100)), *((node, 400) for node in [*range(401, 460), 500])])
+    expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(401, 460), 500], 400)
+    assert_same_rows(found, expected.items())
 
 
 ODD_ROWS = [

@@ -7,13 +7,14 @@ from trackmill.workspace import session_settings
 
 def test_texts_are_handled_in_bounded_slices_and_only_once(spark):
     texts = spark.range(40, numPartitions=1).select("id", F.repeat(F.lit("x"), tasks.SLICE_BYTES // 4).alias("text"))
-    counted = tasks.add_computed(texts, lambda piece: [[len(piece)] * len(piece)], ["text"], "rows int").where("rows > 0")
+    counted = tasks.add_computed(texts, lambda piece: [[len(piece)] * len(piece)], ["text"], "rows int")
+    counted = counted.where("rows > 0")
     assert counted._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert counted.select("id", "rows").collect() == [(no, 4) for no in range(40)]
 
 
 def test_groups_stay_whole_across_arrow_batches(spark):
     rows = spark.range(400).select(F.floor(F.sqrt("id")).alias("key"))
+    sizes = tasks.map_groups(rows, "key", lambda table: pc.value_counts(table["key"]).flatten(), "key long, n long", 10)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        sizes = tasks.map_groups(rows, "key", lambda table: pc.value_counts(table["key"]).flatten(), "key long, n long", 10)
         assert sorted(sizes.collect()) == [(key, 2 * key + 1) for key in range(20)]

@@ -70,7 +70,8 @@ def test_scores_solve_the_pagerank_equations(spark):
         found[host] = scores
     for column, arcs in enumerate([linked, linked.T]):
         moves = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
-        assert found[:, column] == pytest.approx(np.linalg.solve(np.eye(50) - 0.2 * moves.T, seeds[:, column]), abs=1e-4)
+        exact = np.linalg.solve(np.eye(50) - 0.2 * moves.T, seeds[:, column])
+        assert found[:, column] == pytest.approx(exact, abs=1e-4)
 
 
 def test_no_pages_and_no_rules_give_no_rows(spark):

@@ -45,9 +45,11 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenizer:
 
 def count_words(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """How often each `word` occurs, as the tokenizer normalises and splits the texts."""
-    counts = map_slices(
-        docs.select(text), lambda texts: _vocabulary(tokenizer.vocabulary_file).count_words(texts), "word string, n long"
-    )
+
+    def count_slice(texts: pa.Array) -> Iterable:
+        return _vocabulary(tokenizer.vocabulary_file).count_words(texts)
+
+    counts = map_slices(docs.select(text), count_slice, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("occurrences"))
 
 

@@ -41,7 +41,9 @@ def search_graph(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndar
     return found
 
 
-def _search_layer(vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
+def _search_layer(
+    vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
+) -> np.ndarray:
     """Best-first search: expand the nearest unexpanded node of each beam until there is none."""
     active = np.arange(len(queries))
     visited = np.zeros((len(queries), len(layer) + 1), bool)

@@ -56,7 +56,8 @@ def fit_languages(
     examples = usable.select(F.col(text).alias("text"), F.col(lang).alias("lang"), draw)
     with releasing_tables():
         sample = store(_sample(examples, sample_documents, passage_chars), "language-sample")
-        counts = map_slices(sample.select("text", "lang"), partial(_count, order=order), "lang string, gram array<int>, n long")
+        count_slice = partial(_count, order=order)
+        counts = map_slices(sample.select("text", "lang"), count_slice, "lang string, gram array<int>, n long")
         counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
         last_draws = sample.groupBy("lang").max("draw").collect()
     models = {}
@@ -98,7 +99,8 @@ def _passage(text: Column, chars: int) -> Column:
 
 
 def _with_constant(examples: DataFrame, per_language: list, ddl: str) -> DataFrame:
-    return examples.join(F.broadcast(constant_table(examples.sparkSession, per_language, f"lang string, {ddl}")), "lang")
+    constants = constant_table(examples.sparkSession, per_language, f"lang string, {ddl}")
+    return examples.join(F.broadcast(constants), "lang")
 
 
 def _calibrated(fitted: LanguageModels, examples: DataFrame, false_rejections: float) -> LanguageModels:

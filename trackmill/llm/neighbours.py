@@ -121,7 +121,8 @@ def _build_shard(rows: pa.Table, links: int, beam_width: int) -> Iterable:
     vectors, nodes = distinct[shuffled], shuffled.argsort()[nodes]
     layers = [layer.tobytes() for layer in build_graph(_scaled(vectors)[2], links, beam_width)]
     arrays = vectors, ids[np.lexsort([ids, nodes])], np.r_[0, np.bincount(nodes).cumsum()]
-    return ([value] for value in (rows["shard"][0].as_py(), vectors.shape[1], *map(np.ndarray.tobytes, arrays), links, layers))
+    shard = rows["shard"][0].as_py(), vectors.shape[1], *(array.tobytes() for array in arrays), links, layers
+    return ([value] for value in shard)
 
 
 def _search_shard(shards: pa.Table, block: pa.Table, k: int, beam_width: int | None) -> pa.Table:
