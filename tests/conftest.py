@@ -51,13 +51,20 @@ def plain_session(spark):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -76,6 +83,7 @@ def location(tmp_path) -> str:
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths meant for large and skewed ones."""
     monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", 1)
+    monkeypatch.setattr(workspace, "CHEAP_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "MAX_KEY_SET_BYTES", 0)
     monkeypatch.setattr(skew, "PROBE_RATE", 1.0)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 20)

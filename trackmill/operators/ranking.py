@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import heavy_keys, join_lookup
-from trackmill.workspace import materialize, pin_if_small
+from trackmill.workspace import materialize, settle
 
 Order = Sequence[Column | str]
 
@@ -25,11 +25,11 @@ def most_frequent(df: DataFrame, column: str, n: int, count_name: str = "count")
 
 def number_rows(df: DataFrame, order: Order, by: Sequence[str] = (), place_type: str = "bigint") -> DataFrame:
     """Number the rows of each group from 1, for a result that is usually small but need not be."""
-    small = pin_if_small(df)
-    if small is None:
+    df = settle(df, "unnumbered-rows")
+    if not df.isLocal():
         return sort_and_number(df, order, by).withColumn("place", F.col("place").cast(place_type))
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return small.coalesce(1).select(place.cast(place_type).alias("place"), "*")
+    return df.coalesce(1).select(place.cast(place_type).alias("place"), "*")
 
 
 def sort_and_number(df: DataFrame, order: Order, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:

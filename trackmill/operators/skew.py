@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import quoted
-from trackmill.workspace import pin_if_small
+from trackmill.workspace import pin_if_small, settle
 
 ROWS_PER_SLICE = 250_000
 MAX_HEAVY_KEYS = 100_000
@@ -26,7 +26,8 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = rows.select(*keys).sample(PROBE_RATE, seed=0).groupBy(*keys).count()
     slices = F.ceil(F.col("count") / (PROBE_RATE * ROWS_PER_SLICE)).cast("int")
     heavy = sizes.select(*keys, slices.alias("slices")).where("slices > 1")
-    return pin_if_small(heavy.orderBy(F.desc("slices")).limit(MAX_HEAVY_KEYS), MAX_HEAVY_KEYS)
+    pinned = pin_if_small(heavy.orderBy(F.desc("slices")).limit(MAX_HEAVY_KEYS), MAX_HEAVY_KEYS)
+    return heavy.limit(0) if pinned is None else pinned
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,14 +52,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a lookup table that is usually small: broadcast if it proves to be, else by `salted_join`."""
-    small = pin_if_small(lookup)
-    if small is None:
+    lookup = settle(lookup, "lookup")
+    if not lookup.isLocal():
         return salted_join(rows, lookup, keys, how)
-    return _in_order_of(rows, rows.join(F.broadcast(small), list(keys), how))
+    return _in_order_of(rows, rows.join(F.broadcast(lookup), list(keys), how))
 
 
 def filter_by_keys(rows: DataFrame, key_set: DataFrame, how: str = "left_semi") -> DataFrame:
-    """A semi or anti join with a one-column table of distinct keys, which should be cheap to read twice.
+    """A semi or anti join with a one-column table of keys, which should seldom repeat and be cheap to read.
 
     The keys are measured first. Up to a million or two are broadcast, so that a day's changes are
     matched against a table of any size without shuffling it; more go through `salted_join`.

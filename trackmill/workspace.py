@@ -15,12 +15,18 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
+from trackmill.functions.sql import quoted
 from trackmill.sources.filesystem import TemporaryFolder
 
 SMALL_TABLE_ROWS = 50_000
+SMALL_TABLE_BYTES = 32 * 2**20
+
+# From less input than this, computing a result twice is quicker than writing it once.
+CHEAP_INPUT_BYTES = 64 * 2**20
 
 _Result = TypeVar("_Result")
 _folder_lock = threading.Lock()
@@ -101,22 +107,49 @@ def gathered(df: DataFrame) -> DataFrame:
 
 
 def pin_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """`df` as a constant table that is safe to broadcast, or None if it has too many rows."""
+    """`df` as a constant table that is safe to broadcast, or None if it has too many rows or bytes.
+
+    The bytes are counted on an executor, so a few huge rows never reach the driver.
+    """
     if max_rows is None:
         if df.isLocal():
             return df
         max_rows = SMALL_TABLE_ROWS
-    rows = df.limit(max_rows + 1).toArrow()
+    limited = df.limit(max_rows + 1)
+    unbounded = [field.name for field in df.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    if unbounded:
+        size = " + ".join(f"zeroifnull(sum(octet_length(string({quoted(name)}))))" for name in unbounded)
+        listed = limited.agg(F.expr(f"IF({size} <= {SMALL_TABLE_BYTES}, collect_list(struct(*)), NULL)")).toArrow()[0]
+        if listed.null_count:
+            return None
+        rows = pa.Table.from_struct_array(listed[0].values)
+    else:
+        rows = limited.toArrow()
     return df.sparkSession.createDataFrame(rows, df.schema) if len(rows) <= max_rows else None
 
 
 def settle(df: DataFrame, purpose: str) -> DataFrame:
-    """Fix a result that is usually small: pinned if it is, else written to the shared folder.
+    """Fix a result that is usually small: pinned, and so `isLocal`, if it is; else as files.
 
     Either way Spark knows its true size, and broadcasts it in a join only if that size allows.
+    The result of a large input is written before it is measured, so that it is computed only once.
     """
+    if df.isLocal():
+        return df
+    is_stored = _only_reads(df)
+    if not is_stored and input_bytes(df) > CHEAP_INPUT_BYTES:
+        df, is_stored = materialize(df, purpose), True
     pinned = pin_if_small(df)
-    return materialize(df, purpose) if pinned is None else pinned
+    if pinned is not None:
+        return pinned
+    return df if is_stored else materialize(df, purpose)
+
+
+def _only_reads(df: DataFrame) -> bool:
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() == "Project":
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
