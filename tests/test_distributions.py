@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.building import frame
-from trackmill.operators.correlation import correlations
+from trackmill.operators.correlation import correlations, group_moments
 from trackmill.operators.density import contour_levels, density_curves, density_grids
 from trackmill.operators.distributions import describe, histogram
 from trackmill.operators.series import tally
@@ -118,3 +118,22 @@ def test_each_correlation_uses_the_rows_that_have_both_values(spark):
     for a, b, pair_count, r in correlations(df, [(a, b) for a in data for b in data]).collect():
         assert pair_count == (data[a].notna() & data[b].notna()).sum()
         assert r == (None if np.isnan(expected[a][b]) else pytest.approx(expected[a][b], abs=1e-12))
+
+
+@pytest.mark.parametrize("extremes_first", [True, False])
+def test_extreme_rows_affect_only_their_own_pair_and_group(spark, extremes_first):
+    random = np.random.default_rng(4)
+    x = random.random(300)
+    ordinary = pd.DataFrame({"key": "plain", "x": x, "y": x + random.random(300), "z": random.random(300)})
+    outside_the_pair = pd.DataFrame({"key": "plain", "x": 999_999_999.0, "y": np.nan, "z": random.random(200)})
+    another_group = ordinary.assign(key="far", x=ordinary.x + 1e6, y=ordinary.y - 1e6)
+    data = pd.concat([ordinary, outside_the_pair, another_group][:: -1 if extremes_first else 1])
+    df = spark.createDataFrame(pa.Table.from_pandas(data, preserve_index=False))
+
+    found = correlations(df, [("x", "y"), ("x", "z")], frame(spark, key=["plain", "far"])).collect()
+    assert len(found) == 4
+    for key, a, b, _, r in found:
+        assert r == pytest.approx(data[data.key == key][[a, b]].corr()[a][b], abs=1e-8)
+    for (key,), moments in group_moments(df, ["x", "y"], by=["key"]).items():
+        complete = data[data.key == key][["x", "y"]].dropna()
+        np.testing.assert_allclose(moments.scatter / (moments.count - 1), complete.cov(), rtol=1e-8)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.building import INF, frame
-from trackmill.functions.exact import HALF_AWAY, HALF_EVEN, exact_mean, percentage, round_half_away
+from trackmill.functions.exact import HALF_AWAY, HALF_EVEN, exact_mean, nearest_sum, percentage, round_half_away
 from trackmill.operators.totals import Totals, mean_of_totals
 
 short_decimals = st.integers(-20_000, 20_000).map(lambda steps: steps / 2000)
@@ -75,3 +75,15 @@ def test_totals_forget_a_huge_value_that_is_taken_out(spark):
     mean = mean_of_totals("x", 3, HALF_AWAY)
     assert dict(before.select("key", mean).collect()) == {"a": pytest.approx(1e200 / 3), "b": 1.0}
     assert dict(after.select("key", mean).collect()) == {"a": 0.501, "c": None}
+
+
+def test_totals_and_a_fresh_mean_turn_to_floating_point_at_the_same_size(spark):
+    values = frame(spark, key=list("aabbcc"), x=[3e9 + 0.5, 3000000000.501, 9e14, 9e14, 4e15, 2.0])
+    kept = Totals(by=["key"], means=["x"]).of(values).select("key", mean_of_totals("x", 3, HALF_AWAY))
+    fresh = values.groupBy("key").agg(exact_mean("x", 3, HALF_AWAY))
+    assert dict(kept.collect()) == dict(fresh.collect()) == {"a": 3000000000.501, "b": 9e14, "c": 2e15 + 1}
+
+
+def test_a_sum_of_plays_is_rounded_only_once(spark):
+    plays = frame(spark, x=[2.0**53, *[0.5] * 8]).orderBy(F.desc("x")).limit(9)
+    assert plays.agg(nearest_sum("x")).first() == (2.0**53 + 4,)

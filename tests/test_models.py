@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import INF, catalogue, deliver, frame, stored_track
 from tests.comparing import assert_same_rows
 from trackmill.jobs.studies import write_clusters
+from trackmill.operators import clustering as grid
 from trackmill.operators.clustering import fit_kmeans
 from trackmill.plans import models
 from trackmill.queries.models import audio_clusters, genre_classifier, hit_classifier, popularity_regression
@@ -63,6 +65,15 @@ def test_clusters_are_settled_near_the_optimum_and_repeatable(spark, request, lo
     assert [row[:5] for row in sorted(audio_clusters(spark, data_dir).collect())] == [row[:5] for row in clusters]
 
 
+def test_clusters_stay_near_the_optimum_when_the_grid_has_to_be_coarsened(spark, medium_data, monkeypatch):
+    monkeypatch.setattr(grid, "MAX_CELLS", 300)
+    columns = ["tempo", "energy"]
+    points = read_catalogue(spark, medium_data).select(columns).dropna()
+    (error,) = fit_kmeans(points, columns, 5).assign(points).agg(F.sum("squared_distance")).first()
+    table = points.toPandas()
+    assert error <= 1.05 * least_error((table / table.std()).to_numpy(), 5)
+
+
 @pytest.mark.parametrize("xs", [[0.0, 1e-6, 2e-6, 500.0, 1000.0], [3.0, 4.0], [7.0]])
 def test_few_distinct_points_each_become_a_centre(spark, xs):
     clustering = fit_kmeans(frame(spark, x=xs * 3, y=[0.1] * len(xs) * 3), ["x", "y"], 5)
@@ -114,16 +125,24 @@ def test_scored_tracks_do_not_leak_into_the_models(spark, awkward_data):
     assert_same_rows(models.suggest_genres(relabelled).drop("genre"), models.suggest_genres(tracks).drop("genre"))
 
 
-def test_absurd_values_are_kept_out_of_every_fit(spark, location):
-    sane = [stored_track(tempo=100.0 + no, popularity=60 + 2 * no) for no in range(8)]
-    absurd = [stored_track(tempo=value) for value in (1e308, -1e300, INF)]
-    tracks = catalogue(spark, [*sane, *absurd, stored_track(tempo=INF, release_date=date(2024, 1, 1))])
-    assert models.popularity_regression(tracks).first().row_count == len(sane)
-    assert sum(row.track_count for row in write_clusters(tracks, location).collect()) == len(sane)
+def test_every_finite_row_is_fitted_and_infinite_ones_are_not(spark, location):
+    finite = [*(stored_track(tempo=100.0 + no, popularity=60 + 2 * no) for no in range(8)), stored_track(tempo=1e100)]
+    infinite = [stored_track(tempo=INF), stored_track(tempo=INF, release_date=date(2024, 1, 1))]
+    tracks = catalogue(spark, finite + infinite)
+    assert models.popularity_regression(tracks).first().row_count == len(finite)
+    assert sum(row.track_count for row in write_clusters(tracks, location).collect()) == len(finite)
     assert 0 < models.score_hits(tracks).first().hit_probability < 1
     assert models.suggest_genres(tracks).first().predicted_genre == "Pop"
 
 
+def test_a_number_too_large_to_square_fails_every_fit(spark, location):
+    tracks = catalogue(spark, [stored_track(), stored_track(tempo=-1e300)])
+    cluster = partial(write_clusters, location=location)
+    for fit in (models.popularity_regression, models.score_hits, models.suggest_genres, cluster):
+        with pytest.raises(Exception, match="too large to fit a model"):
+            fit(tracks)
+
+
 def test_a_one_sided_history_gives_no_certainty(spark):
     rows = [stored_track(popularity=10), stored_track(tempo=90.0), stored_track(release_date=date(2024, 1, 1))]
     (scored,) = models.score_hits(catalogue(spark, rows)).collect()

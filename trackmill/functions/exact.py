@@ -3,6 +3,9 @@
 A double stands for its shortest decimal form, so the mean of 0.5 and 0.501 is exactly 0.5005.
 A floating-point mean lands on either side of such a half, depending on the order of the rows;
 these functions give the same published figure on every run and with any partitioning.
+
+That holds while every value, and their sum, stays below `EXACT_BELOW` in size. From there on a mean
+is taken in floating point, whether it is computed afresh or kept current from totals.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,9 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.sql import quoted
 
+EXACT_DIGITS = 15
+EXACT_BELOW = f"1e{EXACT_DIGITS}"
+
 Rounding = Callable[[Column, int], Column]
 
 # Published tables and dashboard figures round halves to even; reports round them away from zero.
@@ -20,7 +26,7 @@ HALF_AWAY: Rounding = F.round
 
 
 def decimal_sum(column: str, weight: str | None = None) -> Column:
-    """Aggregate: the sum to 20 decimals, each value `weight` times. Null without values, or from 1e16 on.
+    """Aggregate: the sum to 20 decimals, each value `weight` times. Null without values, or if too large.
 
     Casting every double to a decimal is slow, so a value with at most six decimals is added as
     two whole numbers, its units and its millionths. Only longer values take the cast.
@@ -33,7 +39,7 @@ def decimal_sum(column: str, weight: str | None = None) -> Column:
     if weight:
         fraction = f"CAST({fraction} AS DECIMAL(22, 20)) * CAST({times} AS DECIMAL(15, 0))"
     return F.expr(f"""
-        try_cast(sum({units} * {times}) AS DECIMAL(16, 0))
+        try_cast(sum({units} * {times}) AS DECIMAL({EXACT_DIGITS}, 0))
         + CAST(sum(IF({is_short}, {millionths}, 0)) * 0.000001BD AS DECIMAL(19, 6))
         + CAST(coalesce(sum(IF({is_short}, NULL, {fraction})), 0) AS DECIMAL(34, 20))
     """)
@@ -50,6 +56,13 @@ def exact_mean(column: str, digits: int, rounding: Rounding, weight: str | None
     return F.coalesce(exact, rounding(F.expr(f"try_divide(sum({value} * {times}), {count})"), digits))
 
 
+def nearest_sum(column: str) -> Column:
+    """Aggregate: the double nearest the exact sum of counts, which may be huge or have up to six decimals."""
+    value = quoted(column)
+    exact = f"try_cast({value} AS DECIMAL(28, 6))"
+    return F.expr(f"coalesce(IF(count({exact}) = count({value}), double(try_sum({exact})), NULL), sum({value}))")
+
+
 def percentage(part: Column, whole: Column, digits: int, rounding: Rounding) -> Column:
     """100 * part / whole for two counts, rounded exactly. Null if `whole` is 0."""
     return rounding(F.try_divide(part.cast("decimal(19, 0)") * 100, whole), digits).cast("double")

@@ -1,16 +1,15 @@
-"""Correlations and covariances of many columns, from one pass of plain sums."""
+"""Correlations and covariances of many columns: one pass finds the means, and one sums the deviations."""
 
-import math
-import statistics
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.functions.sql import double_literal, quoted, text_literal
+from trackmill.functions.sql import quoted, text_literal
+from trackmill.operators.skew import join_lookup
 from trackmill.workspace import pin_if_small
 
 Pair = tuple[str, str]
@@ -24,13 +23,26 @@ def correlations(df: DataFrame, pairs: Sequence[Pair], groups: DataFrame | None
     """
     if groups is None:
         groups = df.sparkSession.range(1, numPartitions=1).select()
+    pair = [*groups.columns, "feature_a", "feature_b"]
     sums = _sums_per_pair(df, pairs, groups)
-    totals = sums.groupBy(*groups.columns, "feature_a", "feature_b").agg(
+    # Each pattern's sums are moved to the pair's own mean, so no row outside the pair has any effect.
+    of_pair = Window.partitionBy(*pair)
+    for side in "ab":
+        origin = F.col(f"{side}.origin")
+        mean = F.try_divide(F.sum(origin * F.col("n")).over(of_pair), F.sum("n").over(of_pair))
+        sums = sums.withColumn(f"{side}_shift", origin - mean)
+
+    def scatter(u: str, v: str, product: str) -> Column:
+        products = f"{product} + {u}_shift * {v}.total + {v}_shift * {u}.total + n * {u}_shift * {v}_shift"
+        totals = f"sum({u}.total + n * {u}_shift) * sum({v}.total + n * {v}_shift)"
+        return F.expr(f"sum({products}) - try_divide({totals}, sum(n)) AS {u}{v}")
+
+    totals = sums.groupBy(*pair).agg(
         F.expr("sum(n) AS pair_count"),
         F.expr("min(a.low) < max(a.high) AND min(b.low) < max(b.high) AS both_vary"),
-        F.expr("sum(product) - try_divide(sum(a.total) * sum(b.total), sum(n)) AS ab"),
-        F.expr("sum(a.squares) - try_divide(sum(a.total) * sum(a.total), sum(n)) AS aa"),
-        F.expr("sum(b.squares) - try_divide(sum(b.total) * sum(b.total), sum(n)) AS bb"),
+        scatter("a", "b", "product"),
+        scatter("a", "a", "a.squares"),
+        scatter("b", "b", "b.squares"),
     )
     return (
         totals.withColumn("r", F.expr("IF(both_vary, nanvl(try_divide(ab, sqrt(aa) * sqrt(bb)), NULL), NULL)"))
@@ -51,23 +63,24 @@ class Moments:
 def group_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, Moments]:
     """The moments of the complete rows of each of a few groups: all that a linear model needs."""
     size = len(columns)
-    centred, origin = _centred(df.dropna(subset=list(columns)), columns, by)
+    centred = _centred(df.dropna(subset=list(columns)), columns, by)
     sums = pin_if_small(
         centred.groupBy(*by).agg(
             F.expr("count(*) AS n"),
-            _array(f"sum(x{i})" for i in range(size)).alias("totals"),
+            _array(f"min(origin{i})" for i in range(size)).alias("origin"),
+            _array(f"sum(d{i})" for i in range(size)).alias("totals"),
             _summed_products(combinations_with_replacement(range(size), 2)),
         )
     )
     if sums is None:
         raise ValueError(f"{list(by)} form too many groups to fit a model to each.")
     moments = {}
-    for *group, count, totals, products in sums.where("n > 0").collect():
+    for *group, count, origin, totals, products in sums.where("n > 0").collect():
         upper = np.zeros((size, size))
         upper[np.triu_indices(size)] = products
         offset = np.array(totals) / count
         scatter = upper + np.triu(upper, 1).T - count * np.outer(offset, offset)
-        moments[tuple(group)] = Moments(count, origin + offset, scatter)
+        moments[tuple(group)] = Moments(count, np.array(origin) + offset, scatter)
     return moments
 
 
@@ -83,10 +96,11 @@ def _sums_per_pair(df: DataFrame, pairs: Sequence[Pair], groups: DataFrame) -> D
     product_of = {(a, b): tuple(sorted((number[a], number[b]))) for a, b in pairs}
     products = sorted(set(product_of.values()))
 
-    centred, _ = _centred(df, columns, groups.columns)
-    cells = [f"x{i}" for i in number.values()]
-    own_sums = (f"struct(sum({x}) total, sum({x} * {x}) squares, min({x}) low, max({x}) high)" for x in cells)
-    patterns = centred.groupBy(*groups.columns, *map(F.isnull, cells)).agg(
+    own_sums = (
+        f"struct(min(origin{i}) origin, sum(d{i}) total, sum(d{i} * d{i}) squares, min(x{i}) low, max(x{i}) high)"
+        for i in number.values()
+    )
+    patterns = _centred(df, columns, groups.columns).groupBy(*groups.columns, "pattern").agg(
         F.expr("count(*) AS n"), _array(own_sums).alias("own_sums"), _summed_products(products)
     )
     each_pair = _array(
@@ -111,20 +125,20 @@ def _array(expressions: Iterable[str]) -> Column:
 
 
 def _summed_products(pairs: Iterable[tuple[int, int]]) -> Column:
-    return _array(f"sum(x{i} * x{j})" for i, j in pairs).alias("products")
+    return _array(f"sum(d{i} * d{j})" for i, j in pairs).alias("products")
 
 
-def _centred(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, np.ndarray]:
-    """All rows, with the columns as x0, x1, ... measured from a typical value, and those values.
+def _centred(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """All rows, with each column as x0, x1, ..., and as its deviation d0 from origin0, and so on.
 
-    Sums of squares lose their digits if a column lies far from zero. Every origin gives the same
-    moments, so the median of a glance at the table is as good as the mean and saves a pass.
+    Sums of squares lose their digits if the values lie far from their origin. So rows are measured
+    from the mean of just those they are summed with: the same group and `pattern` of missing cells.
     """
-    numbers = [f"nanvl(double({quoted(name)}), NULL)" for name in columns]
-    glance = df.selectExpr(*numbers).take(101)
-    origin = [
-        statistics.median_low([row[i] for row in glance if row[i] is not None and math.isfinite(row[i])] or [0])
-        for i in range(len(columns))
-    ]
-    shifted = (f"{number} - {double_literal(origin[i])} AS x{i}" for i, number in enumerate(numbers))
-    return df.selectExpr(*map(quoted, by), *shifted), np.array(origin, dtype=float)
+    numbers = range(len(columns))
+    cells = df.selectExpr(*map(quoted, by), *(f"nanvl(double({quoted(columns[i])}), NULL) AS x{i}" for i in numbers))
+    cells = cells.withColumn("pattern", F.xxhash64(*(F.isnull(f"x{i}") for i in numbers)))
+    origins = cells.groupBy(*by, "pattern").agg(
+        *(F.expr(f"least(greatest(avg(x{i}), min(x{i})), max(x{i})) AS origin{i}") for i in numbers)
+    )
+    deviations = (f"x{i} - origin{i} AS d{i}" for i in numbers)
+    return join_lookup(cells, origins, [*by, "pattern"]).selectExpr("*", *deviations)

@@ -9,10 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.exact import Rounding, decimal_sum
-
-# Values from this size on are summed apart, in floating point, so that they cannot overflow the exact sum.
-_HUGE = "1e9"
+from trackmill.functions.exact import EXACT_BELOW, Rounding, decimal_sum
 
 
 @dataclass(frozen=True)
@@ -34,18 +31,23 @@ class Totals:
         parts = [F.expr("sum(sign) AS row_count")]
         parts += [F.expr(f"coalesce(sum(sign * {name}), 0) AS {name}_sum") for name in self.sums]
         for name in self.means:
+            # What the exact sum cannot hold is summed apart, in floating point.
+            exact = decimal_sum(f"{name}_term")
+            huge = F.expr(f"sum(IF(abs({name}) >= {EXACT_BELOW}, sign * double({name}), 0))")
+            overflow = F.when(exact.isNull(), F.expr(f"sum(double({name}_term))")).otherwise(0)
             parts += [
-                decimal_sum(f"{name}_term").alias(f"{name}_sum"),
-                F.expr(f"sum(IF(abs({name}) >= {_HUGE}, sign * double({name}), 0)) AS {name}_huge"),
+                F.zeroifnull(exact).alias(f"{name}_sum"),
+                (huge + overflow).alias(f"{name}_huge"),
                 F.expr(f"sum(nvl2({name}, sign, 0)) AS {name}_count"),
             ]
-        terms = (f"IF(abs({name}) < {_HUGE}, sign * {name}, 0) AS {name}_term" for name in self.means)
+        terms = (f"IF(abs({name}) < {EXACT_BELOW}, sign * {name}, 0) AS {name}_term" for name in self.means)
         return rows.selectExpr("*", *terms).groupBy(*self.by).agg(*parts)
 
-    def after(self, totals: DataFrame, changes: DataFrame) -> DataFrame:
+    def after(self, totals: DataFrame, changes: DataFrame, keep_emptied: bool = False) -> DataFrame:
         """`totals` with signed rows applied. Groups appear with their first row and go with their last."""
         figures = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in self.by]
-        return totals.unionByName(self.of(changes)).groupBy(*self.by).agg(*figures).where("row_count > 0")
+        summed = totals.unionByName(self.of(changes)).groupBy(*self.by).agg(*figures)
+        return summed if keep_emptied else summed.where("row_count > 0")
 
 
 def mean_of_totals(name: str, digits: int, rounding: Rounding) -> Column:

@@ -23,8 +23,16 @@ FIRST_SCORED_YEAR = 2024
 
 
 def with_finite(tracks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The tracks that a model can learn from: each column holds a number whose squares can be summed."""
-    return tracks.where(" AND ".join(f"abs(double({name})) < 1e140" for name in columns))
+    """The tracks that a model learns from: all with a finite number in each column.
+
+    A number from 1e140 on fails the job, as sums of its squares could overflow unnoticed.
+    """
+
+    def all_below(limit: float) -> str:
+        return " AND ".join(f"abs(double({name})) < {double_literal(limit)}" for name in columns)
+
+    refusal = f"raise_error('A number in {', '.join(columns)} is too large to fit a model to.')"
+    return tracks.where(f"CASE WHEN {all_below(1e140)} THEN true WHEN {all_below(np.inf)} THEN {refusal} END")
 
 
 def cluster_summary(assigned: DataFrame, clustering: Clustering) -> DataFrame:
@@ -45,7 +53,7 @@ def popularity_regression(tracks: DataFrame, features: Sequence[str] = PREDICTOR
     """Popularity as a linear function of the features, by least squares: one row per term.
 
     `standardized` puts the coefficients on one scale, as deviations of popularity per deviation
-    of the feature. The fit takes one pass; of collinear solutions it gives the shortest.
+    of the feature. The fit takes two passes; of collinear solutions it gives the shortest.
     """
     columns = [*features, "popularity"]
     moments = group_moments(with_finite(tracks, columns), columns).get(())
@@ -90,7 +98,7 @@ def suggest_genres(
 ) -> DataFrame:
     """A `predicted_genre` for the newer tracks of the largest genres, and for those of unknown genre.
 
-    The model is linear discriminant analysis, which needs only each genre's moments, so one pass.
+    The model is linear discriminant analysis, which needs only each genre's moments, so two passes.
     All genres are taken as equally likely beforehand, so a flood of tracks in one draws no others to it.
     """
     genre, year = F.col("genre"), F.col("release_year")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trackmill.functions.exact import HALF_EVEN, exact_mean
+from trackmill.functions.exact import HALF_EVEN, exact_mean, nearest_sum
 from trackmill.operators.totals import Totals, mean_of_totals
 from trackmill.schema import PUBLISHED_TRACK_COLUMNS
 
@@ -23,9 +23,9 @@ def tracks_table(tracks: DataFrame) -> DataFrame:
 
 def artists_table(tracks: DataFrame) -> DataFrame:
     """Per artist: tracks, mean scores and total plays. Works on a stream as well."""
-    return _grouped(tracks, "artist_name").agg(
-        *_count_and_means(ARTIST_DECIMALS), F.expr("coalesce(sum(stream_count), 0) AS total_streams")
-    )
+    is_filled = dict(tracks.dtypes)["stream_count"] == "double"
+    plays = F.zeroifnull(nearest_sum("stream_count") if is_filled else F.sum("stream_count"))
+    return _grouped(tracks, "artist_name").agg(*_count_and_means(ARTIST_DECIMALS), plays.alias("total_streams"))
 
 
 def artists_from_totals(totals: DataFrame) -> DataFrame:
