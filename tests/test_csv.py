@@ -144,18 +144,45 @@ def test_a_raw_csv_is_read_into_the_track_columns(spark, plain_csv):
     assert csv_files.read_raw_csv(spark, plain_csv, missing_tokens=[]).where("track_name = 'None'").count() == 1
 
 
-def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("track_id,genre\nt1,Pop\n")
-    (tmp_path / "b.csv").write_text("genre,track_id\nRock,t2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_raw_csv(spark, str(tmp_path)).collect()
-
-
-@pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize("text", [",Track ID\n0,t1\n", "\ufeffTrack ID,Genre\r\nt1,Pop\r\n"])
-def test_an_index_column_or_a_byte_order_mark_does_no_harm(spark, tmp_path, text, multi_line):
-    (tmp_path / "load.csv").write_bytes(text.encode())
-    assert csv_files.read_raw_csv(spark, str(tmp_path), multi_line=multi_line).first().track_id == "t1"
+@pytest.mark.parametrize("index", ["", ","])
+def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path, index):
+    (tmp_path / "a b.csv").write_text(f"{index}track_id,artist_name,genre\n{index}t1,Ann,Pop\n")
+    (tmp_path / "c.csv").write_text(f"{index}track_id,genre,artist_name\n{index}t2,Rock,Bob\n")
+    tracks = csv_files.read_raw_csv(spark, str(tmp_path))
+    assert_same_rows(tracks.select("artist_name", "genre"), [("Ann", "Pop"), ("Bob", "Rock")])
+
+
+@pytest.mark.parametrize("cell", ["t1", '"t\n1"'])
+@pytest.mark.parametrize("text", [",Track ID\n0,{}\n", "\ufeffTrack ID,Genre\r\n{},Pop\r\n"])
+def test_an_index_column_or_a_byte_order_mark_does_no_harm(spark, tmp_path, text, cell):
+    (tmp_path / "load.csv").write_bytes(text.format(cell).encode())
+    assert csv_files.read_raw_csv(spark, str(tmp_path)).first().track_id == cell.strip('"')
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("title", ['one "line"', "two\nlines"])
+def test_a_record_with_too_many_fields_is_set_aside_or_refused(spark, tmp_path, title, line_end):
+    shapes = [[title, "Ann"], [title], ["Hello", " World", "Ann"], [title, "x" * 2000, "", ""]]
+    records = [[f"t{no}", *shapes[no % 4]] for no in range(4000)]
+    with open(tmp_path / "load.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["track_id", "track_name", "artist_name"], *records])
+    parsed = csv_files.parse_raw_csv(spark, str(tmp_path))
+    assert_same_rows(deliveries.rejected_records(parsed), [("load.csv", row) for row in records if len(row) > 3])
+    accepted = deliveries.accepted_records(parsed).select("track_id")
+    assert_same_rows(accepted, [row[:1] for row in records if len(row) <= 3])
+    with pytest.raises(Exception, match="load.csv has more fields than its header"):
+        csv_files.read_raw_csv(spark, str(tmp_path)).count()
+
+
+@pytest.mark.parametrize(("title", "is_split"), [('"a ""b"", c"', True), ('7" disc', True), ('"a\nb"', False)])
+def test_one_file_is_read_by_several_tasks_unless_a_field_spans_lines(spark, tmp_path, title, is_split):
+    lines = ["", "popularity,track_name", *(f"{no},x" for no in range(3000)), f"3000,{title}"]
+    (tmp_path / "load.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    rows = csv_files.read_raw_csv(session, str(tmp_path)).selectExpr("popularity", "spark_partition_id()").collect()
+    assert sorted(score for score, _ in rows) == list(range(3001))
+    assert (len({task for _, task in rows}) > 1) == is_split
 
 
 def test_any_csv_is_read_with_inferred_types(spark, plain_csv):

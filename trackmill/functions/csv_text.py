@@ -35,6 +35,7 @@ MISSING_TOKENS = (
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:\A\x{{FEFF}})?+((?:[^"\r\n]++|(?<![^,\n\x{{FEFF}}]){_QUOTED}|"|\r(?!\n))++)'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_OPEN_QUOTE = rf'\A(?:[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])")*+"'
 
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _WHOLE = r"\A *+[+-]?\d++(?:\.0*+)? *+\z"
@@ -52,6 +53,11 @@ def first_record(column: str) -> Column:
     return F.nullif(F.regexp_extract(column, _RECORD, 1), F.lit(""))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on in the next."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, with double quoting undone."""
 

@@ -59,10 +59,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 def preview_records(files: DataFrame, n: int = 5) -> DataFrame:
     """The first and last `n` accepted records of a load, by file and record number.
 
-    All records are counted, but only those of the first and last `n` files that have any are typed.
+    All records are counted where they lie. Only the first and last `n` files that have any are shuffled and typed.
     """
-    accepted = deliveries.split_files(files).where("is_accepted")
-    counts = materialize(accepted.groupBy("file_id").count(), "record-counts")
+    counts = materialize(deliveries.count_accepted(files), "record-counts").where("count > 0")
     ends = counts.orderBy("file_id").limit(n).union(counts.orderBy(F.desc("file_id")).limit(n))
     outer_files = files.where(F.col("file_id").isin([row.file_id for row in ends.collect()]))
     records = deliveries.accepted_records(deliveries.parse_files(outer_files))

@@ -1,14 +1,17 @@
-"""CSV files that share one header: a raw load of any size, and the export of cleaned tracks."""
+"""CSV files of any size that have one header or a few: a raw load, and the export of cleaned tracks."""
 
+import csv
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackmill.functions import csv_text
 from trackmill.functions.features import LEVELS
-from trackmill.operators.cleaning import normalize_names
+from trackmill.functions.sql import text_literal
+from trackmill.functions.text import normalize_name
 from trackmill.schema import CLEANED_TRACKS, TRACK_COLUMNS
 from trackmill.sources.deliveries import type_cells
 
@@ -22,30 +25,28 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+MAX_LAYOUTS = 64
 
-def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS,
-    multi_line: bool = True,
-) -> DataFrame:
-    """A raw load in the 19 typed track columns. Unknown columns and surplus fields are ignored, absent ones null.
 
-    Turn `multi_line` off if no field spans lines: only then can Spark split one large file.
+def parse_raw_csv(spark: SparkSession, path: str, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:
+    """Every record of a raw load, with its `file_name`, to be divided by `accepted_records` and `rejected_records`.
+
+    Each file is read by its own header. Unknown columns are ignored, and absent ones are null.
     """
-    texts = _read_texts(spark, path, multi_line)
+    texts = _read_texts(spark, path)
     cells = F.array(*(name if name in texts.columns else F.lit(None).cast("string") for name in TRACK_COLUMNS))
-    return type_cells(texts.select(cells.alias("cells")), missing_tokens)
+    return type_cells(texts.select("`csv record`.*", cells.alias("cells")), missing_tokens)
+
 
+def read_raw_csv(spark: SparkSession, path: str, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:
+    """The 19 typed track columns of `parse_raw_csv`. A record that is longer than its header fails the job."""
+    parsed = parse_raw_csv(spark, path, missing_tokens)
+    return parsed.where(_fits_or_fail(F.struct("file_name", "rejected_fields"))).select(*TRACK_COLUMNS)
 
-def read_any_csv(
-    spark: SparkSession,
-    path: str,
-    missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS,
-    multi_line: bool = True,
-) -> DataFrame:
-    """A CSV table with any columns, each given the narrowest type that fits all of its values."""
-    texts = _read_texts(spark, path, multi_line)
+
+def read_any_csv(spark: SparkSession, path: str, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:
+    """A CSV table with any columns, each in the narrowest type that fits. A record that is too long fails the job."""
+    texts = _read_texts(spark, path).where(_fits_or_fail(F.col("csv record"))).drop("csv record")
     cells = {name: csv_text.missing_as_null(F.col(name), missing_tokens) for name in texts.columns}
     kinds = texts.withColumns({name: csv_text.narrowest_type(cell) for name, cell in cells.items()})
     types = dict(zip(cells, kinds.agg(*map(csv_text.common_type, cells)).first(), strict=True))
@@ -68,12 +69,47 @@ def read_cleaned_csv(spark: SparkSession, path: str, schema: StructType = CLEANE
     )
 
 
-def _read_texts(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """All fields as text, under tidy names. A file with another header fails the job rather than being misread.
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text under tidy names, and `csv record` with the `file_name` and any `rejected_fields`.
 
-    Spark cannot make that check if a column has no name, as it then compares with one of its own.
+    A first pass, line by line and in parallel, finds each file's header and whether any of its fields
+    spans lines. Only a file with such a field has to be read by a single task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
-    header = reader.csv(path).schema
-    has_unnamed = any(name == f"_c{no}" for no, name in enumerate(header.names))
-    return normalize_names(reader.csv(path, schema=header, enforceSchema=has_unnamed))
+    line = F.col("value")
+    # Ids rise within a task, and a file's first block is read by one task from its start.
+    lines = spark.read.text(path).select(line, "_metadata.*", F.monotonically_increasing_id().alias("serial"))
+    files = lines.where(F.trim(line) != "").groupBy("file_path").agg(
+        F.min_by(line, F.when(F.col("file_block_start") == 0, F.col("serial"))).alias("header"),
+        F.bool_or(csv_text.ends_inside_quotes(line)).alias("multi_line"),
+    )
+    layouts = files.groupBy("header", "multi_line").agg(F.collect_list("file_path")).take(MAX_LAYOUTS + 1)
+    if not 1 <= len(layouts) <= MAX_LAYOUTS:
+        raise ValueError(f"{path} must hold from 1 to {MAX_LAYOUTS} kinds of header. Read more as deliveries.")
+    parts = (_read_layout(spark, path, *layout) for layout in sorted(layouts))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _read_layout(spark: SparkSession, path: str, header: str, multi_line: bool, files: list[str]) -> DataFrame:
+    try:
+        (headings,) = csv.reader([header], strict=True)
+    except csv.Error as error:
+        raise ValueError(f"The header of {files[0]} is not one line of CSV. Read the file as a delivery.") from error
+    fields = {}
+    for position, heading in enumerate(headings):
+        name = normalize_name(heading) or f"c{position}"
+        fields[f"{name}_{position}" if name in fields else name] = f"field{position}"
+    # Spark hands over the text of a record only if it has too few or too many fields.
+    ddl = ", ".join([*(f"field{position} string" for position in range(len(headings))), "misfit string"])
+    rows = spark.read.options(**_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord="misfit").csv(path, ddl)
+    own = rows.where(f"_metadata.file_path IN ({', '.join(map(text_literal, files))})")
+    # Behind a generator all fields are always parsed. With some pruned away, Spark would notice no misfit.
+    parsed = own.selectExpr("_metadata.file_name", "inline(array(struct(*)))")
+    misfit = csv_text.split_fields(F.btrim("misfit", F.lit("\r\n")))
+    record = F.struct("file_name", F.when(F.size(misfit) > len(headings), misfit).alias("rejected_fields"))
+    return parsed.select(record.alias("csv record"), *(F.col(field).alias(name) for name, field in fields.items()))
+
+
+def _fits_or_fail(record: Column) -> Column:
+    fields = record["rejected_fields"]
+    complaint = F.concat(record["file_name"], F.lit(" has more fields than its header in "), fields.cast("string"))
+    return F.when(fields.isNull(), True).otherwise(F.raise_error(complaint))

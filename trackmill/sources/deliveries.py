@@ -75,6 +75,14 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def count_accepted(files: DataFrame) -> DataFrame:
+    """The `count` of each file's records that fit its header, without a shuffle."""
+    widths = F.transform(csv_text.split_records("csv_text"), lambda record: F.size(csv_text.split_fields(record)))
+    return files.select("file_id", widths.alias("widths")).selectExpr(
+        "file_id", "greatest(size(filter(widths, width -> width <= widths[0])) - 1, 0) AS count"
+    )
+
+
 def type_cells(rows: DataFrame, missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS) -> DataFrame:
     """Replace `cells`, the texts of the 19 track columns, by those columns. What doesn't fit its type is null.
 
@@ -109,12 +117,11 @@ def parse_files(files: DataFrame, missing_tokens: Sequence[str] = csv_text.MISSI
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
-    """`file_id`, `record_no` and the 19 track columns of the records that fit their header."""
+    """Where each record that fits its header came from, and its 19 track columns."""
     return parsed.where("rejected_fields IS NULL").drop("rejected_fields")
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
-    """`file_id`, `record_no` and the `fields` of the records that are longer than their header."""
-    return parsed.where("rejected_fields IS NOT NULL").selectExpr(
-        "file_id", "record_no", "rejected_fields AS fields"
-    )
+    """Where each record that is longer than its header came from, and its `fields`."""
+    rejected = parsed.where("rejected_fields IS NOT NULL").drop(*TRACK_COLUMNS)
+    return rejected.withColumnRenamed("rejected_fields", "fields")
