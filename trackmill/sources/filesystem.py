@@ -15,6 +15,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -27,6 +31,8 @@ class SharedPath:
 
     def create_bytes(self, content: bytes) -> None:
         """Create a new file that readers see either whole or not at all."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
         pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:

@@ -17,7 +17,8 @@ class KeyedTable:
     """Changes are appended, and a reader takes the latest row of each key by the `order` columns.
 
     So an upsert costs only its own rows, and one that is repeated or arrives late does no harm.
-    After `MAX_PARTS` upserts the parts are compacted into one.
+    At `MAX_PARTS` the newest parts are merged, along with each older one that they have outgrown.
+    A large table is thus rewritten only after changes of its own size.
     """
 
     name: str
@@ -36,5 +37,10 @@ class KeyedTable:
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add rows, at most one per key, and return them as written."""
         if len(draft.folders(self.name)) >= MAX_PARTS:
-            draft.replace(self.name, self.read(draft))
+            self._compact(draft)
         return draft.append(self.name, rows)
+
+    def _compact(self, draft: Draft) -> None:
+        sizes = draft.part_sizes(self.name)
+        first = next((part for part, size in enumerate(sizes) if size <= sum(sizes[part + 1 :])), len(sizes) - 2)
+        draft.replace_parts(self.name, first, latest_versions(draft.read(self.name, first), self.key, self.order))

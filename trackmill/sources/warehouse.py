@@ -7,18 +7,21 @@ creating one small release file that names those folders::
     location/tracks/slot-0/...
     location/tracks/slot-1/...
 
-A job that stops halfway has published nothing, and its rerun overwrites the same free folders.
-Folders are reused rather than removed, so a replaced table takes at most twice its size. A reader
-can finish a query across one publication, but not two. One job at a time writes to a location.
+A job that stops halfway has published nothing. Folders are reused rather than removed, so a reader
+can finish a query across one publication, but not two. Before writing to a folder, a job claims it
+with a file that only one job can create. Of two overlapping jobs the later to finish is therefore
+refused without having touched the other's tables. The folders of a job that never published are
+not used again.
 """
 
 import json
 import logging
 from bisect import bisect_left
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import count
-from typing import TypedDict
+from typing import NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +36,7 @@ logger = logging.getLogger(__name__)
 class _Table(TypedDict):
     schema: dict
     slots: list[int]
+    freed_by: NotRequired[dict[str, int]]  # for each slot that was once in use, the release that gave it up
 
 
 class Release:
@@ -57,11 +61,18 @@ class Release:
         """The Parquet folders that hold a table, for tools other than this library."""
         return [self._folder(name, slot) for slot in self._slots(name)]
 
-    def read(self, name: str) -> DataFrame:
-        """A table, with its columns in the order in which they were written."""
+    def part_sizes(self, name: str) -> list[int]:
+        """The bytes in each of a table's folders, oldest first."""
+        return [SharedPath(self.spark, folder).size() for folder in self.folders(name)]
+
+    def schema(self, name: str) -> StructType:
         if name not in self:
             raise LookupError(f"No table {name!r} is published at {self.location}.")
-        return self._scan(StructType.fromJson(self._tables[name]["schema"]), *self.folders(name))
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def read(self, name: str, first_part: int = 0) -> DataFrame:
+        """A table, or its later parts, with its columns in the order in which they were written."""
+        return self._scan(self.schema(name), *self.folders(name)[first_part:])
 
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
@@ -115,6 +126,15 @@ class Draft(Release):
         """Add rows to an unpartitioned table without rewriting it, and return them as written."""
         return self._write(name, rows, (), keep=self._slots(name))
 
+    def replace_parts(self, name: str, first_part: int, rows: DataFrame) -> DataFrame:
+        """Put rows in place of an unpartitioned table's later parts, and return them as written."""
+        return self._write(name, rows, (), keep=self._slots(name)[:first_part])
+
+    def check_current(self) -> None:
+        """Fail now if `publish` would, because another job has published since this draft was begun."""
+        if self._release_file(self.number + 1).exists():
+            raise FileExistsError(f"Another job has published release {self.number + 1} of {self.location}.")
+
     def publish(self) -> None:
         """Show all written tables to readers at once. Fails if another job has published meanwhile."""
         self._release_file(self.number + 1).create_text(json.dumps(self._tables))
@@ -122,15 +142,25 @@ class Draft(Release):
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep: list[int]) -> DataFrame:
         taken = {*self._published.get(name, ()), *self._slots(name)}
-        slot = next(slot for slot in count() if slot not in taken)
+        freed_by = self._tables.get(name, {}).get("freed_by", {})
+        slot = next(slot for slot in count() if slot not in taken and self._claim(name, slot, freed_by))
         if partition_by:
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self._folder(name, slot))
-        self._tables[name] = _Table(schema=rows.schema.jsonValue(), slots=[*keep, slot])
+        freed_by = freed_by | {str(old): self.number + 1 for old in self._slots(name) if old not in keep}
+        self._tables[name] = _Table(schema=rows.schema.jsonValue(), slots=[*keep, slot], freed_by=freed_by)
         return self._scan(rows.schema, self._folder(name, slot))
 
+    def _claim(self, name: str, slot: int, freed_by: dict[str, int]) -> bool:
+        """Whether this draft is the first to ask for a folder since it was last given up."""
+        claim = f"{self.location}/_claims/{name}/slot-{slot}-after-{freed_by.get(str(slot), 0)}"
+        with suppress(FileExistsError):
+            SharedPath(self.spark, claim).create_text("")
+            return True
+        return False
+
 
 def publish(location: str, /, **tables: DataFrame) -> Release:
     """Write some tables side by side and publish them together, in place of those with their names."""
