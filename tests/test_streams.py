@@ -2,6 +2,7 @@
 
 import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from trackmill.schema import TRACK_COLUMNS, TRACK_UPDATES
 from trackmill.sources.tables import stream_parquet
 from trackmill.sources.warehouse import Draft, Release
 from trackmill.streaming import aggregates, duplicates
-from trackmill.streaming.running import drain, read_appended
+from trackmill.streaming.running import STATE_STORE, drain, read_appended
 
 STORED = awkward.stored_rows(300, seed=11)
 FEEDS = {
@@ -104,6 +105,16 @@ def test_a_row_is_passed_on_once_across_batches_and_restarts(spark, tmp_path, lo
     )
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_is_kept_on_disk_unless_the_session_has_chosen(spark, tmp_path, location, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(STATE_STORE, f"org.apache.spark.sql.execution.streaming.state.{chosen}StateStoreProvider")
+    deliver(tmp_path, "track_updates", [update(1)])
+    streams.stream_drop_duplicates(session, str(tmp_path), location)
+    assert f"{chosen or 'RocksDB'}StateStoreProvider" in Path(location, "_checkpoint/offsets/0").read_text()
+
+
 def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark):
     flood = spark.range(0, 100_000, 1, 4).selectExpr("IF(id % 100 = 0, id, -1) AS key")
     counts = dict(duplicates.thin_out_copies(flood, "key").groupBy("key").count().collect())

@@ -1,10 +1,14 @@
+import re
+
 import pytest
 
-from tests.building import stored_track, table, update
+from tests.building import frame, stored_track, table, update
 from tests.comparing import assert_same_rows
 from trackmill.jobs import updates
 from trackmill.plans.tables import artists_table
 from trackmill.schema import TRACK_COLUMNS
+from trackmill.sources import lookup_table
+from trackmill.sources.tables import read_table
 
 STORED = [
     stored_track(track_id="moves", artist_name="Leaver"),
@@ -25,7 +29,9 @@ SECOND_BATCH = [
 BATCHES = [FIRST_BATCH, SECOND_BATCH, FIRST_BATCH]
 
 
-def test_late_and_repeated_batches_merge_like_one_and_keep_the_artists_right(spark, tmp_path):
+@pytest.mark.parametrize("fold_share", [0, 100])
+def test_late_and_repeated_batches_merge_like_one(spark, tmp_path, monkeypatch, fold_share):
+    monkeypatch.setattr(updates, "FOLD_SHARE", fold_share)
     tracks = table(spark, "catalogue_tracks", STORED)
     merged_at, artists_at = str(tmp_path / "merged"), str(tmp_path / "artists")
     updates.copy_catalogue(tracks, merged_at)
@@ -33,13 +39,33 @@ def test_late_and_repeated_batches_merge_like_one_and_keep_the_artists_right(spa
     for batch in BATCHES:
         messages = table(spark, "track_updates", batch)
         merged = updates.merge_updates(messages, merged_at)
-        maintained = updates.update_artists(tracks, messages, artists_at)
-        assert_same_rows(maintained.read("artists"), artists_table(merged.read("catalogue")))
+        maintained = updates.update_artists(messages, artists_at)
+        assert_same_rows(updates.current_artists(maintained), artists_table(updates.merged_catalogue(merged)))
 
     assert_same_rows(
-        merged.read("catalogue").select("track_id", "artist_name", "popularity", "update_id"),
+        updates.merged_catalogue(merged).select("track_id", "artist_name", "popularity", "update_id"),
         [("moves", "Unknown", None, 2), ("new", "Stayer", 50, 0), *[("untouched", "Stayer", 50, None)] * 2],
     )
     assert_same_rows(updates.REJECTED_UPDATES.read(merged).select("update_id"), [(4,), (5,)])
     with pytest.raises(ValueError, match="already applied"):
         updates.start_artists_table(tracks, artists_at)
+
+
+def test_a_small_batch_writes_and_looks_up_only_its_own_rows(spark, medium_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup_table, "SOURCE_BYTES_PER_BUCKET", 100_000)
+    tracks = read_table(spark, medium_data, "catalogue_tracks")
+    merged_at, artists_at = str(tmp_path / "merged"), str(tmp_path / "artists")
+    base = updates.copy_catalogue(tracks, merged_at).read("catalogue_base").inputFiles()
+    started = updates.start_artists_table(tracks, artists_at)
+    stored_once = tracks.join(tracks.groupBy("track_id").count().where("count = 1"), "track_id")
+    for no, track in enumerate(stored_once.orderBy("track_id").take(2), 1):
+        batch = table(spark, "track_updates", [update(no, track_id=track.track_id, artist_name=track.artist_name)])
+        merged, maintained = updates.merge_updates(batch, merged_at), updates.update_artists(batch, artists_at)
+        assert merged.read("catalogue_base").inputFiles() == base
+        assert merged.read(updates.CATALOGUE_CHANGES.name).count() == no
+        assert maintained.read(updates.ARTISTS.name, first_part=1).count() == no
+    assert_same_rows(updates.current_artists(maintained), artists_table(updates.merged_catalogue(merged)))
+
+    found = updates.STORED_TRACKS.look_up(started, frame(spark, track_id=[track.track_id]))
+    assert not set(found.inputFiles()) & set(tracks.inputFiles())
+    assert re.search(r"PartitionFilters: \[.*bucket#\w+ = \d", found._jdf.queryExecution().toString())

@@ -2,24 +2,32 @@
 
 Only a version later than the one already applied has any effect, and each batch is published as
 a whole. So batches may come in any order, and one that is repeated after a stop changes nothing.
+A batch writes only the rows that it changes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackmill.operators.skew import filter_by_keys
-from trackmill.operators.versions import newer_versions, upsert
+from trackmill.operators.totals import Totals
+from trackmill.operators.versions import latest_versions, newer_versions
 from trackmill.plans.cleaning import add_features
 from trackmill.plans.tables import ARTIST_TOTALS, artists_from_totals
 from trackmill.plans.updates import VERSION_ORDER, as_stored, rejected_updates, winning_updates
 from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources.keyed_table import KeyedTable
+from trackmill.sources.lookup_table import LookupTable
 from trackmill.sources.warehouse import Draft, Release, publish
-from trackmill.workspace import cached, concurrently
+from trackmill.workspace import concurrently, materialize, releasing_tables
 
 REJECTED_UPDATES = KeyedTable("rejected_updates", key="update_id", order=["received_at"])
 APPLIED_VERSIONS = KeyedTable("applied_versions", key="track_id", order=VERSION_ORDER)
+CATALOGUE_CHANGES = KeyedTable("catalogue_changes", key="track_id", order=VERSION_ORDER)
+ARTISTS = KeyedTable("artist_totals", key="artist_name", order=["release"])
+STORED_TRACKS = LookupTable("stored_tracks", key="track_id")
+
+# The changes are folded into the catalogue's base when they have reached this share of its size.
+FOLD_SHARE = 0.25
 
 
 def set_aside_rejected(draft: Draft, updates: DataFrame) -> None:
@@ -28,34 +36,47 @@ def set_aside_rejected(draft: Draft, updates: DataFrame) -> None:
 
 
 def copy_catalogue(tracks: DataFrame, location: str) -> Release:
-    """Publish `catalogue`, the table that `merge_updates` maintains. No row has a version yet."""
+    """Publish `catalogue_base`, into which `merge_updates` merges. No row has a version yet."""
     unversioned = tracks.selectExpr(*TRACK_COLUMNS, "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at")
-    return publish(location, catalogue=unversioned)
+    return publish(location, catalogue_base=unversioned)
 
 
 def merge_updates(updates: DataFrame, location: str) -> Release:
-    """Merge a batch into `catalogue`: each track's latest version replaces all its rows, or is added."""
-    spark = updates.sparkSession
+    """Merge a batch into the `merged_catalogue`, by adding its winners to the changes kept beside the base."""
+    spark, changes = updates.sparkSession, CATALOGUE_CHANGES.name
     with Draft(spark, location) as draft:
-        stored = draft.read("catalogue")
-        applied = stored.where("update_id IS NOT NULL")
-        newer = newer_versions(winning_updates(updates), applied, "track_id", VERSION_ORDER)
-        with cached(as_stored(newer)) as winners:
-            concurrently(
-                spark,
-                lambda: draft.replace("catalogue", upsert(stored, winners, "track_id")),
-                lambda: set_aside_rejected(draft, updates),
-            )
+        if sum(draft.part_sizes(changes)) > FOLD_SHARE * sum(draft.part_sizes("catalogue_base")):
+            draft.replace("catalogue_base", merged_catalogue(draft))
+            draft.replace(changes, draft.read(changes).limit(0))
+        concurrently(
+            spark,
+            lambda: CATALOGUE_CHANGES.upsert(draft, as_stored(winning_updates(updates))),
+            lambda: set_aside_rejected(draft, updates),
+        )
     return Release(spark, location)
 
 
-def record_changes(draft: Draft, tracks: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Record a batch in the draft, and return the rows it adds (`sign` 1) and replaces (`sign` -1).
+def merged_catalogue(release: Release) -> DataFrame:
+    """The catalogue, with each updated track's latest version in place of all its rows, or added."""
+    base = release.read("catalogue_base")
+    if CATALOGUE_CHANGES.name not in release:
+        return base
+    changes = release.read(CATALOGUE_CHANGES.name)
+    changed = changes.select("track_id").distinct()
+    # A change may be older than a version that was already folded into the base.
+    rivals = filter_by_keys(base.where("update_id IS NOT NULL"), changed)
+    latest = latest_versions(rivals.unionByName(changes), "track_id", VERSION_ORDER)
+    return filter_by_keys(base, changed, "left_anti").unionByName(latest)
 
-    `tracks` is the catalogue as it was before the first batch. It is never copied: the draft keeps
-    only the versions applied since, and `tracks` is searched for the ids not updated before.
-    """
-    kept = ["track_id", *columns]
+
+def start_totals(draft: Draft, tracks: DataFrame, totals: Totals) -> DataFrame:
+    """The totals of a catalogue. The few columns they need are kept by track, so it is never read again."""
+    return totals.of(STORED_TRACKS.write(draft, tracks.select("track_id", *totals.inputs)))
+
+
+def record_changes(draft: Draft, updates: DataFrame, totals: Totals) -> DataFrame:
+    """Record a batch after `start_totals`, and return the rows it adds (`sign` 1) and replaces (`sign` -1)."""
+    kept = ["track_id", *totals.inputs]
     winners = add_features(as_stored(winning_updates(updates))).select(*kept, *VERSION_ORDER)
     applied = APPLIED_VERSIONS.look_up(draft, updates) if APPLIED_VERSIONS.name in draft else winners.limit(0)
     added, _ = concurrently(
@@ -63,32 +84,34 @@ def record_changes(draft: Draft, tracks: DataFrame, updates: DataFrame, columns:
         lambda: APPLIED_VERSIONS.upsert(draft, newer_versions(winners, applied, "track_id", VERSION_ORDER)),
         lambda: set_aside_rejected(draft, updates),
     )
-    first_updated = added.select("track_id").join(applied, "track_id", "left_anti")
-    stored_rows = filter_by_keys(tracks.select(*kept), first_updated)
+    stored_rows = STORED_TRACKS.look_up(draft, added.select("track_id").join(applied, "track_id", "left_anti"))
     earlier_versions = applied.select(*kept).join(added, "track_id", "left_semi")
     replaced = stored_rows.unionByName(earlier_versions)
-    return added.selectExpr(*columns, "1 AS sign").union(replaced.selectExpr(*columns, "-1 AS sign"))
+    return added.selectExpr(*totals.inputs, "1 AS sign").union(replaced.selectExpr(*totals.inputs, "-1 AS sign"))
 
 
 def start_artists_table(tracks: DataFrame, location: str) -> Release:
-    """Publish `artists` at a new location, with the totals from which `update_artists` maintains it."""
+    """Publish the `current_artists` of a catalogue at a new location, for `update_artists` to maintain."""
     with Draft(tracks.sparkSession, location) as draft:
         if APPLIED_VERSIONS.name in draft:
             raise ValueError(f"Updates were already applied at {location}; start at a new location.")
-        _write_artists(draft, ARTIST_TOTALS.of(tracks))
+        draft.replace(ARTISTS.name, start_totals(draft, tracks, ARTIST_TOTALS).withColumn("release", F.lit(0)))
     return Release(tracks.sparkSession, location)
 
 
-def update_artists(tracks: DataFrame, updates: DataFrame, location: str) -> Release:
-    """Bring `artists` up to date with a batch. `tracks` is the catalogue that it was started from.
+def update_artists(updates: DataFrame, location: str) -> Release:
+    """Bring the `current_artists` up to date with a batch.
 
-    Only the changed tracks are aggregated, however many others their artists have.
+    Only the changed tracks are aggregated and only their artists written, however many others there are.
     """
-    with Draft(tracks.sparkSession, location) as draft:
-        changes = record_changes(draft, tracks, updates, ARTIST_TOTALS.inputs)
-        _write_artists(draft, ARTIST_TOTALS.after(draft.read("artist_totals"), changes))
-    return Release(tracks.sparkSession, location)
+    with Draft(updates.sparkSession, location) as draft, releasing_tables():
+        changes = materialize(record_changes(draft, updates, ARTIST_TOTALS), "changes")
+        before = ARTISTS.look_up(draft, changes).drop("release")
+        after = ARTIST_TOTALS.after(before, changes, keep_emptied=True)
+        ARTISTS.upsert(draft, after.withColumn("release", F.lit(draft.number)))
+    return Release(updates.sparkSession, location)
 
 
-def _write_artists(draft: Draft, totals: DataFrame) -> None:
-    draft.replace("artists", artists_from_totals(draft.replace("artist_totals", totals)))
+def current_artists(release: Release) -> DataFrame:
+    """The artists table that `update_artists` maintains. A row without tracks marks a deleted artist."""
+    return artists_from_totals(ARTISTS.read(release).where("row_count > 0"))

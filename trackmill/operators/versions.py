@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import quoted
-from trackmill.operators.skew import filter_by_keys
 
 
 def _struct(columns: Sequence[str]) -> str:
@@ -25,9 +24,3 @@ def newer_versions(candidates: DataFrame, applied: DataFrame, key: str, order: S
     known = applied.groupBy(key).agg(F.expr(f"max({_struct(order)}) AS _applied"))
     compared = candidates.join(known, key, "left")
     return compared.where(f"_applied IS NULL OR {_struct(order)} > _applied").select(*candidates.columns)
-
-
-def upsert(stored: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    """`stored`, with each version in place of all the rows of its key, or added if there are none."""
-    untouched = filter_by_keys(stored, versions.select(key), "left_anti")
-    return untouched.unionByName(versions.select(*stored.columns))

@@ -17,10 +17,10 @@ WINNING_UPDATES_SQL = f"""
 def upsert_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the updates into a copy of the catalogue, made on the first run, and return the merged table."""
     location = output_dir or scratch_folder(spark, "merged")
-    if "catalogue" not in Release(spark, location):
+    if "catalogue_base" not in Release(spark, location):
         updates.copy_catalogue(read_table(spark, data_dir, "catalogue_tracks"), location)
     merged = updates.merge_updates(read_table(spark, data_dir, "track_updates"), location)
-    return merged.read("catalogue").drop("changed_at")
+    return updates.merged_catalogue(merged).drop("changed_at")
 
 
 UPSERT_CATALOGUE_SQL = f"""
@@ -36,10 +36,9 @@ UPSERT_CATALOGUE_SQL = f"""
 def update_artists_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the catalogue's artists table, published on the first run, up to date with the updates."""
     location = output_dir or scratch_folder(spark, "artists")
-    tracks = read_table(spark, data_dir, "catalogue_tracks")
-    if "artist_totals" not in Release(spark, location):
-        updates.start_artists_table(tracks, location)
-    return updates.update_artists(tracks, read_table(spark, data_dir, "track_updates"), location).read("artists")
+    if updates.ARTISTS.name not in Release(spark, location):
+        updates.start_artists_table(read_table(spark, data_dir, "catalogue_tracks"), location)
+    return updates.current_artists(updates.update_artists(read_table(spark, data_dir, "track_updates"), location))
 
 
 UPDATE_ARTISTS_TABLE_SQL = f"SELECT * FROM {duck.artists(f'({UPSERT_CATALOGUE_SQL})')}"

@@ -4,23 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The streams remember every message they have seen, so their state belongs on disk, not on the heap.
-_STREAM_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(name: str = "trackmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shared folder come from spark-submit or `settings`."""
     options = {"spark.ui.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
-    context, defaults = spark.sparkContext, dict(_STREAM_STATE)
-    if context.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in defaults.items():
-        if not context.getConf().contains(key):
-            spark.conf.set(key, value)
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", str(context.defaultParallelism))
     return spark

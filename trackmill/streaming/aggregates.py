@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackmill.functions.exact import HALF_AWAY
-from trackmill.jobs.updates import record_changes
+from trackmill.jobs.updates import record_changes, start_totals
 from trackmill.operators.totals import Totals, mean_of_totals
 from trackmill.operators.versions import latest_versions
 from trackmill.plans.artists import ranking_key, top_artists
@@ -43,14 +43,14 @@ def keep_genre_year_popularity(
     """Keep `genre_year_popularity` current while a feed replaces and adds to the stored `tracks`.
 
     Each batch takes the versions that it replaces out of their groups and adds its own. `tracks`
-    must be the same catalogue whenever the job is started on this location.
+    is read by the first batch at this location, and never again.
     """
     mean = mean_of_totals("popularity", REPORT_DECIMALS["popularity"], HALF_AWAY).alias("avg_popularity")
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         with Draft(tracks.sparkSession, location) as draft:
-            before = draft.read("totals") if "totals" in draft else GENRE_YEAR_TOTALS.of(tracks)
-            changes = record_changes(draft, tracks, batch, GENRE_YEAR_TOTALS.inputs)
+            before = draft.read("totals") if "totals" in draft else start_totals(draft, tracks, GENRE_YEAR_TOTALS)
+            changes = record_changes(draft, batch, GENRE_YEAR_TOTALS)
             totals = draft.replace("totals", GENRE_YEAR_TOTALS.after(before, changes))
             reported = totals.where(F.col("release_year").between(*years))
             figures = reported.select("release_year", "genre", F.col("row_count").alias("track_count"), mean)

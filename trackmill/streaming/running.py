@@ -3,9 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def resumable(stream: DataFrame, location: str, output_mode: str = "append") -> DataStreamWriter:
-    """A writer whose progress and state are kept beside its output."""
+    """A writer whose progress and state are kept beside its output.
+
+    State here grows with every key seen, so it belongs on disk and not on the heap. Unless the
+    session has chosen a state store, it is set to RocksDB.
+    """
+    for key, value in _STATE_ON_DISK.items():
+        if stream.sparkSession.conf.get(key, None) is None:
+            stream.sparkSession.conf.set(key, value)
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{location}/_checkpoint")
 
 
