@@ -10,7 +10,7 @@ from trackmill.operators.trimming import steps_until_stable
 from trackmill.plans import charts, models
 from trackmill.plans.outliers import TRIMMED_COLUMNS, removal_audit
 from trackmill.sources.warehouse import publish
-from trackmill.workspace import concurrently, gathered
+from trackmill.workspace import concurrently, gathered, releasing_tables
 
 
 def write_outlying_points(tracks: DataFrame, location: str) -> DataFrame:
@@ -20,6 +20,7 @@ def write_outlying_points(tracks: DataFrame, location: str) -> DataFrame:
     return charts.box_summary(boxes)
 
 
+@releasing_tables()
 def write_trimmed_tracks(tracks: DataFrame, location: str, columns: Sequence[str] = TRIMMED_COLUMNS) -> DataFrame:
     """Remove outliers until none is left, publish `trimmed_tracks`, and return what each step did."""
     steps = steps_until_stable(tracks, columns)

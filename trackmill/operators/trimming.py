@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackmill.functions.sql import quoted, text_literal
+from trackmill.functions.sql import quoted
 from trackmill.operators.outliers import Fences, find_fences, removal_steps, survives, within
-from trackmill.operators.series import count_values
-from trackmill.workspace import gathered, materialize
+from trackmill.workspace import materialize
 
 # In interquartile ranges: how far the fences are expected to move in all, and a quartile in one repetition.
 # Should they move further, that costs extra passes; the result is exact either way.
@@ -24,10 +24,10 @@ QUARTILE_DRIFT = 0.08
 def steps_until_stable(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
     """Repeat `removal_steps` until one whole repetition, which is included, removes nothing."""
     steps = removal_steps(df, columns)
-    period, rows_left = len(steps), within(df, steps).count()
-    if rows_left == df.count():
+    period = len(steps)
+    if not any(step.cuts_values for step in steps) and {step.value_count for step in steps} <= {df.count()}:
         return steps
-    if rows_left == 0:
+    if within(df, steps).isEmpty():
         return steps + [Fences(step.column) for step in steps]
 
     # The nulls are gone by now, so from here on a step removes rows exactly if it cuts values.
@@ -79,9 +79,12 @@ def _condense(df: DataFrame, latest: Sequence[Fences]) -> _Condensed:
         )
         for step in latest
     }
-    in_core = survives(list(core.values()))
-    fringe = df.where(f"NOT ({in_core})").selectExpr(*map(quoted, core), "1L AS _weight")
-    counted = count_values(df.where(in_core), list(core)).selectExpr(
-        *(f"IF(feature = {text_literal(name)}, value, NULL)" for name in core), "weight"
-    )
-    return _Condensed(materialize(gathered(fringe).union(counted), "condensed-rows"), core)
+
+    def entry(*columns: str) -> str:
+        cells = (f"double({quoted(name) if name in columns else 'NULL'}) AS {quoted(name)}" for name in core)
+        return f"struct({', '.join(cells)})"
+
+    apart, whole = ", ".join(map(entry, core)), entry(*core)
+    entries = df.selectExpr(f"inline(IF({survives(list(core.values()))}, array({apart}), array({whole})))")
+    counted = entries.groupBy(*map(quoted, core)).agg(F.expr("count(*) AS _weight"))
+    return _Condensed(materialize(counted, "condensed-rows"), core)
