@@ -116,6 +116,7 @@ def write_awkward_tables(data_dir: Path) -> None:
     tables = {
         "catalogue_tracks": stored_rows(400, seed=1),
         "raw_tracks": raw_rows(400, seed=2),
+        "partner_tracks": [row | {"load_id": no % 3} for no, row in enumerate(raw_rows(200, seed=4))],
         "track_updates": update_rows(100, seed=3),
         "track_files": file_rows(seed=5),
         "artist_requests": (

@@ -3,7 +3,10 @@ import json
 import pytest
 
 from tests.awkward import file_rows
+from tests.building import raw_track
 from trackmill.cli import main
+from trackmill.schema import TRACK_COLUMNS
+from trackmill.sources.warehouse import Release
 
 
 def test_from_a_folder_of_csv_files_to_an_answer_in_sql(spark, tmp_path, location, capsys):
@@ -23,6 +26,27 @@ def test_from_a_folder_of_csv_files_to_an_answer_in_sql(spark, tmp_path, locatio
     assert "genre_violins" in capsys.readouterr().out
 
 
+def test_a_plain_refresh_sets_long_records_aside_and_can_be_asked(spark, tmp_path, location, capsys):
+    def ask(*arguments: str):
+        main(["ask", location, *arguments, "--save", str(tmp_path / arguments[0])])
+        return spark.read.parquet(str(tmp_path / arguments[0]))
+
+    tracks = [
+        raw_track(track_id=no, artist_name=f"Artist {no % 30}", genre=["Jazz", "Pop"][no % 2], release_date="2021/3/9")
+        for no in range(150)
+    ]
+    lines = [TRACK_COLUMNS, *(track.values() for track in tracks), raw_track(track_name="Hello, World").values()]
+    (tmp_path / "load.csv").write_text("\n".join(",".join(map(str, line)) for line in lines))
+    main(["refresh", str(tmp_path / "load.csv"), location, "--date-format", "guess"])
+    assert json.loads(capsys.readouterr().out)["rows_processed"] == 150
+    assert Release(spark, location).read("rejected_records").first().fields[1:3] == ["Hello", " World"]
+
+    assert ask("genre_profile", "--genre", "Jazz").first()[:2] == ("Jazz", 75)
+    assert ask("top_artists", "--n", "25").count() == 25
+    assert ask("artist_search", "--text", "TIST 2_").count() == 50
+    assert ask("yearly_trends", "--years", "2021", "2021").first()[:2] == (2021, 150)
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_table_that_is_not_of_tracks_can_be_profiled(tmp_path, location, capsys):
     (tmp_path / "venues.csv").write_text("Venue Name,City\nOld Mill,NA\nOld Mill,NA\n")
@@ -38,8 +62,16 @@ def test_a_listed_query_can_be_run(small_data, capsys):
     assert "Medium" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["query", "no_such_query", "."], ["query", "top_genres", ".", "--output", "x"]])
-def test_a_wrong_call_is_explained(arguments, capsys):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("query no_such_query .", "there is no query 'no_such_query'"),
+        ("query top_genres . --output x", "top_genres writes no tables"),
+        ("ask . genre_profile", "missing a required argument: 'genre'"),
+        ("ask . tier_distribution --n 3", "unexpected keyword argument 'n'"),
+    ],
+)
+def test_a_wrong_call_is_explained(arguments, complaint, capsys):
     with pytest.raises(SystemExit):
-        main(arguments)
-    assert arguments[1] in capsys.readouterr().err
+        main(arguments.split())
+    assert complaint in capsys.readouterr().err

@@ -2,8 +2,10 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame, raw_track, table
 from tests.comparing import assert_matches_duckdb, assert_same_rows
@@ -15,6 +17,7 @@ from trackmill.queries.profiling import raw_profile_report
 from trackmill.queries.publishing import catalogue_refresh
 from trackmill.queries.reports import exploration_report
 from trackmill.sources import keyed_table
+from trackmill.sources.csv_files import read_cleaned_csv
 from trackmill.sources.tables import read_table
 from trackmill.sources.warehouse import Draft, Release, publish
 
@@ -35,6 +38,44 @@ def test_only_a_small_table_is_pinned(spark):
     assert workspace.pin_if_small(spark.range(6), max_rows=5) is None
 
 
+def test_a_few_long_rows_are_not_pinned(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "SMALL_TABLE_BYTES", 100)
+    assert workspace.pin_if_small(frame(spark, text=["é" * 50, None])).count() == 2
+    assert workspace.pin_if_small(frame(spark, text=["é" * 50, "x"])) is None
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_result_is_computed_only_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    counted = spark.range(10).select(F.udf(lambda _: calls.add(1))("id").alias("nothing"))
+    assert len(workspace.settle(counted, "example").collect()) == calls.value == 10
+
+
+def test_a_block_releases_its_own_tables_and_hands_on_those_it_keeps(spark):
+    def exist(*tables) -> list[bool]:
+        return [Path(urlsplit(table.inputFiles()[0]).path).exists() for table in tables]
+
+    with workspace.releasing_tables():
+        outer = workspace.materialize(spark.range(1), "example")
+        with workspace.releasing_tables():
+            (inner,) = workspace.concurrently(spark, lambda: workspace.materialize(outer, "example"))
+            kept = workspace.materialize(inner, "example", keep=True)
+        assert exist(outer, inner, kept) == [True, False, True]
+    assert exist(outer, kept) == [False, False]
+
+
+def test_a_refused_draft_leaves_the_published_rows_of_the_same_table(spark, location):
+    for value in (0, 0):
+        publish(location, a=frame(spark, x=[value]))
+    slow = Draft(spark, location)
+    for value in (1, 2, 3):
+        publish(location, a=frame(spark, x=[value]))
+        slow.replace("a", frame(spark, x=[99]))
+        with pytest.raises(FileExistsError):
+            slow.publish()
+        assert Release(spark, location).read("a").collect() == [(value,)]
+
+
 def test_replaced_tables_reuse_two_folders_and_leave_the_others_alone(spark, location):
     publish(location, other=frame(spark, x=[0]))
     for value in range(1, 6):
@@ -66,6 +107,19 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, location,
     assert_same_rows(scores.read(release), [("always", 5), *((f"only {version}", version) for version in (1, 2, 4, 5))])
 
 
+def test_small_changes_are_compacted_without_the_large_part(spark, location, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
+    scores = keyed_table.KeyedTable("scores", "id", ["version"])
+    for version, size in enumerate([50_000, 1, 2, 1, 1]):
+        with Draft(spark, location) as draft:
+            written = scores.upsert(draft, spark.range(size, numPartitions=1).withColumn("version", F.lit(version)))
+        if not version:
+            large_part = written.inputFiles()
+    current = scores.read(Release(spark, location))
+    assert set(large_part) < set(current.inputFiles())
+    assert_same_rows(current.groupBy("version").count(), [(0, 49_998), (2, 1), (4, 1)])
+
+
 def test_a_failed_refresh_leaves_the_old_tables_and_a_rerun_replaces_them(spark, location, monkeypatch):
     def artists_in(name: str) -> list[str]:
         return sorted(row.artist_name for row in Release(spark, location).read(name).collect())
@@ -79,6 +133,7 @@ def test_a_failed_refresh_leaves_the_old_tables_and_a_rerun_replaces_them(spark,
         patch.setattr(refresh, "genres_table", lose_the_cluster)
         refresh.refresh(abandoned, location)
     assert artists_in("tracks") == artists_in("artists") == ["Old"]
+    assert [row.artist_name for row in read_cleaned_csv(spark, refresh.export_folder(location)).collect()] == ["Old"]
 
     load = table(spark, "raw_tracks", [raw_track(artist_name="A"), raw_track(artist_name="B")])
     report = refresh.refresh(load, location)
@@ -89,7 +144,10 @@ def test_a_failed_refresh_leaves_the_old_tables_and_a_rerun_replaces_them(spark,
 
 
 def test_a_refresh_from_files_writes_outputs_that_agree(spark, awkward_data, location):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
     tracks = catalogue_refresh(spark, awkward_data, location)
+    assert set(shared.iterdir()) == scratch_before
     assert {row.tracks_covered for row in refresh.reconcile(spark, location).collect()} == {tracks.count()}
     rejected = Release(spark, location).read("rejected_records").collect()
     assert rejected

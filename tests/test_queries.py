@@ -58,6 +58,7 @@ def test_the_other_queries_cope_with_empty_tables(spark, empty_data, name):
         "approx_cardinality": 19,
         "approx_median_fill": 11,
         "approx_profile_quantiles": 33,
+        "dashboard_report": 330,
         "exploration_report": 14,
         "popularity_regression": 7,
         "trim_outliers_until_stable": 3,

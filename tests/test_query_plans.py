@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from trackmill.operators.sampling import sample_rows
+from trackmill.operators import sampling
 from trackmill.plans import trends
 from trackmill.queries import all_queries
 from trackmill.queries.publishing import publish_tracks_table
 from trackmill.sources.deliveries import parse_files
 from trackmill.sources.tables import read_table
+from trackmill.workspace import materialize
 
 
 @pytest.fixture
@@ -45,8 +46,14 @@ def test_scans_and_shuffles(spark, small_data, plan_of, name, columns, pushed, s
         assert sorted(re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan)[1])) == columns.split()
 
 
-def test_a_sample_takes_no_join(spark, plan_of):
-    assert "Join" not in plan_of(sample_rows(spark.range(100), 10, seed=0))
+def test_a_sample_shuffles_titles_only_for_the_rows_drawn(spark, small_data, plan_of, monkeypatch):
+    draws = []
+    monkeypatch.setattr(sampling, "materialize", lambda df, purpose: draws.append(df) or materialize(df, purpose))
+    samples = all_queries()["explorer_samples"](spark, small_data)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(*draws))
+    assert shuffled
+    assert "track_name" not in " ".join(shuffled)
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Project|Filter).*\n)*.*Scan parquet", plan_of(samples))
 
 
 def test_a_year_filter_prunes_the_published_tracks(spark, small_data, plan_of):

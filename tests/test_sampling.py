@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from trackmill.operators.sampling import count_copies, draw_samples, sample_rows
+from trackmill.operators.sampling import count_copies, draw_samples, fetch_drawn, sample_rows
 from trackmill.plans import charts, explorer, popularity
 from trackmill.plans.genres import keep_largest_genres
 from trackmill.sources.tables import read_catalogue, read_table
@@ -43,7 +43,8 @@ def test_every_copy_is_as_likely_as_a_lone_row(spark):
     pools = count_copies(rows).selectExpr(
         "*", f"explode(sequence(1, {trials})) AS trial", f"{len(values)} AS pool_size", f"{size} AS sample_size"
     )
-    counts = draw_samples(pools.withColumn("seed", F.col("trial")), ["trial"]).groupBy("kind", "trial").count()
+    drawn = fetch_drawn(draw_samples(pools.withColumn("seed", F.col("trial")), ["trial"]), rows)
+    counts = drawn.groupBy("kind", "trial").count()
     variance = size * (1 / 3) * (2 / 3) * (1800 - size) / 1799
     figures = counts.groupBy("kind").agg(F.avg("count"), F.variance("count")).collect()
     assert len(figures) == 3
@@ -77,11 +78,14 @@ def test_explorer_samples(spark, request, data, size):
 
 
 @pytest.mark.parametrize("truncate", [False, True])
-def test_the_sampled_trend_smooths_exactly_its_own_sample(spark, awkward_data, truncate):
+def test_the_sampled_trend_smooths_exactly_the_rows_of_the_scatter(spark, awkward_data, truncate):
     tracks = read_catalogue(spark, awkward_data)
     trend = popularity.sampled_duration_trend(tracks, size=100, frame=10, truncate=truncate)
     curve = trend.toPandas().sort_values("place")
-    assert curve.place.tolist() == list(range(1, 101))
+    scatter = charts.chart_samples(tracks).where("sample_name = 'duration_scatter' AND draw_no <= 100")
+    points = scatter.dropna(subset=["duration_ms", "popularity"]).select("track_id", "popularity").collect()
+    assert_same_rows(trend.select("track_id", "popularity"), points)
+    assert curve.place.tolist() == list(range(1, len(points) + 1))
     assert curve.duration_min.is_monotonic_increasing
     expected = np.convolve(np.pad(curve.popularity, (5, 4), mode="symmetric"), np.ones(10), mode="valid") / 10
     np.testing.assert_allclose(curve.smoothed, np.trunc(expected) if truncate else expected)

@@ -3,38 +3,47 @@
 import inspect
 import json
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.jobs import reports
-from trackmill.jobs.refresh import refresh, refresh_from_files
+from trackmill.functions.dates import ISO_DATE
+from trackmill.jobs import refresh, reports
+from trackmill.jobs.answers import QUESTIONS, answer
+from trackmill.jobs.dashboard import Choices, write_dashboard_report
 from trackmill.operators.cleaning import nan_as_null
+from trackmill.plans.cleaning import GUESS
 from trackmill.queries import all_queries
+from trackmill.schema import AUDIO_FEATURES
 from trackmill.session import get_session
-from trackmill.sources.csv_files import read_any_csv, read_raw_csv
+from trackmill.sources.csv_files import parse_raw_csv, read_any_csv
 from trackmill.sources.deliveries import read_delivered_files
 from trackmill.sources.tables import read_catalogue
 from trackmill.sources.warehouse import Release
 
 SHOWN_ROWS = 50
 
+LOAD_FORMATS = ("csv", "parquet", "deliveries", "delivery-table", "partner-loads")
+
+_RANGE = {"type": int, "nargs": 2, "metavar": ("FROM", "TO")}
+_QUESTION_OPTIONS = {
+    "n": {"type": int, "help": "length of a ranking"},
+    "min_tracks": {"type": int, "help": "tracks that an artist needs to be ranked"},
+    "genre": {"help": "the genre to profile"},
+    "text": {"help": "a piece of an artist's name"},
+    "years": {**_RANGE, "help": "release years"},
+}
+
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Clean a load, export it as CSV and publish the tracks, artists and genres tables."""
-    if args.format == "deliveries":
-        report = refresh_from_files(read_delivered_files(spark, args.input), args.output)
-    elif args.format == "delivery-table":
-        report = refresh_from_files(spark.read.parquet(args.input), args.output)
-    else:
-        report = refresh(_read_load(spark, args), args.output)
-    print(json.dumps(asdict(report), indent=2))
+    print(json.dumps(asdict(_refresh(spark, args)), indent=2))
 
 
 def run_profile(spark: SparkSession, args: Namespace) -> None:
     """Profile any table: types, missing cells, distinct and frequent values, repeated rows."""
-    table = _read_load(spark, args, read_any_csv)
+    table = read_any_csv(spark, args.input) if args.format == "csv" else nan_as_null(spark.read.parquet(args.input))
     _show(reports.write_profile_report(table, args.output).read("profile").orderBy("column_no"))
 
 
@@ -47,7 +56,19 @@ def run_explore(spark: SparkSession, args: Namespace) -> None:
 
 def run_insights(spark: SparkSession, args: Namespace) -> None:
     """Refresh from a load, then report five business findings."""
-    _show(reports.write_insights_report(_read_load(spark, args), args.output).read("insights"))
+    _refresh(spark, args)
+    _show(reports.write_insights(spark, args.output).read("insights"))
+
+
+def run_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the tables of the four dashboard pages, from a cleaned CSV export."""
+    choices = Choices(**_given(args, [field.name for field in fields(Choices)]))
+    _show(write_dashboard_report(spark, args.input, args.output, choices).read("dashboard_overview"))
+
+
+def run_ask(spark: SparkSession, args: Namespace) -> None:
+    """Answer one of the ten standing questions from the tables that a refresh has published."""
+    _deliver(answer(Release(spark, args.location), args.name, **_given(args, _QUESTION_OPTIONS)), args.save)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -71,24 +92,35 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    def job(name: str, run: Callable[[SparkSession, Namespace], None], formats: Sequence[str] = ()) -> None:
+    def job(name: str, run: Callable[[SparkSession, Namespace], None], formats: Sequence[str] = ()) -> ArgumentParser:
         subparser = command(name, run)
         subparser.add_argument("input", help="file or folder to read")
         subparser.add_argument("output", help="location to publish to")
         if formats:
             subparser.add_argument("--format", choices=formats, default="csv", help="of the input (default: csv)")
-            subparser.add_argument(
-                "--one-line-records",
-                dest="multi_line",
-                action="store_false",
-                help="promise that no CSV field spans lines, so that a large file is read in parallel",
-            )
-
-    job("refresh", run_refresh, ["csv", "parquet", "deliveries", "delivery-table"])
+        return subparser
+
+    for subparser in (job("refresh", run_refresh, LOAD_FORMATS), job("insights", run_insights, LOAD_FORMATS)):
+        subparser.add_argument(
+            "--date-format", help=f"such as dd/MM/yyyy, or '{GUESS}' (default: {ISO_DATE}; for partner loads, {GUESS})"
+        )
     job("profile", run_profile, ["csv", "parquet"])
     job("explore", run_explore)
-    job("insights", run_insights, ["csv", "parquet"])
 
+    choice = job("dashboard", run_dashboard).add_argument_group("choices").add_argument
+    choice("--first-artist", required=True, help="whose page to build")
+    choice("--second-artist", help="whom to compare with")
+    choice("--genres", nargs="+", help="the explorer's genres (default: all)")
+    choice("--years", **_RANGE, help="the explorer's release years")
+    choice("--popularity", **_RANGE, help="the explorer's popularity")
+    choice("--axes", nargs=2, choices=AUDIO_FEATURES, help="of the scatter chart")
+    choice("--trend-years", **_RANGE, help="the trend page's release years")
+
+    ask = command("ask", run_ask)
+    ask.add_argument("location")
+    ask.add_argument("name", choices=QUESTIONS)
+    for name, option in _QUESTION_OPTIONS.items():
+        ask.add_argument(f"--{name.replace('_', '-')}", **option)
     query = command("query", run_query)
     query.add_argument("name", help="one of the names that `list` prints")
     query.add_argument("data_dir", help="folder of the input tables")
@@ -96,7 +128,7 @@ def build_parser() -> ArgumentParser:
     sql = command("sql", run_sql)
     sql.add_argument("location")
     sql.add_argument("statement")
-    for subparser in (query, sql):
+    for subparser in (ask, query, sql):
         subparser.add_argument("--save", help="new folder for the whole result as Parquet, instead of printing it")
     commands.add_parser("list", help="List the named queries.")
     return parser
@@ -115,13 +147,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(f"there is no query {args.name!r}; see `trackmill list`")
         if args.output and "output_dir" not in inspect.signature(query).parameters:
             parser.error(f"{args.name} writes no tables; use --save to keep its result")
+    if args.command == "ask":
+        try:
+            inspect.signature(QUESTIONS[args.name]).bind(None, **_given(args, _QUESTION_OPTIONS))
+        except TypeError as error:
+            parser.error(f"{args.name}: {error}")
     args.run(get_session(f"trackmill {args.command}"), args)
 
 
-def _read_load(spark: SparkSession, args: Namespace, read_csv: Callable[..., DataFrame] = read_raw_csv) -> DataFrame:
-    if args.format == "csv":
-        return read_csv(spark, args.input, multi_line=args.multi_line)
-    return nan_as_null(spark.read.parquet(args.input))
+def _refresh(spark: SparkSession, args: Namespace) -> refresh.RefreshReport:
+    read, job = {
+        "csv": (parse_raw_csv, refresh.refresh_from_records),
+        "parquet": (_read_parquet, refresh.refresh),
+        "deliveries": (read_delivered_files, refresh.refresh_from_files),
+        "delivery-table": (_read_parquet, refresh.refresh_from_files),
+        "partner-loads": (_read_parquet, refresh.refresh_from_loads),
+    }[args.format]
+    return job(read(spark, args.input), args.output, **_given(args, ["date_format"]))
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def _given(args: Namespace, names: Iterable[str]) -> dict:
+    """Those of the options that the caller has set, so that the others keep the library's defaults."""
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

@@ -6,13 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.plans.cleaning import clean_tracks
+from trackmill.functions.dates import ISO_DATE
+from trackmill.plans.cleaning import GUESS, clean_loads, clean_parsed, clean_tracks
 from trackmill.plans.tables import artists_table, genres_table, tracks_table
-from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources import deliveries
 from trackmill.sources.csv_files import read_cleaned_csv, write_cleaned_csv
 from trackmill.sources.warehouse import Draft, Release
-from trackmill.workspace import cached, concurrently, gathered
+from trackmill.workspace import concurrently, gathered, releasing_tables
 
 logger = logging.getLogger(__name__)
 
@@ -35,38 +35,46 @@ def write_tracks(draft: Draft, tracks: DataFrame) -> DataFrame:
     return draft.replace("tracks", tracks_table(tracks), partition_by=["release_year"])
 
 
-def refresh(raw: DataFrame, location: str) -> RefreshReport:
-    """Clean a raw load and replace all outputs. The tables appear together, once all are finished."""
-    draft = Draft(raw.sparkSession, location)
-    return finish_refresh(draft, begin_refresh(draft, raw))
+@releasing_tables()
+def refresh(raw: DataFrame, location: str, date_format: str = ISO_DATE) -> RefreshReport:
+    """Clean a raw load and replace all outputs. The tables appear together, once all are finished.
 
+    `date_format` is a Spark date pattern, or 'guess' for the one that fits most of the load.
+    """
+    return _publish(Draft(raw.sparkSession, location), clean_tracks(raw, date_format))
 
-def refresh_from_files(files: DataFrame, location: str) -> RefreshReport:
-    """`refresh` from delivered CSV files. Records longer than their header go to `rejected_records`."""
-    draft = Draft(files.sparkSession, location)
-    with cached(deliveries.parse_files(files)) as parsed:
-        cleaned = begin_refresh(draft, deliveries.accepted_records(parsed).selectExpr(*TRACK_COLUMNS))
-        draft.replace("rejected_records", gathered(deliveries.rejected_records(parsed)))
-    return finish_refresh(draft, cleaned)
 
+@releasing_tables()
+def refresh_from_records(parsed: DataFrame, location: str, date_format: str = ISO_DATE) -> RefreshReport:
+    """`refresh` from parsed CSV records. Those longer than their header go to `rejected_records`."""
+    draft = Draft(parsed.sparkSession, location)
+    cleaned, rejected = clean_parsed(parsed, date_format)
+    draft.replace("rejected_records", gathered(rejected))
+    return _publish(draft, cleaned)
 
-def begin_refresh(draft: Draft, raw: DataFrame) -> DataFrame:
-    """First half: clean the load and build the tracks table. Readers see nothing of it yet."""
-    cleaned = clean_tracks(raw)
-    write_tracks(draft, cleaned)
-    return cleaned
 
+def refresh_from_files(files: DataFrame, location: str, date_format: str = ISO_DATE) -> RefreshReport:
+    """`refresh_from_records` for a table of delivered CSV files."""
+    return refresh_from_records(deliveries.parse_files(files), location, date_format)
 
-def finish_refresh(draft: Draft, cleaned: DataFrame) -> RefreshReport:
-    """Second half: build the artists and genres tables and the export, then publish."""
-    tracks, export = draft.read("tracks"), export_folder(draft.location)
+
+@releasing_tables()
+def refresh_from_loads(loads: DataFrame, location: str, date_format: str = GUESS) -> RefreshReport:
+    """`refresh` from many senders' loads, each cleaned on its own by `load_id` and all published together."""
+    return _publish(Draft(loads.sparkSession, location), clean_loads(loads, date_format))
+
+
+def _publish(draft: Draft, cleaned: DataFrame) -> RefreshReport:
+    tracks, export = write_tracks(draft, cleaned), export_folder(draft.location)
     rows_processed, *_ = concurrently(
         draft.spark,
         tracks.count,
         lambda: draft.replace("artists", artists_table(tracks)),
         lambda: draft.replace("genres", genres_table(tracks)),
-        lambda: write_cleaned_csv(cleaned, export),
     )
+    # The export is overwritten in place, so it is not touched until nothing else can fail.
+    draft.check_current()
+    write_cleaned_csv(cleaned, export)
     draft.publish()
     outputs = {"cleaned_csv": export} | {name: draft.folders(name)[0] for name in draft.written}
     logger.info("Refreshed %d tracks into %s", rows_processed, outputs)

@@ -1,54 +1,62 @@
 """Jobs that write a whole report, as a set of tables that replaces the one before."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.jobs.refresh import refresh
 from trackmill.operators import profiling
 from trackmill.operators.cleaning import text_columns
 from trackmill.plans import artists, charts, genres, overview, popularity, trends
+from trackmill.plans.cells import condense
 from trackmill.plans.insights import findings
 from trackmill.sources.warehouse import Draft, Release, publish
-from trackmill.workspace import concurrently, constant_table, settle
-
-# The table behind each chart of the exploration report, the slowest first.
-CHART_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "chart_samples": charts.chart_samples,
-    "genre_violins": charts.genre_violins,
-    "tier_feature_densities": charts.tier_feature_densities,
-    "audio_box_stats": lambda tracks: charts.box_summary(charts.feature_boxes(tracks)),
-    "popularity_duration_histograms": charts.feature_histograms,
-    "histogram_density_curves": charts.histogram_curves,
-    "correlation_matrix": popularity.correlation_matrix,
-    "category_shares": overview.category_shares,
-    "most_prolific_artists": artists.most_prolific_artists,
-    "genre_volume_pivot": trends.genre_volume_pivot,
-    "seasonal_danceability_pivot": trends.seasonal_pivot,
-    "dashboard_trends": trends.popularity_band,
-    "tier_feature_means": popularity.tier_feature_means,
-    "top_genres": genres.top_genres,
-}
+from trackmill.workspace import concurrently, constant_table, materialize, releasing_tables, settle
 
 
+def write_report(spark: SparkSession, location: str, tables: Mapping[str, Callable[[], DataFrame]]) -> Release:
+    """Compute tables side by side, starting in the order given, and publish them together."""
+    with Draft(spark, location) as draft, releasing_tables():
+        concurrently(spark, *(partial(lambda name: draft.replace(name, tables[name]()), name) for name in tables))
+    return Release(spark, location)
+
+
+@releasing_tables()
 def write_exploration_report(tracks: DataFrame, location: str) -> DataFrame:
     """Publish the table behind every chart, and return the name and size of each as read back.
 
-    A DataFrame lists its files once, so all charts describe the same state of the catalogue.
+    Eleven of the fourteen come from two shared summaries. A DataFrame lists its files once, so all
+    charts describe the same state of the catalogue.
     """
     spark = tracks.sparkSession
-    with Draft(spark, location) as draft:
-
-        def write(name: str) -> tuple[str, int, int]:
-            written = draft.replace(name, CHART_TABLES[name](tracks))
-            return name, written.count(), len(written.columns)
-
-        sizes = concurrently(spark, *(partial(write, name) for name in CHART_TABLES))
+    cells, values = concurrently(
+        spark, lambda: settle(condense(tracks), "cells"), lambda: materialize(charts.shared_tally(tracks), "tally")
+    )
+    tables = {
+        "chart_samples": lambda: charts.chart_samples(tracks, cells=cells),
+        "genre_violins": lambda: charts.genre_violins(values, cells=cells),
+        "tier_feature_densities": lambda: charts.tier_feature_densities(values),
+        "audio_box_stats": lambda: charts.box_summary(charts.feature_boxes(values)),
+        "popularity_duration_histograms": lambda: charts.feature_histograms(values),
+        "histogram_density_curves": lambda: charts.histogram_curves(values),
+        "correlation_matrix": lambda: popularity.correlation_matrix(tracks),
+        "category_shares": lambda: overview.category_shares(cells),
+        "most_prolific_artists": lambda: artists.most_prolific_artists(tracks),
+        "genre_volume_pivot": lambda: trends.genre_volume_pivot(cells),
+        "seasonal_danceability_pivot": lambda: trends.seasonal_pivot(cells),
+        "dashboard_trends": lambda: trends.popularity_band(cells),
+        "tier_feature_means": lambda: popularity.tier_feature_means(cells),
+        "top_genres": lambda: genres.top_genres(cells),
+    }
+    release = write_report(spark, location, tables)
+    counts = concurrently(spark, *(release.read(name).count for name in tables))
+    sizes = [(name, count, len(release.schema(name))) for name, count in zip(tables, counts, strict=True)]
     return constant_table(spark, sizes, "table_name string, row_count bigint, column_count int")
 
 
+@releasing_tables()
 def write_profile_report(table: DataFrame, location: str) -> Release:
     """Profile any table. Publishes `profile`, one row per column, and four detailed profiles beside it."""
     with Draft(table.sparkSession, location) as draft:
@@ -71,4 +79,10 @@ def write_profile_report(table: DataFrame, location: str) -> Release:
 def write_insights_report(raw: DataFrame, location: str) -> Release:
     """Refresh the location from a raw load, then publish `insights`, answered from its tracks table."""
     refresh(raw, location)
-    return publish(location, insights=findings(Release(raw.sparkSession, location).read("tracks")))
+    return write_insights(raw.sparkSession, location)
+
+
+@releasing_tables()
+def write_insights(spark: SparkSession, location: str) -> Release:
+    """Publish `insights` beside the tracks table of a refreshed location."""
+    return publish(location, insights=findings(Release(spark, location).read("tracks")))

@@ -3,6 +3,8 @@
 Every row gets a random waiting time, and the rows with the shortest are drawn. The times come
 from a hash of the row's content. Identical rows have nothing to tell them apart, so they are
 counted first and given the successive order statistics of that many independent times.
+
+Only the hashes are counted and drawn. The rows behind the drawn ones are fetched afterwards.
 """
 
 from collections.abc import Sequence
@@ -11,20 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.sql import quoted
+from trackmill.operators.skew import filter_by_keys
+from trackmill.workspace import materialize
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of `copies` and a `fingerprint` of its content."""
-    cells = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in df.columns)
-    distinct = df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS copies"))
-    return distinct.selectExpr("*", f"xxhash64({cells}) AS fingerprint")
+def count_copies(df: DataFrame, pool_columns: Sequence[str] = ()) -> DataFrame:
+    """For each distinct row: its `fingerprint`, its `copies`, and the columns that say which pools it is in."""
+    return df.groupBy(_fingerprint(df), *map(quoted, pool_columns)).agg(F.expr("count(*) AS copies"))
 
 
 def draw_samples(pools: DataFrame, by: Sequence[str]) -> DataFrame:
     """Draw from each group without replacement. A group that is too small is returned whole.
 
     `pools` holds rows from `count_copies`, each with its group's `pool_size`, `sample_size` and
-    `seed`. The drawn rows get a `draw_no` from 1 and keep their `pool_size`.
+    `seed`. The drawn rows get a `draw_no` from 1 and keep their `fingerprint` and `pool_size`.
 
     Only rows with a time below a deadline are sorted. It lets through twice the sample size and
     200 more on average, so the chance of too few is below 1e-50; the query would then fail.
@@ -46,13 +48,26 @@ def draw_samples(pools: DataFrame, by: Sequence[str]) -> DataFrame:
         }
     )
     drawn = numbered.where("IF(is_enough, draw_no <= sample_size, raise_error('Too few rows met the deadline.'))")
-    return drawn.drop("copies", "fingerprint", "sample_size", "seed", "deadline", "copy_no", "waited", "is_enough")
+    return drawn.select(*by, "draw_no", "pool_size", "fingerprint")
+
+
+def fetch_drawn(drawn: DataFrame, df: DataFrame) -> DataFrame:
+    """Add to each draw the columns of its row in `df`, the table whose copies were counted."""
+    drawn = materialize(drawn, "draws")
+    rows = filter_by_keys(df.select(_fingerprint(df), "*"), drawn.select("fingerprint"))
+    once = rows.groupBy("fingerprint").agg(F.min(F.struct(*map(quoted, df.columns))).alias("_row"))
+    return drawn.join(once, "fingerprint").select("_row.*", *drawn.drop("fingerprint").columns)
 
 
 def sample_rows(df: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, numbered by `draw_no`."""
     order = {"pool_size": F.lit(df.count()), "sample_size": F.lit(size), "seed": F.lit(seed)}
-    return draw_samples(count_copies(df).withColumns(order), by=[]).drop("pool_size")
+    return fetch_drawn(draw_samples(count_copies(df).withColumns(order), by=[]), df).drop("pool_size")
+
+
+def _fingerprint(df: DataFrame) -> Column:
+    cells = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in df.columns)
+    return F.expr(f"xxhash64({cells}) AS fingerprint")
 
 
 def _wait_for(copy_no: Column) -> Column:

@@ -39,7 +39,13 @@ def for_each_feature(groups: DataFrame, columns: Sequence[str], name: str = "fea
 
 
 def count_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often each value occurs: the groups, `feature`, `value` and `weight`."""
+    """How often each value occurs: the groups, `feature`, `value` and `weight`.
+
+    `df` may itself be such counts, of more columns or by finer groups, so that one scan serves many.
+    """
+    if "weight" in df.columns and not set(columns) <= set(df.columns):
+        wanted = df.where(F.col("feature").isin(*columns))
+        return wanted.groupBy(*by, "feature", "value").agg(F.expr("sum(weight) AS weight"))
     weights = melt(df, columns, by).groupBy(*by, "feature_no", "value").agg(F.expr("count(*) AS weight"))
     return name_features(weights, columns)
 

@@ -7,7 +7,8 @@ from trackmill.functions.sql import text_array
 from trackmill.operators.ranking import most_frequent, rank_wanted_groups, top
 from trackmill.operators.sketches import frequent_values
 from trackmill.operators.skew import salted_join
-from trackmill.plans.reporting import plain_means, track_count
+from trackmill.plans.cells import plain_means
+from trackmill.plans.reporting import track_count
 from trackmill.schema import PREDICTORS, UNIT_FEATURES
 from trackmill.workspace import constant_table, materialize
 
@@ -69,7 +70,9 @@ def most_consistent_artists(tracks: DataFrame, n: int = 10) -> DataFrame:
 def artist_pages(tracks: DataFrame, requests: DataFrame) -> DataFrame:
     """For each artist of each request: tracks, genres and mean scores. An unknown name has no tracks."""
     summaries = tracks.groupBy("artist_name").agg(
-        track_count(), F.count_distinct("genre").alias("genre_count"), *plain_means("popularity", *UNIT_FEATURES)
+        track_count(),
+        F.count_distinct("genre").alias("genre_count"),
+        *plain_means(tracks, "popularity", *UNIT_FEATURES),
     )
     pages = salted_join(_requested_names(requests), summaries, ["artist_name"], "left")
     return pages.fillna(0, ["track_count", "genre_count"])
@@ -99,7 +102,7 @@ def artist_tracks(tracks: DataFrame, requests: DataFrame) -> DataFrame:
 def single_request(tracks: DataFrame, first: str, second: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The arguments for one visit, as in `head_to_head(*single_request(...))`. The names reach the scan."""
     ddl = "request_id bigint, first_artist string, second_artist string"
-    request = constant_table(tracks.sparkSession, [(0, first, second)], ddl)
+    request = constant_table(tracks.sparkSession, [(1, first, second)], ddl)
     return tracks.where(F.col("artist_name").isin(first, first if second is None else second)), request
 
 

@@ -1,6 +1,6 @@
 """The tables behind the distribution charts: histograms, boxes, densities and scatter samples."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from trackmill.functions.sql import text_array
 from trackmill.operators.density import contour_levels, density_curves, density_grids
 from trackmill.operators.distributions import box_stats, histogram
 from trackmill.operators.quantiles import quantiles
-from trackmill.operators.sampling import count_copies, draw_samples
+from trackmill.operators.sampling import count_copies, draw_samples, fetch_drawn
 from trackmill.operators.series import count_values, melt, name_features, tally
 from trackmill.operators.skew import join_lookup
 from trackmill.plans.artists import popularity_spread
+from trackmill.plans.cells import condense, count_tracks
 from trackmill.plans.genres import largest_genres
-from trackmill.schema import AUDIO_FEATURES
+from trackmill.schema import AUDIO_FEATURES, PREDICTORS
 from trackmill.workspace import constant_table, materialize, settle
 
 # The bins of each histogram.
@@ -35,6 +36,16 @@ CHART_SAMPLES = {
 _BOX_FIGURES = ("q1", "median", "q3", "whisker_low", "whisker_high")
 
 
+def shared_tally(tracks: DataFrame) -> DataFrame:
+    """Value counts that can stand in for the tracks in the histograms, boxes, tier densities and violins."""
+    features = ("popularity", *PREDICTORS)
+    values = melt(tracks, features, by=["popularity_tier", "genre"])
+    # Only the violins are by genre, and they show only popularity.
+    genre = F.expr("IF(feature_no = 0, genre, NULL) AS genre")
+    groups = values.groupBy("popularity_tier", genre, "feature_no", "value")
+    return name_features(groups.agg(F.expr("count(*) AS weight")), features)
+
+
 def feature_histograms(tracks: DataFrame) -> DataFrame:
     """Histograms of popularity and of length, each with its mean and exact median."""
     weights = tally(tracks, list(FEATURE_BINS))
@@ -95,9 +106,9 @@ def tier_feature_densities(
     return curves.select("feature", "popularity_tier", "point_no", "x", density.alias("density"))
 
 
-def genre_violins(tracks: DataFrame, k: int = 5, points: int = 100) -> DataFrame:
-    """The popularity density and box figures of each of the `k` largest genres."""
-    genres = settle(largest_genres(tracks, k), "largest-genres")
+def genre_violins(tracks: DataFrame, k: int = 5, points: int = 100, cells: DataFrame | None = None) -> DataFrame:
+    """The popularity density and box figures of each of the `k` largest genres, by the `cells` if given."""
+    genres = settle(largest_genres(tracks if cells is None else cells, k), "largest-genres")
     keys = ["genre", "place"]
     weights = tally(join_lookup(tracks, genres, ["genre"]), ["popularity"], by=keys)
     violins = density_curves(weights, keys, points, cut=2).join(box_stats(weights, keys), keys)
@@ -115,24 +126,27 @@ def dance_energy_contours(tracks: DataFrame, levels: int = 8, lowest_mass: float
     return contour_levels(dance_energy_density(tracks), ["cohort"], levels, lowest_mass)
 
 
-def chart_samples(tracks: DataFrame) -> DataFrame:
-    """The random samples of all four scatter charts, drawn together."""
-    shown = ("track_id", "genre", "duration_ms", "popularity", *PAIR_PLOT_FEATURES)
-    in_large_genre = F.col("genre").isin([row.genre for row in largest_genres(tracks).collect()])
-    everything, large_genres = tracks.agg(F.count("*"), F.count_if(in_large_genre)).first()
-    pool_sizes = dict.fromkeys(CHART_SAMPLES, everything) | {"genre_scatter": large_genres}
+def chart_samples(
+    tracks: DataFrame, samples: Mapping[str, tuple[int, int]] = CHART_SAMPLES, cells: DataFrame | None = None
+) -> DataFrame:
+    """The random samples of the scatter charts, drawn together. The tracks' `cells`, if at hand, save a scan."""
+    shown = tracks.select("track_id", "genre", "duration_ms", "popularity", *PAIR_PLOT_FEATURES)
+    if cells is None:
+        cells = settle(condense(tracks, ["genre"], features=()), "genre-cells")
+    in_large_genre = F.col("genre").isin([row.genre for row in largest_genres(cells).collect()])
+    everything, large_genres = cells.agg(count_tracks(cells), count_tracks(cells, in_large_genre)).first()
     orders = constant_table(
         tracks.sparkSession,
-        [(name, pool_sizes[name], size, seed) for name, (size, seed) in CHART_SAMPLES.items()],
+        [(name, large_genres if name == "genre_scatter" else everything, *order) for name, order in samples.items()],
         "sample_name string, pool_size bigint, sample_size int, seed int",
     )
     pools = (
-        count_copies(tracks.select(*shown))
-        .selectExpr("*", f"explode({text_array(CHART_SAMPLES)}) AS sample_name")
+        count_copies(shown, ["genre"])
+        .selectExpr("*", f"explode({text_array(samples)}) AS sample_name")
         .where((F.col("sample_name") != "genre_scatter") | in_large_genre)
     )
     drawn = draw_samples(join_lookup(pools, orders, ["sample_name"]), by=["sample_name"])
-    return drawn.select("sample_name", "draw_no", *shown)
+    return fetch_drawn(drawn, shown).select("sample_name", "draw_no", *shown.columns)
 
 
 def _feature_bins() -> Column:

@@ -1,7 +1,7 @@
 """From a raw load to cleaned tracks."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,32 +9,41 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.dates import ISO_DATE, parse_date
 from trackmill.functions.features import derived_columns
+from trackmill.functions.missing import is_sparse
+from trackmill.functions.sql import text_array
 from trackmill.operators import cleaning
+from trackmill.operators.quantiles import quantiles
+from trackmill.operators.series import melt
+from trackmill.operators.skew import join_lookup
+from trackmill.schema import TRACK_COLUMNS
+from trackmill.sources.deliveries import rejected_records
 from trackmill.workspace import materialize
 
 # Columns that name a category, even where they are spelt as a number.
 NOMINAL_COLUMNS = ("genre", "country", "label", "key", "mode")
 
-# The formats tried when none is given. The earlier one wins a tie, so months come before days.
+# In place of a date format, this asks for the one that fits most of a load's own dates.
+GUESS = "guess"
+
+# The formats tried then; M and d have no leading zero. The earlier one wins a tie, so months come before days.
 DATE_FORMATS = (
-    ISO_DATE,
-    "yyyy/MM/dd",
-    "yyyy.MM.dd",
+    *(gap.join(order) for order in (("yyyy", "MM", "dd"), ("MM", "dd", "yyyy"), ("dd", "MM", "yyyy")) for gap in "-/."),
     "yyyyMMdd",
-    "MM/dd/yyyy",
-    "dd/MM/yyyy",
-    "MM-dd-yyyy",
-    "dd-MM-yyyy",
-    "dd.MM.yyyy",
+    "MMddyyyy",
+    "ddMMyyyy",
+    *(gap.join(order) for order in (("yyyy", "M", "d"), ("M", "d", "yyyy"), ("d", "M", "yyyy")) for gap in "-/."),
     "yyyy-MM-dd HH:mm:ss",
     "yyyy-MM",
     "yyyy",
 )
 
 
-def coerce_types(tracks: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
-    """Make `release_date` a date, null if unreadable, and `explicit` a flag, false if missing."""
-    typed = {"release_date": parse_date("release_date", date_format)}
+def coerce_types(tracks: DataFrame, date_format: str | Column = ISO_DATE) -> DataFrame:
+    """Make `release_date` a date, null if unreadable, and `explicit` a flag, false if missing.
+
+    As a column, `date_format` gives each row one of the `DATE_FORMATS`.
+    """
+    typed = {"release_date": _read_date(date_format)}
     if "explicit" in tracks.columns:
         typed["explicit"] = F.expr("try_cast(explicit AS BOOLEAN) IS TRUE")
     return cleaning.mark_nominal(tracks.withColumns(typed), NOMINAL_COLUMNS)
@@ -76,6 +85,7 @@ def clean_load(raw: DataFrame, date_format: str = ISO_DATE, rank_error: float |
     distinct = raw.transform(cleaning.drop_sparse_rows).transform(cleaning.drop_duplicate_rows)
     kept = materialize(distinct, "kept-rows")
     fills = cleaning.column_medians(kept, rank_error)
+    date_format = guess_date_format(raw) if date_format == GUESS else date_format
     return CleanedLoad(raw, kept, fills, finish_tracks(kept, fills, date_format))
 
 
@@ -84,15 +94,52 @@ def clean_tracks(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     return clean_load(raw, date_format).tracks
 
 
-def guess_date_format(raw: DataFrame, column: str = "release_date") -> str:
-    """The format that reads the most values of the whole column. Each distinct text is tried once."""
+def clean_parsed(parsed: DataFrame, date_format: str = ISO_DATE) -> tuple[DataFrame, DataFrame]:
+    """The cleaned tracks and the rejected records of parsed CSV files.
+
+    The rejected records travel with the others into the table of kept rows, so the files are parsed
+    once and nothing is cached.
+    """
+    origin = F.when(F.col("rejected_fields").isNotNull(), F.struct(*parsed.drop(*TRACK_COLUMNS).columns))
+    counted = parsed.groupBy(*TRACK_COLUMNS, origin.alias("rejected")).agg(F.count("*").alias("copies"))
+    rows = materialize(counted.withColumn("is_kept", F.isnull("rejected") & ~is_sparse(TRACK_COLUMNS)), "kept-rows")
+    kept = rows.where("is_kept").select(*TRACK_COLUMNS)
+    if date_format == GUESS:
+        date_format = guess_date_format(rows.where("rejected IS NULL"), weight="copies")
+    rejected = rows.where("rejected IS NOT NULL").selectExpr("inline(array_repeat(rejected, int(copies)))")
+    return finish_tracks(kept, cleaning.column_medians(kept), date_format), rejected_records(rejected)
+
+
+def clean_loads(loads: DataFrame, date_format: str = GUESS) -> DataFrame:
+    """`clean_tracks` for each `load_id` on its own, in the passes that one load would take.
 
-    def readable(date_format: str) -> Column:
-        has_shape = F.col(column).rlike(rf"\A{re.sub('[A-Za-z]', '[0-9]', re.escape(date_format))}\z")
-        return F.sum(F.when(has_shape & parse_date(column, date_format).isNotNull(), F.col("count")))
+    Every sender has their own habits, so each load gets its own medians and its own date format.
+    """
+    loads = cleaning.nan_as_null(loads.select("load_id", *TRACK_COLUMNS))
+    kept = materialize(loads.where(~is_sparse(TRACK_COLUMNS)).distinct(), "kept-rows")
+    numbers = cleaning.numeric_columns(kept.drop("load_id"))
+    medians = quantiles(melt(kept, numbers, by=["load_id"]), ["load_id", "feature_no"], {"median": 0.5})
+    fills = medians.groupBy("load_id").agg(F.expr("map_from_entries(collect_list((feature_no, median))) AS fills"))
+    filled = join_lookup(kept, fills, ["load_id"], "left").withColumns(
+        {name: F.expr(f"coalesce(double(`{name}`), fills[{no}])") for no, name in enumerate(numbers)}
+    )
+    if date_format == GUESS:
+        filled = join_lookup(filled, guess_date_formats(loads, by=["load_id"]), ["load_id"])
+        date_format = F.col("date_format")
+    return add_features(coerce_types(cleaning.fill_text(filled), date_format).select(*TRACK_COLUMNS))
+
+
+def guess_date_formats(raw: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Per group, the `date_format` that reads the most release dates. Each distinct text is tried once."""
+    texts = raw.groupBy(*by, "release_date").agg(F.sum(weight or F.lit(1)).alias("rows"))
+    votes = (F.sum(F.when(_read_date(tried).isNotNull(), F.col("rows"))) for tried in DATE_FORMATS)
+    winner = f"element_at({text_array(DATE_FORMATS)}, int(coalesce(array_position(votes, array_max(votes)), 1)))"
+    return texts.groupBy(*by).agg(F.array(*votes).alias("votes")).selectExpr(*by, f"{winner} AS date_format")
 
-    votes = raw.groupBy(column).count().agg(*map(readable, DATE_FORMATS)).first()
-    return max(zip(DATE_FORMATS, votes, strict=True), key=lambda candidate: candidate[1] or 0)[0]
+
+def guess_date_format(raw: DataFrame, weight: str | None = None) -> str:
+    """The format that reads the most release dates of a whole load."""
+    return guess_date_formats(raw, weight=weight).first().date_format
 
 
 def parse_guessed_dates(raw: DataFrame) -> DataFrame:
@@ -102,5 +149,16 @@ def parse_guessed_dates(raw: DataFrame) -> DataFrame:
         "track_id",
         F.col("release_date").alias("release_date_text"),
         F.lit(date_format).alias("date_format"),
-        parse_date("release_date", date_format).alias("release_date"),
+        _read_date(date_format).alias("release_date"),
     )
+
+
+def _read_date(date_format: str | Column) -> Column:
+    """The release date. One of the `DATE_FORMATS` is parsed only for text of just its shape."""
+    if isinstance(date_format, Column):
+        return F.coalesce(*(F.when(date_format == known, _read_date(known)) for known in DATE_FORMATS))
+    if date_format == ISO_DATE or date_format not in DATE_FORMATS:
+        return parse_date("release_date", date_format)
+    digits = {1: "[1-9][0-9]?", 2: "[0-9]{2}", 4: "[0-9]{4}"}
+    shape = re.sub(r"([A-Za-z])\1*", lambda field: digits[len(field[0])], re.escape(date_format))
+    return F.when(F.col("release_date").rlike(rf"\A{shape}\z"), parse_date("release_date", date_format))

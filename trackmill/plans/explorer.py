@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.exact import round_derived
 from trackmill.operators.correlation import correlations
 from trackmill.operators.distributions import describe
-from trackmill.operators.sampling import count_copies, draw_samples
+from trackmill.operators.sampling import count_copies, draw_samples, fetch_drawn
 from trackmill.operators.series import count_values, for_each_feature
 from trackmill.operators.skew import join_lookup
 from trackmill.plans.reporting import Range, released_in
@@ -22,8 +22,10 @@ from trackmill.workspace import materialize
 DEFAULT_GENRE_COUNT = 5
 DEFAULT_YEARS: Range = (2018, 2025)
 DEFAULT_POPULARITY: Range = (0, 100)
+DEFAULT_AXES = ("danceability", "energy")
 
-_LISTED = ("track_id", "track_name", "artist_name", "genre", "release_year", "popularity", "danceability", "energy")
+_FILTERED = ("genre", "release_year", "popularity")
+_LISTED = ("track_id", "track_name", "artist_name", *_FILTERED)
 
 
 def default_genres(tracks: DataFrame) -> list[str]:
@@ -40,9 +42,9 @@ def filter_tracks(
     return in_range.where(F.col("genre").isin(*genres)) if genres else in_range
 
 
-def list_tracks(matching: DataFrame) -> DataFrame:
+def list_tracks(matching: DataFrame, features: Sequence[str] = DEFAULT_AXES) -> DataFrame:
     """The columns that the explorer shows, with the number of all matching tracks beside each."""
-    return matching.select(*_LISTED, matching.selectExpr("count(*)").scalar().alias("match_count"))
+    return matching.select(*_LISTED, *features, matching.selectExpr("count(*)").scalar().alias("match_count"))
 
 
 def match_settings(tracks: DataFrame, settings: DataFrame) -> DataFrame:
@@ -87,13 +89,16 @@ def setting_correlations(tracks: DataFrame, settings: DataFrame) -> DataFrame:
     return found.select("setting_id", "feature_a", "feature_b", round_derived(F.col("r"), 2).alias("r"))
 
 
-def setting_samples(tracks: DataFrame, settings: DataFrame, size: int = 5000, seed: int = 42) -> DataFrame:
-    """Per setting, a repeatable random sample of its tracks for the scatter chart."""
-    pools = match_settings(count_copies(tracks.select(*_LISTED)), settings)
+def setting_samples(
+    tracks: DataFrame, settings: DataFrame, size: int = 5000, seed: int = 42, features: Sequence[str] = DEFAULT_AXES
+) -> DataFrame:
+    """Per setting, a repeatable random sample of its tracks for a scatter chart of the `features`."""
+    listed = tracks.select(*_LISTED, *dict.fromkeys(features))
+    pools = match_settings(count_copies(listed, _FILTERED), settings)
     orders = (
         match_settings(tracks, settings)
         .groupBy("setting_id")
         .agg(F.count("*").alias("pool_size"), F.lit(size).alias("sample_size"), F.lit(seed).alias("seed"))
     )
-    drawn = draw_samples(join_lookup(pools, orders, ["setting_id"]), by=["setting_id"])
-    return drawn.selectExpr("setting_id", "draw_no", "pool_size AS match_count", *_LISTED).drop("release_year")
+    drawn = fetch_drawn(draw_samples(join_lookup(pools, orders, ["setting_id"]), by=["setting_id"]), listed)
+    return drawn.selectExpr("setting_id", "draw_no", "pool_size AS match_count", *listed.columns).drop("release_year")

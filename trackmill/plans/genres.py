@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.ranking import most_frequent, number_rows, top
-from trackmill.plans.reporting import REPORT_DECIMALS, plain_means, rounded_means, track_count
+from trackmill.operators.ranking import number_rows, top
+from trackmill.plans.cells import count_tracks, plain_means
+from trackmill.plans.reporting import REPORT_DECIMALS, rounded_means, track_count
 
 
 def genre_profile(tracks: DataFrame, genre: str) -> DataFrame:
@@ -19,13 +20,14 @@ def genre_comparison(tracks: DataFrame) -> DataFrame:
 
 def top_genres(tracks: DataFrame, n: int = 10) -> DataFrame:
     """The genres with the highest unrounded mean popularity, however few their tracks."""
-    means = tracks.groupBy("genre").agg(*plain_means("popularity")).dropna()
+    means = tracks.groupBy("genre").agg(*plain_means(tracks, "popularity")).dropna()
     return top(means, n, [F.desc("avg_popularity"), "genre"])
 
 
 def largest_genres(tracks: DataFrame, k: int = 5) -> DataFrame:
     """`place` and `genre` of the `k` genres with the most tracks. Its size makes it safe to broadcast."""
-    return most_frequent(tracks, "genre", k).select("place", "genre")
+    sizes = tracks.dropna(subset="genre").groupBy("genre").agg(count_tracks(tracks).alias("size"))
+    return top(sizes, k, [F.desc("size"), "genre"]).select("place", "genre")
 
 
 def keep_largest_genres(tracks: DataFrame, k: int = 5) -> DataFrame:

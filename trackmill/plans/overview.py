@@ -7,6 +7,7 @@ from trackmill.functions.exact import HALF_EVEN, exact_mean
 from trackmill.functions.features import LEVELS, level_order
 from trackmill.operators.ranking import number_rows, sort_and_number
 from trackmill.plans.artists import top_artists_unrounded
+from trackmill.plans.cells import count_tracks
 from trackmill.plans.reporting import track_count
 from trackmill.workspace import constant_table, settle
 
@@ -45,7 +46,8 @@ def category_shares(tracks: DataFrame) -> DataFrame:
     The tiers are always all listed, from Low to High; the other categories go from large to small.
     """
     dimensions = ["genre", "popularity_tier", "energy_level"]
-    cells = tracks.groupBy(*dimensions).count().unpivot("count", dimensions, "dimension", "category").dropna()
+    sizes = tracks.groupBy(*dimensions).agg(count_tracks(tracks).alias("count"))
+    cells = sizes.unpivot("count", dimensions, "dimension", "category").dropna()
     tiers = constant_table(
         tracks.sparkSession, [("popularity_tier", tier) for tier in LEVELS], "dimension string, category string"
     )

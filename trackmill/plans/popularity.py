@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.exact import HALF_AWAY, percentage, round_half_away
-from trackmill.functions.features import LEVELS, POPULAR_FROM, level_order, popularity_cohort
+from trackmill.functions.features import LEVELS, POPULAR_FROM, derived_columns, level_order, popularity_cohort
 from trackmill.operators.correlation import correlations
 from trackmill.operators.quantiles import quantiles
 from trackmill.operators.ranking import top
-from trackmill.operators.sampling import sample_rows
 from trackmill.operators.series import tally
 from trackmill.operators.smoothing import moving_mean
-from trackmill.plans.reporting import plain_means, rounded_means, track_count
+from trackmill.plans.cells import plain_means
+from trackmill.plans.charts import CHART_SAMPLES, chart_samples
+from trackmill.plans.reporting import rounded_means, track_count
 from trackmill.schema import PREDICTORS, UNIT_FEATURES
 from trackmill.workspace import constant_table
 
@@ -37,7 +38,7 @@ def tier_distribution(tracks: DataFrame) -> DataFrame:
 def tier_feature_means(tracks: DataFrame, features: Sequence[str] = UNIT_FEATURES) -> DataFrame:
     """The features' means in each of the three tiers, null for a tier without tracks."""
     tiers = constant_table(tracks.sparkSession, enumerate(LEVELS, 1), "place int, popularity_tier string")
-    means = tracks.groupBy("popularity_tier").agg(*plain_means(*features))
+    means = tracks.groupBy("popularity_tier").agg(*plain_means(tracks, *features))
     listed = tiers.join(means, "popularity_tier", "left").select("place", *means.columns)
     return listed.orderBy("place").limit(len(LEVELS))
 
@@ -81,13 +82,18 @@ def smoothed_duration_trend(tracks: DataFrame, frame: int = 300) -> DataFrame:
 
 
 def sampled_duration_trend(
-    tracks: DataFrame, size: int = 8000, seed: int = 1, frame: int = 300, truncate: bool = False
+    tracks: DataFrame,
+    size: int = CHART_SAMPLES["duration_scatter"][0],
+    seed: int = CHART_SAMPLES["duration_scatter"][1],
+    frame: int = 300,
+    truncate: bool = False,
 ) -> DataFrame:
-    """`smoothed_duration_trend` of a random sample: few enough points to draw as a scatter chart.
+    """`smoothed_duration_trend` of the very sample that the duration scatter of `chart_samples` shows.
 
     With `truncate` the curve is cut to whole scores.
     """
-    trend = smoothed_duration_trend(sample_rows(_duration_points(tracks), size, seed), frame)
+    scatter = chart_samples(tracks, {"duration_scatter": (size, seed)})
+    trend = smoothed_duration_trend(scatter.withColumn("duration_min", derived_columns()["duration_min"]), frame)
     return trend.withColumn("smoothed", F.col("smoothed").cast("bigint")) if truncate else trend
 
 

@@ -43,8 +43,3 @@ def track_count() -> Column:
 def rounded_means(*columns: str) -> list[Column]:
     """`avg_<column>` for each column, exact in decimal and with halves away from zero."""
     return [exact_mean(name, REPORT_DECIMALS[name], HALF_AWAY).alias(f"avg_{name}") for name in columns]
-
-
-def plain_means(*columns: str) -> list[Column]:
-    """`avg_<column>` for each column, unrounded."""
-    return [F.expr(f"avg({name}) AS avg_{name}") for name in columns]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from trackmill.functions.sql import named
 from trackmill.functions.text import normalize_name
 from trackmill.operators.ranking import number_rows
+from trackmill.plans.cells import count_tracks, deviation_of, mean_of, plain_means
 from trackmill.plans.genres import keep_largest_genres, largest_genres
-from trackmill.plans.reporting import REPORT_YEARS, Range, plain_means, released_in, rounded_means, track_count
+from trackmill.plans.reporting import REPORT_YEARS, Range, released_in, rounded_means, track_count
 from trackmill.schema import AUDIO_FEATURES
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -29,19 +30,20 @@ def popularity_band(
 ) -> DataFrame:
     """Per year: mean popularity with a band of one deviation around it, and the mean of each feature."""
     yearly = released_in(tracks, years).groupBy("release_year")
+    mean, deviation = mean_of(tracks, "popularity"), deviation_of(tracks, "popularity")
     figures = yearly.agg(
-        F.expr("avg(popularity) AS avg_popularity"),
-        F.expr("stddev(popularity) AS std_popularity"),
-        F.expr("avg(popularity) - stddev(popularity) AS band_low"),
-        F.expr("avg(popularity) + stddev(popularity) AS band_high"),
-        *plain_means(*features),
+        mean.alias("avg_popularity"),
+        deviation.alias("std_popularity"),
+        (mean - deviation).alias("band_low"),
+        (mean + deviation).alias("band_high"),
+        *plain_means(tracks, *features),
     )
     return _by_year(figures, years)
 
 
 def seasonal_pivot(tracks: DataFrame, feature: str = "danceability", years: Range = REPORT_YEARS) -> DataFrame:
     """A feature's mean as a table of years by months. A month without values is null."""
-    cells = (F.expr(f"avg(IF(release_month = {no}, {feature}, NULL)) AS `{name}`") for no, name in enumerate(MONTHS, 1))
+    cells = (mean_of(tracks, feature, f"release_month = {no}").alias(name) for no, name in enumerate(MONTHS, 1))
     return _by_year(released_in(tracks, years).groupBy("release_year").agg(*cells), years)
 
 
@@ -59,7 +61,7 @@ def genre_volume_pivot(tracks: DataFrame, years: Range = REPORT_YEARS, k: int =
     names, counts = {}, {}
     for place, genre in enumerate(genres + [None] * (k - len(genres)), 1):
         names[f"genre_{place}"] = F.lit(genre).cast("string")
-        counts[f"count_{place}"] = F.sum((F.col("genre") == names[f"genre_{place}"]).cast("int"))
+        counts[f"count_{place}"] = count_tracks(tracks, F.col("genre") == names[f"genre_{place}"])
     charted = released_in(tracks, years).where(F.col("genre").isin(genres))
     return _by_year(charted.groupBy("release_year").agg(*named(names | counts)), years)
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.jobs import refresh
 from trackmill.plans import tables
+from trackmill.plans.cleaning import clean_tracks
 from trackmill.queries import duckdb_terms as duck
 from trackmill.queries.deliveries import READ_TRACK_FILES_SQL
 from trackmill.sources.csv_files import read_cleaned_csv, write_cleaned_csv
 from trackmill.sources.tables import read_catalogue, read_table
 from trackmill.sources.warehouse import Draft, Release, publish
-from trackmill.workspace import scratch_folder
+from trackmill.workspace import releasing_tables, scratch_folder
 
 
 def catalogue_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,11 +23,19 @@ def catalogue_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 CATALOGUE_REFRESH_SQL = duck.published(duck.cleaned(f"({READ_TRACK_FILES_SQL})"))
 
 
+def publish_partner_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean each sender's load with its own medians and guessed date format, and publish all together."""
+    location = output_dir or scratch_folder(spark, "catalogue")
+    refresh.refresh_from_loads(read_table(spark, data_dir, "partner_tracks"), location)
+    return Release(spark, location).read("tracks")
+
+
 def catalogue_refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: abandon a refresh halfway, run it again, and reconcile the four outputs."""
     location = output_dir or scratch_folder(spark, "catalogue")
     raw = read_table(spark, data_dir, "raw_tracks")
-    refresh.begin_refresh(Draft(spark, location), raw)
+    with releasing_tables():
+        refresh.write_tracks(Draft(spark, location), clean_tracks(raw))
     refresh.refresh(raw, location)
     return refresh.reconcile(spark, location)
 

@@ -1,13 +1,21 @@
 """Queries that write a whole report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trackmill.jobs.answers import QUESTIONS, answer
+from trackmill.jobs.dashboard import Choices, write_dashboard_report
+from trackmill.jobs.refresh import export_folder, refresh_from_files
 from trackmill.jobs.reports import write_exploration_report, write_insights_report
+from trackmill.operators.listing import list_cells
 from trackmill.queries.artists import most_consistent_artists_sql
 from trackmill.queries.cleaning import CLEAN_TRACKS_SQL
 from trackmill.queries.popularity import duration_buckets_sql, popularity_correlates_sql, sweet_spot_sql
 from trackmill.queries.trends import genre_trend_slopes_sql
+from trackmill.sources.csv_files import write_cleaned_csv
 from trackmill.sources.tables import read_catalogue, read_table
+from trackmill.sources.warehouse import Release
 from trackmill.workspace import scratch_folder
 
 
@@ -17,6 +25,40 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_exploration_report(read_catalogue(spark, data_dir), location)
 
 
+def dashboard_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the catalogue, build all four dashboard pages from the export, and list their cells."""
+    location = output_dir or scratch_folder(spark, "dashboard")
+    tracks, export = read_catalogue(spark, data_dir), export_folder(location)
+    write_cleaned_csv(tracks, export)
+    choices = Choices(
+        first_artist="Orvane Tulmesk",
+        second_artist="dj_kelbrix",
+        genres=("Jazz", "Metal"),
+        years=(2016, 2022),
+        popularity=(20, 90),
+        axes=("loudness", "tempo"),
+        trend_years=(2010, 2020),
+    )
+    release = write_dashboard_report(spark, export, location, choices, tracks.schema)
+    listed = {name: partial(release.read, name) for name in release.names if name != "explorer_samples"}
+    return list_cells(spark, listed)
+
+
+def published_queries_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh from the delivered files, ask the published tables all ten questions, and list the answers' cells."""
+    location = output_dir or scratch_folder(spark, "catalogue")
+    refresh_from_files(read_table(spark, data_dir, "track_files"), location)
+    release = Release(spark, location)
+    parameters = {
+        "top_artists": {"n": 25},
+        "genre_profile": {"genre": "Jazz"},
+        "top_danceable": {"n": 50},
+        "artist_search": {"text": "orvane"},
+    }
+    answers = {name: partial(answer, release, name, **parameters.get(name, {})) for name in QUESTIONS}
+    return list_cells(spark, answers).withColumnRenamed("table_name", "query_name")
+
+
 def insights_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From a raw load to five business findings, by way of a full refresh."""
     location = output_dir or scratch_folder(spark, "insights")

@@ -43,6 +43,7 @@ _TRACK_TYPES = {
 }
 
 RAW_TRACKS = _table(**_TRACK_TYPES)
+PARTNER_TRACKS = _table(load_id=LongType(), **_TRACK_TYPES)
 CATALOGUE_TRACKS = _table(**_TRACK_TYPES | {"release_date": DateType(), "explicit": BooleanType()})
 TRACK_UPDATES = _table(
     update_id=LongType(), changed_at=TimestampType(), received_at=TimestampType(), **_TRACK_TYPES

@@ -12,6 +12,7 @@ from trackmill.operators.cleaning import nan_as_null
 TABLES = {
     "catalogue_tracks": schema.CATALOGUE_TRACKS,
     "raw_tracks": schema.RAW_TRACKS,
+    "partner_tracks": schema.PARTNER_TRACKS,
     "track_files": schema.TRACK_FILES,
     "track_updates": schema.TRACK_UPDATES,
     "artist_requests": schema.ARTIST_REQUESTS,
