@@ -65,7 +65,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
     """Add `ids`: each whole text as the `tokenizers` library encodes it without adding special tokens.
 
     A null, empty or blank text has no ids. A special token that is written in a text gets its own id.
-    Rows are independent, so repeated rows give repeated results and no rows give none.
+    Texts and words of any length are encoded whole. Rows are independent, so repeated rows give
+    repeated results and an empty table none. Other columns stay, unless named `ids`.
     """
 
     def encode_slice(texts: pa.Array) -> Iterable:

@@ -75,6 +75,9 @@ def identify_languages(docs: DataFrame, fitted: LanguageModels, text: str = "tex
     `score` is the language's probability among those learned. A tie goes to the first label in
     sorted order. A rejected text keeps the nearest language. A text that is null or has no letter is
     `und` with score 0, and rejected. If nothing was learned, the other texts are `und` too, but kept.
+
+    A text of any length is scored whole. Rows are independent, so repeated rows give repeated results
+    and an empty table none. Other columns stay, unless named like a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
     ddl = "lang_pred string, score double, cross_entropy double, rejected boolean"

@@ -36,7 +36,8 @@ def build_index(
     """Index every usable row. The result has a row per shard of about `shard_rows`, and can be saved as it is.
 
     A row takes no part if its id is null, or its vector is null, zero or holds a null or non-finite
-    number. Repeated rows count once. Vectors of different lengths go to different shards.
+    number. Repeated rows count once. Vectors of different lengths go to different shards. Other
+    columns are ignored whatever their names, and an empty table gives an index that finds nothing.
     """
     if links < 2:
         raise ValueError("links must be at least 2.")

@@ -22,7 +22,7 @@ def cut_documents(encoded: DataFrame, end_id: int, capacity: int = 4096) -> Data
     """End each row's packed `ids` with `end_id`, and cut them into pieces of `capacity` and a rest.
 
     Gives a row per piece, with its `ids`, `start` and `length` and the document's `doc_tokens`.
-    Null or empty ids give one piece that holds only `end_id`.
+    Null or empty ids give one piece that holds only `end_id`. Other columns stay, unless named like these.
     """
     ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity))
@@ -41,6 +41,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, classes: int = 512, id_
     Needs `length`, from 0 to `capacity`, and `start`; other columns are carried along. For planning,
     lengths are rounded up to one of `classes` equal steps, which leaves half a step of padding per
     piece on average. Pieces rank by length, then id (null first) and start. Repeated rows are all packed.
+    A column named like a result is replaced, and an empty table gives no sequences.
     """
     piece = unused_name()
     stored = store(pieces.withColumn(piece, F.monotonically_increasing_id()), "pieces")

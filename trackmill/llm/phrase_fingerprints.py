@@ -30,6 +30,8 @@ def add_fingerprints(docs: DataFrame, hashes: int = SIGNATURE_HASHES, **texts: s
     A fingerprint is binary: the `hashes` smallest distinct 32-bit phrase hashes of the whole text,
     ascending and big-endian. It is shorter if the text has fewer phrases, and empty for an empty or
     null text. It depends on the text alone, so equal texts and repeated rows have equal fingerprints.
+    A text of any length is parsed whole. Other columns stay, unless named like a result, and an
+    empty table gives no rows.
     """
     texts = texts or {"fingerprint": "text"}
 

@@ -31,7 +31,9 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KIN
     calendar from 1900 to 2099; so does each pseudonym. Look-alikes and all other text stay as they
     are. Only a date may change in length. Letters outside ASCII are not permuted.
 
-    A null text stays null and lists nothing. Rows are independent, so repeated rows stay repeated.
+    A null or empty text stays so and lists nothing, and a text of any length is searched whole. Rows
+    are independent, so repeated rows stay repeated and an empty table stays empty. Other columns
+    stay, unless named `pseudonyms`.
     """
     return _rewritten(docs, Feistel(key), kinds, text)
 

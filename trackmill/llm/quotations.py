@@ -31,10 +31,11 @@ def link_replies(
 
     Returns `scope`, `order` and `role`, with `content` (the text without quotations), `message_id`,
     `reply_to`, `thread_id`, `depth` and `place`. Places count from 1 by depth and then `order`, so
-    every message comes after the one it answers. Other columns are left out.
+    every message comes after the one it answers. Other columns are left out, whatever their names.
 
     Repeated rows are one message. A null text is empty, and null scopes are one scope. A null order
-    is later than any other, and messages of equal order never answer each other.
+    is later than any other, and messages of equal order never answer each other. A text of any
+    length is compared whole, and an empty table gives no rows.
     """
     named = messages.select(scope, order, role, text).toDF("scope", "order", "role", "text")
     identified = named.withColumns({

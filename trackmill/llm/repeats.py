@@ -42,6 +42,8 @@ def remove_repeats(
 
     A null text counts as empty, and shorter texts than `min_bytes` stay whole. Every row is a
     document, whether its id is null or repeated; so a repeated row loses its text like any copy.
+    A text of any length is searched whole. Other columns stay, unless named like a result, and an
+    empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")

@@ -6,9 +6,10 @@ has an equal half. A key for each such case joins the equal bits to a fuzzy Gola
 segment that may differ. Close fingerprints are therefore sure to share a key of about 33 bits.
 """
 
+import re
 from collections.abc import Iterable
 from functools import partial
-from itertools import islice, permutations, product, repeat
+from itertools import permutations, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ _SEGMENTS = ((0, 20), (20, 22), (42, 22))
 # `free` marks the bits in which the fingerprints of a key may still differ.
 _KEY_DDL = "key long, free long, fingerprint long"
 _BLOCK_ROWS = 20_000
+# A text is hashed in stretches of whole words, few enough to be counted in 16 bits.
+_STRETCH = re.compile(rb"(?s).{1,60000}\S*")
 
 
 def add_simhash(docs: DataFrame, shingle_words: int = 3, text: str = "text") -> DataFrame:
@@ -78,7 +81,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, and links chain. Texts without words
     are one group. Rows are grouped by text alone, so a repeated id may lie in several groups. A null
-    id is never the smallest, unless its group has no other.
+    id is never the smallest, unless its group has no other. A text of any length is hashed whole,
+    other columns are ignored whatever their names, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, id_column, text)
     return grouped.select(F.col("id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))
@@ -93,7 +97,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`: that with the smallest id.
 
-    Among equal ids the content decides, so the choice is the same on every run.
+    Among equal ids the content decides, so the choice is the same on every run, and of repeated
+    rows one stays. All columns are kept as they are.
     """
     key, place = unused_name(), unused_name()
     grouped = _grouped(docs, shingle_words, max_distance, id_column, text)
@@ -123,14 +128,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_column:
 
 
 def _simhash(content: bytes, shingle_words: int) -> bytes:
-    words = content.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width)), strict=False))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    ones = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), 2**15):
-        ones += np.unpackbits(hashes[start : start + 2**15].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * ones > len(hashes)).tobytes()
+    ones, count, words = np.zeros(64, np.int64), 0, []
+    for stretch in _STRETCH.finditer(content):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        shingles = map(b" ".join, zip(*(words[start:] for start in range(shingle_words)), strict=False))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    if words and not count:
+        return xxh64_intdigest(b" ".join(words), HASH_SEED).to_bytes(8, "little")
+    return np.packbits(2 * ones > count).tobytes()
 
 
 def _mask(lowest: int, width: int) -> int:

@@ -1,6 +1,8 @@
 """The steps from raw documents to packed sequences, with the settings used in production.
 
-Each takes a session, the documents that the step before kept, and the data folder.
+Each takes a session, the documents that the step before kept, and the data folder. Every stage
+works on whole texts of any length, drops columns other than the `DOCUMENT_COLUMNS` whatever their
+names, accepts nulls in all of those, and turns an empty table into an empty one.
 """
 
 import warnings
@@ -43,18 +45,27 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the rejected documents, among them all without a letter, and fill in missing languages."""
+    """Drop the rejected documents, and fill in the missing languages of the others.
+
+    Null and empty texts, like all without a letter, are rejected. Repeated rows go or stay together.
+    """
     kept = with_languages(_documents(docs)).where("NOT rejected")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one of any repeated rows."""
+    """Keep the document with the smallest id of each group of near copies, and one of any repeated rows.
+
+    A null id comes last. Null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(_documents(docs), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out repeated passages, in whole characters. Every row stays, even if emptied; a null text stays null."""
+    """Cut out repeated passages, in whole characters, and count `n_chars` anew.
+
+    Every row stays, even if emptied, as a long repeated row is. A null text stays null.
+    """
     cut = repeats.remove_repeats(_documents(docs), REPEAT_BYTES, whole_characters=True)
     return _with_text(cut, F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
 

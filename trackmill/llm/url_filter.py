@@ -43,6 +43,8 @@ def filter_urls(
 
     A null url, or one without `://`, has an empty host and path, takes no part in the graph and is
     allowed. Null html has no links. Repeated links count once, and repeated rows are all judged.
+    A page of any length is searched whole. Other columns stay, unless named like a result, and an
+    empty table gives no rows.
     """
     located = pages.withColumns({"host": fold_ascii(_url_part(1)), "path": _url_part(2)})
     ruled = located.withColumn("rule", _longest_rule(rules))
