@@ -36,6 +36,12 @@ def shape(text: str) -> str:
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text)))
 
 
+def fails_luhn(text: str) -> bool:
+    if not re.fullmatch(r"\d{16}", text):
+        return False
+    return sum(map(int, "".join(str(2 * int(digit)) for digit in text[::2]) + text[1::2])) % 10 != 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_the_network_permutes_and_is_undone_by_its_inverse(size):
     values = range(0, size, 3)
@@ -93,7 +99,9 @@ def test_the_query_leaves_no_value_and_changes_nothing_else(spark, medium_data):
         rows = queries.pseudonymized_documents(spark, medium_data).collect()
     assert len(rows) == len(originals)
     for row in rows:
-        values = value.findall(originals[row.doc_id])
+        candidates = value.findall(originals[row.doc_id])
+        values = [found for found in candidates if not fails_luhn(found)]
+        assert all(found in row.text for found in filter(fails_luhn, candidates))
         assert row.n_replaced == len(values)
         assert not any(found in row.text for found in values)
         assert values or row.text == originals[row.doc_id]
