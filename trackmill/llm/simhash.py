@@ -8,7 +8,7 @@ segment that may differ. Close fingerprints are therefore sure to share a key of
 
 import re
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 from itertools import permutations, product, repeat
 
 import numpy as np
@@ -21,7 +21,7 @@ from trackmill.functions.sql import quoted
 from trackmill.llm.components import LINK_DDL, connected_components, stars_of
 from trackmill.llm.kernels.golay import fuzzy_keys
 from trackmill.llm.tasks import add_computed, document_key, map_blocks, map_groups, spread, store, unused_name
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import filter_by_keys, salted_join
 from trackmill.workspace import releasing_tables
 
 MAX_DISTANCE = 3
@@ -58,16 +58,15 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}.")
     verify = partial(_verified_links, max_distance=max_distance)
-    keyed, links = map_blocks(fingerprints.select("fingerprint"), _golay_keys, _KEY_DDL, _BLOCK_ROWS), None
+    keyed, links = map_blocks(fingerprints.select("fingerprint"), _golay_keys, _KEY_DDL, _BLOCK_ROWS), []
     while True:
-        shared = store(keyed.groupBy("key").count().where("count > 1"), "shared-keys")
-        members = store(salted_join(keyed, shared, ["key"]), "key-members")
-        is_crowded = F.col("count") > BUCKET_FINGERPRINTS
-        found = map_groups(members.where(~is_crowded).select("key", "fingerprint"), "key", verify, LINK_DDL, _BLOCK_ROWS)
-        links = found if links is None else links.union(found)
-        if members.where(is_crowded).isEmpty():
-            return connected_components(links)
-        keyed = map_blocks(members.where(is_crowded), _finer_keys, _KEY_DDL, _BLOCK_ROWS)
+        sizes = keyed.groupBy("key").count()
+        crowded = store(sizes.where(F.col("count") > BUCKET_FINGERPRINTS).select("key"), "crowded-keys")
+        ordinary = filter_by_keys(keyed, crowded, "left_anti").drop("free")
+        links.append(map_groups(ordinary, "key", verify, LINK_DDL, _BLOCK_ROWS))
+        if crowded.isEmpty():
+            return connected_components(reduce(DataFrame.union, links))
+        keyed = store(map_blocks(filter_by_keys(keyed, crowded), _finer_keys, _KEY_DDL, _BLOCK_ROWS), "finer-keys")
 
 
 def near_duplicate_groups(
