@@ -77,7 +77,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize and pack every row: a row per piece, with its `ids`. A null or empty text is one token."""
-    return packing.pack_pieces(document_pieces(spark, _documents(docs)), SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(document_pieces(spark, _documents(docs)), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 def document_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
