@@ -7,6 +7,7 @@ from tests.awkward import write_awkward_tables
 from trackmill import workspace
 from trackmill.operators import skew
 from trackmill.session import get_session
+from trackmill.sources import deliveries
 
 # Each example is a Spark job over a whole list of cases, so a few go a long way.
 settings.register_profile(
@@ -84,6 +85,7 @@ def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths meant for large and skewed ones."""
     monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", 1)
     monkeypatch.setattr(workspace, "CHEAP_INPUT_BYTES", 0)
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 2500)
     monkeypatch.setattr(skew, "MAX_KEY_SET_BYTES", 0)
     monkeypatch.setattr(skew, "PROBE_RATE", 1.0)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 20)

@@ -15,9 +15,11 @@ SIZE_DEPENDENT = [
     "artist_head_to_head",
     "artist_search",
     "artist_tracks",
+    "catalogue_refresh",
     "category_shares",
     "dashboard_artist_page",
     "dashboard_explorer",
+    "explorer_correlations",
     "genre_comparison",
     "genre_violins",
     "histogram_by_tier",

@@ -95,7 +95,7 @@ def clean_tracks(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
 
 
 def clean_parsed(parsed: DataFrame, date_format: str = ISO_DATE) -> tuple[DataFrame, DataFrame]:
-    """The cleaned tracks and the rejected records of parsed CSV files.
+    """The cleaned tracks of parsed CSV files, and their rejected records, each with its number of `copies`.
 
     The rejected records travel with the others into the table of kept rows, so the files are parsed
     once and nothing is cached.
@@ -106,7 +106,7 @@ def clean_parsed(parsed: DataFrame, date_format: str = ISO_DATE) -> tuple[DataFr
     kept = rows.where("is_kept").select(*TRACK_COLUMNS)
     if date_format == GUESS:
         date_format = guess_date_format(rows.where("rejected IS NULL"), weight="copies")
-    rejected = rows.where("rejected IS NOT NULL").selectExpr("inline(array_repeat(rejected, int(copies)))")
+    rejected = rows.where("rejected IS NOT NULL").select("rejected.*", "copies")
     return finish_tracks(kept, cleaning.column_medians(kept), date_format), rejected_records(rejected)
 
 

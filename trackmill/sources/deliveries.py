@@ -15,8 +15,10 @@ from trackmill.functions import csv_text
 from trackmill.functions.sql import text_array
 from trackmill.functions.text import normalized_name
 from trackmill.schema import RAW_TRACKS, TRACK_COLUMNS
+from trackmill.workspace import has_large_input
 
 RECORDS_PER_SLICE = 500
+LARGE_FILE_BYTES = 16 * 2**20
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,18 +49,16 @@ def split_files(files: DataFrame) -> DataFrame:
     """One row per record: `file_id`, `record_no` from 1, its `fields` as text and `is_accepted`.
 
     `positions` tells, for each track column, which field holds it: the leftmost of that name,
-    counted from 0, or -1. Files are cut into slices of records and the slices dealt out before
-    any field is looked at, so the work on one very large file is shared by all tasks.
+    counted from 0, or -1. A large file is cut into slices of records that are dealt out before any
+    field is looked at, so its work is shared by all tasks. The others are parsed where they lie,
+    unless the whole load is too small to keep the tasks busy that way.
     """
-    starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_SLICE})"
-    cuts = f"transform({starts}, start -> slice(lines, start, {RECORDS_PER_SLICE}))"
-    slices = (
-        files.select("file_id", csv_text.split_records("csv_text").alias("lines"))
-        # Taken beside the explosion instead, the header would have all lines copied into every slice.
-        .withColumn("header", F.get("lines", 0))
-        .selectExpr("file_id", "header", f"posexplode({cuts}) AS (slice_no, records)")
-        .repartition("file_id", "slice_no")
-    )
+    if has_large_input(files):
+        is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+        slices = _slices(files.where(is_large)).repartition("file_id", "slice_no")
+        slices = slices.union(_slices(files.where(~is_large)))
+    else:
+        slices = _slices(files).repartition("file_id", "slice_no")
     names = F.transform(csv_text.split_fields(F.col("header")), normalized_name)
     positions = f"transform({text_array(TRACK_COLUMNS)}, name -> int(array_position(names, name)) - 1)"
     return (
@@ -125,3 +125,14 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     """Where each record that is longer than its header came from, and its `fields`."""
     rejected = parsed.where("rejected_fields IS NOT NULL").drop(*TRACK_COLUMNS)
     return rejected.withColumnRenamed("rejected_fields", "fields")
+
+
+def _slices(files: DataFrame) -> DataFrame:
+    starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_SLICE})"
+    cuts = f"transform({starts}, start -> slice(lines, start, {RECORDS_PER_SLICE}))"
+    return (
+        files.select("file_id", csv_text.split_records("csv_text").alias("lines"))
+        # Taken beside the explosion instead, the header would have all lines copied into every slice.
+        .withColumn("header", F.get("lines", 0))
+        .selectExpr("file_id", "header", f"posexplode({cuts}) AS (slice_no, records)")
+    )

@@ -85,6 +85,10 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(leaves.apply(position).stats().sizeInBytes())) for position in range(leaves.size()))
 
 
+def has_large_input(df: DataFrame) -> bool:
+    return input_bytes(df) > CHEAP_INPUT_BYTES
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""
@@ -109,7 +113,7 @@ def gathered(df: DataFrame) -> DataFrame:
 def pin_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """`df` as a constant table that is safe to broadcast, or None if it has too many rows or bytes.
 
-    The bytes are counted on an executor, so a few huge rows never reach the driver.
+    The bytes are counted on an executor, so a few huge rows are never collected.
     """
     if max_rows is None:
         if df.isLocal():
@@ -137,7 +141,7 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     if df.isLocal():
         return df
     is_stored = _only_reads(df)
-    if not is_stored and input_bytes(df) > CHEAP_INPUT_BYTES:
+    if not is_stored and has_large_input(df):
         df, is_stored = materialize(df, purpose), True
     pinned = pin_if_small(df)
     if pinned is not None:
