@@ -48,7 +48,7 @@ def test_scans_and_shuffles(spark, small_data, plan_of, name, columns, pushed, s
 
 def test_a_sample_shuffles_titles_only_for_the_rows_drawn(spark, small_data, plan_of, monkeypatch):
     draws = []
-    monkeypatch.setattr(sampling, "materialize", lambda df, purpose: draws.append(df) or materialize(df, purpose))
+    monkeypatch.setattr(sampling, "settle", lambda df, purpose: draws.append(df) or materialize(df, purpose))
     samples = all_queries()["explorer_samples"](spark, small_data)
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(*draws))
     assert shuffled

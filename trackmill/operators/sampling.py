@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.sql import quoted
 from trackmill.operators.skew import filter_by_keys
-from trackmill.workspace import materialize
+from trackmill.workspace import settle
 
 
 def count_copies(df: DataFrame, pool_columns: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +53,7 @@ def draw_samples(pools: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def fetch_drawn(drawn: DataFrame, df: DataFrame) -> DataFrame:
     """Add to each draw the columns of its row in `df`, the table whose copies were counted."""
-    drawn = materialize(drawn, "draws")
+    drawn = settle(drawn, "draws")
     rows = filter_by_keys(df.select(_fingerprint(df), "*"), drawn.select("fingerprint"))
     once = rows.groupBy("fingerprint").agg(F.min(F.struct(*map(quoted, df.columns))).alias("_row"))
     return drawn.join(once, "fingerprint").select("_row.*", *drawn.drop("fingerprint").columns)

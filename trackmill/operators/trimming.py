@@ -2,7 +2,8 @@
 
 The fences creep inwards over dozens of steps, more the larger the table, so scanning it for each
 would dominate. But only rows near a fence can still go. After the first repetition the others are
-reduced to value counts, and the remaining steps run on a table a few percent of the size.
+reduced to value counts, which are exact only near the quartiles, and the remaining steps run on a
+table a few percent of the size.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.sql import quoted
+from trackmill.functions.sql import double_literal, quoted
 from trackmill.operators.outliers import Fences, find_fences, removal_steps, survives, within
-from trackmill.workspace import materialize
+from trackmill.workspace import settle
 
-# In interquartile ranges: how far the fences are expected to move in all, and a quartile in one repetition.
+# In interquartile ranges: how far the fences and the quartiles are expected to move.
 # Should they move further, that costs extra passes; the result is exact either way.
 FENCE_DRIFT = 0.3
-QUARTILE_DRIFT = 0.08
+QUARTILE_DRIFT = 0.12
 
 
 def steps_until_stable(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
@@ -36,21 +37,25 @@ def steps_until_stable(df: DataFrame, columns: Sequence[str]) -> list[Fences]:
     while idle_steps < period or len(steps) % period:
         current = current or condensed.fences_after(steps)
         step = current[steps[-period].column]
+        is_exact = condensed.resolves(step)
+        if not is_exact:
+            (step,) = removal_steps(within(df, steps), [step.column])
         steps.append(step)
         idle_steps += 1
         if step.cuts_values:
             current, idle_steps = {}, 0
-            if not condensed.keeps_core(step):
-                condensed = _condense(within(df, steps), steps[-period:])
+        if not is_exact or (step.cuts_values and not condensed.keeps_core(step)):
+            condensed, current = _condense(within(df, steps), steps[-period:]), {}
     return steps
 
 
 @dataclass(frozen=True)
 class _Condensed:
-    """Weighted rows with the same values in each column as the table that they stand for.
+    """Weighted rows with the same extremes and quartiles in each column as the table that they stand for.
 
     A row outside the `core` bounds is kept whole. The rows inside are counted column by column,
     as entries that are null in the other columns, which is right as long as none of them goes.
+    Of each stretch of values away from the quartiles, only the ends and the count are kept.
     """
 
     rows: DataFrame
@@ -58,18 +63,24 @@ class _Condensed:
 
     def fences_after(self, steps: Sequence[Fences]) -> dict[str, Fences]:
         left = self.rows.where(f"({survives(steps)}) IS NOT FALSE")
-        likely = [
-            (quartile - QUARTILE_DRIFT * step.spread, quartile + QUARTILE_DRIFT * step.spread)
-            for step in steps[-len(self.core) :]
-            for quartile in (step.q1, step.q3)
-        ]
+        likely = [near for step in steps[-len(self.core) :] for near in _near_quartiles(step)]
         return find_fences(left, list(self.core), "_weight", likely)
 
+    def resolves(self, step: Fences) -> bool:
+        """Whether the step's quartiles lie where the values are exact."""
+        (low1, high1), (low3, high3) = _near_quartiles(self.core[step.column])
+        return low1 <= step.q1 <= high1 and low3 <= step.q3 <= high3
+
     def keeps_core(self, step: Fences) -> bool:
         core = self.core[step.column]
         return step.lower_fence <= core.lower_fence <= core.upper_fence <= step.upper_fence
 
 
+def _near_quartiles(step: Fences) -> list[tuple[float, float]]:
+    drift = QUARTILE_DRIFT * step.spread
+    return [(quartile - drift, quartile + drift) for quartile in (step.q1, step.q3)]
+
+
 def _condense(df: DataFrame, latest: Sequence[Fences]) -> _Condensed:
     core = {
         step.column: replace(
@@ -84,7 +95,24 @@ def _condense(df: DataFrame, latest: Sequence[Fences]) -> _Condensed:
         cells = (f"double({quoted(name) if name in columns else 'NULL'}) AS {quoted(name)}" for name in core)
         return f"struct({', '.join(cells)})"
 
+    def bucket(step: Fences) -> list[str]:
+        """Which of the five stretches a value lies in, and the value itself where that has to be kept."""
+        value = quoted(step.column)
+        stretch = " + ".join(
+            f"int({value} >= {double_literal(low)}) + int({value} > {double_literal(high)})"
+            for low, high in _near_quartiles(step)
+        )
+        return [stretch, f"IF(_in_core AND ({stretch}) % 2 = 0, NULL, {value})"]
+
+    def end(extreme: str, weight: str) -> str:
+        cells = (f"{extreme}({quoted(name)}) AS {quoted(name)}" for name in core)
+        return f"struct({', '.join(cells)}, {weight} AS _weight)"
+
     apart, whole = ", ".join(map(entry, core)), entry(*core)
-    entries = df.selectExpr(f"inline(IF({survives(list(core.values()))}, array({apart}), array({whole})))")
-    counted = entries.groupBy(*map(quoted, core)).agg(F.expr("count(*) AS _weight"))
-    return _Condensed(materialize(counted, "condensed-rows"), core)
+    counted = (
+        df.withColumn("_in_core", F.expr(survives(list(core.values()))))
+        .selectExpr("_in_core", f"inline(IF(_in_core, array({apart}), array({whole})))")
+        .groupBy(*(F.expr(key) for step in latest for key in bucket(step)))
+        .agg(F.expr(f"array({end('min', '1L')}, {end('max', 'count(*) - 1')}) AS ends"))
+    )
+    return _Condensed(settle(counted.selectExpr("inline(ends)").where("_weight > 0"), "condensed-rows"), core)

@@ -16,7 +16,7 @@ from trackmill.operators.skew import join_lookup
 from trackmill.plans.artists import popularity_spread
 from trackmill.plans.cells import condense, count_tracks
 from trackmill.plans.genres import largest_genres
-from trackmill.schema import AUDIO_FEATURES, PREDICTORS
+from trackmill.schema import AUDIO_FEATURES
 from trackmill.workspace import constant_table, materialize, settle
 
 # The bins of each histogram.
@@ -38,11 +38,11 @@ _BOX_FIGURES = ("q1", "median", "q3", "whisker_low", "whisker_high")
 
 def shared_tally(tracks: DataFrame) -> DataFrame:
     """Value counts that can stand in for the tracks in the histograms, boxes, tier densities and violins."""
-    features = ("popularity", *PREDICTORS)
-    values = melt(tracks, features, by=["popularity_tier", "genre"])
-    # Only the violins are by genre, and they show only popularity.
+    features = ("popularity", *PAIR_PLOT_FEATURES, "loudness", "duration_min")
+    # Only popularity is charted by genre, and only the pair plot's features by tier.
     genre = F.expr("IF(feature_no = 0, genre, NULL) AS genre")
-    groups = values.groupBy("popularity_tier", genre, "feature_no", "value")
+    tier = F.expr(f"IF(feature_no BETWEEN 1 AND {len(PAIR_PLOT_FEATURES)}, popularity_tier, NULL) AS popularity_tier")
+    groups = melt(tracks, features, by=["popularity_tier", "genre"]).groupBy(tier, genre, "feature_no", "value")
     return name_features(groups.agg(F.expr("count(*) AS weight")), features)
 
 
