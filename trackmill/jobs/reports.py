@@ -13,7 +13,7 @@ from trackmill.plans import artists, charts, genres, overview, popularity, trend
 from trackmill.plans.cells import condense
 from trackmill.plans.insights import findings
 from trackmill.sources.warehouse import Draft, Release, publish
-from trackmill.workspace import concurrently, constant_table, releasing_tables, settle
+from trackmill.workspace import concurrently, constant_table, materialize, releasing_tables, settle
 
 
 def write_report(spark: SparkSession, location: str, tables: Mapping[str, Callable[[], DataFrame]]) -> Release:
@@ -32,7 +32,9 @@ def write_exploration_report(tracks: DataFrame, location: str) -> DataFrame:
     """
     spark = tracks.sparkSession
     cells, values = concurrently(
-        spark, lambda: settle(condense(tracks), "cells"), lambda: settle(charts.shared_tally(tracks), "tally")
+        spark,
+        lambda: settle(condense(tracks), "cells"),
+        lambda: materialize(charts.shared_tally(tracks), "tally", partition_by=["feature"]),
     )
     tables = {
         "chart_samples": lambda: charts.chart_samples(tracks, cells=cells),

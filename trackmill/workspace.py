@@ -64,7 +64,9 @@ def releasing_tables() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(df: DataFrame, purpose: str, keep: bool = False, **parquet_options: str) -> DataFrame:
+def materialize(
+    df: DataFrame, purpose: str, keep: bool = False, partition_by: Sequence[str] = (), **parquet_options: str
+) -> DataFrame:
     """Compute `df` once into a Parquet table, so later passes read only the columns they need.
 
     The table lasts as long as the innermost `releasing_tables` block, or with `keep` as long as
@@ -75,7 +77,7 @@ def materialize(df: DataFrame, purpose: str, keep: bool = False, **parquet_optio
     blocks = _open_blocks.get()[: -1 if keep else None]
     if blocks:
         blocks[-1].append(folder)
-    df.write.options(**parquet_options).parquet(f"{folder.path}/rows")
+    df.write.options(**parquet_options).parquet(f"{folder.path}/rows", partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
 
 
