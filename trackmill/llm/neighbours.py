@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.llm.kernels.hnsw import build_graph, search_graph
-from trackmill.llm.tasks import map_groups, ship_library, store
+from trackmill.llm.tasks import map_groups, prepare_workers, store
 from trackmill.operators.skew import join_lookup
 
 QUERY_BLOCK_ROWS = 50_000
@@ -63,7 +63,7 @@ def nearest_neighbours(
     Queries are usable as in `build_index`, and meet only vectors of their own length. Different
     queries with one id are ranked together.
     """
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     asked = _dealt(_usable(queries, id_column, vector), QUERY_BLOCK_ROWS)
     blocks = asked.groupBy("dimension").agg(F.collect_set("part").alias("part"))
     shards = index.groupBy("dimension").agg(F.min("shard").alias("first"), F.max("shard").alias("last"))

@@ -25,6 +25,7 @@ SLICE_BYTES = 4 * 2**20
 Batches = Iterator[pa.RecordBatch]
 
 _REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _applications_with_library: set[str] = set()
 
 
@@ -57,8 +58,13 @@ def ship_file(spark: SparkSession, content: bytes, suffix: str) -> str:
     return path.rpartition("/")[2]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed. Happens once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library without having it installed, and keep their batches small.
+
+    Spark's own batches of 64 MB are held several times over by each task. A size that the session has chosen stays.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     context = spark.sparkContext
     if context.applicationId in _applications_with_library:
         return
@@ -75,7 +81,7 @@ def add_computed(df: DataFrame, compute: Callable[..., Iterable], inputs: list[s
 
     The first input is text or binary, and `compute` gets about `SLICE_BYTES` of it per call.
     """
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)
 
@@ -129,7 +135,7 @@ def map_groups(
 
 
 def _map_pieces(df: DataFrame, cut: Callable[[Batches], Iterator], compute: Callable, ddl: str) -> DataFrame:
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(ddl))
     return df.mapInArrow(lambda batches: (_record_batch(compute(piece), fields) for piece in cut(batches)), ddl)
 
