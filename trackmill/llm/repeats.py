@@ -103,9 +103,13 @@ def _fragments(texts: pa.Array, documents: pa.Array, origins: pa.Array, window:
     anchors, rows, starts, stops = cut_fragments(content, offsets, window, anchor_length)
     pieces = map(content.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist()))
     digests = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
+    # Periodic text gives one fragment again and again. Two rows tell that; the second stretches over the rest.
+    again = np.r_[False, (digests[1:] == digests[:-1]) & (rows[1:] == rows[:-1])][: len(rows)]
+    kept = np.flatnonzero(~(again & np.roll(again, 1)))
+    rows, stops = rows[kept], stops[np.append(kept, len(stops))[1:] - 1]
     origins = origins.to_numpy()[rows]
     shift = origins - offsets[rows]
-    return anchors, digests, documents.take(rows), starts + shift, stops + shift, origins
+    return anchors[kept], digests[kept], documents.take(rows), starts[kept] + shift, stops + shift, origins
 
 
 def _copy_fragments(texts: pa.Array, documents: pa.Array, origins: pa.Array, wanted: pa.Array) -> Iterable:
