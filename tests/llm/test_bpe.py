@@ -13,6 +13,7 @@ from tests.llm.corpus import documents, prose
 from trackmill.llm import bpe, queries
 from trackmill.llm.kernels.ragged import flat_bytes
 from trackmill.llm.kernels.transducer import Transducer, compile_transducer
+from trackmill.llm.kernels.word_bpe import WordBpe
 from trackmill.workspace import constant_table
 
 ODD_TEXTS = [
@@ -68,6 +69,15 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, library_toke
     )
 
 
+def test_short_words_of_every_length_and_mixture_get_the_ids_of_the_library(tmp_path, library_tokenizer):
+    draw = random.Random(2)
+    alphabets = ["a", "ab", "etaoinsh", "aéÿŸя漢", "a1.-É×…", "!?"]
+    texts = ["".join(draw.choices(letters, k=length)) for letters in alphabets * 5 for length in range(70)]
+    vocabulary = WordBpe(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes())
+    found = vocabulary.encode(pa.array(texts), transducer_of({b"unused": (0,)}, tmp_path)).to_pylist()
+    assert found == [packed(library_tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_words_are_counted_over_all_rows(spark):
     docs = documents(spark, [(1, "It's IT, it"), (1, "it"), (2, None)])
     assert_same_rows(bpe.count_words(docs, bpe.load_tokenizer(spark)), [("it", 4), ("'s", 1), (",", 1)])

@@ -1,6 +1,7 @@
 """Exact byte-pair merging: a word's adjacent pair of lowest rank is merged first, the leftmost of equals."""
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,30 +20,45 @@ class Merges:
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the non-empty words that lie between `offsets`. Returns their ids and the new offsets."""
         lengths = np.diff(offsets)
-        words = np.repeat(np.arange(len(lengths)), lengths)
-        short = (lengths <= _LONGEST_IN_STEP)[words]
-        done = [(words[:0], symbols[:0]), *self._in_step(words[short], symbols[short])]
+        done = [(lengths[:0], symbols[:0]), *self._in_step(symbols.astype(np.int32), offsets)]
         for word in np.flatnonzero(lengths > _LONGEST_IN_STEP):
             ids = self._by_heap(symbols[offsets[word] : offsets[word + 1]].tolist())
             done.append((np.full(len(ids), word), np.array(ids)))
         words, ids = map(np.concatenate, zip(*done, strict=True))
         return ids[words.argsort(kind="stable")], np.r_[0, np.bincount(words, minlength=len(lengths)).cumsum()]
 
-    def _in_step(self, words: np.ndarray, symbols: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        done, no_rule = [], len(self._merged)
-        while len(symbols):
-            starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
-            ranks = self._pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
-            ranks[ranks < 0] = ranks[starts - 1] = no_rule
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
-            merging = best >> 32 < no_rule
-            places = best[merging] & 0xFFFFFFFF
-            symbols[places] = self._merged[best[merging] >> 32]
-            going_on = np.repeat(merging, np.diff(starts, append=len(symbols)))
-            done.append((words[~going_on], symbols[~going_on]))
-            going_on[places + 1] = False
-            words, symbols = words[going_on], symbols[going_on]
-        return done
+    def _in_step(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the short words side by side, as the columns of a matrix that loses a row with each merge.
+
+        A word joins when the matrix is down to its length, and leaves when no rule fits it. Beside each
+        symbol lies the rank of its pair with the next, so a merge looks up only the two pairs that it makes.
+        """
+        lengths, no_rule = np.diff(offsets), len(self._merged)
+        first_ranks = self._ranks(symbols, np.roll(symbols, -1))
+        longest = int(lengths[lengths <= _LONGEST_IN_STEP].max(initial=0))
+        words, (held, ranks) = np.empty(0, np.int64), np.empty((2, longest, 0), np.int32)
+        for length in range(longest, 0, -1):
+            rows, joining = np.arange(length, dtype=np.int32)[:, None], np.flatnonzero(lengths == length)
+            words, places = np.concatenate([words, joining]), offsets[joining] + rows
+            held, ranks = np.hstack([held, symbols.take(places)]), np.hstack([ranks, first_ranks.take(places)])
+            ranks[-1] = no_rule
+            best = (ranks * _LONGEST_IN_STEP + rows).min(axis=0)
+            finished = best >= no_rule * _LONGEST_IN_STEP
+            yield np.repeat(words[finished], length), held[:, finished].T.ravel()
+
+            words, held, ranks, best = (array.compress(~finished, axis=-1) for array in (words, held, ranks, best))
+            (rank, row), column = np.divmod(best, _LONGEST_IN_STEP), np.arange(len(words))
+            moving_up = rows[:-1] > row
+            held, ranks = (matrix[:-1] + np.diff(matrix, axis=0) * moving_up for matrix in (held, ranks))
+            held[row, column] = merged = self._merged[rank]
+            # At either end of a word these wrap around into the last row, which is cleared before it is read.
+            ranks[row - 1, column] = self._ranks(held[row - 1, column], merged)
+            ranks[row, column] = self._ranks(merged, held[row + 1 - len(held), column])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's rule. A pair without one ranks after all rules."""
+        found = self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
+        return np.where(found < 0, len(self._merged), found).astype(np.int32)
 
     def _by_heap(self, symbols: list[int]) -> list[int]:
         """The symbols form a linked list, in which -1 marks the end and those that were merged away."""

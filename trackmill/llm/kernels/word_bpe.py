@@ -25,8 +25,10 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Characters on whose class, case and composition all versions of Unicode agree.
-_PLAIN = r"^[!-~\x{C0}-\x{12F}\x{131}-\x{17F}\x{410}-\x{44F}\x{2010}-\x{2027}\x{4E00}-\x{9FA5}]*$"
+# Characters on whose class, case and composition all versions of Unicode agree. The apostrophe is
+# left out, because the word that it belongs to depends on what follows.
+_PLAIN = r"^[!-&(-~\x{C0}-\x{12F}\x{131}-\x{17F}\x{410}-\x{44F}\x{2010}-\x{2027}\x{4E00}-\x{9FA5}]*$"
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(0x9FA5 + 1)])
 
 
 class WordBpe:
@@ -84,14 +86,10 @@ class WordBpe:
     def _words_of(self, chunks: pa.Array) -> pa.ListArray:
         """Plain chunks are split all at once, and the others by the library's own Unicode tables."""
         plain = pc.and_not(pc.match_substring_regex(chunks, _PLAIN), pc.match_substring_regex(chunks, self._special))
-        lines, _ = flat_bytes(pc.binary_join_element_wise(chunks.filter(plain).cast(pa.string()), "\n", ""))
-        found = pa.array(regex.findall(_WORD + "|\n", lines.tobytes().decode().lower()), pa.string())
-        is_end = pc.equal(found, "\n")
-        ends = np.flatnonzero(is_end)
-        plain_words = pa.ListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], found.filter(pc.invert(is_end)))
+        plain_words = _split_plain(chunks.filter(plain))
         others = [self._words_of_any(chunk) for chunk in chunks.filter(pc.invert(plain)).to_pylist()]
         plain = plain.to_numpy(zero_copy_only=False)
-        places = np.where(plain, plain.cumsum(), len(ends) + (~plain).cumsum()) - 1
+        places = np.where(plain, plain.cumsum(), len(plain_words) + (~plain).cumsum()) - 1
         return pa.concat_arrays([plain_words, pa.array(others, plain_words.type)]).take(places)
 
     def _words_of_any(self, chunk: str) -> list[str]:
@@ -104,6 +102,20 @@ class WordBpe:
         return words
 
 
+def _split_plain(chunks: pa.Array) -> pa.ListArray:
+    """The lower-cased words of plain chunks: runs of letters, single digits and runs of other characters."""
+    content, offsets = flat_bytes(pc.utf8_lower(chunks))
+    codes = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), "<u4")
+    letter, digit = _IS_LETTER.take(codes), (codes >= ord("0")) & (codes <= ord("9"))
+    changes = np.flatnonzero((letter[1:] != letter[:-1]) | digit[1:] | digit[:-1]) + 1
+    character_starts = np.flatnonzero(content >> 6 != 2)
+    is_edge = np.zeros(len(content) + 1, bool)
+    is_edge[offsets] = is_edge[character_starts[changes]] = True
+    edges = np.flatnonzero(is_edge).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(edges.searchsorted(offsets), words)
+
+
 def _concatenated(lists: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Encode each distinct item once, and join the results of each list."""
     items = lists.flatten().dictionary_encode()
