@@ -42,5 +42,13 @@ def test_repeated_rows_stay_and_have_one_fingerprint(spark):
     assert_same_rows(printed.groupBy("fingerprint").count().selectExpr("length(fingerprint)", "count"), [(512, 3)])
 
 
+def test_versions_of_a_text_get_together_the_fingerprints_that_they_get_alone(spark):
+    text = prose(3, 30, "cc")
+    versions = [(text, text[:kept] + "👩" * (kept % 3), text[: kept + 2] or None) for kept in range(len(text) + 1)]
+    table = add_fingerprints(cluttered(spark, versions, "a string, b string, c string"), of_a="a", of_b="b", of_c="c")
+    for name in "abc":
+        assert add_fingerprints(table, alone=name).where(f"alone <=> of_{name}").count() == len(versions)
+
+
 def test_no_rows_give_none(spark):
     assert likeness(spark, []) == []

@@ -5,7 +5,8 @@ fingerprint is the smallest hashes of that phrase set, from which the Jaccard si
 is estimated. See Raff and Nicholas, "An alternative to NCD for large sequences", 2017.
 """
 
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
@@ -32,11 +33,14 @@ def add_fingerprints(docs: DataFrame, hashes: int = SIGNATURE_HASHES, **texts: s
     null text. It depends on the text alone, so equal texts and repeated rows have equal fingerprints.
     A text of any length is parsed whole. Other columns stay, unless named like a result, and an
     empty table gives no rows.
+
+    Versions of a text are best given in one call: the beginning that a row's texts share is parsed once.
     """
     texts = texts or {"fingerprint": "text"}
 
     def fingerprint_slice(*columns: pa.Array) -> Iterable:
-        return ([_signature(text, hashes) for text in column.fill_null("").to_pylist()] for column in columns)
+        rows = zip(*(column.fill_null("").to_pylist() for column in columns), strict=True)
+        return zip(*(_signatures(row, hashes) for row in rows), strict=True)
 
     return add_computed(docs, fingerprint_slice, list(texts.values()), _ddl(texts, "binary"))
 
@@ -59,23 +63,47 @@ def add_likeness(pairs: DataFrame, hashes: int = SIGNATURE_HASHES, **compared: t
 
 def parse_phrases(text: str) -> set[str]:
     phrases: set[str] = set()
+    _add_phrases(phrases, text)
+    return phrases
+
+
+def _add_phrases(phrases: set[str], text: str) -> str:
+    """Go on parsing with the dictionary `phrases`. Returns the end of the text that is no new phrase yet."""
     phrase = ""
     for character in text:
         phrase += character
         if phrase not in phrases:
             phrases.add(phrase)
             phrase = ""
-    return phrases
-
-
-def _signature(text: str, hashes: int) -> bytes:
-    smallest = np.empty(0, np.uint32)
-    for start in range(0, len(text), DICTIONARY_CHARS):
-        phrases = parse_phrases(text[start : start + DICTIONARY_CHARS])
-        found = np.fromiter(map(xxh32_intdigest, map(str.encode, phrases)), np.uint32, len(phrases))
-        merged = np.sort(np.concatenate([smallest, found]))
-        smallest = np.concatenate([merged[:1], merged[1:][merged[1:] != merged[:-1]]])[:hashes]
-    return smallest.astype(_HASH).tobytes()
+    return phrase
+
+
+def _signatures(texts: Sequence[str], hashes: int) -> list[bytes]:
+    smallest = [np.empty(0, np.uint32)] * len(texts)
+    for start in range(0, max(map(len, texts)), DICTIONARY_CHARS):
+        stretches = [text[start : start + DICTIONARY_CHARS] for text in texts]
+        shared, common = _shared_length(stretches), set()
+        unfinished = _add_phrases(common, stretches[0][:shared])
+        common_hashes = _hashed(common)
+        for number, stretch in enumerate(stretches):
+            found = [smallest[number], common_hashes]
+            if len(stretch) > shared:
+                phrases = common.copy()
+                _add_phrases(phrases, unfinished + stretch[shared:])
+                found.append(_hashed(phrases - common))
+            merged = np.sort(np.concatenate(found))
+            smallest[number] = np.concatenate([merged[:1], merged[1:][merged[1:] != merged[:-1]]])[:hashes]
+    return [signature.astype(_HASH).tobytes() for signature in smallest]
+
+
+def _shared_length(texts: Sequence[str]) -> int:
+    """How many characters all texts begin with. The first and last in sorted order part soonest."""
+    first, last = min(texts), max(texts)
+    return bisect_left(range(len(first)), True, key=lambda at: not last.startswith(first[: at + 1]))
+
+
+def _hashed(phrases: set[str]) -> np.ndarray:
+    return np.fromiter(map(xxh32_intdigest, map(str.encode, phrases)), np.uint32, len(phrases))
 
 
 def _likeness(left: bytes, right: bytes, hashes: int) -> float:
