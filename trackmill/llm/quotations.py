@@ -11,11 +11,16 @@ from trackmill.operators.ranking import sort_and_number
 from trackmill.operators.skew import salted_join
 from trackmill.workspace import releasing_tables
 
-_MARKERS = r"^[ \t>]*"
 # A line such as "On Monday, Ann wrote:" just above a quotation belongs to that quotation.
-_ATTRIBUTION = r"(?md)^.{0,200}\b(?:wrote|writes|said|schrieb|escribió|a écrit) ?:[ \t]*\n(?=\n?[ \t]*>)"
+# Its last character is looked at first, which spares nearly all lines the search for the verb.
+_ATTRIBUTION = (
+    r"(?md)^(?=.*+(?<=[: \t]))"
+    r".{0,200}\b(?:wrote|writes|said|schrieb|escribió|a écrit) ?:[ \t]*\n(?=\n?[ \t]*>)"
+)
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*\n*+"
-_SENTENCE_END = r"(?<=[.!?。！？])"
+# In a text without blanks: a run of lines that have the same markers and something after them.
+_PARAGRAPH = r"(?md)^(>*+).++(?:\n\1[^>\n].*+)*+"
+_SENTENCE_ENDS = ".!?。！？"
 
 
 def link_replies(
@@ -38,14 +43,18 @@ def link_replies(
     length is compared whole, and an empty table gives no rows.
     """
     named = messages.select(scope, order, role, text).toDF("scope", "order", "role", "text")
+    body = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     identified = named.withColumns({
-        "message_id": F.md5(F.to_json(F.struct("*"))),
-        "text": F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"), _ATTRIBUTION, ""),
+        "message_id": F.unhex(F.md5(F.concat_ws(":", F.to_json(F.struct("scope", "order", "role")), "text"))),
+        "text": F.regexp_replace(body, _ATTRIBUTION, ""),
         "sent": F.struct(F.col("order").isNull().alias("unknown"), "order"),
     })
-    distinct = store(identified.distinct(), "messages")
+    # Quotations are most of a long thread, so they are reduced to hashes before anything is shuffled or stored.
+    content = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n"))
+    parsed = identified.withColumns({"paragraphs": _paragraphs(F.col("text")), "text": content})
+    distinct = store(parsed.distinct(), "messages")
     with releasing_tables():
-        parents = store(_quoted_messages(store(_passages(distinct), "passages")), "parents")
+        parents = store(_quoted_messages(_passages(distinct)), "parents")
         threaded = (
             distinct.select("message_id", "sent")
             .join(parents, "message_id", "left")
@@ -54,9 +63,8 @@ def link_replies(
         )
         placed = sort_and_number(store(threaded, "threads"), ["depth", "sent", "message_id"], by=["thread_id"])
         placed = store(placed.drop("sent"), "places", keep=True)
-    content = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n"))
     links = ("message_id", "reply_to", "thread_id", "depth", "place")
-    linked = distinct.withColumn("text", content).join(placed, "message_id")
+    linked = distinct.join(placed, "message_id").withColumns({name: F.lower(F.hex(name)) for name in links[:3]})
     return linked.select("scope", "order", "role", "text", *links).toDF(scope, order, role, "content", *links)
 
 
@@ -79,35 +87,27 @@ def format_conversations(
     return threads.withColumns({"n_messages": F.size("messages"), "chat": chat})
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """A row per distinct sentence of each paragraph, with its quotation `level`, 0 for the writer's own."""
+def _paragraphs(text: Column) -> Column:
+    """Each paragraph's quotation `level`, 0 for the writer's own, and the hashes of its distinct `sentences`."""
 
-    def level(line: Column) -> Column:
-        return F.length(F.translate(F.regexp_extract(line, _MARKERS, 0), " \t", ""))
+    def hashed(sentence: Column) -> Column:
+        return F.struct(F.xxhash64(sentence).alias("passage"), F.length(sentence).alias("chars"))
 
-    def unwrapped(line: Column, above: Column) -> Column:
-        """A line goes on from the one above, unless it is blank or of another level: then a paragraph starts."""
-        words = F.regexp_replace(line, _MARKERS, "")
-        goes_on = (level(line) == level(above)) & (words != "")
-        return F.concat(F.when(goes_on, " ").otherwise(F.format_string("\n%d ", level(line))), words)
+    def parsed(paragraph: Column) -> Column:
+        level = F.length(F.regexp_extract(paragraph, "^>*", 0))
+        normalised = F.regexp_replace(paragraph, rf"[^\p{{L}}\p{{N}}{_SENTENCE_ENDS}]+", "")
+        sentences = F.array_remove(F.array_distinct(F.split(normalised, f"[{_SENTENCE_ENDS}]")), "")
+        return F.struct(level.alias("level"), F.transform(sentences, hashed).alias("sentences"))
 
-    def normalised(sentence: Column) -> Column:
-        return F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", "")
+    without_blanks = F.replace(F.replace(F.lower(text), F.lit(" ")), F.lit("\t"))
+    return F.transform(F.regexp_extract_all(without_blanks, F.lit(_PARAGRAPH), 0), parsed)
 
-    lines = F.split("text", "\n")
-    paragraphs = F.split(F.array_join(F.zip_with(lines, F.array_prepend(lines, F.lit(None)), unwrapped), ""), "\n")
-    sentences = F.split(F.regexp_replace("paragraph", r"^\d+ ", ""), _SENTENCE_END)
-    return (
-        messages.select("scope", "message_id", "sent", F.explode(F.array_remove(paragraphs, "")).alias("paragraph"))
-        .withColumn("level", F.substring_index("paragraph", " ", 1).cast("int"))
-        .withColumn("sentence", F.explode(F.array_remove(F.array_distinct(F.transform(sentences, normalised)), "")))
-        .select(
-            F.xxhash64("scope").alias("scope"),
-            F.xxhash64("sentence").alias("passage"),
-            F.length("sentence").alias("chars"),
-            *("level", "message_id", "sent"),
-        )
-    )
+
+def _passages(messages: DataFrame) -> DataFrame:
+    """A row per distinct sentence of each paragraph."""
+    message = ("scope", "message_id", "sent")
+    paragraphs = messages.withColumn("scope", F.xxhash64("scope")).select(*message, F.inline("paragraphs"))
+    return paragraphs.select(*message, "level", F.inline("sentences"))
 
 
 def _quoted_messages(passages: DataFrame) -> DataFrame:
