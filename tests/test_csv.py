@@ -33,6 +33,10 @@ def test_splitting_undoes_the_standard_csv_writer(spark, records):
         deliveries.split_files(files(spark, *texts)).drop("positions"),
         [(file_id, no, fields, len(fields) <= 3) for file_id in (0, 1) for no, fields in enumerate(records, 1)],
     )
+    assert_same_rows(
+        deliveries.overlong_records(files(spark, *texts, "", "a,b")),
+        [(file_id, no, fields) for file_id in (0, 1) for no, fields in enumerate(records, 1) if len(fields) > 3],
+    )
 
 
 def test_each_file_is_read_by_its_own_header(spark, location):

@@ -8,17 +8,16 @@ from trackmill.plans.cleaning import clean_load
 from trackmill.sources import deliveries
 from trackmill.sources.csv_files import write_cleaned_csv
 from trackmill.sources.warehouse import Release, publish
-from trackmill.workspace import cached, concurrently, gathered
+from trackmill.workspace import concurrently, gathered
 
 
 def load_files(files: DataFrame, location: str) -> Release:
-    """Parse delivered CSV files once, and publish `raw_tracks` and `rejected_records`."""
-    with cached(deliveries.parse_files(files)) as parsed:
-        return publish(
-            location,
-            raw_tracks=deliveries.accepted_records(parsed),
-            rejected_records=gathered(deliveries.rejected_records(parsed)),
-        )
+    """Parse delivered CSV files straight into the published tables `raw_tracks` and `rejected_records`."""
+    return publish(
+        location,
+        raw_tracks=deliveries.accepted_records(deliveries.parse_files(files)),
+        rejected_records=gathered(deliveries.overlong_records(files)),
+    )
 
 
 def validate_load(raw: DataFrame, location: str) -> Release:

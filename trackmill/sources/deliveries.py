@@ -67,7 +67,7 @@ def split_files(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.transform("records", csv_text.split_fields)).alias("offset", "fields"))
         .selectExpr(
             "file_id",
-            f"slice_no * {RECORDS_PER_SLICE}L + offset + 1 AS record_no",
+            _record_number(),
             "fields",
             "positions",
             "size(fields) <= width AS is_accepted",
@@ -127,6 +127,27 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return rejected.withColumnRenamed("rejected_fields", "fields")
 
 
+def overlong_records(files: DataFrame) -> DataFrame:
+    """The `rejected_records` of some files from a light pass of their own, so that no parsed load is held.
+
+    Nothing is shuffled or typed, and a record is split only if it has commas enough to be too long.
+    """
+    commas = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(",")))
+    return (
+        _slices(files)
+        .withColumn("width", F.size(csv_text.split_fields(F.col("header"))))
+        .selectExpr("file_id", "slice_no", "width", "posexplode(records) AS (offset, record)")
+        .where(commas >= F.col("width"))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .where("size(fields) > width")
+        .selectExpr("file_id", _record_number(), "fields")
+    )
+
+
+def _record_number() -> str:
+    return f"slice_no * {RECORDS_PER_SLICE}L + offset + 1 AS record_no"
+
+
 def _slices(files: DataFrame) -> DataFrame:
     starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_SLICE})"
     cuts = f"transform({starts}, start -> slice(lines, start, {RECORDS_PER_SLICE}))"

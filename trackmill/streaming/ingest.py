@@ -10,7 +10,7 @@ from trackmill.functions.missing import missing_cells
 from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources import deliveries
 from trackmill.streaming.running import append_batch, read_appended, resumable
-from trackmill.workspace import cached, concurrently, gathered
+from trackmill.workspace import concurrently, gathered
 
 
 def ingest_files(files: DataFrame, location: str) -> DataStreamWriter:
@@ -18,12 +18,11 @@ def ingest_files(files: DataFrame, location: str) -> DataStreamWriter:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         append = partial(append_batch, location=location, batch_id=batch_id)
-        with cached(deliveries.parse_files(batch)) as parsed:
-            concurrently(
-                batch.sparkSession,
-                lambda: append(deliveries.accepted_records(parsed), name="raw_tracks"),
-                lambda: append(gathered(deliveries.rejected_records(parsed)), name="rejected_records"),
-            )
+        concurrently(
+            batch.sparkSession,
+            lambda: append(deliveries.accepted_records(deliveries.parse_files(batch)), name="raw_tracks"),
+            lambda: append(gathered(deliveries.overlong_records(batch)), name="rejected_records"),
+        )
         append(batch.drop("csv_text"), name="loaded_files")
 
     return resumable(files, location).foreachBatch(load)
