@@ -63,10 +63,9 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, library_toke
     docs = documents(spark, rows)
     tokenizer = bpe.with_frequent_words(bpe.load_tokenizer(spark), docs, lexicon_words)
     encoded = [(doc_id, library_tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
-    assert_same_rows(
-        bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select("doc_id", "ids", "decoded"),
-        [(doc_id, packed(ids), library_tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded],
-    )
+    expected = [(no, packed(ids), library_tokenizer.decode(ids, skip_special_tokens=False)) for no, ids in encoded]
+    for found in (bpe.decode(bpe.encode(docs, tokenizer), tokenizer), bpe.round_trip(docs, tokenizer)):
+        assert_same_rows(found.select("doc_id", "ids", "decoded"), expected)
 
 
 def test_short_words_of_every_length_and_mixture_get_the_ids_of_the_library(tmp_path, library_tokenizer):
@@ -92,8 +91,8 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 def test_a_table_without_words_is_encoded(spark, rows):
     docs = documents(spark, rows)
     tokenizer = bpe.with_frequent_words(bpe.load_tokenizer(spark), docs)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    assert_same_rows(decoded.select("ids", "decoded"), [(b"", "")] * len(rows))
+    for decoded in (bpe.decode(bpe.encode(docs, tokenizer), tokenizer), bpe.round_trip(docs, tokenizer)):
+        assert_same_rows(decoded.select("ids", "decoded"), [(b"", "")] * len(rows))
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):

@@ -85,6 +85,17 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFr
     )
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """Add both `ids` and `decoded`, as `encode` and then `decode` do, with one Python worker per task and not two."""
+
+    def both_ways(texts: pa.Array) -> Iterable:
+        vocabulary = _vocabulary(tokenizer.vocabulary_file)
+        ids = vocabulary.encode(texts, _lexicon(tokenizer.lexicon_file))
+        return ids, vocabulary.decode(ids)
+
+    return add_computed(docs, both_ways, [text], "ids binary, decoded string")
+
+
 def token_count(ids: Column | str) -> Column:
     return (F.length(ids) / ID_BYTES).cast("long")
 

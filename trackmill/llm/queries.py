@@ -73,7 +73,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = _documents(spark, data_dir)
     tokenizer = bpe.with_frequent_words(bpe.load_tokenizer(spark), docs)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         bpe.token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
