@@ -30,14 +30,19 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return heavy.limit(0) if pinned is None else pinned
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join with a lookup table of any size that has few rows per key.
 
     The rows of a heavy key are dealt over its slices, and its lookup rows repeated for each.
     The salt is the row's input partition: unlike a hash it separates identical rows, and unlike
     a random number it is the same when a lost task is run again.
+
+    A caller that joins the same rows again and again can pass their `heavy_keys`, which saves a scan each time.
     """
-    heavy = heavy_keys(rows, keys)
+    if heavy is None:
+        heavy = heavy_keys(rows, keys)
     if heavy.isEmpty():
         return _in_order_of(rows, rows.join(lookup, list(keys), how))
 
