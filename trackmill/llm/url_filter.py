@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.text import fold_ascii
 from trackmill.llm.tasks import store
-from trackmill.operators.skew import join_lookup, salted_join
+from trackmill.operators.skew import heavy_keys, join_lookup, salted_join
 from trackmill.workspace import releasing_tables
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -70,11 +70,12 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     arcs = edges.selectExpr("stack(2, true, host, target, false, target, host) AS (trusting, host, target)")
     arcs, giver = store(arcs, "arcs"), ["trusting", "host"]
     shares = arcs.groupBy(*giver).agg((damping / F.count("*")).alias("share"))
-    arcs = store(salted_join(arcs, shares, giver), "weighted-arcs")
+    hubs = heavy_keys(arcs, giver)
+    arcs = store(salted_join(arcs, shares, giver, heavy=hubs), "weighted-arcs")
     moving = seeds.selectExpr("stack(2, true, host, trust, false, host, distrust) AS (trusting, host, weight)")
     received = [store(moving.where("weight > 0"), "seeds")]
     while len(received) <= steps and not received[-1].isEmpty():
-        passed = salted_join(arcs, received[-1], giver).groupBy("trusting", F.col("target").alias("host"))
+        passed = salted_join(arcs, received[-1], giver, heavy=hubs).groupBy("trusting", F.col("target").alias("host"))
         received.append(store(passed.agg(F.sum(F.col("weight") * F.col("share")).alias("weight")), "received"))
     return reduce(DataFrame.union, received).groupBy("host").agg(
         F.expr("sum(if(trusting, weight, 0)) AS trust"), F.expr("sum(if(trusting, 0, weight)) AS distrust")
