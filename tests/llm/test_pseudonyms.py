@@ -1,3 +1,4 @@
+import ipaddress
 import re
 from datetime import datetime
 
@@ -17,13 +18,16 @@ VALUES = {
     "ssn": ["123-45-6789"],
     "phone": ["+1 (202) 555-0147", "202-555-0147", "(136) 555-0100", "+44 20 7946 0958", "+12025550147"],
     "ipv4": ["192.0.2.17", "203.0.113.255"],
+    "ipv6": ["2001:db8:85a3::8a2e:370:7334", "FE80:0000:0000:0000:0202:B3FF:FE1E:8329", "fdab:cdef::abcd"],
+    "mac": ["00:1A:2B:3C:4D:5E", "aa-bb-cc-dd-ee-ff"],
     "email": ["jo.doe7@mail.example.com", "JO@EXAMPLE.ORG"],
     "access_key": ["AKIA" + "EXAMPLE234567ABC", "ghp_" + "aB3" * 12],
     "date": ["1984-02-29", "29.02.1984", "02/29/1984", "29/02/1984", "03/04/2020"],
 }
 LOOK_ALIKES = (
     "4111111111111112, 999.1.1.1, 1.2.3.4.5, 000-12-3456, 2021-02-29, GB83 WEST 1234 5698 7654 32, version 2.0, "
-    "in 1984, 3.4111111111111111, 100 200 3000, @name, token = next_token, 12+34567890"
+    "in 1984, 3.4111111111111111, 100 200 3000, @name, token = next_token, 12+34567890, "
+    "rows[1::2], std::add, 2020:12:31, 12:30:45, 12-15-22-33-41-49, 00:1a:2b:3c:4d:5e:6f, 30. Februar 1984, May 1984"
 )
 
 
@@ -72,6 +76,58 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
     assert rewritten(spark, texts[:1], b"another key for the tests")[0].text != card
 
 
+def test_an_account_number_ends_where_its_country_says(spark):
+    accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201"]
+    endings = ["", " EUR", " 2024", " BIC ABCDEFGH"]
+    rows = iter(rewritten(spark, [account + ending for account in accounts for ending in endings]))
+    for account in accounts:
+        texts = [next(rows).text for _ in endings]
+        assert texts[0] != account
+        assert texts == [texts[0] + ending for ending in endings]
+
+
+def test_a_network_address_stays_linked_in_every_notation(spark):
+    address = ipaddress.IPv6Address("2001:db8:85a3::8a2e:370:7334")
+    rows = rewritten(spark, [address.compressed, address.exploded, address.exploded.upper()])
+    (pseudonym,) = {ipaddress.IPv6Address(row.text) for row in rows}
+    assert pseudonym != address
+
+
+def test_addresses_in_other_alphabets_are_hidden_and_restored(spark):
+    addresses = ["иванов@example.org", "ann@müller.example", "Νικος@example.org"]
+    hidden = pseudonyms.pseudonymize(documents(spark, enumerate(addresses)), KEY)
+    cyrillic, accented, greek = (row.text for row in hidden.orderBy("doc_id").collect())
+    assert re.fullmatch(r"(?!иванов)[а-я]{6}@[a-z]{7}\.org", cyrillic)
+    assert re.fullmatch(r"(?!ann)[a-z]{3}@[a-z][à-þ][a-z]{4}\.example", accented)
+    assert re.fullmatch(r"(?!Νικος)[Α-Ω][α-ω]{4}@[a-z]{7}\.org", greek)
+    assert_same_rows(pseudonyms.reveal(hidden, KEY).select("doc_id", "text"), enumerate(addresses))
+
+
+def test_a_date_keeps_its_language_and_spelling(spark):
+    def spellings(day: datetime) -> list[str]:
+        german = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+        french = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+        spanish = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+        suffix = {1: "st", 2: "nd", 3: "rd"}.get(day.day, "th")
+        return [
+            f"{day:%Y-%m-%d}",
+            f"{day.month}/{day.day}/{day.year}",
+            f"{day:%d-%b-%Y}",
+            f"{day:%b} {day.day}, {day.year}",
+            f"{day:%B} {day.day}{suffix}, {day.year}",
+            f"{day.day}{suffix} of {day:%B %Y}",
+            f"{day.day}. {german[day.month - 1]} {day.year}",
+            f"{day.day}{'er' * (day.day == 1)} {french[day.month - 1]} {day.year}",
+            f"{day.day} de {spanish[day.month - 1]} de {day.year}",
+        ]
+
+    days = [datetime(1985, month, month % 9 + 1) for month in range(1, 13) if month != 5]
+    rows = iter(rewritten(spark, [text for day in days for text in spellings(day)]))
+    for day in days:
+        texts = [next(rows).text for _ in spellings(day)]
+        assert texts == spellings(datetime.fromisoformat(texts[0])) != spellings(day)
+
+
 def test_look_alikes_and_kinds_not_asked_for_stay(spark):
     assert rewritten(spark, [LOOK_ALIKES])[0][1:] == (LOOK_ALIKES, [])
     assert rewritten(spark, ["1984-02-29"], kinds=["card"])[0].text == "1984-02-29"

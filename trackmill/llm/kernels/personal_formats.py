@@ -4,6 +4,7 @@ Each function returns the pseudonym of a match, or None if the match fails the k
 Punctuation and letter case do not enter a permutation, so one value stays linked however it is written.
 """
 
+import ipaddress
 import math
 import re
 import string
@@ -16,9 +17,72 @@ _ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
 _BASE32 = ("234567", "0189", string.ascii_uppercase)
 _OCTETS_BY_WIDTH = [[str(octet) for octet in octets] for octets in (range(10), range(10, 100), range(100, 256))]
-_MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = "|".join(_MONTHS)
+_HEX = "[0-9A-Fa-f]"
+
+# The accented Latin, the Greek and the Cyrillic letters, which e-mail addresses may hold beside ASCII.
+_OTHER_LETTERS = ("àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
+_ADDRESS_ALPHABETS = (*_ALPHANUMERIC, *_OTHER_LETTERS, *map(str.upper, _OTHER_LETTERS))
+_DOMAIN_LABEL = f"[{''.join(_ADDRESS_ALPHABETS)}-]{{1,63}}"
+
+# The countries whose international bank account numbers (ISO 13616) have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+
+# The names of the months.
+_ENGLISH = "January February March April May June July August September October November December".split()
+_GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+_SPANISH = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+_ABBREVIATED = [name[:3] for name in _ENGLISH]
+
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_DATE_FIELDS = {
+    "year": r"(?P<year>(?:19|20)\d\d)",
+    "month": "(?P<month>1[0-2]|0?[1-9])",
+    "day": r"(?P<day>\d\d?)",
+    "th": "(?P<th>st|nd|rd|th)?",
+    "er": "(?P<er>er|)",
+}
+# The ways to write a date, each with its names for the months. Where two fit, the earlier is meant.
+_DATE_LAYOUTS = [
+    ("{year}-{month}-{day}", []),
+    ("{year}/{month}/{day}", []),
+    (r"{year}\.{month}\.{day}", []),
+    ("{month}/{day}/{year}", []),
+    ("{day}-{month}-{year}", []),
+    ("{day}/{month}/{year}", []),
+    (r"{day}\.{month}\.{year}", []),
+    ("{day}{th} (?:of )?{name},? {year}", _ENGLISH),
+    ("{name} {day}{th},? {year}", _ENGLISH),
+    (r"{day}{th}[ -]{name}\.?[ -]{year}", _ABBREVIATED),
+    (r"{name}\.? {day}{th},? {year}", _ABBREVIATED),
+    (r"{day}\. {name} {year}", _GERMAN),
+    ("{day}{er} {name} {year}", _FRENCH),
+    ("{day} de {name} del? {year}", _SPANISH),
+]
+_DATE_FORMS = [
+    (re.compile(layout.format(**_DATE_FIELDS, name=f"(?P<name>{'|'.join(names)})")), names)
+    for layout, names in _DATE_LAYOUTS
+]
+_DATE = "|".join(re.sub(r"\?P<\w+>", "?:", form.pattern) for form, _ in _DATE_FORMS)
 
 
 def _permute_symbols(
@@ -85,23 +149,26 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
     return _permute_symbols(re.split(r"(\.)", value), cipher, "ipv4", _OCTETS_BY_WIDTH)
 
 
+def _ipv6(value: str, cipher: Feistel) -> str | None:
+    """The first group and all zeros stay, so an address is linked whether or not its zeros are written."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return value[:4] + _permute_symbols(value[4:], cipher, "ipv6", ("123456789", *_HEXADECIMAL[1:]))
+
+
+def _mac(value: str, cipher: Feistel) -> str | None:
+    """Six plain numbers between dashes are taken for a list."""
+    return None if value.replace("-", "").isdigit() else _permute_symbols(value, cipher, "mac", _HEXADECIMAL)
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
     """Days up to the 12th map among themselves, so a pseudonym reads as day first just where its date did."""
-    first, gap, second, last_gap, third = re.split(r"([-/., ]+)", value)
-    if first in _MONTHS:
-        layout = ("{name}", "{day}", "{year}")
-    elif second in _MONTHS:
-        layout = ("{day}", "{name}", "{year}")
-    elif len(first) == 4:
-        layout = ("{year}", "{month:02}", "{day:02}")
-    elif gap == "/" and int(first) <= 12:
-        layout = ("{month:02}", "{day:02}", "{year}")
-    else:
-        layout = ("{day:02}", "{month:02}", "{year}")
-    parts = {field.strip("{:02}"): part for field, part in zip(layout, (first, second, third), strict=True)}
-    month = _MONTHS.index(parts["name"]) + 1 if "name" in parts else int(parts["month"])
+    match, names = next((match, names) for form, names in _DATE_FORMS if (match := form.fullmatch(value)))
+    month = names.index(match["name"]) + 1 if names else int(match["month"])
     try:
-        day = date(int(parts["year"]), month, int(parts["day"]))
+        day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
 
@@ -109,14 +176,31 @@ def _date(value: str, cipher: Feistel) -> str | None:
         return (date.fromordinal(_DAYS[number]).day > 12) == (day.day > 12)
 
     new = date.fromordinal(_DAYS[cipher.permute(_DAYS.index(day.toordinal()), len(_DAYS), "date", alike)])
-    written = layout[0] + gap + layout[1] + last_gap + layout[2]
-    return written.format(year=new.year, month=new.month, name=_MONTHS[new.month - 1], day=new.day)
+    return _written_like(match, names, new)
+
+
+def _written_like(model: re.Match, names: Sequence[str], day: date) -> str:
+    is_padded = model["day"].startswith("0") if names else len(model["day"] + model["month"]) == 4
+    width = 2 if is_padded else 1
+    fields = {
+        "year": str(day.year),
+        "month": str(day.month).zfill(width),
+        "day": str(day.day).zfill(width),
+        "name": names[day.month - 1] if names else "",
+        "th": {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(day.day, "th"),
+        "er": "er" if day.day == 1 else "",
+    }
+    written = model.string
+    for field in sorted(model.groupdict(), key=model.start, reverse=True):
+        if model[field] is not None:
+            written = written[: model.start(field)] + fields[field] + written[model.end(field) :]
+    return written
 
 
 def _email(value: str, cipher: Feistel) -> str:
     """The top-level domain stays."""
     address, dot, top_level = value.rpartition(".")
-    return _permute_symbols(address, cipher, "email") + dot + top_level
+    return _permute_symbols(address, cipher, "email", _ADDRESS_ALPHABETS) + dot + top_level
 
 
 def _access_key(value: str, cipher: Feistel) -> str:
@@ -136,10 +220,12 @@ def _secret(value: str, cipher: Feistel) -> str | None:
 
 # Each kind's pattern, whose first group is the value, in order of precedence.
 _PATTERNS = {
-    "email": (_email, r"((?u:[\w.%+-]){1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})"),
+    "email": (_email, rf"((?u:[\w.%+-]){{1,64}}+@(?:{_DOMAIN_LABEL}\.){{1,8}}[A-Za-z]{{2,24}})"),
     "access_key": (_access_key, r"(A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})"),
     "secret": (_secret, r"""(?i:passw(?:or)?d|secret|token|api[_-]?key)["']? ?[=:] ?["']?([\w+/=-]{6,512})"""),
-    "iban": (_iban, r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+    "iban": (_iban, rf"\b({_IBAN}|[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b"),
+    "ipv6": (_ipv6, rf"\b((?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}){{1,7}}(?:::)?)(?!:?\w|\.\d)"),
+    "mac": (_mac, rf"\b(?<!\b{_HEX}{{2}}[:-])({_HEX}{{2}}([:-])(?:{_HEX}{{2}}\2){{4}}{_HEX}{{2}})(?![:-]?\w)"),
     "card": (_card, r"(?<!\d)(?<!\d\.)([2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})))(?!\d)"),
     "phone": (
         _phone,
@@ -148,10 +234,6 @@ _PATTERNS = {
     ),
     "ssn": (_social_security_number, r"(?<![\d-])(\d{3}-\d\d-\d{4})(?!-?\d)"),
     "ipv4": (_ipv4, r"(?<!\d)(?<!\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"),
-    "date": (
-        _date,
-        r"(?<!\d)((?:19|20)\d\d([-/.])\d\d?\2\d\d?"
-        rf"|(?:\d\d?([-/.])\d\d?\3|\d\d? (?:{_MONTH}) |(?:{_MONTH}) \d\d?, )(?:19|20)\d\d)(?!\d)",
-    ),
+    "date": (_date, rf"(?<!\d)(?=[0-9A-Z])({_DATE})(?!\d)"),
 }
 KINDS = {kind: (replace, re.compile(pattern, re.ASCII)) for kind, (replace, pattern) in _PATTERNS.items()}

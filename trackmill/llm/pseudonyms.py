@@ -20,7 +20,7 @@ from trackmill.llm.tasks import add_computed
 MIN_KEY_BYTES = 16
 
 # Every kind of value holds one of these, and none spans lines.
-_SIGN = re.compile("[0-9@]|A[KS]IA|gh._")
+_SIGN = re.compile("[0-9@]|A[KS]IA|gh._|:[:A-Fa-f]|-[A-Fa-f]{2}-")
 
 
 def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KINDS), text: str = "text") -> DataFrame:
@@ -29,7 +29,8 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KIN
     `pseudonyms` lists (kind, start, stop) in code points. Card numbers must pass the Luhn check,
     account numbers modulo 97, addresses and social security numbers their ranges, and dates the
     calendar from 1900 to 2099; so does each pseudonym. Look-alikes and all other text stay as they
-    are. Only a date may change in length. Letters outside ASCII are not permuted.
+    are. Only a date may change in length; it is read in numbers or with an English, German, French or
+    Spanish month. Of an e-mail address, digits and Latin-1, Greek and Cyrillic letters are permuted.
 
     A null or empty text stays so and lists nothing, and a text of any length is searched whole. Rows
     are independent, so repeated rows stay repeated and an empty table stays empty. Other columns
@@ -39,7 +40,7 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KIN
 
 
 def reveal(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KINDS), text: str = "text") -> DataFrame:
-    """Undo `pseudonymize`, given its key. A date's numbers may come back with other leading zeros."""
+    """Undo `pseudonymize`, given its key. A date may come back with other leading zeros, or its month in full."""
     return _rewritten(docs, Feistel(key, inverse=True), kinds, text).drop("pseudonyms")
 
 
