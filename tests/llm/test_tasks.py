@@ -18,3 +18,12 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     sizes = tasks.map_groups(rows, "key", lambda table: pc.value_counts(table["key"]).flatten(), "key long, n long", 10)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert sorted(sizes.collect()) == [(key, 2 * key + 1) for key in range(20)]
+
+
+def test_a_table_stored_for_joins_is_neither_shuffled_nor_sorted_again(spark):
+    stored = tasks.store_for_joins(spark.range(1000).selectExpr("id % 100 AS key", "id"), ["key"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = stored.join(spark.range(50).selectExpr("id * 3 AS key"), "key")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+        assert joined.count() == 340

@@ -4,7 +4,7 @@ import io
 import itertools
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackmill.sources.filesystem import SharedPath
-from trackmill.workspace import input_bytes, materialize, scratch_folder, session_settings
+from trackmill.workspace import input_bytes, materialize, scratch_folder, session_settings, shared_folder
 
 # The text that Python works on at once. A single longer document makes a slice of its own.
 SLICE_BYTES = 4 * 2**20
@@ -35,6 +35,17 @@ def store(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
         return materialize(df, purpose, keep, compression="zstd")
 
 
+def store_for_joins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Checkpoint a table dealt and sorted by `keys`, so that no join on them shuffles or sorts it again."""
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    # An adaptive plan does not tell the checkpoint how its rows are dealt.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return df.repartition(*keys).sortWithinPartitions(*keys).checkpoint()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a table over all cores if it is too small for its files to do that. Others are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -5,16 +5,17 @@ because good hosts seldom link to bad ones, and distrust flows against them, bec
 hosts is the linker's own doing. Both are personalised PageRank.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.text import fold_ascii
-from trackmill.llm.tasks import store
-from trackmill.operators.skew import heavy_keys, join_lookup, salted_join
+from trackmill.llm.tasks import store, store_for_joins
+from trackmill.operators.skew import heavy_keys, join_lookup
 from trackmill.workspace import releasing_tables
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -68,20 +69,36 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     any size. After `steps`, at most `damping ** steps` of the seeds' weight is still moving.
     """
     arcs = edges.selectExpr("stack(2, true, host, target, false, target, host) AS (trusting, host, target)")
-    arcs, giver = store(arcs, "arcs"), ["trusting", "host"]
-    shares = arcs.groupBy(*giver).agg((damping / F.count("*")).alias("share"))
-    hubs = heavy_keys(arcs, giver)
-    arcs = store(salted_join(arcs, shares, giver, heavy=hubs), "weighted-arcs")
     moving = seeds.selectExpr("stack(2, true, host, trust, false, host, distrust) AS (trusting, host, weight)")
-    received = [store(moving.where("weight > 0"), "seeds")]
-    while len(received) <= steps and not received[-1].isEmpty():
-        passed = salted_join(arcs, received[-1], giver, heavy=hubs).groupBy("trusting", F.col("target").alias("host"))
-        received.append(store(passed.agg(F.sum(F.col("weight") * F.col("share")).alias("weight")), "received"))
+    received = islice(_flow(store(arcs, "arcs"), store(moving.where("weight > 0"), "seeds"), damping), steps + 1)
     return reduce(DataFrame.union, received).groupBy("host").agg(
         F.expr("sum(if(trusting, weight, 0)) AS trust"), F.expr("sum(if(trusting, 0, weight)) AS distrust")
     )
 
 
+def _flow(arcs: DataFrame, moving: DataFrame, damping: float) -> Iterator[DataFrame]:
+    """The seeds, and then what the hosts receive at each step, until nothing moves.
+
+    The arcs are dealt once, a hub's over several slices, and stay there. A step shuffles only weights.
+    """
+    yield moving
+    if arcs.isEmpty():
+        return
+    giver, place = ["trusting", "host"], ["trusting", "host", "slice"]
+    hubs, slices = F.broadcast(heavy_keys(arcs, giver)), F.coalesce("slices", F.lit(1))
+    own_slice, every_slice = F.pmod(F.hash("target"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        return rows.join(hubs, giver, "left").withColumn("slice", number).drop("slices")
+
+    shares = arcs.groupBy(*giver).agg((damping / F.count("*")).alias("share"))
+    dealt = store_for_joins(sliced(arcs, own_slice).join(sliced(shares, every_slice), place), place)
+    while not moving.isEmpty():
+        passed = dealt.join(sliced(moving, every_slice), place).groupBy("trusting", F.col("target").alias("host"))
+        moving = store(passed.agg(F.sum(F.col("weight") * F.col("share")).alias("weight")), "received")
+        yield moving
+
+
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _URL, group)
 
