@@ -48,6 +48,16 @@ def test_shards_and_query_blocks_merge_to_the_nearest(spark, monkeypatch):
     assert neighbours.recall(exact.where("rank < 3"), exact) == pytest.approx(0.4)
 
 
+def test_the_size_of_a_visit_changes_no_answer(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(1200, 8))
+    vectors[::3] = vectors[0]
+    rows = cluttered(spark, enumerate(vectors.tolist()), VECTORS)
+    index, asked = neighbours.build_index(rows, shard_rows=60), rows.where("vec_id % 4 = 0")
+    for visit_bytes in (neighbours.VISIT_BYTES, 12_000):
+        monkeypatch.setattr(neighbours, "VISIT_BYTES", visit_bytes)
+        assert_same_rows(neighbours.nearest_neighbours(index, asked), brute_force(vectors, range(0, 1200, 4)))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [0.0, 1e-300]), (2, [0.0, -1e300]), (4, [3.0, 4.0]), (5, [1.0] * 3)]

@@ -1,7 +1,8 @@
 """Nearest neighbours by cosine, from one small-world graph per shard.
 
 Rows are dealt into shards by hash, so shards are even whatever the data. Every block of queries
-visits every shard, and the shards' best answers are merged.
+visits every shard, a bundle of shards at a time. The best answers are merged within each visit and
+then across them, so queries and answers are shuffled once per bundle and not once per shard.
 """
 
 from collections.abc import Iterable
@@ -10,14 +11,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.llm.kernels.hnsw import build_graph, search_graph
 from trackmill.llm.tasks import map_groups, prepare_workers, store
 from trackmill.operators.skew import join_lookup
+from trackmill.workspace import settle
 
-QUERY_BLOCK_ROWS = 50_000
+QUERY_BLOCK_ROWS = 200_000
+# A visit holds about this much of queries at most, and as much of shards, unless a single shard is larger.
+VISIT_BYTES = 64 * 2**20
 
 _QUERIES_IN_STEP = 256
 # Equal vectors are one node, whose ids lie in ascending order between its `id_offsets`.
@@ -64,15 +68,19 @@ def nearest_neighbours(
     queries with one id are ranked together.
     """
     prepare_workers(index.sparkSession)
-    asked = _dealt(_usable(queries, id_column, vector), QUERY_BLOCK_ROWS)
+    block_rows = F.least(F.lit(QUERY_BLOCK_ROWS), VISIT_BYTES / (8 * F.col("dimension")))
+    asked = _dealt(_usable(queries, id_column, vector), block_rows)
     blocks = asked.groupBy("dimension").agg(F.collect_set("part").alias("part"))
-    shards = index.groupBy("dimension").agg(F.min("shard").alias("first"), F.max("shard").alias("last"))
-    visited = join_lookup(index, blocks, ["dimension"]).withColumn("part", F.explode("part"))
-    visiting = join_lookup(asked, shards, ["dimension"]).withColumn("shard", F.explode(F.sequence("first", "last")))
-    visit, tasks = ("shard", "part"), _tasks_for(visited.count())
+    tours = settle(blocks.join(_bundles(index), "dimension"), "tours")
+    visited = join_lookup(index, tours, ["dimension"]).withColumn("part", F.explode("part"))
+    visited = visited.withColumn("bundle", F.col("shard") % F.col("bundles"))
+    visiting = join_lookup(asked, tours.drop("part"), ["dimension"])
+    visiting = visiting.withColumn("bundle", F.expr("explode(sequence(0L, bundles - 1))"))
+    (visits,) = tours.selectExpr("zeroifnull(sum(size(part) * bundles))").first()
+    visit, tasks = ("dimension", "bundle", "part"), _tasks_for(visits)
     visited, visiting = (side.repartition(tasks, *visit).groupBy(*visit) for side in (visited, visiting))
     hits = visited.cogroup(visiting).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, beam_width), "query_id long, vec_id long, score double"
+        lambda shards, block: _search_bundle(shards, block, k, beam_width), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -93,12 +101,19 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return store(usable.distinct().withColumn("dimension", F.size("vector")), "vectors")
 
 
-def _dealt(vectors: DataFrame, rows: int) -> DataFrame:
+def _dealt(vectors: DataFrame, rows: int | Column) -> DataFrame:
     """Add `part`, which deals the vectors of each length into lots of about `rows`."""
     parts = vectors.groupBy("dimension").agg(F.ceil(F.count("*") / rows).alias("part"))
     return join_lookup(vectors, parts, ["dimension"]).withColumn("part", F.pmod(F.xxhash64("id", "vector"), "part"))
 
 
+def _bundles(index: DataFrame) -> DataFrame:
+    """Into how many `bundles` the shards of each length go: as few as fit a visit and keep all cores busy."""
+    size = F.expr("sum(bigint(length(id_offsets)) * (dimension + links + 1) + length(ids))")
+    wanted = F.greatest(F.ceil(size / VISIT_BYTES), F.lit(index.sparkSession.sparkContext.defaultParallelism))
+    return index.groupBy("dimension").agg(F.least(wanted, F.count("*")).alias("bundles"))
+
+
 def _tasks_for(groups: int) -> int:
     """A group is small but slow, so Spark must not merge tasks by size, and few should get two groups."""
     return min(4 * groups + 1, 200_000)
@@ -126,10 +141,18 @@ def _build_shard(rows: pa.Table, links: int, beam_width: int) -> Iterable:
     return ([value] for value in shard)
 
 
-def _search_shard(shards: pa.Table, block: pa.Table, k: int, beam_width: int | None) -> pa.Table:
-    if not len(shards) or not len(block):
-        return _HITS.empty_table()
-    (shard,) = shards.to_pylist()
+def _search_bundle(shards: pa.Table, block: pa.Table, k: int, beam_width: int | None) -> pa.Table:
+    best = _HITS.empty_table()
+    for position in range(len(shards) if len(block) else 0):
+        (shard,) = shards.slice(position, 1).to_pylist()
+        hits = pa.concat_tables([best, _search_shard(shard, block, k, beam_width)])
+        hits = hits.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+        asking = hits["query_id"].to_numpy()
+        best = hits.filter(np.arange(len(hits)) - asking.searchsorted(asking) < k)
+    return best
+
+
+def _search_shard(shard: dict, block: pa.Table, k: int, beam_width: int | None) -> pa.Table:
     vectors, norms, directions = _scaled(np.frombuffer(shard["vectors"]).reshape(-1, shard["dimension"]))
     ids, id_offsets = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["id_offsets"], np.int64)
     layers = [
