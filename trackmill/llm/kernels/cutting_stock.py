@@ -51,8 +51,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     """
     # A tiny uneven surplus keeps the ratio test free of ties, on which the method could cycle.
     demand = demand + 1e-3 * np.sqrt(np.linspace(0.1, 1, len(sizes)))
-    patterns, amounts = _first_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    patterns, amounts, inverse = _first_basis(sizes, demand, capacity)
     prices = inverse.sum(axis=0)
     bound, pivots_left = sizes @ demand / capacity, _PIVOTS_PER_SIZE * len(sizes)
     while pivots_left:
@@ -78,17 +77,24 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     return patterns, amounts
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fill a pattern with the largest items that fit, and repeat it until one of its sizes runs out."""
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fill a pattern with the largest items that fit, and repeat it until one of its sizes runs out.
+
+    No later pattern holds that size, so the basis is triangular and its inverse follows by substitution.
+    `np.linalg.inv` is avoided because it can hang in a process that has started Spark.
+    """
     patterns, amounts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
-    left, is_open = demand.copy(), np.ones(len(sizes), bool)
+    left, is_open, inverse = demand.copy(), np.ones(len(sizes), bool), np.zeros(patterns.shape)
     for row in range(len(sizes)):
         patterns[row] = pattern = _longest_first(sizes, np.maximum(left, 1).astype(np.int64) * is_open, capacity)
         used = np.flatnonzero(pattern)
         scarcest = used[(left[used] / pattern[used]).argmin()]
         amounts[row], is_open[scarcest] = left[scarcest] / pattern[scarcest], False
         left = np.maximum(left - amounts[row] * pattern, 0)
-    return patterns, amounts
+        earlier = np.flatnonzero(patterns[:row, scarcest])
+        inverse[row] = -(patterns[earlier, scarcest, None] * inverse[earlier]).sum(axis=0) / pattern[scarcest]
+        inverse[row, scarcest] = 1 / pattern[scarcest]
+    return patterns, amounts, inverse
 
 
 def _longest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
