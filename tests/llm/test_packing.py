@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import cluttered, documents, prose
 from trackmill.llm import packing, queries, stages
-from trackmill.llm.kernels.cutting_stock import plan_cuts
+from trackmill.llm.kernels.cutting_stock import plan_cuts, size_classes
 
 
 def sequence_lengths(pieces: list) -> list[int]:
@@ -55,6 +55,18 @@ def test_a_large_corpus_wastes_next_to_nothing():
     assert bins * 512 < 1.001 * sum(size * count for size, count in demand.items())
 
 
+def test_rare_lengths_are_rounded_up_and_frequent_ones_stay():
+    demand = {1: 10**12, 5: 1, 6: 1, 7: 500, 8: 1, 20: 3}
+    assert size_classes(demand, 3) == {1: 1, 5: 7, 6: 7, 7: 7, 8: 20, 20: 20}
+    assert size_classes(demand, 6) == {size: size for size in demand}
+    assert size_classes({}, 3) == {}
+
+
+def test_very_short_pieces_leave_no_padding(spark):
+    pieces = spark.range(6144).selectExpr("id AS doc_id", "0L AS start", "1 + id % 3 AS length")
+    assert sequence_lengths(packing.pack_pieces(pieces).collect()) == [4096] * 3
+
+
 def test_odd_documents_come_back_from_their_sequences(spark, library_tokenizer):
     rows = [(1, None), (2, ""), (3, "a " * 4095), (4, "a " * 4096), (5, prose(1, 20_000))]
     rows += [(None, "x"), *[(6, "b c")] * 3]

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _EPSILON = 1e-7
-_PIVOTS_PER_SIZE = 10
+_PIVOTS_PER_SIZE = 30
 
 
 class Pattern(NamedTuple):
@@ -18,6 +18,20 @@ class Pattern(NamedTuple):
     repeats: int
 
 
+def size_classes(demand: dict[int, int], classes: int) -> dict[int, int]:
+    """For each size, the one of at most `classes` sizes that it is rounded up to.
+
+    The class that wastes least by joining the next larger goes first, so frequent sizes stay exact.
+    """
+    sizes = sorted(demand)
+    kept, counts = np.array(sizes, np.int64), np.array([demand[size] for size in sizes], np.int64)
+    while len(kept) > classes:
+        cheapest = (counts[:-1] * np.diff(kept)).argmin()
+        counts[cheapest + 1] += counts[cheapest]
+        kept, counts = np.delete(kept, cheapest), np.delete(counts, cheapest)
+    return dict(zip(sizes, kept[kept.searchsorted(sizes)].tolist(), strict=True))
+
+
 def plan_cuts(demand: dict[int, int], capacity: int, gap: float = 1e-6) -> list[Pattern]:
     """Patterns that hold exactly `demand[size]` items of each size.
 
@@ -50,7 +64,8 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     tiny. Every basis meets the demand, so stopping costs padding but never an item.
     """
     # A tiny uneven surplus keeps the ratio test free of ties, on which the method could cycle.
-    demand = demand + 1e-3 * np.sqrt(np.linspace(0.1, 1, len(sizes)))
+    surplus = 1e-3 * np.sqrt(np.linspace(0.1, 1, len(sizes)))
+    demand, surplus_bins = demand + surplus, sizes @ surplus / capacity
     patterns, amounts, inverse = _first_basis(sizes, demand, capacity)
     prices = inverse.sum(axis=0)
     bound, pivots_left = sizes @ demand / capacity, _PIVOTS_PER_SIZE * len(sizes)
@@ -59,7 +74,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
         offer_of, items = np.nonzero(offers)
         counts = offers[offer_of, items]
         bound = max(bound, amounts.sum() / np.bincount(offer_of, counts * prices[items]).max())
-        if amounts.sum() <= max(bound * (1 + gap), np.ceil(bound)):
+        if amounts.sum() <= max(bound * (1 + gap), np.ceil(bound - surplus_bins)):
             break
         while pivots_left and (worth := np.bincount(offer_of, counts * prices[items])).max() > 1 + gap / 2:
             pivots_left -= 1
@@ -107,17 +122,21 @@ def _longest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> n
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the most valuable pattern that holds it, by dynamic programming over the room left."""
-    price_of = np.zeros(capacity + 1)
-    price_of[sizes] = np.maximum(prices, 0)
-    value, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        options = value[:room] + price_of[room:0:-1]
-        rest = options.argmax()
-        value[room], last[room] = options[rest], room - rest
-    counts = np.zeros((len(sizes), capacity + 1))
-    rows, room = np.arange(len(sizes)), capacity - sizes
-    while room.any():
-        counts[rows, last[room]] += price_of[last[room]] > 0
-        room = room - last[room]
-    return counts[:, sizes] + np.eye(len(sizes))
+    """For each size, the most valuable pattern that holds it, by dynamic programming over the room left.
+
+    An item is offered in lots of 1, 2, 4 and so on, unless smaller items are worth as much in its place.
+    """
+    value = np.zeros(capacity + 1)
+    last_item, last_lot = np.zeros((2, capacity + 1), np.int64)
+    for item in sizes.argsort():
+        lot = 1
+        while (width := lot * sizes[item]) <= capacity and lot * prices[item] > value[width]:
+            offered = value[:-width] + lot * prices[item]
+            (rest,) = np.nonzero(offered > value[width:])
+            value[rest + width], last_item[rest + width], last_lot[rest + width] = offered[rest], item, lot
+            lot *= 2
+    counts, rows, room = np.eye(len(sizes)), np.arange(len(sizes)), capacity - sizes
+    while (lots := last_lot[room]).any():
+        counts[rows, last_item[room]] += lots
+        room = room - lots * sizes[last_item[room]]
+    return counts

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackmill.llm.bpe import ID_BYTES, token_count
-from trackmill.llm.kernels.cutting_stock import Pattern, plan_cuts
+from trackmill.llm.kernels.cutting_stock import Pattern, plan_cuts, size_classes
 from trackmill.llm.tasks import store, unused_name
 from trackmill.operators.ranking import sort_and_number
 from trackmill.workspace import constant_table
 
+# The share of sequences by which the program may miss its optimum. Rounding lengths usually costs more.
+OPTIMALITY_GAP = 5e-4
+
 
 def cut_documents(encoded: DataFrame, end_id: int, capacity: int = 4096) -> DataFrame:
     """End each row's packed `ids` with `end_id`, and cut them into pieces of `capacity` and a rest.
@@ -39,27 +42,31 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, classes: int = 512, id_
     """Add each piece's `sequence_id`, counted from 0, and its `offset` there, gapless from 0.
 
     Needs `length`, from 0 to `capacity`, and `start`; other columns are carried along. For planning,
-    lengths are rounded up to one of `classes` equal steps, which leaves half a step of padding per
-    piece on average. Pieces rank by length, then id (null first) and start. Repeated rows are all packed.
+    rare lengths are rounded up so that at most `classes` different ones are left; frequent lengths
+    stay exact. Pieces rank by length, then id (null first) and start. Repeated rows are all packed.
     A column named like a result is replaced, and an empty table gives no sequences.
     """
     piece = unused_name()
     stored = store(pieces.withColumn(piece, F.monotonically_increasing_id()), "pieces")
-    step = -(-capacity // classes)
-    fitting = F.when(F.col("length").between(0, capacity), F.col("length"))
-    length = F.coalesce(fitting, F.raise_error(f"A piece's length must be from 0 to {capacity}."))
-    size = F.least(F.greatest(F.ceil(length / step), F.lit(1)), F.lit(capacity // step))
-    sized = stored.select(piece, F.col(id_column).alias("document"), "start", "length", size.alias("size"))
+    fitting = F.when(F.col("length").between(0, capacity), F.greatest("length", F.lit(1)))
+    room = F.coalesce(fitting, F.raise_error(f"A piece's length must be from 0 to {capacity}."))
+    measured = stored.select(piece, F.col(id_column).alias("document"), "start", "length", room.alias("room"))
+
+    histogram = dict(measured.groupBy("room").count().collect())
+    size_of, demand = size_classes(histogram, classes), Counter()
+    for length, count in histogram.items():
+        demand[size_of[length]] += count
+    sizes = constant_table(pieces.sparkSession, size_of.items(), "room long, size long")
+    slots = _slots(pieces.sparkSession, plan_cuts(demand, capacity, OPTIMALITY_GAP))
 
-    plan = plan_cuts(dict(sized.groupBy("size").count().collect()), capacity // step)
+    sized = measured.join(F.broadcast(sizes), "room").drop("room")
     ranked = sort_and_number(sized, [F.desc("length"), "document", "start"], by=["size"])
-    repeat = F.col("place") - F.col("first_place")
-    earlier = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "place")
     placed = (
-        ranked.join(F.broadcast(_slots(pieces.sparkSession, plan)), "size")
-        .where(repeat.between(0, F.col("repeats") - 1))
-        .withColumn("sequence_id", F.col("first_sequence") + repeat)
-        .select(piece, "sequence_id", F.zeroifnull(F.sum("length").over(earlier)).alias("offset"))
+        ranked.join(F.broadcast(slots), "size")
+        .where("place BETWEEN first_place AND last_place")
+        .withColumn("sequence_id", F.expr("first_sequence + (place - first_place) % repeats"))
+        .select(piece, "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
     )
     return stored.drop("sequence_id", "offset").join(placed, piece).drop(piece)
 
@@ -74,11 +81,12 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) ->
 
 
 def _slots(spark: SparkSession, plan: list[Pattern]) -> DataFrame:
-    """A row per item of each pattern: the run of ranked pieces that fill it, and the run of sequences."""
+    """A row per size of each pattern: the run of ranked pieces that fill its slots, and the run of sequences."""
     rows, taken, sequences = [], Counter(), 0
     for sizes, repeats in plan:
-        for slot, size in enumerate(sizes):
-            rows.append((size, taken[size] + 1, sequences, repeats, slot))
-            taken[size] += repeats
+        for size, slots in Counter(sizes).items():
+            rows.append((size, taken[size] + 1, taken[size] + slots * repeats, sequences, repeats))
+            taken[size] += slots * repeats
         sequences += repeats
-    return constant_table(spark, rows, "size long, first_place long, first_sequence long, repeats long, slot int")
+    ddl = "size long, first_place long, last_place long, first_sequence long, repeats long"
+    return constant_table(spark, rows, ddl)
