@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -115,3 +116,22 @@ def test_the_query_matches_brute_force(spark, small_data):
         for doc_id, text, (runs, kept) in zip(table["doc_id"], table["text"], results, strict=True)
     ]
     assert_same_rows(queries.repeated_passages(spark, small_data), expected)
+
+
+def test_long_periodic_text_is_cut_in_bounded_memory():
+    size = 5 * repeats.STRETCH_WINDOWS
+    tracemalloc.start()
+    *_, starts, stops, _ = repeats._fragments(pa.array(["a" * size]), pa.array([b"key"]), pa.array([0]), 200, 100)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (len(starts), starts[0], stops[-1]) == (10, 0, size)
+    assert peak < 200 * repeats.STRETCH_WINDOWS
+
+
+def test_a_repeat_is_found_across_the_border_of_a_stretch(spark):
+    text = random.Random(0).randbytes(2 * repeats.STRETCH_WINDOWS).hex()
+    starts = [border * repeats.STRETCH_WINDOWS - before for border, before in ((1, 100), (2, 1), (3, 0))]
+    rows = [(0, text), *((start, text[start : start + 200]) for start in starts)]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    expected = {0: [(start, start + 200) for start in starts]} | {start: [(0, 200)] for start in starts}
+    assert dict(cut.select("doc_id", "removed").collect()) == expected

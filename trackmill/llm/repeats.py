@@ -25,6 +25,8 @@ from trackmill.workspace import releasing_tables, scratch_folder
 
 # The fragments that are indexed together. An anchor with more distinct ones is divided by longer anchors.
 COLLECTION_FRAGMENTS = 16_000
+# The windows that are cut into fragments at once. In periodic text each of them may be a fragment.
+STRETCH_WINDOWS = 2**18
 
 _PLACE = ("document", "start", "stop")
 _PLACE_DDL = "document binary, start int, stop int"
@@ -100,16 +102,26 @@ def _with_content(fragments: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _fragments(texts: pa.Array, documents: pa.Array, origins: pa.Array, window: int, anchor_length: int) -> Iterable:
     content, offsets = flat_bytes(texts)
+    found = []
+    for begin in range(0, max(len(content), 1), STRETCH_WINDOWS):
+        stretch = content[begin : begin + STRETCH_WINDOWS + window - 1]
+        borders = np.clip(offsets - begin, 0, len(stretch))
+        *named, starts, stops = _hashed_fragments(stretch, borders, window, anchor_length)
+        found.append((*named, starts + begin, stops + begin))
+    anchors, digests, rows, starts, stops = map(np.concatenate, zip(*found, strict=True))
+    origins = origins.to_numpy()[rows]
+    shift = origins - offsets[rows]
+    return anchors, digests, documents.take(rows), starts + shift, stops + shift, origins
+
+
+def _hashed_fragments(content: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int) -> Iterable:
     anchors, rows, starts, stops = cut_fragments(content, offsets, window, anchor_length)
     pieces = map(content.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist()))
     digests = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
-    # Periodic text gives one fragment again and again. Two rows tell that; the second stretches over the rest.
+    # Periodic text gives one fragment again and again. Two rows tell that; the second reaches over the rest.
     again = np.r_[False, (digests[1:] == digests[:-1]) & (rows[1:] == rows[:-1])][: len(rows)]
     kept = np.flatnonzero(~(again & np.roll(again, 1)))
-    rows, stops = rows[kept], stops[np.append(kept, len(stops))[1:] - 1]
-    origins = origins.to_numpy()[rows]
-    shift = origins - offsets[rows]
-    return anchors[kept], digests[kept], documents.take(rows), starts[kept] + shift, stops + shift, origins
+    return anchors[kept], digests[kept], rows[kept], starts[kept], stops[np.append(kept, len(stops))[1:] - 1]
 
 
 def _copy_fragments(texts: pa.Array, documents: pa.Array, origins: pa.Array, wanted: pa.Array) -> Iterable:
