@@ -1,4 +1,6 @@
 import math
+import random
+import string
 import sys
 from collections import Counter
 
@@ -84,6 +86,37 @@ def test_a_foreign_text_is_rejected_but_keeps_the_nearest_language(spark, fitted
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in found)
 
 
+# The foreign text, its near copies and the gibberish are made up for the test.
+FOREIGN = "Съешь ещё этих мягких французских булок, да выпей же чаю. В чащах юга жил бы цитрус, но фальшивый экземпляр."
+INTRUDERS = {
+    "copies": lambda no: FOREIGN,
+    "near copies": lambda no: f"{FOREIGN} {no}",
+    "gibberish": lambda no: "".join(random.Random(no).choices(string.ascii_lowercase + " ", k=300)),
+}
+
+
+def rejected_ids(spark, rows) -> set[int]:
+    docs = documents(spark, rows)
+    found = language.identify_languages(docs, language.fit_languages(docs))
+    return {row.doc_id for row in found.where("rejected").select("doc_id").collect()}
+
+
+@pytest.mark.parametrize("kind", INTRUDERS)
+@pytest.mark.parametrize("count", [6, 300], ids=["a hundredth", "a third"])
+def test_labelled_foreign_texts_are_rejected_and_no_others(spark, kind, count):
+    labels = list(SYLLABLES)
+    native = [(no, prose(no, 10 + no % 90, labels[no % 3]), labels[no % 3]) for no in range(600)]
+    intruding = range(600, 600 + count)
+    foreign = [(no, INTRUDERS[kind](no), labels[no % 3] if kind == "gibberish" else "aa") for no in intruding]
+    assert rejected_ids(spark, native + foreign) == set(intruding)
+
+
+def test_a_majority_of_near_copies_does_not_make_other_texts_strange(spark):
+    native = [(no, prose(no, 100), "aa") for no in range(100)]
+    near_copies = [(no, f"{prose(100, 30)} {no}", "aa") for no in range(100, 2000)]
+    assert rejected_ids(spark, native + near_copies) == set()
+
+
 def test_a_tie_goes_to_the_first_label(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
     found = language.identify_languages(docs, language.fit_languages(docs))

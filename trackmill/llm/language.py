@@ -1,11 +1,13 @@
 """Language identification: the language whose character model is least surprised by a text.
 
-A text is rejected if even that model finds it stranger than nearly all labelled texts were found.
+A text is rejected if even that model finds it far stranger than the bulk of its language's labelled texts.
 """
 
 import dataclasses
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,24 @@ UNDETERMINED = "und"
 _SHORT_TEXT = 256
 # However alike the labelled texts are, a text this few bits above the typical one is not rejected.
 _LEAST_LIMIT = 0.5
+# Unrelated texts seldom share a run of this many bytes, and near copies share most of theirs.
+_RUN_BYTES = 32
+_RUNS_AT_ONCE = 2**20
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Bulk(NamedTuple):
+    """A language's median cross-entropy, and how far above it a text may lie."""
+
+    typical_bits: float
+    excess_limit: float
 
 
 @dataclasses.dataclass(frozen=True)
 class LanguageModels:
     order: int
     models: Mapping[str, CharacterModel]
-    typical_bits: Mapping[str, float] = dataclasses.field(default_factory=dict)
-    excess_limit: float = np.inf
+    bulks: Mapping[str, Bulk] = dataclasses.field(default_factory=dict)
 
 
 def fit_languages(
@@ -38,35 +50,33 @@ def fit_languages(
     order: int = 4,
     sample_documents: int = 4000,
     passage_chars: int = 1000,
-    false_rejections: float = 0.001,
+    max_deviations: float = 8,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModels:
     """Learn a model of `order` characters for each label, and when to reject.
 
     The models are fitted on a bounded sample: `sample_documents` distinct texts, shared equally among
-    the languages, and of each one passage of `passage_chars`, both chosen by the text's hash. At most
-    four fifths of a language's texts are taken. All the others are scored whole, and the limit is
-    set so that at most the share `false_rejections` of them would be rejected.
+    the languages, and of each one passage of `passage_chars`, both chosen by hashes of the text. At most
+    four fifths of a language's texts are taken, and passages foreign to the rest are not learned.
+
+    All the other texts are scored whole. A language's limit lies `max_deviations` median absolute
+    deviations above their median, so it does not depend on how strange the strange ones are. Copies
+    count as one text throughout, and so do most near copies. What a label's distinct texts commonly
+    hold is taken for its language, and a label with under five of them has no limit.
 
     Rows without a label or without a letter, and those labelled `und`, teach nothing.
     """
     usable = labelled.where(F.col(text).rlike(r"\p{L}") & (F.col(lang) != UNDETERMINED))
-    draw = (F.shiftrightunsigned(F.xxhash64(text), 11) / 2.0**53).alias("draw")
-    examples = usable.select(F.col(text).alias("text"), F.col(lang).alias("lang"), draw)
+    hashed = add_computed(usable.select(text, lang).toDF("text", "lang"), _min_hashes, ["text"], "min_hash long")
+    draw = (F.shiftrightunsigned(F.xxhash64("min_hash"), 11) / 2.0**53).alias("draw")
+    examples = hashed.select("text", "lang", draw)
     with releasing_tables():
         sample = store(_sample(examples, sample_documents, passage_chars), "language-sample")
-        count_slice = partial(_count, order=order)
-        counts = map_slices(sample.select("text", "lang"), count_slice, "lang string, gram array<int>, n long")
-        counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+        fitted = _fitted(_screened(sample, order, max_deviations), order)
         last_draws = sample.groupBy("lang").max("draw").collect()
-    models = {}
-    for language, _ in sorted(last_draws):
-        own = counts.filter(pc.equal(counts["lang"], language))
-        grams = pc.list_flatten(own["gram"]).to_numpy().astype(np.uint32).reshape(-1, order)
-        models[language] = CharacterModel(grams, own["n"].to_numpy())
     unseen = _with_constant(examples, last_draws, "last_draw double").where("draw > last_draw")
-    return _calibrated(LanguageModels(order, models), unseen, false_rejections)
+    return _calibrated(fitted, unseen, max_deviations)
 
 
 def identify_languages(docs: DataFrame, fitted: LanguageModels, text: str = "text") -> DataFrame:
@@ -84,6 +94,23 @@ def identify_languages(docs: DataFrame, fitted: LanguageModels, text: str = "tex
     return add_computed(docs, lambda texts: _identify(texts, shared.value), [text], ddl)
 
 
+def _min_hashes(texts: pa.Array) -> Iterable:
+    return [np.array([_min_hash(text.encode().ljust(_RUN_BYTES)) for text in texts.to_pylist()], np.int64)]
+
+
+def _min_hash(data: bytes) -> int:
+    """The lowest hash of any run of `_RUN_BYTES` bytes."""
+    words, lowest = np.ndarray(len(data) - 7, "<u8", data, strides=1), []
+    runs = len(data) - _RUN_BYTES + 1
+    for begin in range(0, runs, _RUNS_AT_ONCE):
+        hashes = np.zeros(min(_RUNS_AT_ONCE, runs - begin), np.uint64)
+        for start in range(begin, begin + _RUN_BYTES, 8):
+            hashes ^= words[start : start + len(hashes)]
+            hashes *= _MULTIPLIER
+        lowest.append(hashes.view(np.int64).min())
+    return min(lowest)
+
+
 def _sample(examples: DataFrame, documents: int, passage_chars: int) -> DataFrame:
     """Each language's texts with the lowest draws. Counting first keeps all others out of the sort."""
     sizes = examples.groupBy("lang").agg(F.count_distinct("draw")).limit(documents + 1).collect()
@@ -91,7 +118,7 @@ def _sample(examples: DataFrame, documents: int, passage_chars: int) -> DataFram
         raise ValueError("There are more languages than sample_documents.")
     quotas = [(language, size, min(documents // len(sizes), size - size // 5)) for language, size in sizes]
     likely = _with_constant(examples, quotas, "size long, quota int").where("draw * size < 2 * quota + 20")
-    distinct = likely.select(_passage(F.col("text"), passage_chars).alias("text"), "lang", "draw", "quota").distinct()
+    distinct = likely.groupBy("lang", "draw", "quota").agg(F.min(_passage(F.col("text"), passage_chars)).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return distinct.withColumn("place", place).where("place <= quota")
 
@@ -106,26 +133,75 @@ def _with_constant(examples: DataFrame, per_language: list, ddl: str) -> DataFra
     return examples.join(F.broadcast(constants), "lang")
 
 
-def _calibrated(fitted: LanguageModels, examples: DataFrame, false_rejections: float) -> LanguageModels:
-    """Set the limit from a histogram over language, octave of length and fiftieths of a bit."""
-    octave, bits = F.floor(F.log2(F.length("text") + 0.5)), F.ceil(F.col("cross_entropy") * 50) / 50
-    cells = identify_languages(examples, fitted).groupBy("lang_pred", octave, bits).count().collect()
+def _fitted(sample: DataFrame, order: int) -> LanguageModels:
+    count_slice = partial(_count, order=order)
+    counts = map_slices(sample.select("text", "lang"), count_slice, "lang string, gram array<int>, n long")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    models = {}
+    for language in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], language))
+        grams = pc.list_flatten(own["gram"]).to_numpy().astype(np.uint32).reshape(-1, order)
+        models[language] = CharacterModel(grams, own["n"].to_numpy())
+    return LanguageModels(order, models)
+
+
+def _screened(sample: DataFrame, order: int, max_deviations: float) -> DataFrame:
+    """Leave out the foreign passages, because a model accepts any text that it has learned.
+
+    Each half of the sample is scored by one model of the other half's words, so that neither an
+    unusual layout nor a mixture of the labelled languages makes a passage foreign.
+    """
+    words = sample.withColumn("text", F.regexp_replace("text", r"[^\p{L}\p{M}]+", " "))
+    halves = [words.where(F.col("place") % 2 == half) for half in (0, 1)]
+    judges = [_fitted(half.withColumn("lang", F.lit("any")), order) for half in reversed(halves)]
+    even, odd = map(identify_languages, halves, judges)
+    scored = even.union(odd).select("lang", "place", _octave("text"), "cross_entropy").dropna().collect()
+    if not scored:
+        return sample
+    languages, _, octaves, bits = map(np.array, zip(*scored, strict=True))
+    bulks = _bulks(bits, octaves, languages, np.ones(len(bits)), max_deviations)
+    strange = [row[:2] for row in compress(scored, _is_strange(bits, octaves, languages, bulks))]
+    left_out = constant_table(sample.sparkSession, strange, "lang string, place int")
+    return sample.join(F.broadcast(left_out), ["lang", "place"], "left_anti")
+
+
+def _calibrated(fitted: LanguageModels, examples: DataFrame, max_deviations: float) -> LanguageModels:
+    """Set the limits from a histogram over label, octave of length and fiftieths of a bit, with a vote per draw."""
+    cell = F.struct(_octave("text"), (F.ceil(F.col("cross_entropy") * 50) / 50).alias("bits"))
+    votes = identify_languages(examples, fitted).groupBy("lang", "draw").agg(F.min(cell).alias("cell"))
+    cells = votes.groupBy("lang", "cell.octave", "cell.bits").count().dropna().collect()
     if not cells:
         return fitted
     languages, octaves, bits, counts = map(np.array, zip(*cells, strict=True))
-    quantile = partial(np.quantile, method="inverted_cdf")
-    typical = {
-        language: quantile(bits[languages == language], 0.5, weights=counts[languages == language])
-        for language in set(languages.tolist())
-    }
-    limit = quantile(_excess(bits, octaves, languages, typical), 1 - false_rejections, weights=counts)
-    return dataclasses.replace(fitted, typical_bits=typical, excess_limit=max(limit, _LEAST_LIMIT))
+    return dataclasses.replace(fitted, bulks=_bulks(bits, octaves, languages, counts, max_deviations))
+
+
+def _octave(text: str) -> Column:
+    return F.floor(F.log2(F.length(text) + 0.5)).alias("octave")
+
+
+def _bulks(
+    bits: np.ndarray, octaves: np.ndarray, languages: np.ndarray, counts: np.ndarray, max_deviations: float
+) -> dict[str, Bulk]:
+    bulks = {}
+    for language in set(languages.tolist()):
+        own = languages == language
+        median = partial(np.quantile, q=0.5, weights=counts[own], method="inverted_cdf")
+        typical = float(median(bits[own]))
+        deviation = median(np.abs(_excess(bits[own], octaves[own], typical)))
+        bulks[language] = Bulk(typical, max(max_deviations * deviation, _LEAST_LIMIT))
+    return bulks
+
+
+def _is_strange(bits: np.ndarray, octaves: np.ndarray, languages: np.ndarray, bulks: Mapping[str, Bulk]) -> np.ndarray:
+    """Whether each text lies beyond its language's limit. Without one, nothing does."""
+    typical, limits = np.array([bulks.get(language, Bulk(0, np.inf)) for language in languages]).reshape(-1, 2).T
+    return _excess(bits, octaves, typical) > limits
 
 
-def _excess(bits: np.ndarray, octaves: np.ndarray, languages: np.ndarray, typical: Mapping[str, float]) -> np.ndarray:
-    """Bits above the language's typical text, discounted for short texts. Without one, nothing is in excess."""
-    usual = np.array([typical.get(language, np.inf) for language in languages])
-    return (bits - usual) / np.sqrt(1 + _SHORT_TEXT / 2.0**octaves)
+def _excess(bits: np.ndarray, octaves: np.ndarray, typical: np.ndarray | float) -> np.ndarray:
+    """Bits above the typical text, discounted for short texts."""
+    return (bits - typical) / np.sqrt(1 + _SHORT_TEXT / 2.0**octaves)
 
 
 def _count(texts: pa.Array, languages: pa.Array, order: int) -> Iterable:
@@ -157,6 +233,6 @@ def _identify(batch: pa.Array, fitted: LanguageModels) -> Iterable:
     entropy = bits.min(axis=0) / np.maximum(positions, 1)
     score = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
     octaves = np.array([len(text).bit_length() - 1 for text in texts])
-    rejected = letterless | (_excess(entropy, octaves, languages, fitted.typical_bits) > fitted.excess_limit)
+    rejected = letterless | _is_strange(entropy, octaves, languages, fitted.bulks)
     languages[letterless], score[letterless] = UNDETERMINED, 0
     return languages, score, pa.array(entropy, mask=letterless), rejected
