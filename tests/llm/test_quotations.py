@@ -45,6 +45,34 @@ def test_replies_are_linked_to_what_they_quote(spark):
     assert places == [(1, 0, 0), (2, 1, 1), (3, 3, 1), (4, 4, 1), (5, 2, 2), (6, 6, 2), (7, 13, 2)]
 
 
+def answered_turns(spark, turns) -> list[tuple]:
+    linked = link_replies(cluttered(spark, [(1, turn, "user", text) for turn, text in turns], MESSAGES)).collect()
+    turn_of = {row.message_id: row.turn for row in linked}
+    return [(row.turn, turn_of.get(row.reply_to)) for row in linked]
+
+
+def test_a_whole_quotation_tells_messages_with_the_same_words_apart(spark):
+    footer = prose(0, 80)
+    turns = [
+        (0, f"Tell a story. {footer}", None),
+        (1, f"Once upon a time. {footer}", None),
+        (2, f"> Once upon a time. {footer}\nContinue.", 1),
+        (3, "> Continue.\nThere was a fox.", 2),
+        (4, "> There was a fox.\nContinue.", 3),
+        (5, ">> There was a fox.\n> Continue.\nIt ran off.", 4),
+        (6, "> It ran off.\nContinue.", 5),
+        (7, ">> There was a fox.\n> Continue.\nIt stayed.", 4),
+        (8, "> Continue.\nThe end.", 6),
+        (8, "Continue.", None),
+    ]
+    assert_same_rows(answered_turns(spark, [turn[:2] for turn in turns]), [turn[::2] for turn in turns])
+
+
+def test_the_latest_copy_is_found_across_partitions(plain_session):
+    turns = [(no, f"> Continue.\nNumber {no}." if no % 2 else "Continue.") for no in range(200)]
+    assert_same_rows(answered_turns(plain_session, turns), [(no, no - 1 if no % 2 else None) for no in range(200)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_deep_and_a_wide_thread_are_written_in_parts_without_python(spark):
     deep = [(1, no, "user", f"> Number {no - 1}.\nNumber {no}.") for no in range(70)]

@@ -29,10 +29,14 @@ def link_replies(
     """Arrange messages in threads, by finding the earlier message of the same `scope` that each one quotes.
 
     Quotations are lines that start with one `>` per level. They are compared sentence by sentence,
-    ignoring case, punctuation and line breaks, and a sentence belongs to whoever wrote it first. The
-    shallowest level of which at least half is found decides, so a reply to a lost message goes to what
-    that message quoted. Of several quoted messages the most quoted wins, then the latest. A message
-    that quotes nothing known starts a thread.
+    ignoring case, punctuation and line breaks. The shallowest level of which at least half is found
+    decides, so a reply to a lost message goes to what that message quoted. A message that quotes
+    nothing known starts a thread.
+
+    A level that holds all of an earlier message's own words belongs to that message. Of several, one
+    whose quotations match all deeper levels wins, then one that matches the next level, then the
+    latest. In any other level a sentence belongs to whoever wrote it first, and the most quoted
+    message wins, then the latest.
 
     Returns `scope`, `order` and `role`, with `content` (the text without quotations), `message_id`,
     `reply_to`, `thread_id`, `depth` and `place`. Places count from 1 by depth and then `order`, so
@@ -54,7 +58,7 @@ def link_replies(
     parsed = identified.withColumns({"paragraphs": _paragraphs(F.col("text")), "text": content})
     distinct = store(parsed.distinct(), "messages")
     with releasing_tables():
-        parents = store(_quoted_messages(_passages(distinct)), "parents")
+        parents = store(_quoted_messages(distinct), "parents")
         threaded = (
             distinct.select("message_id", "sent")
             .join(parents, "message_id", "left")
@@ -110,24 +114,77 @@ def _passages(messages: DataFrame) -> DataFrame:
     return paragraphs.select(*message, "level", F.inline("sentences"))
 
 
-def _quoted_messages(passages: DataFrame) -> DataFrame:
-    """The `reply_to` of each message that has one. A sentence that many have written counts for little."""
+def _quoted_messages(messages: DataFrame) -> DataFrame:
+    """The `reply_to` of each message that has one."""
+    whole = store(_latest_writers(_digests(messages)), "whole-quotations")
+    unsettled = messages.join(whole.where("level = 1"), "message_id", "left_anti")
+    voted = _first_writers(_passages(unsettled).where("level > 0"), _passages(messages).where("level = 0"))
+    candidates = whole.withColumn("whole", F.lit(True)).unionByName(voted.withColumn("whole", F.lit(False)))
+    merit = F.struct(-F.col("level"), "whole", "weight", "original")
+    return candidates.groupBy("message_id").agg(F.max_by("original.message_id", merit).alias("reply_to"))
+
+
+def _digests(messages: DataFrame) -> DataFrame:
+    """A `digest` of each run of `span` whole levels that starts at `level`.
+
+    A reply may trim its quotation at any depth, so the writer's own words start runs of every length.
+    A quoted level is taken alone, with the next, and with all deeper ones.
+    """
+    worded = F.filter("paragraphs", lambda paragraph: F.size(paragraph.sentences) > 0)
+
+    def hashed(level: Column) -> Column:
+        own = F.filter("paragraphs", lambda paragraph: paragraph.level == level)
+        return F.xxhash64(F.flatten(own.sentences))
+
+    levelled = messages.withColumn("levels", F.array_sort(F.array_distinct(worded.level)))
+    levelled = levelled.withColumn("hashes", F.transform("levels", hashed))
+    starts = levelled.select("scope", "message_id", "sent", "hashes", F.posexplode("levels").alias("start", "level"))
+    rest, one = F.size("hashes") - F.col("start"), F.lit(1)
+    spans = F.when(F.col("level") == 0, F.sequence(one, rest)).otherwise(F.array(one, F.least(F.lit(2), rest), rest))
+    runs = starts.withColumn("span", F.explode(F.array_distinct(spans)))
+    digest = F.xxhash64("scope", F.slice("hashes", F.col("start") + 1, F.col("span")))
+    return runs.select(digest.alias("digest"), "message_id", "sent", "level", "span")
+
+
+def _latest_writers(digests: DataFrame) -> DataFrame:
+    """For each quoted run of levels, the latest earlier message that consists of it, weighted by the span.
+
+    A common digest is dealt over several ranges of time, and each is told the last writer before it.
+    """
+    ranged = store(digests.repartitionByRange("digest", "sent").withColumn("part", F.spark_partition_id()), "digests")
+    is_own = F.col("level") == 0
+    written = F.when(is_own, F.struct("digest", F.struct("sent", "message_id").alias("original")))
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("part", "digest").orderBy("sent", is_own)
+    carried = ranged.groupBy("part").agg(F.max(written).alias("last"))
+    carried = carried.select("part", F.max("last").over(earlier_parts).alias("carried"))
+    within = F.last(written, ignorenulls=True).over(earlier_rows.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        ranged.withColumn("latest", within)
+        .join(F.broadcast(carried), "part")
+        .withColumn("latest", F.coalesce("latest", "carried"))
+        .where("level > 0 AND latest.digest = digest")
+        .select("message_id", "level", "latest.original", F.col("span").alias("weight"))
+    )
+
+
+def _first_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The first writers of each level that is mostly found. A sentence that many have written weighs little."""
     keys = ["scope", "passage"]
     first_writer = F.min(F.struct("sent", "message_id")).alias("original")
-    originals = passages.where("level = 0").groupBy(*keys).agg(first_writer, F.count("*").alias("writers"))
+    originals = written.groupBy(*keys).agg(first_writer, F.count("*").alias("writers"))
     at_level = Window.partitionBy("message_id", "level")
     found = F.sum(F.when(F.col("original").isNotNull(), F.col("chars"))).over(at_level)
     # Whole numbers add up alike in any order, so a tie is a tie on every run.
     weight = F.expr("sum(chars * 1000L div writers)")
     return (
-        salted_join(passages.where("level > 0"), originals, keys, "left")
+        salted_join(quoted, originals, keys, "left")
         .withColumn("original", F.when(F.col("original.sent") < F.col("sent"), F.col("original")))
         .groupBy("message_id", "level", "original")
         .agg(F.sum("chars").alias("chars"), weight.alias("weight"))
         .withColumn("mostly_found", 2 * found >= F.sum("chars").over(at_level))
         .where("mostly_found AND original IS NOT NULL")
-        .groupBy("message_id")
-        .agg(F.max_by("original.message_id", F.struct(-F.col("level"), "weight", "original")).alias("reply_to"))
+        .select("message_id", "level", "original", "weight")
     )
 
 
