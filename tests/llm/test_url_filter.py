@@ -57,6 +57,20 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     )
 
 
+def test_thousands_of_linkers_do_not_dilute_a_blocked_host(spark):
+    blocked = {f"farm{no}.test": links("bad.test") for no in range(3000)}
+    blocked |= {"bad.test": "", "behind.test": links("farm0.test")}
+    allowed = {
+        "good.test": links("vouched.test"),
+        "vouched.test": links("bad.test"),
+        "directory.test": links("bad.test", *(f"other{no}.test" for no in range(9))),
+    }
+    table = cluttered(spark, [(f"https://{host}/", html) for host, html in (blocked | allowed).items()], PAGES)
+    judged = filter_urls(table, [Rule("allow", "good.test"), Rule("block", "bad.test")])
+    expected = dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    assert_same_rows(judged.select("host", "verdict"), expected.items())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_scores_solve_the_pagerank_equations(spark):
     draw = np.random.default_rng(0)

@@ -3,6 +3,9 @@
 Rules settle the pages they fit, and make seeds of those pages' hosts. Trust then flows along links,
 because good hosts seldom link to bad ones, and distrust flows against them, because linking to bad
 hosts is the linker's own doing. Both are personalised PageRank.
+
+A bad host's distrust is divided among all that link to it, so it says little about any one of many.
+Exposure is not divided: it measures how much of a host's own linking leads to blocked pages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.text import fold_ascii
 from trackmill.llm.tasks import store, store_for_joins
-from trackmill.operators.skew import heavy_keys, join_lookup
+from trackmill.operators.skew import heavy_keys, join_lookup, salted_join
 from trackmill.workspace import releasing_tables
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -36,11 +39,11 @@ class Rule(NamedTuple):
 def filter_urls(
     pages: DataFrame, rules: Iterable[Rule], max_distrust: float = 0.4, damping: float = 0.85, steps: int = 30
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `verdict` and the host's `trust` and `distrust` to pages with `url` and `html`.
+    """Add `host`, `path`, `rule`, `verdict`, `trust`, `distrust` and `exposure` to pages with `url` and `html`.
 
     The longest fitting rule decides; of equally long ones, a block. Any other page is blocked if its
-    host's distrust exceeds its trust by more than `max_distrust`. A host starts with the shares of its
-    pages that rules allow and block, so 1 is the weight of a host that is listed whole.
+    host's distrust or exposure exceeds its trust by more than `max_distrust`. A host starts with the
+    shares of its pages that rules allow and block, so 1 is the weight of a host that is listed whole.
 
     A null url, or one without `://`, has an empty host and path, takes no part in the graph and is
     allowed. Null html has no links. Repeated links count once, and repeated rows are all judged.
@@ -54,9 +57,12 @@ def filter_urls(
         outlines = store(hosted.select("host", "rule.verdict", _linked_hosts().alias("targets")), "page-links")
         edges = outlines.select("host", F.explode("targets").alias("target")).where("host != target").distinct()
         seeds = outlines.groupBy("host").agg(_share("allow").alias("trust"), _share("block").alias("distrust"))
-        scores = store(propagate(edges, seeds, damping, steps), "host-scores", keep=True)
-    scored = join_lookup(ruled.drop("trust", "distrust"), scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    by_links = F.when(F.col("distrust") - F.col("trust") > max_distrust, "block").otherwise("allow")
+        graph = store(edges, "host-links"), store(seeds, "host-shares")
+        scores = propagate(*graph, damping, steps).join(exposure(*graph, damping, steps), "host", "left")
+        scores = store(scores, "host-scores", keep=True)
+    measures = ["trust", "distrust", "exposure"]
+    scored = join_lookup(ruled.drop(*measures), scores, ["host"], "left").fillna(0.0, measures)
+    by_links = F.when(F.greatest("distrust", "exposure") - F.col("trust") > max_distrust, "block").otherwise("allow")
     return scored.withColumns({"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_links)})
 
 
@@ -76,9 +82,22 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     )
 
 
-def _flow(arcs: DataFrame, moving: DataFrame, damping: float) -> Iterator[DataFrame]:
+def exposure(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 30) -> DataFrame:
+    """Each host's seed of distrust, plus `damping` times the mean `exposure` of the hosts it links to.
+
+    A host that links only to a wholly blocked one gets at least `damping`, however many others do too.
+    Paths of up to `steps` links count, and unreached hosts are left out.
+    """
+    arcs = edges.selectExpr("false AS trusting", "target AS host", "host AS target")
+    moving = seeds.selectExpr("false AS trusting", "host", "distrust AS weight").where("weight > 0")
+    received = islice(_flow(arcs, moving, damping, averaged=True), steps + 1)
+    return reduce(DataFrame.union, received).groupBy("host").agg(F.sum("weight").alias("exposure"))
+
+
+def _flow(arcs: DataFrame, moving: DataFrame, damping: float, averaged: bool = False) -> Iterator[DataFrame]:
     """The seeds, and then what the hosts receive at each step, until nothing moves.
 
+    A weight is divided by the number of its giver's arcs or, if `averaged`, of its receiver's.
     The arcs are dealt once, a hub's over several slices, and stay there. A step shuffles only weights.
     """
     yield moving
@@ -91,8 +110,13 @@ def _flow(arcs: DataFrame, moving: DataFrame, damping: float) -> Iterator[DataFr
     def sliced(rows: DataFrame, number: Column) -> DataFrame:
         return rows.join(hubs, giver, "left").withColumn("slice", number).drop("slices")
 
-    shares = arcs.groupBy(*giver).agg((damping / F.count("*")).alias("share"))
-    dealt = store_for_joins(sliced(arcs, own_slice).join(sliced(shares, every_slice), place), place)
+    divider = ["trusting", "target"] if averaged else giver
+    shares = arcs.groupBy(*divider).agg((damping / F.count("*")).alias("share"))
+    if averaged:
+        weighted = sliced(salted_join(arcs, shares, divider), own_slice)
+    else:
+        weighted = sliced(arcs, own_slice).join(sliced(shares, every_slice), place)
+    dealt = store_for_joins(weighted, place)
     while not moving.isEmpty():
         passed = dealt.join(sliced(moving, every_slice), place).groupBy("trusting", F.col("target").alias("host"))
         moving = store(passed.agg(F.sum(F.col("weight") * F.col("share")).alias("weight")), "received")
