@@ -76,6 +76,18 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
     assert rewritten(spark, texts[:1], b"another key for the tests")[0].text != card
 
 
+def test_the_luhn_check_decides_whatever_a_card_starts_with(spark):
+    numbers = [f"{first}23456789012345{last}" for first in range(10) for last in range(10)]
+    for number, row in zip(numbers, rewritten(spark, numbers), strict=True):
+        assert (row.text == number) == fails_luhn(number) == fails_luhn(row.text)
+        assert row.text[0] == number[0]
+
+
+def test_a_long_phone_number_is_not_taken_for_a_card(spark):
+    phones = [f"+{country}1380013800{last}" for country in (49, 86) for last in range(10)]
+    assert [[place.kind for place in row.pseudonyms] for row in rewritten(spark, phones)] == [["phone"]] * len(phones)
+
+
 def test_an_account_number_ends_where_its_country_says(spark):
     accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201"]
     endings = ["", " EUR", " 2024", " BIC ABCDEFGH"]

@@ -18,6 +18,8 @@ _HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
 _BASE32 = ("234567", "0189", string.ascii_uppercase)
 _OCTETS_BY_WIDTH = [[str(octet) for octet in octets] for octets in (range(10), range(10, 100), range(100, 256))]
 _HEX = "[0-9A-Fa-f]"
+# Up to 15 digits after a plus sign are a phone number, even if they pass the Luhn check by chance.
+_DIALLED = r"(?<=(?<![\w+])\+)[1-9]\d{12,14}(?!\d)"
 
 # The accented Latin, the Greek and the Cyrillic letters, which e-mail addresses may hold beside ASCII.
 _OTHER_LETTERS = ("àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
@@ -226,7 +228,11 @@ _PATTERNS = {
     "iban": (_iban, rf"\b({_IBAN}|[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b"),
     "ipv6": (_ipv6, rf"\b((?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}){{1,7}}(?:::)?)(?!:?\w|\.\d)"),
     "mac": (_mac, rf"\b(?<!\b{_HEX}{{2}}[:-])({_HEX}{{2}}([:-])(?:{_HEX}{{2}}\2){{4}}{_HEX}{{2}})(?![:-]?\w)"),
-    "card": (_card, r"(?<!\d)(?<!\d\.)([2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})))(?!\d)"),
+    "card": (
+        _card,
+        rf"(?<!\d)(?<!\d\.)(?!{_DIALLED})"
+        r"(\d{4}(?:\d{9,15}|([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})))(?!\d)",
+    ),
     "phone": (
         _phone,
         r"((?:\+1[ .-]?|(?<!\d)(?:1[ .-])?)(?:\(\d{3}\) ?|\d{3}[.-]|(?<=\+1 )\d{3} )\d{3}[ .-]\d{4}"
