@@ -2,7 +2,8 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import cluttered, documents, prose
-from trackmill.llm.phrase_fingerprints import DICTIONARY_CHARS, add_fingerprints, add_likeness, parse_phrases
+from trackmill.llm.phrase_fingerprints import DICTIONARY_CHARS, Previous, add_fingerprints, add_likeness, parse_phrases
+from trackmill.workspace import session_settings
 
 
 def likeness(spark, pairs: list[tuple[str | None, str | None]], hashes: int = 128) -> list[float]:
@@ -50,5 +51,16 @@ def test_versions_of_a_text_get_together_the_fingerprints_that_they_get_alone(sp
         assert add_fingerprints(table, alone=name).where(f"alone <=> of_{name}").count() == len(versions)
 
 
+def test_neighbours_are_compared_across_batches_but_not_across_partitions(spark):
+    texts = [prose(no, 20 + no) if no % 7 else None for no in range(40)]
+    docs = documents(spark, list(enumerate(texts))).selectExpr("*", "int(doc_id % 2) AS parity")
+    printed = add_fingerprints(docs.repartitionById(2, "parity").sortWithinPartitions("doc_id"))
+    compared = add_likeness(printed, score=("fingerprint", Previous("fingerprint")))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = compared.select("doc_id", "score").collect()
+    expected = likeness(spark, list(zip(texts, [None, None, *texts[:-2]], strict=True)))
+    assert sorted(found) == list(enumerate(expected))
+
+
 def test_no_rows_give_none(spark):
     assert likeness(spark, []) == []

@@ -25,6 +25,10 @@ DICTIONARY_CHARS = 4 * 2**20
 _HASH = np.dtype(">u4")
 
 
+class Previous(str):
+    """The name of a fingerprint column that `add_likeness` is to read from the row before."""
+
+
 def add_fingerprints(docs: DataFrame, hashes: int = SIGNATURE_HASHES, **texts: str) -> DataFrame:
     """Add a fingerprint under each keyword for the text column that it names; by default `fingerprint="text"`.
 
@@ -50,14 +54,21 @@ def add_likeness(pairs: DataFrame, hashes: int = SIGNATURE_HASHES, **compared: t
 
     It is the share of the union's `hashes` smallest that both have. Null counts as the empty text's
     fingerprint, whose likeness is 1 to itself and 0 to any other.
+
+    A `Previous` column compares neighbours without a shuffle or a window. The caller sorts the rows within
+    their partitions and stores the result before filtering it. Before a partition's first row stands a null.
     """
+    inputs = [column for pair in compared.values() for column in pair]
+    # Each task gets its own copy, which takes a slice's last fingerprint over to the next slice.
+    carried = {position: b"" for position, column in enumerate(inputs) if isinstance(column, Previous)}
 
     def compare_slice(*columns: pa.Array) -> Iterable:
         sides = [column.fill_null(b"").to_pylist() for column in columns]
+        for position, before in carried.items():
+            *sides[position], carried[position] = before, *sides[position]
         likeness = partial(_likeness, hashes=hashes)
         return (list(map(likeness, left, right)) for left, right in zip(sides[::2], sides[1::2], strict=True))
 
-    inputs = [column for pair in compared.values() for column in pair]
     return add_computed(pairs, compare_slice, inputs, _ddl(compared, "double"))
 
 
